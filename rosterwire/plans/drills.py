@@ -1,0 +1,94 @@
+"""Operating drills: rehearse a crash and a switch-over on real input before they happen in production."""
+
+import json
+from datetime import datetime
+from uuid import uuid4
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import files
+from rosterwire.plans import DEFAULT_CLOCK
+from rosterwire.sinks.crew_table import CrewTable
+from rosterwire.sinks.parquet import Batch, report
+from rosterwire.sources.feed import Source, both_sources, count_landed, stream_feed_backlog
+from rosterwire.sources.inputs import input_path
+from rosterwire.streaming import runner
+from rosterwire.streaming.ingest import Ingest
+from rosterwire.streaming.supervisor import Supervisor
+from rosterwire.workspace import output_folder
+
+
+def crew_feed_restart(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Crash the ingest job in mid-batch, restart it, and return the rows that the feed wrote.
+
+    The crash comes after the first batch is written and before the checkpoint records it, so the restart
+    is given that batch again. A last start must find nothing left to do. A batch holds at most ``limit``
+    messages, by default two thirds of the feed.
+    """
+    out = output_folder(spark, out_dir)
+    table = CrewTable.open(spark, f"{out}/crew_table", input_path(data_dir, "crew_table"), clock)
+    ingest = Ingest(spark, table, out)
+    sources = both_sources(data_dir)
+    if limit is None:
+        limit = max(1, count_landed(spark, sources) * 2 // 3)
+    messages = stream_feed_backlog(spark, sources, f"{out}/backlog", limit)
+    crashed_in: list[int] = []
+
+    def write_then_crash(rows: DataFrame, batch: Batch) -> None:
+        ingest(rows, batch)
+        crashed_in.append(batch.batch_id)
+        raise InterruptedError("planned stop of the restart drill")
+
+    try:
+        runner.run(messages, write_then_crash, out)
+    except StreamingQueryException:
+        if not crashed_in:
+            raise
+    runner.run(messages, ingest, out)
+    n_batches = ingest.counts.count_batches()
+    runner.run(messages, ingest, out)
+    if ingest.counts.count_batches() != n_batches:
+        raise RuntimeError("a start without new input wrote a batch")
+    report(spark, out, batches=n_batches, crashed_in_batch=min(crashed_in, default=None))
+    return table.read_written()
+
+
+def _settings_text(source: Source, table: str, out: str) -> str:
+    return (
+        f"output = {json.dumps(out)}\ncheckpoint = {json.dumps(f'{out}/checkpoint')}\n"
+        f"[table]\npath = {json.dumps(table)}\n"
+        f"[[sources]]\nendpoint = {source.endpoint}\npath = {json.dumps(source.path)}\nbody = '{source.body}'\n"
+    )
+
+
+def crew_feed_live_reconfigure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Switch a running feed to the other endpoint and to another table by editing its settings file.
+
+    Returns the rows of both tables, each with its ``target``: ``primary`` must hold what endpoint 1
+    delivered before the switch, and ``standby`` what endpoint 2 delivered after it.
+    """
+    out = output_folder(spark, out_dir)
+    first, second = both_sources(data_dir)
+    settings_path = f"{out}/settings-{uuid4().hex}.toml"
+    files.write_text(spark, settings_path, _settings_text(first, f"{out}/primary", out))
+    with Supervisor(spark, settings_path, clock) as feed:
+        feed.catch_up()
+        files.rewrite_text(spark, settings_path, _settings_text(second, f"{out}/standby", out))
+        if not feed.reload():
+            raise RuntimeError("the feed did not take up its new settings")
+        feed.catch_up()
+    primary, standby = (
+        CrewTable(spark, f"{out}/{name}").read().select(F.lit(name).alias("target"), "*")
+        for name in ("primary", "standby")
+    )
+    return primary.unionByName(standby)

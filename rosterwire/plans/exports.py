@@ -1,0 +1,73 @@
+"""Jobs that hand data on to others: typed, masked, redacted, or as messages again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions import envelope, privacy, xml
+from rosterwire.functions.values import all_filled, names_where, valid_date, valid_time, whole_number
+from rosterwire.sinks.parquet import publish
+from rosterwire.sources.inputs import read_input
+from rosterwire.workspace import output_folder, spread
+
+_CONVERSIONS = {
+    "birthday": valid_date,
+    "createdatetime": valid_time,
+    "fjs_order": whole_number,
+    "flight_date": valid_date,
+    "op_time": valid_time,
+    "senddatetime": valid_time,
+}
+
+
+def typed_crew_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the table by flight date with real dates, times and numbers.
+
+    A value that doesn't convert becomes null and is named in ``bad_columns``.
+    """
+    converted = {name: convert(name) for name, convert in _CONVERSIONS.items()}
+    bad_columns = names_where({name: all_filled(name) & converted[name].isNull() for name in sorted(converted)})
+    typed = read_input(spark, data_dir, "crew_table").withColumns({**converted, "bad_columns": bad_columns})
+    # Rebalancing gives each date a few large files, and splits a date that holds much of the table.
+    by_date = typed.hint("rebalance", "flight_date")
+    return publish(by_date, f"{output_folder(spark, out_dir)}/typed_crew", partition_by=["flight_date"])
+
+
+def masked_crew_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, salt: str = "demo-salt:"
+) -> DataFrame:
+    """Publish the table without personal details, and with tokens in place of staff code and identity number.
+
+    Anyone who knows the ``salt`` can try out identifiers, so replace the default with a secret for real data.
+    """
+    tokens = {"staff_token": privacy.token("staff_code", salt), "id_token": privacy.token("id_no", salt)}
+    withheld = schema.column_names(privacy.PERSONAL_FIELDS + privacy.STAFF_NUMBER_FIELDS)
+    masked = read_input(spark, data_dir, "crew_table").withColumns(tokens).drop(*withheld)
+    return publish(masked, f"{output_folder(spark, out_dir)}/masked_crew")
+
+
+def redact_failed_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the failure log's payloads, broken ones too, with their personal data blanked out."""
+    redacted = read_input(spark, data_dir, "failed_messages").select(
+        "failure_no", privacy.redact("payload").alias("redacted"), privacy.count_redactions("payload").alias("n_masked")
+    )
+    return publish(redacted, f"{output_folder(spark, out_dir)}/redacted_payloads")
+
+
+def rebuild_crew_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the stored rows back into enveloped messages, one per distinct header, to send them elsewhere."""
+    rows = spread(read_input(spark, data_dir, "crew_table")).select(
+        *(F.expr(f"coalesce({name}, '') AS {name}") for name in schema.HEADER_COLUMNS),
+        xml.field_group("PolitInfo", schema.STORED_MEMBER_FIELDS).alias("member"),
+    )
+    # A set drops repeated rows before the shuffle; what is left of a group is one message's content.
+    messages = rows.groupBy(*schema.HEADER_COLUMNS).agg(F.sort_array(F.collect_set("member")).alias("members"))
+    payload = xml.element(
+        "CrewRoot",
+        xml.field_group("SysInfo", schema.SYSTEM_FIELDS),
+        xml.field_group("FlightInfo", schema.FLIGHT_FIELDS),
+        xml.element("CrewInfo", F.col("members")),
+    )
+    body = xml.element("Msg", F.lit(envelope.OPEN), payload, F.lit(envelope.CLOSE))
+    outbound = messages.select("messagesequenceid", *schema.LEG, F.size("members").alias("n_members"), body.alias("body"))
+    return publish(outbound, f"{output_folder(spark, out_dir)}/outbound")

@@ -1,0 +1,155 @@
+"""Audits of the feed: repeats, delays, disorder, gaps, failures, schema drift, and agreement with the table."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions.times import seconds_between, utc_date
+from rosterwire.functions.values import all_filled, digest, null_if_empty, valid_time
+from rosterwire.functions.xml import element_counts
+from rosterwire.operators.legs import numbered, numbered_legs
+from rosterwire.operators.members import crew_rows
+from rosterwire.operators.messages import parse, readable_records
+from rosterwire.operators.ordered import after, before, with_running
+from rosterwire.operators.upsert import key_is_complete
+from rosterwire.sources.feed import both_sources, read_feed, text_source
+from rosterwire.sources.inputs import read_input
+from rosterwire.workspace import materialize, spread
+
+_ERROR_CODE = "DB-[0-9]{4}"
+_KNOWN_PATHS = (
+    *("SysInfo", "FlightInfo", "CrewInfo", "CrewInfo/PolitInfo"),
+    *(f"SysInfo/{field}" for field in schema.SYSTEM_FIELDS),
+    *(f"FlightInfo/{field}" for field in schema.FLIGHT_FIELDS),
+    *(f"CrewInfo/PolitInfo/{field}" for field in schema.MEMBER_FIELDS),
+)
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_feed(spark, both_sources(data_dir)))
+
+
+def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure log with the ``messagesequenceid`` of each payload, null if it is empty or unreadable."""
+    parsed = parse(spread(read_input(spark, data_dir, "failed_messages")), header=["messagesequenceid"], members=())
+    return parsed.withColumn("messagesequenceid", null_if_empty("sys_info.messagesequenceid"))
+
+
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find message ids that came more than once. More than one version means a correction, not a plain repeat."""
+    records = readable_records(_feed(spark, data_dir), header=["messagesequenceid"], members=())
+    deliveries = records.select("sys_info.messagesequenceid", "endpoint", "enqueued_at", digest("payload").alias("version"))
+    per_id = deliveries.where(all_filled("messagesequenceid")).groupBy("messagesequenceid").agg(
+        F.count("*").alias("n_deliveries"),
+        F.count_distinct("endpoint").cast("int").alias("n_endpoints"),
+        F.count_distinct("version").alias("n_versions"),
+        F.min("enqueued_at").alias("first_at"),
+        F.max("enqueued_at").alias("last_at"),
+    )
+    return per_id.where(F.col("n_deliveries") > 1)
+
+
+def delivery_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median, 95th percentile and maximum of the seconds from sender to queue, per endpoint and day."""
+    day = ["endpoint", "enqueued_on"]
+    records = readable_records(_feed(spark, data_dir), header=["senddatetime"], members=())
+    lag = seconds_between(valid_time("sys_info.senddatetime"), "enqueued_at")
+    histogram = materialize(
+        records.groupBy("endpoint", utc_date("enqueued_at").alias("enqueued_on"), lag.alias("lag")).count()
+    )
+    is_timed = F.col("lag").isNotNull()
+    ranked = with_running(
+        histogram.where(is_timed), day, "lag", n_below=before(F.sum, "count"), n_above=after(F.sum, "count")
+    )
+
+    def percentile(percent: int) -> Column:
+        n_up_to = F.col("n_below") + F.col("count")
+        return F.min(F.when(n_up_to * 100 >= (n_up_to + F.col("n_above")) * percent, F.col("lag")))
+
+    return ranked.unionByName(histogram.where(~is_timed), allowMissingColumns=True).groupBy(*day).agg(
+        F.sum("count").alias("n_messages"),
+        F.sum(F.when(is_timed, 0).otherwise(F.col("count"))).alias("n_untimed"),
+        percentile(50).alias("median_lag"),
+        percentile(95).alias("p95_lag"),
+        F.max("lag").alias("max_lag"),
+    )
+
+
+def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find records that arrived after a newer message for the same leg."""
+    headers = read_input(spark, data_dir, "crew_records").select("seq", "sys_info.*", "flight_info.*")
+    arrivals = numbered_legs(headers).select("seq", *schema.LEG, "message_no")
+    compared = with_running(arrivals, schema.LEG, "seq", newest_no=before(F.max, "message_no"))
+    return compared.where(F.col("newest_no") > F.col("message_no"))
+
+
+def message_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of message numbers that never reached the table, and how many the failure log explains."""
+    in_table = numbered(read_input(spark, data_dir, "crew_table")).select("message_no", F.lit(True).alias("stored"))
+    in_log = numbered(_failures(spark, data_dir)).select("message_no", F.lit(False).alias("stored"))
+    numbers = materialize(in_table.union(in_log).groupBy("message_no").agg(F.bool_or("stored").alias("stored")))
+    stored_no = F.when(F.col("stored"), F.col("message_no"))
+    # What follows one stored number is the failures in the gap, if any, and the stored number that ends it.
+    gaps = with_running(numbers, [], "message_no", previous_no=before(F.max, stored_no)).groupBy("previous_no").agg(
+        F.max(stored_no).alias("next_no"), F.count_if(~F.col("stored")).alias("n_failed")
+    )
+    return gaps.where("next_no - previous_no > 1").selectExpr(
+        "previous_no + 1 AS gap_start", "next_no - 1 AS gap_end", "next_no - previous_no - 1 AS n_missing", "n_failed"
+    )
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up failed writes by day and error code, with how many of their messages the table holds by now."""
+    code = F.coalesce(F.regexp_substr("error_text", F.lit(_ERROR_CODE)), F.lit("unknown"))
+    per_message = (
+        _failures(spark, data_dir)
+        .groupBy(utc_date("failed_at").alias("failed_on"), code.alias("error_code"), "messagesequenceid")
+        .agg(F.count("*").alias("n"), F.count_if(~F.col("readable")).alias("n_unreadable"))
+    )
+    stored_ids = read_input(spark, data_dir, "crew_table").select("messagesequenceid").distinct()
+    checked = per_message.join(stored_ids.withColumn("recovered", F.lit(True)), "messagesequenceid", "left")
+    return checked.groupBy("failed_on", "error_code").agg(
+        F.sum("n").alias("n_failures"),
+        F.sum("n_unreadable").alias("n_unreadable"),
+        F.count("messagesequenceid").alias("n_messages"),
+        F.count("recovered").alias("n_recovered"),
+    )
+
+
+def payload_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every element path in the text messages. One that isn't ``known`` is data that the parser ignores."""
+    records = readable_records(spread(read_feed(spark, [text_source(data_dir)])), header=(), members=())
+    paths = records.select("enqueued_at", F.explode(element_counts(F.col("payload"))).alias("path", "n"))
+    census = paths.groupBy("path").agg(
+        F.sum("n").alias("n_elements"), F.count("*").alias("n_messages"), F.min("enqueued_at").alias("first_seen")
+    )
+    return census.withColumn("known", F.col("path").isin(*_KNOWN_PATHS))
+
+
+def reconcile_feed_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the table with the raw messages, key by key: ``equal``, ``different``, ``absent`` or ``left_over``.
+
+    A key is left over if its message is in the feed but doesn't hold it. Rows are compared by digest,
+    so only keys and digests are shuffled.
+    """
+    key = list(schema.KEY)
+    # XML can't carry the separator, so a value can't be mistaken for its neighbour's.
+    values = ", ".join(f"coalesce({name}, '')" for name in schema.VALUE_COLUMNS)
+    content = digest(F.expr(f"concat_ws(chr(0), {values})"))
+    records = materialize(
+        readable_records(_feed(spark, data_dir)).select(*schema.ARRIVAL_ORDER, "sys_info", "flight_info", "crew_info")
+    )
+    sent = crew_rows(records, *schema.ARRIVAL_ORDER).where(key_is_complete()).groupBy(*key).agg(
+        F.max_by(content, F.struct(*schema.ARRIVAL_ORDER, "pos")).alias("sent")
+    )
+    rows = read_input(spark, data_dir, "crew_table").where(key_is_complete())
+    stored = rows.groupBy(*key).agg(F.count("*").alias("n"), F.min(content).alias("low"), F.max(content).alias("high"))
+    in_scope = stored.join(records.select("sys_info.messagesequenceid").distinct(), "messagesequenceid", "left_semi")
+    verdict = (
+        F.when(F.col("sent").isNull(), "left_over")
+        .when(F.col("n").isNull(), "absent")
+        .when((F.col("low") == F.col("sent")) & (F.col("high") == F.col("sent")), "equal")
+        .otherwise("different")
+    )
+    n_table_rows = F.coalesce("n", F.lit(0)).alias("n_table_rows")
+    return sent.join(in_scope, key, "full").select(*key, verdict.alias("verdict"), n_table_rows)

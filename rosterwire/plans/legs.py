@@ -1,0 +1,138 @@
+"""Reports on flight legs: who is on them now, how that came about, and how they chain into trips."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions.values import all_filled, message_number, null_if_empty, nulls_for_empty, valid_date
+from rosterwire.operators.legs import VERSION, assignment_spans, crew_events, current_rows, numbered_legs
+from rosterwire.schema import LEG
+from rosterwire.sinks.parquet import publish
+from rosterwire.sources.inputs import read_input
+from rosterwire.workspace import output_folder
+
+_HEADS_BY_POST = {"n_pilots": "PILOT", "n_cabin": "CABIN", "n_security": "SECURITY"}
+_CAPTAIN_RANK = "P001"
+_INTERNATIONAL_FLAG = "I"
+# 2^14 buckets give distinct counts a standard error of under 1 %.
+_SKETCH_BITS = 14
+
+
+def current_crew_per_leg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the rows of each leg's newest message, equal rows once."""
+    rows = current_rows(read_input(spark, data_dir, "crew_table")).selectExpr(*nulls_for_empty(schema.CREW_COLUMNS))
+    current = rows.distinct().withColumn("message_no", message_number("messagesequenceid"))
+    return publish(current, f"{output_folder(spark, out_dir)}/current_crew")
+
+
+def crew_changes_per_leg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who was ``added`` to or ``removed`` from each leg from one message to the next."""
+    changes = crew_events(read_input(spark, data_dir, "crew_table")).where(F.col("previous_no").isNotNull())
+    change_type = F.when(F.col("joins"), "added").otherwise("removed")
+    return changes.select(*VERSION, "staff_code", "previous_no", change_type.alias("change_type"))
+
+
+def crew_assignment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the history into spans of messages during which a person was on a leg; open ones have no end."""
+    return assignment_spans(read_input(spark, data_dir, "crew_table"))
+
+
+def leg_crew_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each leg's current crew: heads per post, a captain on board, and passports on international legs."""
+
+    def any_row(column: str, value: str) -> Column:
+        return F.bool_or(F.col(column).eqNullSafe(value))
+
+    # Summing up every version and keeping the newest takes one scan and no join.
+    rows = numbered_legs(read_input(spark, data_dir, "crew_table"))
+    people = rows.groupBy(*VERSION, null_if_empty("staff_code").alias("staff_code")).agg(
+        *(any_row("post", post).alias(post) for post in _HEADS_BY_POST.values()),
+        any_row("rank_no", _CAPTAIN_RANK).alias("is_captain"),
+        any_row("flight_flag", _INTERNATIONAL_FLAG).alias("is_international"),
+        F.bool_or(all_filled("passport_code")).alias("has_passport"),
+    )
+    is_person, international = F.col("staff_code").isNotNull(), F.bool_or("is_international")
+    crews = people.groupBy(*VERSION).agg(
+        F.count("staff_code").alias("n_staff"),
+        *(F.count_if(is_person & F.col(post)).alias(name) for name, post in _HEADS_BY_POST.items()),
+        F.bool_or("is_captain").alias("has_captain"),
+        international.alias("international"),
+        F.when(international, F.count_if(is_person & ~F.col("has_passport"))).otherwise(0).alias("n_no_passport"),
+    )
+    figures = F.struct(*(name for name in crews.columns if name not in LEG))
+    return crews.groupBy(*LEG).agg(F.max_by(figures, "message_no").alias("newest")).select(*LEG, "newest.*")
+
+
+def _chain(stretches: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Join stretches of route, in the given order, into one longer stretch per key."""
+    parts = F.sort_array(F.collect_list(F.struct(*order, "origin", "destination", "route")))
+    joined = stretches.groupBy(*keys).agg(
+        parts.alias("parts"),
+        F.sum("n_segments").alias("n_segments"),
+        F.sum("n_breaks").alias("n_breaks"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    return joined.selectExpr(
+        *keys,
+        "n_segments",
+        "first_date",
+        "last_date",
+        "array_join(parts.route, ',') AS route",
+        "n_breaks + size(filter(parts, (part, i) -> part.origin != get(parts, i - 1).destination)) AS n_breaks",
+        "element_at(parts, 1).origin AS origin",
+        "element_at(parts, -1).destination AS destination",
+    )
+
+
+def crew_trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain each trip's current legs into a route, and find trips that don't connect or don't return home.
+
+    Segments are chained day by day first, so a long trip is sorted in many tasks.
+    """
+    rows = current_rows(read_input(spark, data_dir, "crew_table")).select(
+        "crew_link_line",
+        valid_date("flight_date").alias("first_date"),
+        *LEG,
+        F.col("departure_airport").alias("origin"),
+        F.col("arrival_airport").alias("destination"),
+    )
+    segments = rows.where(all_filled("crew_link_line", "origin", "destination") & F.col("first_date").isNotNull())
+    stretches = segments.distinct().selectExpr(
+        "*", "first_date AS day", "first_date AS last_date", "origin || '>' || destination AS route",
+        "1 AS n_segments", "0 AS n_breaks",
+    )
+    days = _chain(stretches, ["crew_link_line", "day"], ["mm_leg_id", "flight_id"])
+    return _chain(days, ["crew_link_line"], ["day"]).selectExpr(
+        "crew_link_line",
+        "CAST(n_segments AS INT) AS n_segments",
+        "first_date",
+        "last_date",
+        "route",
+        "CAST(n_breaks AS INT) AS n_breaks",
+        "origin = destination AS returns_home",
+    )
+
+
+def departure_crew_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the current legs, staff and assignments by carrier, airport and date, with subtotals up to ``depth`` 0."""
+    levels = ["carrier", "departure_airport", "flight_date"]
+    rows = current_rows(read_input(spark, data_dir, "crew_table")).withColumn("flight_date", valid_date("flight_date"))
+    assignments = rows.selectExpr(*nulls_for_empty(["carrier", "departure_airport", "staff_code"]), "flight_date", *LEG)
+    totals = assignments.distinct().rollup(*levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.count_distinct(*LEG).alias("n_legs"),
+        F.count_distinct("staff_code").alias("n_staff"),
+        F.count_distinct(*LEG, "staff_code").alias("n_assignments"),
+    )
+    return totals.select("depth", *levels, "n_legs", "n_staff", "n_assignments")
+
+
+def approx_staff_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many different people were ever rostered out of each airport per week, from Monday on."""
+    rows = read_input(spark, data_dir, "crew_table").where(all_filled("departure_airport", "staff_code"))
+    dated = rows.withColumn("day", valid_date("flight_date")).where(F.col("day").isNotNull())
+    return dated.groupBy("departure_airport", F.date_sub("day", F.weekday("day")).alias("week_start")).agg(
+        F.count("*").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("staff_code", _SKETCH_BITS)).alias("approx_staff"),
+    )

@@ -1,0 +1,103 @@
+"""Streaming jobs that run beside the ingest job and keep a table of their own.
+
+With ``interval_seconds`` a job runs until it is stopped; without, it ends when its input is drained.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterwire.functions.times import HOUR
+from rosterwire.sources.feed import both_sources, stream_feed
+from rosterwire.sources.inputs import read_input, stream_input
+from rosterwire.streaming import feed_monitors, roster_monitors
+from rosterwire.workspace import output_folder
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_feed(spark, both_sources(data_dir))
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_input(spark, data_dir, "crew_records")
+
+
+def union_endpoints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Unite the messages of all endpoints, decoded but otherwise unchanged, in one archive."""
+    archive = feed_monitors.archive_messages(_feed(spark, data_dir), output_folder(spark, out_dir), interval_seconds)
+    return archive.select("endpoint", "seq", "enqueued_at", "message")
+
+
+def crew_feed_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Quarantine every unreadable message with its text and a reason, without stopping the feed."""
+    out = output_folder(spark, out_dir)
+    rejects = feed_monitors.quarantine_unreadable(_feed(spark, data_dir), out, interval_seconds)
+    return rejects.select("endpoint", "seq", "reason", "raw")
+
+
+def crew_feed_batch_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Count the stored (status 1) and the failed (status -1) messages of every second of queue time."""
+    return feed_monitors.count_by_interval(_feed(spark, data_dir), output_folder(spark, out_dir), 1, interval_seconds)
+
+
+def stream_first_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Pass each payload on once across all endpoints: exact redeliveries are dropped, corrections are not."""
+    out = output_folder(spark, out_dir)
+    passed = feed_monitors.pass_first_deliveries(_feed(spark, data_dir), out, interval_seconds)
+    return passed.select("endpoint", "seq", "enqueued_at", "messagesequenceid")
+
+
+def stream_endpoint_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    gap_seconds: int = 30 * 60,
+    interval_seconds: float | None = None,
+) -> DataFrame:
+    """Track each endpoint's periods of steady traffic, so that outages show as the silences between them."""
+    out = output_folder(spark, out_dir)
+    return feed_monitors.track_sessions(_feed(spark, data_dir), out, gap_seconds, interval_seconds)
+
+
+def stream_current_crew(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Keep a table of each leg's newest crew that late and repeated messages can't set back."""
+    out = output_folder(spark, out_dir)
+    return roster_monitors.track_current_crew(_records(spark, data_dir), out, interval_seconds)
+
+
+def stream_crew_change_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Raise an alert, naming who was added and removed, whenever an arriving message changes a leg's crew."""
+    out = output_folder(spark, out_dir)
+    alerts = roster_monitors.alert_crew_changes(_records(spark, data_dir), out, interval_seconds)
+    return alerts.select("seq", "flight_id", "mm_leg_id", "message_no", "added", "removed")
+
+
+def stream_messages_per_hour(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    late_after_seconds: int = HOUR,
+    interval_seconds: float | None = None,
+) -> DataFrame:
+    """Count messages, crew rows, dummies and late arrivals per carrier and hour of sending."""
+    out = output_folder(spark, out_dir)
+    return roster_monitors.count_per_hour(_records(spark, data_dir), out, late_after_seconds, interval_seconds)
+
+
+def stream_unknown_staff_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+) -> DataFrame:
+    """Flag arriving members whose staff code (``new_staff``) or identity number (``new_id``) the table lacks."""
+    out, table = output_folder(spark, out_dir), read_input(spark, data_dir, "crew_table")
+    alerts = roster_monitors.alert_unknown_staff(_records(spark, data_dir), table, out, interval_seconds)
+    return alerts.select("seq", "pos", "staff_code", "id_no", "alert")

@@ -1,0 +1,122 @@
+"""Jobs that merge flat crew rows into the crew table, or show what a merge would do."""
+
+import math
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions.values import longest_value, nulls_for_empty
+from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes
+from rosterwire.plans import DEFAULT_CLOCK
+from rosterwire.sinks.crew_table import CrewTable, publish_merged, written_rows
+from rosterwire.sinks.parquet import Batch, publish, report
+from rosterwire.sources.backlog import stream_backlog
+from rosterwire.sources.inputs import input_path, read_input
+from rosterwire.streaming import runner
+from rosterwire.workspace import materialize, output_folder
+
+
+def _writes(updates: DataFrame, clock: Column) -> DataFrame:
+    return as_writes(updates, ["write_no"], clock)
+
+
+def merge_crew_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Upsert all waiting crew rows as one batch and publish the whole resulting table."""
+    writes = _writes(read_input(spark, data_dir, "crew_updates"), F.lit(clock))
+    path = f"{output_folder(spark, out_dir)}/crew_table"
+    return publish_merged(read_input(spark, data_dir, "crew_table"), writes, path).drop("written")
+
+
+def crew_table_as_of(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = datetime(2024, 3, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Restore the crew table to a point in time from its snapshot and the rows received until then."""
+    updates = read_input(spark, data_dir, "crew_updates").where(F.col("received_at") <= as_of)
+    path = f"{output_folder(spark, out_dir)}/crew_table"
+    snapshot = read_input(spark, data_dir, "crew_table")
+    return publish_merged(snapshot, _writes(updates, F.col("received_at")), path).drop("written")
+
+
+def merge_whole_messages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_value_chars: int = schema.MAX_VALUE_CHARS,
+    clock: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Merge only the deliveries whose every value fits its column, and return the rows that this wrote.
+
+    The other deliveries go to ``quarantine`` with all their rows.
+    """
+    out = output_folder(spark, out_dir)
+    updates = read_input(spark, data_dir, "crew_updates")
+    measured = updates.select("delivery_no", F.expr(longest_value(schema.CREW_COLUMNS)).alias("longest"))
+    reason = F.format_string(f"a value of %d characters exceeds the column width of {max_value_chars}", F.max("longest"))
+    failed = materialize(
+        measured.where(F.col("longest") > max_value_chars).groupBy("delivery_no").agg(reason.alias("reason"))
+    )
+    publish(updates.join(failed, "delivery_no"), f"{out}/quarantine")
+    writes = _writes(updates.join(failed, "delivery_no", "left_anti"), F.lit(clock))
+    merged = publish_merged(read_input(spark, data_dir, "crew_table"), writes, f"{out}/crew_table")
+    n_failed = failed.count()
+    report(spark, out, committed=updates.select("delivery_no").distinct().count() - n_failed, rolled_back=n_failed)
+    return written_rows(merged)
+
+
+def stream_upsert_crew_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """Upsert the crew rows as a stream, at most ``limit`` per batch, each stamped with its time of arrival.
+
+    The limit defaults to a third of the rows. The stored table is current after every batch.
+    """
+    out = output_folder(spark, out_dir)
+    table = CrewTable.open(spark, f"{out}/crew_table", input_path(data_dir, "crew_table"))
+    updates = read_input(spark, data_dir, "crew_updates")
+    if limit is None:
+        limit = max(1, math.ceil(updates.count() / 3))
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        table.commit(_writes(rows, F.col("received_at")), batch)
+
+    runner.run(stream_backlog(updates, ["write_no"], f"{out}/backlog", limit), handle, out)
+    return table.read()
+
+
+def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the waiting rows to the last write per key, noting how many writes each one stands for."""
+    writes = _writes(read_input(spark, data_dir, "crew_updates"), F.col("received_at"))
+    return last_writes(writes, F.count("*").alias("n_writes")).selectExpr(
+        "last_write[0] AS write_no", *schema.CREW_COLUMNS, "first_write[0] AS first_write_no", "n_writes"
+    )
+
+
+def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing, which rows a merge would insert, update or merely touch, and in which columns."""
+    names = sorted(schema.VALUE_COLUMNS)
+    values = f"struct({', '.join(nulls_for_empty(names))})"
+    writes = last_write_wins(spark, data_dir).withColumn("has_key", key_is_complete())
+    stored = read_input(spark, data_dir, "crew_table").selectExpr(*schema.KEY, f"{values} AS old")
+    # One bit per column, so that the differences of any number of matched rows combine in an aggregate.
+    differences = " + ".join(f"IF(old.{name} <=> {name}, 0L, {1 << bit}L)" for bit, name in enumerate(names))
+    matches = stored.join(writes.where("has_key"), list(schema.KEY)).selectExpr(
+        "write_no", "has_key", "1 AS matched", f"{differences} AS changed"
+    )
+    unmatched = writes.selectExpr("write_no", "has_key", "0 AS matched", "0L AS changed")
+    per_write = matches.union(unmatched).groupBy("write_no", "has_key").agg(
+        F.sum("matched").alias("n_matched"), F.bit_or("changed").alias("changed")
+    )
+    action = (
+        F.when(~F.col("has_key"), "insert_keyless")
+        .when(F.col("n_matched") == 0, "insert")
+        .when(F.col("changed") != 0, "update")
+        .otherwise("touch")
+    )
+    changed_names = F.filter(F.lit(names), lambda _name, bit: F.getbit("changed", bit) == 1)
+    return per_write.select(
+        "write_no", action.alias("action"), "n_matched", F.array_join(changed_names, ",").alias("changed_columns")
+    )

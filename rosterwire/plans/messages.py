@@ -1,0 +1,87 @@
+"""Each step from queue bytes to crew rows as a job of its own, to see what the feed really carries."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions.charset import decode
+from rosterwire.functions.envelope import count_line_breaks, fold_lines
+from rosterwire.functions.values import all_filled, nulls_for_empty
+from rosterwire.operators.members import count_dummies, count_real_members, crew_rows, explode_members, is_dummy
+from rosterwire.operators.messages import parse, readable_records, unwrap, unwrap_all
+from rosterwire.sinks.parquet import next_version_path, write_once
+from rosterwire.sources.feed import read_feed, text_source
+from rosterwire.sources.inputs import read_input
+from rosterwire.workspace import output_folder, spread
+
+
+def _text_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_feed(spark, [text_source(data_dir)]))
+
+
+def decode_queue_bytes(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
+    """Decode the non-empty byte messages, replacing bad bytes and flagging their messages as ``damaged``."""
+    sized = read_input(spark, data_dir, "queue_bytes").withColumn("n_bytes", F.octet_length("body"))
+    decoded = sized.where(F.col("n_bytes") > 0).withColumn("decoded", decode(F.col("body"), charset))
+    return decoded.select("seq", F.col("decoded.text").alias("message"), "n_bytes", "decoded.damaged")
+
+
+def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the payload out of each text message and name its envelope's fault, if any."""
+    return unwrap(_text_messages(spark, data_dir)).select("seq", "frame_status", "payload")
+
+
+def split_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all payloads of each text message, including those that the ingest job would pass over."""
+    payloads = parse(unwrap_all(_text_messages(spark, data_dir)), header=(), members=())
+    return payloads.select("seq", "payload_no", "payload", "closed", F.col("readable").alias("well_formed"))
+
+
+def fold_message_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold each text message into one line, and archive the lines as text files."""
+    folded = _text_messages(spark, data_dir).select(
+        "seq", fold_lines("message").alias("line"), count_line_breaks("message").alias("n_breaks")
+    )
+    lines = next_version_path(spark, f"{output_folder(spark, out_dir)}/lines")
+    write_once(folded.select("line"), lines, file_format="text")
+    return folded
+
+
+def message_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the readable text messages by their headers, including those that leave no crew row."""
+    records = readable_records(_text_messages(spark, data_dir), members=["id_no"])
+    return records.select("seq", "enqueued_at", "sys_info.*", "flight_info.*", F.size("crew_info").alias("n_members"))
+
+
+def crew_members_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every member of the readable text messages, with the dummies and the fields that are never stored.
+
+    ``other_flight`` marks members who name another flight than their message does.
+    """
+    records = readable_records(_text_messages(spark, data_dir), header=["flight_id"], members=schema.MEMBER_COLUMNS)
+    members = explode_members(records, "seq", "flight_info.flight_id")
+    fields = (
+        F.col(f"member.{name}").alias(f"member_{name}" if name in schema.HEADER_COLUMNS else name)
+        for name in schema.MEMBER_COLUMNS
+    )
+    other_flight = all_filled("flight_id", "member.flight_id") & (F.col("flight_id") != F.col("member.flight_id"))
+    return members.select(
+        "seq", "pos", *fields, is_dummy(F.col("member")).alias("is_dummy"), other_flight.alias("other_flight")
+    )
+
+
+def flatten_crew_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten parsed records into the crew table's columns, one row per member who isn't a dummy."""
+    return crew_rows(read_input(spark, data_dir, "crew_records"), "seq")
+
+
+def zero_crew_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find records that count as stored although they write no row, so that an old crew wrongly looks current."""
+    empty = read_input(spark, data_dir, "crew_records").where(count_real_members() == 0)
+    return empty.withColumn("n_dummies", count_dummies()).selectExpr(
+        "seq",
+        *nulls_for_empty(["messagesequenceid", "messagetype"], "sys_info"),
+        *nulls_for_empty(schema.LEG, "flight_info"),
+        "IF(n_dummies = 0, 'no_members', 'only_dummies') AS reason",
+        "n_dummies",
+    )

@@ -1,0 +1,12 @@
+"""The results of jobs stated as DuckDB queries over the input tables, one file per job.
+
+They are written for clarity, not for scale, and the tests hold the Spark jobs against them.
+"""
+
+from importlib.resources import files
+
+
+def statements() -> dict[str, str]:
+    """The SQL of every job that has any, by the job's name."""
+    entries = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in sorted(entries, key=str)}

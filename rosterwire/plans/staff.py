@@ -1,0 +1,110 @@
+"""Reports on employees: their details, workload and identity, and whom they fly with."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions.values import all_filled, is_identifier
+from rosterwire.operators.companions import top_companions
+from rosterwire.operators.components import component_roots
+from rosterwire.operators.exposure import earliest_exposure
+from rosterwire.operators.legs import current_rows, duties, numbered
+from rosterwire.operators.linkage import DETAILS, is_identified, link_to_employees
+from rosterwire.operators.ordered import after, before, block_bounds, with_running
+from rosterwire.sinks.parquet import publish
+from rosterwire.sources.inputs import read_input
+from rosterwire.workspace import materialize, output_folder
+
+_DIRECTORY_DETAILS = ("staff_name", "org_code", "post", "prank", "id_no", "passport_code", "mobile_tel")
+_TRACKED_DETAILS = ("org_code", "prank", "passport_code")
+_IDENTITY_DOCUMENTS = ("id_no", "passport_code")
+
+
+def _staff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "crew_table").where(all_filled("staff_code"))
+
+
+def staff_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one record per employee with the newest known value of each detail, and their number of legs."""
+    rows = numbered(_staff_rows(spark, data_dir))
+    newest = (
+        F.max(F.when(all_filled(name), F.struct("message_no", name)))[name].alias(name) for name in _DIRECTORY_DETAILS
+    )
+    details = rows.groupBy("staff_code").agg(*newest, F.max("message_no").alias("last_message_no"))
+    leg = F.when(all_filled(*schema.LEG), F.struct(*schema.LEG))
+    legs = rows.groupBy("staff_code").agg(F.count_distinct(leg).alias("n_legs"))
+    return publish(details.join(legs, "staff_code"), f"{output_folder(spark, out_dir)}/staff_directory")
+
+
+def staff_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's unit, grade and passport as ranges of message numbers; the current value has no end."""
+    key = ["staff_code", "detail"]
+    rows = numbered(_staff_rows(spark, data_dir))
+    bounds = block_bounds(rows, "message_no")
+    greatest = (F.max(F.when(all_filled(name), F.col(name))).alias(name) for name in _TRACKED_DETAILS)
+    per_message = rows.groupBy("staff_code", F.col("message_no").alias("from_no")).agg(*greatest)
+    values = per_message.unpivot(["staff_code", "from_no"], list(_TRACKED_DETAILS), "detail", "detail_value")
+    compared = with_running(
+        values.where(F.col("detail_value").isNotNull()),
+        key,
+        "from_no",
+        bounds,
+        previous=before(F.max, F.struct("from_no", "detail_value")),
+    )
+    starts = materialize(compared.where("NOT detail_value <=> previous.detail_value").drop("previous"))
+    ranges = with_running(starts, key, "from_no", bounds, until_no=after(F.min, "from_no"))
+    return ranges.select(*key, "from_no", "until_no", "detail_value")
+
+
+def staff_rolling_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's legs per duty day and over the last seven days, and their run of consecutive duty days."""
+    days = duties(read_input(spark, data_dir, "crew_table")).groupBy("staff_code", "duty_date").agg(
+        F.count("*").alias("n_legs")
+    )
+    # An employee has one row per calendar day here, so no window can grow with the data.
+    day = F.unix_date("duty_date")
+    calendar = Window.partitionBy("staff_code").orderBy("day")
+    marked = days.withColumn("day", day).withColumn("continues", F.lag("day").over(calendar) == F.col("day") - 1)
+    streak_start = F.max(F.when(F.col("continues"), None).otherwise(F.col("day"))).over(calendar)
+    return marked.select(
+        "staff_code",
+        "duty_date",
+        "n_legs",
+        F.sum("n_legs").over(calendar.rangeBetween(-6, 0)).alias("legs_7d"),
+        (F.col("day") - streak_start + 1).alias("streak_days"),
+    )
+
+
+def crew_flown_together(spark: SparkSession, data_dir: str, n_colleagues: int = 3) -> DataFrame:
+    """For each employee, the colleagues with whom they share the most current legs."""
+    members = current_rows(read_input(spark, data_dir, "crew_table")).where(all_filled("staff_code"))
+    return top_companions(members, n_colleagues)
+
+
+def crew_contact_tracing(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 10)) -> DataFrame:
+    """The earliest date on which an exposure of all crews of one day could reach each person through shared legs."""
+    return earliest_exposure(duties(read_input(spark, data_dir, "crew_table")), start)
+
+
+def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the staff codes that share an identity or passport number, directly or through others."""
+    held = materialize(_staff_rows(spark, data_dir).select("staff_code", *_IDENTITY_DOCUMENTS).distinct())
+    documents = held.unpivot("staff_code", list(_IDENTITY_DOCUMENTS), "kind", "number").where(is_identifier("number"))
+    # Linking every holder to the first one connects them all without listing their pairs.
+    first_holders = documents.groupBy("kind", "number").agg(F.min("staff_code").alias("first_holder"))
+    roots = component_roots(documents.join(first_holders, ["kind", "number"]), "staff_code", "first_holder")
+    codes = held.select("staff_code").distinct().join(roots.toDF("staff_code", "root"), "staff_code", "left")
+    clustered = codes.select("staff_code", F.coalesce("root", "staff_code").alias("cluster_code"))
+    sizes = roots.groupBy(F.col("root").alias("cluster_code")).agg((F.count("*") + 1).alias("cluster_size"))
+    return clustered.join(sizes, "cluster_code", "left").select(
+        "staff_code", "cluster_code", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
+    )
+
+
+def staff_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each row without a staff code or a real identity number to a known employee, with a confidence."""
+    table = read_input(spark, data_dir, "crew_table")
+    doubtful = table.where(~is_identified()).select(*schema.KEY, "staff_code", *DETAILS)
+    return link_to_employees(doubtful, table.where(is_identified()))

@@ -1,0 +1,83 @@
+"""Audits and upkeep of the crew table: how it is filled, what repeats in it, and how fast rows reach it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterwire import schema
+from rosterwire.functions.times import seconds_between, utc_date
+from rosterwire.functions.values import all_filled, empty_if_null, names_where, nulls_for_empty, valid_time
+from rosterwire.operators.upsert import key_is_complete
+from rosterwire.sinks.parquet import publish
+from rosterwire.sources.inputs import read_input
+from rosterwire.workspace import output_folder, spread
+
+# Quantiles are off by at most one part in this many rows.
+_QUANTILE_ACCURACY = 2000
+
+
+def _with_nulls_for_empty(table: DataFrame) -> DataFrame:
+    return table.selectExpr(*nulls_for_empty(schema.CREW_COLUMNS), "create_time", "update_time")
+
+
+def _value_counts(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The ``count`` of every ``value`` per ``column_name``, in one scan of the table."""
+    return table.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+
+
+def incomplete_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the rows that no merge can match for lack of a key column, and the duplicates they caused."""
+    rows = _with_nulls_for_empty(read_input(spark, data_dir, "crew_table").where(~key_is_complete()))
+    copies = rows.groupBy(utc_date("create_time").alias("created_on"), *schema.CREW_COLUMNS).count()
+    missing = names_where({name: F.col(name).isNull() for name in schema.KEY})
+    return copies.groupBy("created_on", missing.alias("missing_columns")).agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"), F.sum(F.col("count") - 1).alias("n_surplus")
+    )
+
+
+def collapse_repeated_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the table with one row for each set of equal rows, spanning their audit times."""
+    collapsed = _with_nulls_for_empty(read_input(spark, data_dir, "crew_table")).groupBy(*schema.CREW_COLUMNS).agg(
+        F.min("create_time").alias("create_time"),
+        F.max("update_time").alias("update_time"),
+        F.count("*").alias("n_copies"),
+    )
+    return publish(collapsed, f"{output_folder(spark, out_dir)}/crew_table")
+
+
+def crew_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every text column, to size database columns and to spot badly filled fields."""
+    counts = _value_counts(spread(read_input(spark, data_dir, "crew_table")), schema.CREW_COLUMNS)
+    every_column = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(schema.CREW_COLUMNS))).alias("column_name"), F.lit("").alias("value"), F.lit(0).alias("count")
+    )
+    value, n, filled = F.col("value"), F.col("count"), all_filled("value")
+    return counts.unionByName(every_column).groupBy("column_name").agg(
+        F.sum(F.when(filled, 0).otherwise(n)).alias("n_missing"),
+        F.sum(F.when(filled, n).otherwise(0)).alias("n_filled"),
+        F.count_if(filled).alias("n_distinct"),
+        F.sum(F.when(value.startswith(" ") | value.endswith(" "), n).otherwise(0)).alias("n_padded"),
+        F.max(F.length(value)).alias("max_chars"),
+        F.max(F.octet_length(value)).alias("max_bytes"),
+    )
+
+
+def frequent_key_values(spark: SparkSession, data_dir: str, min_per_mille: int = 5) -> DataFrame:
+    """Find key values that fill at least ``min_per_mille`` of the rows, such as a placeholder identity number.
+
+    The counts are exact: the frequent values are the ones that shrink most before the shuffle.
+    """
+    table = read_input(spark, data_dir, "crew_table")
+    is_frequent = F.col("count") * 1000 >= table.agg(F.count("*")).scalar() * min_per_mille
+    frequent = _value_counts(table, schema.KEY).where(all_filled("value") & is_frequent)
+    return frequent.select("column_name", F.col("value").alias("key_value"), F.col("count").alias("approx_rows"))
+
+
+def approx_write_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per carrier the median and the tail of the seconds from sending a message to storing its rows."""
+    lags = read_input(spark, data_dir, "crew_table").select(
+        empty_if_null("carrier").alias("carrier"), seconds_between(valid_time("senddatetime"), "create_time").alias("lag")
+    )
+    summaries = lags.groupBy("carrier").agg(
+        F.count("lag").alias("n_rows"), F.percentile_approx("lag", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")
+    )
+    return summaries.where("n_rows > 0").selectExpr("carrier", "n_rows", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")

@@ -1,0 +1,50 @@
+"""Replaying rows that lie in no particular order as an ordered stream of bounded batches."""
+
+import math
+import re
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rosterwire import files
+from rosterwire.sources.inputs import stream_parquet
+
+_MIN_FILES_PER_BATCH = 8
+_MAX_ROWS_PER_FILE = 50_000
+_PACE_FILE = "_files_per_batch"
+
+
+def _place_in_sort(file_name: str) -> tuple[int, int]:
+    task, counter = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file_name).groups()
+    return int(task), int(counter)
+
+
+def _land(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> None:
+    spark = rows.sparkSession
+    files_per_batch = min(limit, max(_MIN_FILES_PER_BATCH, math.ceil(limit / _MAX_ROWS_PER_FILE)))
+    prepared = files.hidden_sibling(folder)
+    rows.orderBy(*order).write.option("maxRecordsPerFile", limit // files_per_batch).parquet(prepared)
+
+    # The file source takes the oldest files first, so their times must follow the sort order.
+    names = sorted(files.children(spark, prepared, "part-*"), key=_place_in_sort)
+    oldest = int(time.time()) - len(names)
+    for place, name in enumerate(names):
+        files.set_modification_time(spark, f"{prepared}/{name}", (oldest + place) * 1000)
+    files.write_text(spark, f"{prepared}/{_PACE_FILE}", str(files_per_batch))
+    files.move_into_place(spark, prepared, folder)
+
+
+def stream_backlog(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> DataFrame:
+    """Stream ``rows`` by ``order`` in batches of at most ``limit`` rows.
+
+    The rows are sorted once into files of bounded size in ``folder``. If that was done before, the
+    stream goes on with those files and the limit they were cut for, as its checkpoint expects.
+    """
+    if limit < 1:
+        raise ValueError("a batch must be allowed at least one row")
+    spark = rows.sparkSession
+    if not files.exists(spark, folder):
+        _land(rows, order, folder, limit)
+    files_per_batch = int(files.read_text(spark, f"{folder}/{_PACE_FILE}"))
+    return stream_parquet(spark, folder, rows.schema.toDDL(), files_per_batch)
