@@ -27,10 +27,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The names of the entries below a folder that match a glob; none if the folder is absent."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+def _matches(spark: SparkSession, pattern: str):
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or ()
+
+
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob."""
+    return [status.getPath().getName() for status in _matches(spark, pattern)]
+
+
+def count(spark: SparkSession, pattern: str) -> int:
+    return len(_matches(spark, pattern))
+
+
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among those that match a glob."""
+    found = _matches(spark, pattern)
+    return found[len(found) - 1].getPath().getName() if len(found) else None
 
 
 def hidden_sibling(path: str) -> str:

@@ -38,6 +38,12 @@ def nulls_for_empty(names: Iterable[str], struct: str | None = None) -> list[str
     return [f"IF({prefix}{name} = '', NULL, {prefix}{name}) AS {name}" for name in names]
 
 
+def empty_for_nulls(names: Iterable[str], struct: str | None = None) -> list[str]:
+    """The reverse of :func:`nulls_for_empty`."""
+    prefix = f"{struct}." if struct else ""
+    return [f"coalesce({prefix}{name}, '') AS {name}" for name in names]
+
+
 def longest_value(names: Iterable[str], struct: str | None = None) -> str:
     """SQL for the greatest length in characters among columns or the fields of a struct."""
     prefix = f"{struct}." if struct else ""

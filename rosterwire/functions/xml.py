@@ -1,8 +1,9 @@
 """Reading and writing the XML of roster messages.
 
-Parsing is ``from_xml``, which is more lenient than the message format in three ways: it stops reading
-at the root's end tag, it matches names in any case, and it returns markup inside a field as part of
-the value. The rewrites in this module close those gaps without leaving the JVM.
+Parsing is ``from_xml``, which is more lenient than the message format: it stops reading at the root's
+end tag, matches names in any case, and returns markup inside a field as part of the value. None of
+that matters for a payload in the senders' usual layout, which one cheap pattern recognises. For all
+others, the functions here close those gaps without leaving the JVM.
 """
 
 from collections.abc import Iterable
@@ -21,64 +22,75 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
 }
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+# Not allowed in XML, but let through by the parser.
+_NON_CHARACTERS = ("\ufffe", "\uffff")
+
+
+def _usual_group(name: str, fields: Iterable[str]) -> str:
+    """A pattern for a group whose fields come in order and at most once, before any that are new."""
+    known = "".join(rf"(?:<{field}(?:>[^<]*+</{field}>|/>)\s*+)?+" for field in fields)
+    new = rf"(?:<(?!/|(?i:{'|'.join(fields)})[/>])\w++(?:>[^<]*+</\w++>|/>)\s*+)*+"
+    return rf"<{name}>\s*+{known}{new}</{name}>\s*+"
+
+
+_USUAL_LAYOUT = (
+    r"\A(?:<\?xml [^>]*+>)?\s*+<\w++>\s*+"
+    + _usual_group("SysInfo", schema.SYSTEM_FIELDS)
+    + _usual_group("FlightInfo", schema.FLIGHT_FIELDS)
+    + rf"<CrewInfo>\s*+(?:{_usual_group('PolitInfo', schema.MEMBER_FIELDS)})*+</CrewInfo>"
+    + r"\s*+</\w++>[ \t\r\n]*+\z"
+)
 
-_FIELDS = "|".join(dict.fromkeys(schema.MEMBER_FIELDS + schema.FLIGHT_FIELDS + schema.SYSTEM_FIELDS))
-_KNOWN_NAME = rf"(?:{_FIELDS}|{'|'.join(schema.GROUP_ELEMENTS)})[\s/>]"
-_MISCASED_NAME = rf"(?!{_KNOWN_NAME})(?i:{_KNOWN_NAME})"
+_FIELD = "|".join(dict.fromkeys(schema.MEMBER_FIELDS + schema.FLIGHT_FIELDS + schema.SYSTEM_FIELDS))
+_KNOWN_NAME = rf"(?:{_FIELD}|{'|'.join(schema.GROUP_ELEMENTS)})[\s/>]"
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 _COMMENT_OR_INSTRUCTION = r"<!--(?>.*?--)>|<\?(?!(?i:xml)[\s?])[^\s?](?>.*?\?>)"
 _TEXT = rf"[^<]++|<!\[CDATA\[(?>.*?\]\]>)|{_COMMENT_OR_INSTRUCTION}"
 _EPILOG = rf"(?:[ \t\r\n]++|{_COMMENT_OR_INSTRUCTION})*+"
-_FIELD_START = rf"<(?:{_FIELDS})(?=[\s>]){_ATTRIBUTES}(?<!/)>"
 _UNKNOWN_TAG = rf"</?+(?![!?]|{_KNOWN_NAME}){_ATTRIBUTES}>"
 
-_LAST_END_TAG = rf"(?s)</[^<>]++>(?={_EPILOG}\z)"
+_LAST_END_TAG = rf"(?s)</[^>]++>(?={_EPILOG}\z)"
 _EMPTY_ROOT = rf"(?s)\A(?:<\?xml\s[^>]*+>)?{_EPILOG}<{_ATTRIBUTES}(?<=/)>{_EPILOG}\z"
-_NEEDS_REWRITE = rf"(?s)<{_MISCASED_NAME}|{_FIELD_START}(?:{_TEXT})*+<[^/]"
-_UP_TO_MISCASED_NAME = rf"(?s)\G(?:{_TEXT}|</?+(?!{_MISCASED_NAME}))*+</?"
+_UP_TO_MISCASED_NAME = rf"(?s)\G(?:{_TEXT}|</?+(?:{_KNOWN_NAME}|(?!(?i:{_KNOWN_NAME}))))*+</?"
 _TAG_INSIDE_FIELD = (
-    rf"(?s)((?:{_FIELD_START}|\G(?!\A))(?:{_TEXT})*+){_UNKNOWN_TAG}"
-    rf"(?=(?:{_TEXT}|{_UNKNOWN_TAG})*+</(?:{_FIELDS})\s*>)"
+    rf"(?s)((?:<(?!/)(?:{_FIELD})(?=[\s>]){_ATTRIBUTES}(?<!/)>|\G(?!\A))(?:{_TEXT})*+){_UNKNOWN_TAG}"
+    rf"(?=(?:{_TEXT}|{_UNKNOWN_TAG})*+</(?:{_FIELD})\s*>)"
 )
 
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-
 
-def _from_xml(payload: Column, groups: Iterable[str]) -> Column:
-    """Parse with a mark before the last end tag: only a root that really ends there will hold it."""
-    marked = F.regexp_replace(payload, _LAST_END_TAG, f"<{_END_MARK}/>$0")
-    return F.from_xml(marked, ", ".join([*groups, f"{_END_MARK} STRING", f"{_CORRUPT} STRING"]), _OPTIONS)
+def has_usual_layout(payload: Column) -> Column:
+    """True if a payload is just its three groups with plain fields, so that ``from_xml`` reads it exactly."""
+    return payload.rlike(_USUAL_LAYOUT)
 
 
-def _parsed_to_the_end(payload: Column, document: Column) -> Column:
-    complete = document[_END_MARK].isNotNull() | payload.rlike(_EMPTY_ROOT)
-    legal = ~payload.contains("￾") & ~payload.contains("￿")
-    return payload.isNotNull() & document[_CORRUPT].isNull() & complete & legal
+def parse_document(payload: Column, children: Iterable[str]) -> Column:
+    """Parse those children of the root that are declared as ``name TYPE`` items."""
+    return F.from_xml(payload, ", ".join([*children, f"{_CORRUPT} STRING"]), _OPTIONS)
 
 
-def needs_rewrite(payload: Column) -> Column:
-    """True for the rare payload with a known name in the wrong case or with markup inside a field."""
-    return payload.rlike(_NEEDS_REWRITE)
+def parsed_cleanly(payload: Column, document: Column) -> Column:
+    """Whether the part of a payload that :func:`parse_document` has read is well-formed."""
+    first, second = _NON_CHARACTERS
+    return document.isNotNull() & document[_CORRUPT].isNull() & ~payload.contains(first) & ~payload.contains(second)
 
 
-def parse_document(payload: Column, groups: Iterable[str], rewrite: Column) -> Column:
-    """Parse the children of the root that ``groups`` declares, as ``name TYPE`` items.
+def is_well_formed(payload: Column) -> Column:
+    """Whether a payload in any layout is one well-formed document with nothing but comments after it.
 
-    Where ``rewrite`` is true, wrongly cased elements are renamed so that they don't count, and tags
-    inside a field are dropped so that only their text does.
+    A mark is put before the last end tag: only a root that really ends there will hold it.
     """
-    renamed = F.regexp_replace(payload, _UP_TO_MISCASED_NAME, "$0_")
-    plain = F.regexp_replace(renamed, _TAG_INSIDE_FIELD, "$1")
-    return _from_xml(F.when(rewrite, plain).otherwise(payload), groups)
+    marked = parse_document(F.regexp_replace(payload, _LAST_END_TAG, f"<{_END_MARK}/>$0"), [f"{_END_MARK} STRING"])
 
+    def read_to_the_end(document: Column) -> Column:
+        return parsed_cleanly(payload, document) & (document[_END_MARK].isNotNull() | payload.rlike(_EMPTY_ROOT))
 
-def is_well_formed(payload: Column, document: Column, rewrite: Column) -> Column:
-    """Whether a payload is one well-formed document, given its result from :func:`parse_document`.
+    return F.exists(F.array(marked), read_to_the_end)
 
-    A rewrite may have repaired the payload, so such payloads are judged again as they were sent.
-    """
-    as_sent = F.exists(F.array(_from_xml(payload, ())), lambda parsed: _parsed_to_the_end(payload, parsed))
-    return F.when(rewrite, as_sent).otherwise(_parsed_to_the_end(payload, document))
+
+def without_traps(payload: Column) -> Column:
+    """Rename wrongly cased elements, so that they don't count, and drop unknown tags inside a field."""
+    return F.regexp_replace(F.regexp_replace(payload, _UP_TO_MISCASED_NAME, "$0_"), _TAG_INSIDE_FIELD, "$1")
 
 
 def element_counts(payload: Column) -> Column:

@@ -4,7 +4,8 @@ A record has the columns ``sys_info``, ``flight_info`` and ``crew_info``. Every
 so all of them apply to batch and streaming frames alike, and none of them raises on bad input.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +56,58 @@ def unwrap_all(messages: DataFrame) -> DataFrame:
     )
 
 
-def _repeatable(fields: Collection[str]) -> str:
-    """The type of a group that, like each of its fields, may occur any number of times."""
-    return f"ARRAY<STRUCT<{', '.join(f'{field}: ARRAY<STRING>' for field in fields)}>>"
+@dataclass(frozen=True)
+class _Part:
+    """One column of the record, and the two ways to get it from a payload.
 
+    In the usual layout every element occurs once. In any other, groups and fields may repeat, so they
+    are read as arrays and joined.
+    """
+
+    column: str
+    usual_type: str
+    usual_value: str
+    general_type: str
+    general_value: str
+
+
+def _struct_type(fields: Iterable[str], field_type: str = "STRING") -> str:
+    return f"STRUCT<{', '.join(f'{field}: {field_type}' for field in fields)}>"
 
-def _struct_of(values: dict[str, str]) -> str:
-    return "struct(" + ", ".join(f"concat_ws('', {texts}) AS {field.lower()}" for field, texts in values.items()) + ")"
+
+def _joined_fields(fields: Iterable[str], texts: str) -> str:
+    joined = (f"concat_ws('', {texts.format(field=field)}) AS {field.lower()}" for field in fields)
+    return f"struct({', '.join(joined)})"
+
+
+def _header_part(column: str, group: str, fields: list[str]) -> _Part:
+    return _Part(
+        column,
+        usual_type=f"{group} {_struct_type(fields)}",
+        usual_value=f"CAST(_usual.{group} AS {_struct_type(schema.column_names(fields))})",
+        general_type=f"{group} ARRAY<{_struct_type(fields, 'ARRAY<STRING>')}>",
+        general_value=_joined_fields(fields, f"flatten(array_compact(_general.{group}.{{field}}))"),
+    )
+
+
+def _crew_part(fields: list[str]) -> _Part:
+    members = "flatten(array_compact(_general.CrewInfo.PolitInfo))"
+    return _Part(
+        "crew_info",
+        usual_type=f"CrewInfo STRUCT<PolitInfo: ARRAY<{_struct_type(fields)}>>",
+        usual_value=f"CAST(_usual.CrewInfo.PolitInfo AS ARRAY<{_struct_type(schema.column_names(fields))}>)",
+        general_type=f"CrewInfo ARRAY<STRUCT<PolitInfo: ARRAY<{_struct_type(fields, 'ARRAY<STRING>')}>>>",
+        general_value=f"transform({members}, member -> {_joined_fields(fields, 'member.{field}')})",
+    )
+
+
+def _parts(header: Collection[str], members: Collection[str]) -> Iterator[_Part]:
+    if fields := [field for field in schema.SYSTEM_FIELDS if field.lower() in header]:
+        yield _header_part("sys_info", "SysInfo", fields)
+    if fields := [field for field in schema.FLIGHT_FIELDS if field.lower() in header]:
+        yield _header_part("flight_info", "FlightInfo", fields)
+    if fields := [field for field in schema.MEMBER_FIELDS if field.lower() in members]:
+        yield _crew_part(fields)
 
 
 def parse(
@@ -69,31 +115,27 @@ def parse(
     header: Collection[str] = schema.HEADER_COLUMNS,
     members: Collection[str] = schema.STORED_MEMBER_COLUMNS,
 ) -> DataFrame:
-    """Add ``readable`` and the record held by each ``payload``.
+    """Add ``readable`` and the record held by each ``payload``; that of an unreadable one is null.
 
-    A field is the text of all elements at its path, joined in document order, or the empty string.
-    Only the named ``header`` and ``members`` columns are read, which makes narrow jobs much faster;
-    a part of the record without any is left out. The record of an unreadable payload is null.
+    A field is the text of all elements at its path, joined in document order. A missing field may be
+    null or empty, and so may the member list. Only the named ``header`` and ``members`` columns are
+    read, which makes narrow jobs faster; a part of the record without any is left out.
     """
-    groups, record = [], {}
-    for column, group, all_fields in (
-        ("sys_info", "SysInfo", schema.SYSTEM_FIELDS),
-        ("flight_info", "FlightInfo", schema.FLIGHT_FIELDS),
-    ):
-        if fields := [field for field in all_fields if field.lower() in header]:
-            groups.append(f"{group} {_repeatable(fields)}")
-            record[column] = _struct_of({f: f"flatten(array_compact(_document.{group}.{f}))" for f in fields})
-    if fields := [field for field in schema.MEMBER_FIELDS if field.lower() in members]:
-        groups.append(f"CrewInfo ARRAY<STRUCT<PolitInfo: {_repeatable(fields)}>>")
-        listed = "coalesce(flatten(array_compact(_document.CrewInfo.PolitInfo)), array())"
-        record["crew_info"] = f"transform({listed}, member -> {_struct_of({f: f'member.{f}' for f in fields})})"
-
-    payload, rewrite = F.col("payload"), F.col("_rewrite")
-    parsed = _with_computed_once(payloads, "_rewrite", xml.needs_rewrite(payload) if groups else F.lit(False))
-    parsed = _with_computed_once(parsed, "_document", xml.parse_document(payload, groups, rewrite))
-    parsed = _with_computed_once(parsed, "readable", xml.is_well_formed(payload, F.col("_document"), rewrite))
-    parts = [F.expr(f"IF(readable, {value}, NULL) AS {column}") for column, value in record.items()]
-    return parsed.select("*", *parts).drop("_rewrite", "_document")
+    parts = list(_parts(header, members))
+    payload, is_usual = F.col("payload"), F.col("_is_usual")
+    usual = xml.parse_document(F.when(is_usual, payload), (part.usual_type for part in parts))
+    readable = F.when(is_usual, xml.parsed_cleanly(payload, F.col("_usual"))).otherwise(xml.is_well_formed(payload))
+    parsed = payloads.withColumn("_is_usual", xml.has_usual_layout(payload)).withColumn("_usual", usual)
+    parsed = _with_computed_once(parsed, "readable", readable)
+    if parts:
+        unusual = xml.without_traps(F.when(F.col("readable") & ~is_usual, payload))
+        parsed = parsed.withColumn("_general", xml.parse_document(unusual, (part.general_type for part in parts)))
+        values = (
+            f"CASE WHEN readable THEN IF(_is_usual, {part.usual_value}, {part.general_value}) END AS {part.column}"
+            for part in parts
+        )
+        parsed = parsed.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+    return parsed.drop("_is_usual", "_usual", "_general")
 
 
 def interpret(

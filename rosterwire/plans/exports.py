@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions import envelope, privacy, xml
-from rosterwire.functions.values import all_filled, names_where, valid_date, valid_time, whole_number
+from rosterwire.functions.values import all_filled, empty_for_nulls, names_where, valid_date, valid_time, whole_number
 from rosterwire.sinks.parquet import publish
 from rosterwire.sources.inputs import read_input
 from rosterwire.workspace import output_folder, spread
@@ -42,7 +42,7 @@ def masked_crew_export(
     """
     tokens = {"staff_token": privacy.token("staff_code", salt), "id_token": privacy.token("id_no", salt)}
     withheld = schema.column_names(privacy.PERSONAL_FIELDS + privacy.STAFF_NUMBER_FIELDS)
-    masked = read_input(spark, data_dir, "crew_table").withColumns(tokens).drop(*withheld)
+    masked = spread(read_input(spark, data_dir, "crew_table")).withColumns(tokens).drop(*withheld)
     return publish(masked, f"{output_folder(spark, out_dir)}/masked_crew")
 
 
@@ -57,7 +57,7 @@ def redact_failed_payloads(spark: SparkSession, data_dir: str, out_dir: str | No
 def rebuild_crew_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the stored rows back into enveloped messages, one per distinct header, to send them elsewhere."""
     rows = spread(read_input(spark, data_dir, "crew_table")).select(
-        *(F.expr(f"coalesce({name}, '') AS {name}") for name in schema.HEADER_COLUMNS),
+        *map(F.expr, empty_for_nulls(schema.HEADER_COLUMNS)),
         xml.field_group("PolitInfo", schema.STORED_MEMBER_FIELDS).alias("member"),
     )
     # A set drops repeated rows before the shuffle; what is left of a group is one message's content.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterwire import schema
 from rosterwire.functions.charset import decode
 from rosterwire.functions.envelope import count_line_breaks, fold_lines
-from rosterwire.functions.values import all_filled, nulls_for_empty
+from rosterwire.functions.values import all_filled, empty_for_nulls, nulls_for_empty
 from rosterwire.operators.members import count_dummies, count_real_members, crew_rows, explode_members, is_dummy
 from rosterwire.operators.messages import parse, readable_records, unwrap, unwrap_all
 from rosterwire.sinks.parquet import next_version_path, write_once
@@ -50,7 +50,13 @@ def fold_message_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 def message_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the readable text messages by their headers, including those that leave no crew row."""
     records = readable_records(_text_messages(spark, data_dir), members=["id_no"])
-    return records.select("seq", "enqueued_at", "sys_info.*", "flight_info.*", F.size("crew_info").alias("n_members"))
+    return records.selectExpr(
+        "seq",
+        "enqueued_at",
+        *empty_for_nulls(schema.SYSTEM_COLUMNS, "sys_info"),
+        *empty_for_nulls(schema.FLIGHT_COLUMNS, "flight_info"),
+        "coalesce(array_size(crew_info), 0) AS n_members",
+    )
 
 
 def crew_members_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +66,10 @@ def crew_members_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = readable_records(_text_messages(spark, data_dir), header=["flight_id"], members=schema.MEMBER_COLUMNS)
     members = explode_members(records, "seq", "flight_info.flight_id")
-    fields = (
-        F.col(f"member.{name}").alias(f"member_{name}" if name in schema.HEADER_COLUMNS else name)
-        for name in schema.MEMBER_COLUMNS
-    )
     other_flight = all_filled("flight_id", "member.flight_id") & (F.col("flight_id") != F.col("member.flight_id"))
-    return members.select(
-        "seq", "pos", *fields, is_dummy(F.col("member")).alias("is_dummy"), other_flight.alias("other_flight")
-    )
+    flagged = members.withColumns({"is_dummy": is_dummy(F.col("member")), "other_flight": other_flight})
+    listed = flagged.selectExpr("seq", "pos", *empty_for_nulls(schema.MEMBER_COLUMNS, "member"), "is_dummy", "other_flight")
+    return listed.withColumnsRenamed({"flight_id": "member_flight_id", "op_time": "member_op_time"})
 
 
 def flatten_crew_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from rosterwire import files, schema
 from rosterwire.operators.members import crew_rows
 from rosterwire.operators.upsert import WRITES, as_writes, last_writes, upsert
 from rosterwire.sinks.parquet import Batch, LiveTable, latest_version, publish, read_published
+from rosterwire.workspace import spread
 
 
 def publish_merged(table: DataFrame, writes: DataFrame, path: str) -> DataFrame:
     """Apply writes on top of a table and publish the outcome, with the rows they touched marked as ``written``."""
-    merged = upsert(table.selectExpr(*schema.TABLE_COLUMNS), last_writes(writes))
+    merged = upsert(spread(table.selectExpr(*schema.TABLE_COLUMNS)), last_writes(writes))
     return publish(merged.selectExpr(*schema.TABLE_COLUMNS, "last_write IS NOT NULL AS written"), path)
 
 
@@ -57,7 +58,7 @@ class CrewTable:
         return read_published(self.spark, self.path, WRITES)
 
     def _writes_since_snapshot(self) -> LiveTable:
-        path = f"{self.path}/writes-{latest_version(self.spark, self.path):06d}"
+        path = f"{self.path}/writes-{latest_version(self.spark, self.path)}"
         return LiveTable(self.spark, path, WRITES, last_writes)
 
     def _merged(self) -> DataFrame:

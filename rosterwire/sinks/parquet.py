@@ -16,6 +16,8 @@ from rosterwire import files
 
 log = logging.getLogger(__name__)
 
+_VERSION_DIGITS = 9
+
 
 def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
     """Write a frame to a new folder that appears whole or not at all."""
@@ -25,12 +27,13 @@ def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = (), fi
 
 
 def version_path(table: str, version: int) -> str:
-    return f"{table}/v{version:06d}"
+    return f"{table}/v{version:0{_VERSION_DIGITS}d}"
 
 
 def latest_version(spark: SparkSession, table: str) -> int:
     """The number of a table's newest version; 0 if it has none."""
-    return max((int(name[1:]) for name in files.children(spark, table, "v[0-9]*")), default=0)
+    newest = files.last_name(spark, f"{table}/v{'[0-9]' * _VERSION_DIGITS}")
+    return int(newest[1:]) if newest else 0
 
 
 def next_version_path(spark: SparkSession, table: str) -> str:
@@ -93,7 +96,7 @@ class BatchLog:
         return files.exists(self.spark, self._folder(batch))
 
     def count_batches(self) -> int:
-        return len(files.children(self.spark, self.path, "stream_id=*/batch_id=*"))
+        return files.count(self.spark, f"{self.path}/stream_id=*/batch_id=*")
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         if not self.holds(batch):
@@ -123,7 +126,7 @@ class LiveTable:
     compact_after: int = 500
 
     def _batches_since(self, version: int) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/since-v{version:06d}", self.row_schema)
+        return BatchLog(self.spark, f"{self.path}/since-{version}", self.row_schema)
 
     def unreduced(self) -> DataFrame:
         """Valid and superseded rows alike, for readers that narrow them down before reducing."""

@@ -27,7 +27,7 @@ def _land(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> Non
     rows.orderBy(*order).write.option("maxRecordsPerFile", limit // files_per_batch).parquet(prepared)
 
     # The file source takes the oldest files first, so their times must follow the sort order.
-    names = sorted(files.children(spark, prepared, "part-*"), key=_place_in_sort)
+    names = sorted(files.names(spark, f"{prepared}/part-*"), key=_place_in_sort)
     oldest = int(time.time()) - len(names)
     for place, name in enumerate(names):
         files.set_modification_time(spark, f"{prepared}/{name}", (oldest + place) * 1000)

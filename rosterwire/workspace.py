@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_BYTES_PER_TASK = 32 * 1024
+_BYTES_THAT_FILL_A_CORE = 32 * 1024 * 1024
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -55,9 +58,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a freshly read frame ahead of costly work such as XML parsing.
+    """Share a small, freshly read frame among the cores ahead of costly work such as XML parsing.
 
-    Input that already has a partition per core, as any large input does, isn't shuffled.
+    Well-compressed input can be minutes of work in a single row group. Input that fills all cores by
+    itself, as any large table does, isn't shuffled; nor is a micro-batch too small to be worth it.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    stored_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(cores, stored_bytes // _MIN_BYTES_PER_TASK)
+    return frame.repartition(n_tasks) if n_tasks > 1 and stored_bytes < cores * _BYTES_THAT_FILL_A_CORE else frame
