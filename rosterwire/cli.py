@@ -56,7 +56,8 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    options = {name: getattr(arguments, name) for name in _job_options(job) if hasattr(arguments, name)}
+    given = {"clock": datetime.now(UTC), **vars(arguments)}
+    options = {name: given[name] for name in _job_options(job) if name in given}
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
         result = publish(result, arguments.save)
@@ -78,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     supervise.add_argument("settings", help="the TOML settings file")
     supervise.set_defaults(command=_supervise)
 
-    compact = commands.add_parser("compact", help="fold a crew table's writes into a new snapshot; stop the feed first")
+    compact = commands.add_parser("compact", help="fold a crew table's writes into a new snapshot")
     compact.add_argument("table", help="the table's folder")
     compact.set_defaults(command=_compact)
 

@@ -27,24 +27,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def _matches(spark: SparkSession, pattern: str):
-    system, location = _locate(spark, pattern)
-    return system.globStatus(location) or ()
-
-
-def names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob."""
-    return [status.getPath().getName() for status in _matches(spark, pattern)]
-
-
-def count(spark: SparkSession, pattern: str) -> int:
-    return len(_matches(spark, pattern))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path of something that exists, in a form that means the same to every job."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getPath().toString()
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among those that match a glob."""
-    found = _matches(spark, pattern)
-    return found[len(found) - 1].getPath().getName() if len(found) else None
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # The whole listing is fetched as one text, "{folder/a,folder/b}", rather than with several calls per entry.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
 def hidden_sibling(path: str) -> str:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 OPEN = "<TopicData><![CDATA["
 CLOSE = "]]></TopicData>"
 
-BYTE_ORDER_MARK = "﻿"
-_LINE_BREAK = r"\r\n|\r|\n"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def cut_at(text: Column | str, marker: str) -> Column:
@@ -32,4 +31,4 @@ def fold_lines(text: Column | str) -> Column:
 
 def count_line_breaks(text: Column | str) -> Column:
     """The number of line breaks, where CR LF counts as one."""
-    return F.regexp_count(text, F.lit(_LINE_BREAK))
+    return F.octet_length(F.replace(text, F.lit("\r\n"), F.lit("\n"))) - F.octet_length(fold_lines(text))

@@ -15,7 +15,14 @@ STAFF_NUMBER_FIELDS = ("Staff_Code", "Fxw_Id", "P_Code")
 
 MASK = "***"
 
-_PERSONAL_CONTENT = rf"(?s)(<({'|'.join(PERSONAL_FIELDS)})(?:\s[^>]*+)?(?<!/)>)(?!</\2>).+?(?=</\2>|\z)"
+
+def _start_tag(label: str) -> str:
+    return rf"<(?<{label}>{'|'.join(PERSONAL_FIELDS)})(?:\s[^>]*+)?(?<!/)>"
+
+
+# From the end of the last match: the text to keep, up to and including a personal start tag, and then its content.
+_KEPT = rf"(?:[^<]++|{_start_tag('empty')}(?=</\k<empty>>)|(?!{_start_tag('other')})<)*+"
+_PERSONAL_CONTENT = rf"\G({_KEPT}{_start_tag('name')})(?:[^<]++|<(?!/\k<name>>))++"
 
 
 def redact(payload: Column | str) -> Column:

@@ -50,6 +50,12 @@ def longest_value(names: Iterable[str], struct: str | None = None) -> str:
     return f"greatest(0, {', '.join(f'length({prefix}{name})' for name in names)})"
 
 
+def too_long_error(longest: Column, max_chars: int) -> Column:
+    """The complaint about a value of length ``longest`` that doesn't fit its column; null if it does."""
+    complaint = F.format_string(f"a value of %d characters exceeds the column width of {max_chars}", longest)
+    return F.when(longest > max_chars, complaint)
+
+
 def _matching(value: Column | str, pattern: str) -> Column:
     value = as_column(value)
     return F.when(value.rlike(rf"\A{pattern}\z"), value)

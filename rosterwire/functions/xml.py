@@ -1,9 +1,9 @@
 """Reading and writing the XML of roster messages.
 
-Parsing is ``from_xml``, which is more lenient than the message format: it stops reading at the root's
-end tag, matches names in any case, and returns markup inside a field as part of the value. None of
-that matters for a payload in the senders' usual layout, which one cheap pattern recognises. For all
-others, the functions here close those gaps without leaving the JVM.
+Parsing is ``from_xml``, which is more lenient than the message format in three ways: it doesn't check
+what it skips, matches names in any case, and returns markup inside a field as part of the value.
+None of that matters for a payload in the *plain layout* that senders nearly always write. For all others,
+:func:`is_well_formed` closes the first gap and :func:`with_marked_tags` the other two.
 """
 
 from collections.abc import Iterable
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 
-_END_MARK = "_end_of_payload"
-_CORRUPT = "_corrupt_payload"
+# Put in front of element names, so that real tags can be told from text that only looks like a tag.
+TAG_MARK = "_t7c1f9_"
+
+# The space keeps any element from having this name.
+_CORRUPT = "corrupt payload"
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -24,104 +27,136 @@ _OPTIONS = {
 }
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Not allowed in XML, but let through by the parser.
-_NON_CHARACTERS = ("\ufffe", "\uffff")
-
-
-def _usual_group(name: str, fields: Iterable[str]) -> str:
-    """A pattern for a group whose fields come in order and at most once, before any that are new."""
-    known = "".join(rf"(?:<{field}(?:>[^<]*+</{field}>|/>)\s*+)?+" for field in fields)
-    new = rf"(?:<(?!/|(?i:{'|'.join(fields)})[/>])\w++(?:>[^<]*+</\w++>|/>)\s*+)*+"
-    return rf"<{name}>\s*+{known}{new}</{name}>\s*+"
+_NON_CHARACTERS = (chr(0xFFFE), chr(0xFFFF))
+
+# Pieces of XML syntax as Java patterns. Their repeats are possessive, so that long payloads don't overflow the stack.
+_SPACE = r"[ \t\r\n]*+"
+_CDATA = r"<!\[CDATA\[(?>.*?\]\]>)"
+_COMMENT_OR_INSTRUCTION = r"<!--(?>.*?--)>|<\?(?>.*?\?>)"
+_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[[^\]]*+\]\s*+)?+>"
+_REST_OF_TAG = r"""(?:[^<>/"']++|"[^"]*+"|'[^']*+')*+"""
+_OUTSIDE_ROOT = rf"{_SPACE}(?:(?:{_COMMENT_OR_INSTRUCTION}){_SPACE})*+"
+_KNOWN_NAMES = dict.fromkeys(schema.MEMBER_FIELDS + schema.FLIGHT_FIELDS + schema.SYSTEM_FIELDS + schema.GROUP_ELEMENTS)
+
+
+def _plain_layout() -> str:
+    """The three groups in order, each with its fields in order and at most once, and then any new fields."""
+    # Listed one by one, control characters make a lookup table; as a range they are matched ten times slower.
+    controls = "".join(rf"\x{code:02x}" for code in range(32))
+    text = rf"(?:[^<&\]{controls}]++|&(?:amp|lt|gt|quot|apos);)*+"
+
+    def other_name(label: str, taken: Iterable[str]) -> str:
+        return rf"(?!(?i:{'|'.join([*schema.GROUP_ELEMENTS, *taken])})\b)(?<{label}>[A-Za-z]\w*+)"
+
+    def group(name: str, fields: Iterable[str]) -> str:
+        known = "".join(rf"(?:<{field}(?:>{text}</{field}>|/>){_SPACE})?+" for field in fields)
+        new = rf"(?:<(?!/){other_name(f'in{name}', fields)}(?:>{text}</\k<in{name}>>|/>){_SPACE})*+"
+        return rf"<{name}>{_SPACE}{known}{new}</{name}>{_SPACE}"
+
+    return (
+        rf"""\A(?:<\?xml version="1\.0"(?: encoding="(?i:UTF-8)")?\?>)?{_SPACE}<{other_name("root", ())}>{_SPACE}"""
+        + group("SysInfo", schema.SYSTEM_FIELDS)
+        + group("FlightInfo", schema.FLIGHT_FIELDS)
+        + rf"<CrewInfo>{_SPACE}(?:{group('PolitInfo', schema.MEMBER_FIELDS)})*+</CrewInfo>{_SPACE}"
+        + rf"</\k<root>>{_SPACE}\z"
+    )
+
+
+def _has_only_characters(payload: Column) -> Column:
+    first, second = _NON_CHARACTERS
+    return ~payload.contains(first) & ~payload.contains(second)
 
 
-_USUAL_LAYOUT = (
-    r"\A(?:<\?xml [^>]*+>)?\s*+<\w++>\s*+"
-    + _usual_group("SysInfo", schema.SYSTEM_FIELDS)
-    + _usual_group("FlightInfo", schema.FLIGHT_FIELDS)
-    + rf"<CrewInfo>\s*+(?:{_usual_group('PolitInfo', schema.MEMBER_FIELDS)})*+</CrewInfo>"
-    + r"\s*+</\w++>[ \t\r\n]*+\z"
-)
+def _has_stray_cdata_end(payload: Column) -> Column:
+    """Whether ``]]>`` stands in the text. The parser overlooks it when it falls between two of its buffers."""
+    text = F.regexp_replace(payload, rf"(?s){_CDATA}|{_COMMENT_OR_INSTRUCTION}|<{_REST_OF_TAG}", " ")
+    return payload.contains("]]>") & text.contains("]]>")
 
-_FIELD = "|".join(dict.fromkeys(schema.MEMBER_FIELDS + schema.FLIGHT_FIELDS + schema.SYSTEM_FIELDS))
-_KNOWN_NAME = rf"(?:{_FIELD}|{'|'.join(schema.GROUP_ELEMENTS)})[\s/>]"
-_ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
-_COMMENT_OR_INSTRUCTION = r"<!--(?>.*?--)>|<\?(?!(?i:xml)[\s?])[^\s?](?>.*?\?>)"
-_TEXT = rf"[^<]++|<!\[CDATA\[(?>.*?\]\]>)|{_COMMENT_OR_INSTRUCTION}"
-_EPILOG = rf"(?:[ \t\r\n]++|{_COMMENT_OR_INSTRUCTION})*+"
-_UNKNOWN_TAG = rf"</?+(?![!?]|{_KNOWN_NAME}){_ATTRIBUTES}>"
 
-_LAST_END_TAG = rf"(?s)</[^>]++>(?={_EPILOG}\z)"
-_EMPTY_ROOT = rf"(?s)\A(?:<\?xml\s[^>]*+>)?{_EPILOG}<{_ATTRIBUTES}(?<=/)>{_EPILOG}\z"
-_UP_TO_MISCASED_NAME = rf"(?s)\G(?:{_TEXT}|</?+(?:{_KNOWN_NAME}|(?!(?i:{_KNOWN_NAME}))))*+</?"
-_TAG_INSIDE_FIELD = (
-    rf"(?s)((?:<(?!/)(?:{_FIELD})(?=[\s>]){_ATTRIBUTES}(?<!/)>|\G(?!\A))(?:{_TEXT})*+){_UNKNOWN_TAG}"
-    rf"(?=(?:{_TEXT}|{_UNKNOWN_TAG})*+</(?:{_FIELD})\s*>)"
-)
+def is_plain(payload: Column) -> Column:
+    """Whether a payload is in the plain layout. Such a payload is well-formed, and ``from_xml`` reads it exactly."""
+    return payload.rlike(_plain_layout()) & _has_only_characters(payload)
 
 
-def has_usual_layout(payload: Column) -> Column:
-    """True if a payload is just its three groups with plain fields, so that ``from_xml`` reads it exactly."""
-    return payload.rlike(_USUAL_LAYOUT)
+def without_crew(plain_payload: Column) -> Column:
+    """A plain payload without its member list, for readers of the header."""
+    return F.concat(
+        F.substring_index(plain_payload, "<CrewInfo>", 1), F.substring_index(plain_payload, "</CrewInfo>", -1)
+    )
 
 
 def parse_document(payload: Column, children: Iterable[str]) -> Column:
     """Parse those children of the root that are declared as ``name TYPE`` items."""
-    return F.from_xml(payload, ", ".join([*children, f"{_CORRUPT} STRING"]), _OPTIONS)
-
-
-def parsed_cleanly(payload: Column, document: Column) -> Column:
-    """Whether the part of a payload that :func:`parse_document` has read is well-formed."""
-    first, second = _NON_CHARACTERS
-    return document.isNotNull() & document[_CORRUPT].isNull() & ~payload.contains(first) & ~payload.contains(second)
+    return F.from_xml(payload, ", ".join([*children, f"`{_CORRUPT}` STRING"]), _OPTIONS)
 
 
 def is_well_formed(payload: Column) -> Column:
-    """Whether a payload in any layout is one well-formed document with nothing but comments after it.
+    """Whether a payload in any layout is one well-formed document, to its very end.
 
-    A mark is put before the last end tag: only a root that really ends there will hold it.
+    The parser only checks what it has to return. So all that the root holds, and any comments that follow
+    the last end tag, are wrapped in one element of our own, and that element is asked for.
     """
-    marked = parse_document(F.regexp_replace(payload, _LAST_END_TAG, f"<{_END_MARK}/>$0"), [f"{_END_MARK} STRING"])
-
-    def read_to_the_end(document: Column) -> Column:
-        return parsed_cleanly(payload, document) & (document[_END_MARK].isNotNull() | payload.rlike(_EMPTY_ROOT))
-
-    return F.exists(F.array(marked), read_to_the_end)
+    whole = f"{TAG_MARK}whole"
+    prolog = rf"{_OUTSIDE_ROOT}(?:{_DOCTYPE}{_OUTSIDE_ROOT})?+"
+    up_to_root = rf"(?s)\A(?<start>{prolog}<(?<root>[^ \t\r\n<>/]++){_REST_OF_TAG})"
+    with_end_tag = F.regexp_replace(payload, f"{up_to_root}/>", "${start}></${root}>")
+    wrapped = F.regexp_replace(
+        with_end_tag,
+        rf"{up_to_root}>(?<content>.*)(?<end></[^<>]++>)(?<after>{_OUTSIDE_ROOT})\z",
+        "${start}>" + f"<{whole}>" + "${content}${after}" + f"</{whole}>" + "${end}",
+    )
+    was_read_whole = F.exists(
+        F.array(parse_document(wrapped, [f"{whole} STRING"])),
+        lambda document: document[_CORRUPT].isNull() & document[whole].isNotNull(),
+    )
+    return was_read_whole & _has_only_characters(payload) & ~_has_stray_cdata_end(payload)
+
+
+def with_marked_tags(payload: Column) -> Column:
+    """Rewrite every tag of a well-formed payload as :data:`TAG_MARK` plus its name, if that is a known one.
+
+    Attributes and namespace prefixes are dropped. Any other name, a wrongly cased one too, leaves just the mark.
+    """
+    up_to_name = rf"(?:[^<]++|{_CDATA}|{_COMMENT_OR_INSTRUCTION}|{_DOCTYPE})*+</?"
+    known_name = rf"(?:[^ \t\r\n<>/:]++:)?({'|'.join(_KNOWN_NAMES)})(?=[ \t\r\n/>])"
+    return F.regexp_replace(payload, rf"(?s)\G({up_to_name})(?:{known_name})?{_REST_OF_TAG}", f"$1{TAG_MARK}$2")
 
 
-def without_traps(payload: Column) -> Column:
-    """Rename wrongly cased elements, so that they don't count, and drop unknown tags inside a field."""
-    return F.regexp_replace(F.regexp_replace(payload, _UP_TO_MISCASED_NAME, "$0_"), _TAG_INSIDE_FIELD, "$1")
+def text_sql(values: str) -> str:
+    """SQL that joins an array of values parsed from marked tags, leaving out the tags nested in them."""
+    return f"regexp_replace(concat_ws('', {values}), '</?{TAG_MARK}[A-Za-z_]*/?>', '')"
 
 
 def element_counts(payload: Column) -> Column:
-    """A map from the path of every element below the root to its number of occurrences.
+    """A map from the path of every element below the root to its number of occurrences; empty if malformed.
 
     No schema can name elements that nobody expects, so this walks the document with expat.
     """
 
-    def count_paths(text: str) -> list[tuple[str, int]]:
+    @F.arrow_udf("MAP<STRING, BIGINT>")
+    def count_batch(payloads: pa.Array) -> pa.Array:
         from collections import Counter
         from xml.parsers import expat
 
-        open_names, counts = [], Counter()
-
-        def enter(name: str, _attributes: dict) -> None:
-            open_names.append(name)
-            if len(open_names) > 1:
-                counts["/".join(open_names[1:])] += 1
-
-        parser = expat.ParserCreate()
-        parser.StartElementHandler = enter
-        parser.EndElementHandler = lambda _name: open_names.pop()
-        try:
-            parser.Parse(text, True)
-        except expat.ExpatError:
-            return []
-        return list(counts.items())
-
-    @F.arrow_udf("MAP<STRING, BIGINT>")
-    def count_batch(payloads: pa.Array) -> pa.Array:
-        return pa.array([count_paths(text or "") for text in payloads.to_pylist()], pa.map_(pa.string(), pa.int64()))
+        def count_paths(text: str) -> list[tuple[str, int]]:
+            ancestors, paths = [""], []
+
+            def enter(name: str, _attributes: dict) -> None:
+                path = f"{ancestors[-1]}/{name}"
+                ancestors.append(path)
+                paths.append(path)
+
+            parser = expat.ParserCreate()
+            parser.StartElementHandler = enter
+            parser.EndElementHandler = lambda _name: ancestors.pop()
+            try:
+                parser.Parse(text, True)
+            except expat.ExpatError:
+                return []
+            root, *below = paths
+            return [(path[len(root) + 1 :], n) for path, n in Counter(below).items()]
+
+        return pa.array([count_paths(text.as_py() or "") for text in payloads], pa.map_(pa.string(), pa.int64()))
 
     return count_batch(payload)
 

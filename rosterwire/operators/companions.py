@@ -66,8 +66,9 @@ def _with_large_legs(pairs: DataFrame, large_members: DataFrame, n: int) -> Data
     smallest_first = F.array_sort(F.collect_list(F.struct("crew_size", *LEG)))
     circles = materialize(large_members.groupBy("staff_code").agg(smallest_first.alias("legs")))
     # One more than asked for, because a person may be among their own circle's best.
-    newcomers = circles.join(_best_per_circle(circles, n + 1), "legs")
-    counted = _count_shared(pairs.unionByName(newcomers.select("staff_code", "colleague_code", F.lit(0).alias("n_shared"))))
+    best = materialize(_best_per_circle(circles, n + 1))
+    newcomers = circles.join(best, "legs").select("staff_code", "colleague_code", F.lit(0).alias("n_shared"))
+    counted = _count_shared(pairs.unionByName(newcomers))
     both = counted.join(circles, "staff_code", "left").join(
         circles.toDF("colleague_code", "colleague_legs"), "colleague_code", "left"
     )

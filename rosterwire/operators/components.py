@@ -8,11 +8,12 @@ join with it, so no node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterwire.operators.skew import summary_per_key
 from rosterwire.workspace import materialize
 
 
 def _lowest_neighbours(edges: DataFrame, as_name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(as_name)).agg(F.min("low").alias("lowest"))
+    return summary_per_key(edges, ["high"], F.min("low").alias("lowest")).toDF(as_name, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterwire.operators.skew import summary_per_key
 from rosterwire.schema import LEG
 from rosterwire.workspace import materialize
 
@@ -17,8 +18,8 @@ def _pass_on(duties: DataFrame, exposed: DataFrame) -> DataFrame:
     Exposure goes from person to crew to person, so the members of a crew are never paired.
     """
     carriers = exposed.where("new").select("staff_code", "exposed_on")
-    crews = duties.join(carriers, "staff_code").where(F.col("duty_date") > F.col("exposed_on")).select(*_CREW)
-    reached = duties.join(crews.distinct(), _CREW, "left_semi")
+    crews = duties.join(carriers, "staff_code").where(F.col("duty_date") > F.col("exposed_on"))
+    reached = duties.join(summary_per_key(crews, _CREW), _CREW, "left_semi")
     candidates = exposed.withColumn("new", F.lit(False)).unionByName(
         reached.select("staff_code", F.col("duty_date").alias("exposed_on"), F.lit(True).alias("new"))
     )

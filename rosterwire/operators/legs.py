@@ -4,11 +4,14 @@ A leg is a pair of ``flight_id`` and ``mm_leg_id``. Each message number under wh
 version, and the rows of the highest one are its current rows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire.functions.values import all_filled, message_number, valid_date
-from rosterwire.operators.ordered import after, before, block_bounds, with_running
+from rosterwire.operators.members import count_real_members, staff_codes
+from rosterwire.operators.ordered import Blocks, after, before, with_running
 from rosterwire.schema import LEG
 from rosterwire.workspace import materialize
 
@@ -25,7 +28,7 @@ def numbered_legs(rows: DataFrame) -> DataFrame:
     return numbered(rows.where(all_filled(*LEG)))
 
 
-def _rows_of_version(table: DataFrame, pick) -> DataFrame:
+def _rows_of_version(table: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
     """Joining on the version, not the leg, spreads a leg that is sent all the time over many tasks."""
     rows = numbered_legs(table)
     chosen = rows.groupBy(*LEG).agg(pick("message_no").alias("message_no"))
@@ -47,6 +50,20 @@ def duties(table: DataFrame) -> DataFrame:
     return dated.where(all_filled("staff_code") & F.col("duty_date").isNotNull()).distinct()
 
 
+def sent_crews(records: DataFrame) -> DataFrame:
+    """For each parsed record with a leg and a ``message_no``: its ``seq``, ``n_members`` and ``staff_codes``."""
+    headers = records.select("seq", "sys_info.messagesequenceid", "flight_info.*", "crew_info")
+    return numbered_legs(headers).select(
+        *VERSION, "seq", count_real_members().alias("n_members"), staff_codes().alias("staff_codes")
+    )
+
+
+def newest_crews(crews: DataFrame) -> DataFrame:
+    """Of :func:`sent_crews`, the one per leg with the highest message number; a correction wins a tie."""
+    newest = F.max(F.struct("message_no", "seq", "n_members", "staff_codes"))
+    return crews.groupBy(*LEG).agg(newest.alias("newest")).select(*LEG, "newest.*")
+
+
 def crew_events(table: DataFrame) -> DataFrame:
     """One row whenever a ``staff_code`` joins a leg or leaves it, as told by ``joins``.
 
@@ -58,7 +75,7 @@ def crew_events(table: DataFrame) -> DataFrame:
         rows.select(*VERSION).distinct(),
         LEG,
         "message_no",
-        block_bounds(rows, "message_no"),
+        Blocks.measure(rows, LEG, "message_no"),
         previous_no=before(F.max, "message_no"),
         next_no=after(F.min, "message_no"),
         n_later=after(F.sum, F.lit(1)),
@@ -93,5 +110,5 @@ def crew_was_changed(table: DataFrame) -> DataFrame:
     """Per leg, whether its crew ever ``changed``: whether someone is listed in fewer versions than it has."""
     # Besides its person, every row lists the empty code, which therefore counts the leg's versions.
     listed = numbered_legs(table).select(*VERSION, F.explode(F.array("staff_code", F.lit(""))).alias("code"))
-    counts = listed.where(F.col("code").isNotNull()).groupBy(*LEG, "code").agg(F.count_distinct("message_no").alias("n"))
+    counts = listed.dropna(subset="code").groupBy(*LEG, "code").agg(F.count_distinct("message_no").alias("n"))
     return counts.groupBy(*LEG).agg((F.min("n") < F.max("n")).alias("changed"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire.functions.values import all_filled, is_identifier, null_if_empty
+from rosterwire.operators.skew import summary_per_key
 from rosterwire.workspace import materialize
 
 DETAILS = ("staff_name", "birthday", "mobile_tel")
@@ -79,7 +80,8 @@ def link_to_employees(rows: DataFrame, known: DataFrame) -> DataFrame:
     candidates = _clues(rows.select(*DETAILS).distinct()).join(_likeliest_employees(known), _CLUE)
     in_full = (F.col("matched_on") == "+".join(DETAILS)).alias("in_full")
     best = F.max(F.struct(in_full, "confidence", "matched_on", "matched_staff_code", "matched_id_no"))
-    matches = candidates.groupBy(F.struct(*DETAILS).alias("_details")).agg(best.alias("_match"))
+    # As fields of a struct, missing details match each other.
+    matches = summary_per_key(candidates.withColumn("_details", F.struct(*DETAILS)), ["_details"], best.alias("_match"))
     return rows.withColumn("_details", F.struct(*DETAILS)).join(matches, "_details", "left").select(
         *rows.columns,
         "_match.matched_staff_code",

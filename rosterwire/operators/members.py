@@ -46,18 +46,21 @@ def longest_stored_value() -> Column:
     return F.when(count_real_members() > 0, F.greatest(header, F.array_max(per_member))).otherwise(0)
 
 
-def explode_members(records: DataFrame, *keep: Column | str) -> DataFrame:
+def explode_members(records: DataFrame, *keep: str) -> DataFrame:
     """One row per ``member``, dummies included, with its position ``pos`` counted from 0."""
-    return records.select(*keep, F.posexplode("crew_info").alias("pos", "member"))
+    return records.selectExpr(*keep, "posexplode(crew_info) AS (pos, member)")
 
 
 def crew_rows(records: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, ``pos`` and the crew table's text columns, with missing values as null."""
-    members = explode_members(records, *keep, "sys_info", "flight_info").where(~is_dummy(F.col("member")))
-    return members.selectExpr(
+    # The header is prepared once per message. That also keeps the code per member small enough for the JIT compiler.
+    headers = records.selectExpr(
         *keep,
-        "pos",
         *nulls_for_empty(schema.SYSTEM_COLUMNS, "sys_info"),
         *nulls_for_empty(schema.FLIGHT_COLUMNS, "flight_info"),
-        *nulls_for_empty(schema.STORED_MEMBER_COLUMNS, "member"),
+        "crew_info",
+    )
+    members = explode_members(headers, *keep, *schema.HEADER_COLUMNS).where(~is_dummy(F.col("member")))
+    return members.selectExpr(
+        *keep, "pos", *schema.HEADER_COLUMNS, *nulls_for_empty(schema.STORED_MEMBER_COLUMNS, "member")
     )

@@ -1,10 +1,10 @@
-"""From the text of a message to a record: unwrap the envelope, parse the XML, judge the result.
+"""From the text of a message to a record: unwrap the envelope, parse the XML, name what is wrong.
 
 A record has the columns ``sys_info``, ``flight_info`` and ``crew_info``. Every step works row by row,
 so all of them apply to batch and streaming frames alike, and none of them raises on bad input.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from rosterwire import schema
 from rosterwire.functions import xml
 from rosterwire.functions.envelope import CLOSE, OPEN, cut_at, non_empty, strip_byte_order_marks
 from rosterwire.functions.values import empty_if_null
+from rosterwire.functions.xml import TAG_MARK
 
 
 def _with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -58,46 +59,52 @@ def unwrap_all(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Part:
-    """One column of the record, and the two ways to get it from a payload.
+    """One column of the record, with the XML type and the SQL that give it for either kind of payload.
 
-    In the usual layout every element occurs once. In any other, groups and fields may repeat, so they
+    In the plain layout every element occurs once. In any other, groups and fields may repeat, so they
     are read as arrays and joined.
     """
 
     column: str
-    usual_type: str
-    usual_value: str
+    plain_type: str
+    plain_value: str
     general_type: str
     general_value: str
 
 
-def _struct_type(fields: Iterable[str], field_type: str = "STRING") -> str:
-    return f"STRUCT<{', '.join(f'{field}: {field_type}' for field in fields)}>"
+def _single_fields(fields: Iterable[str]) -> str:
+    return f"STRUCT<{schema.text_columns(fields)}>"
 
 
-def _joined_fields(fields: Iterable[str], texts: str) -> str:
-    joined = (f"concat_ws('', {texts.format(field=field)}) AS {field.lower()}" for field in fields)
+def _repeated_fields(fields: Iterable[str]) -> str:
+    return f"ARRAY<STRUCT<{', '.join(f'{TAG_MARK}{field} ARRAY<STRING>' for field in fields)}>>"
+
+
+def _joined_fields(fields: Iterable[str], values_of: Callable[[str], str]) -> str:
+    joined = (f"{xml.text_sql(values_of(TAG_MARK + field))} AS {field.lower()}" for field in fields)
     return f"struct({', '.join(joined)})"
 
 
 def _header_part(column: str, group: str, fields: list[str]) -> _Part:
+    joined = _joined_fields(fields, lambda field: f"flatten(array_compact(groups.{field}))")
     return _Part(
         column,
-        usual_type=f"{group} {_struct_type(fields)}",
-        usual_value=f"CAST(_usual.{group} AS {_struct_type(schema.column_names(fields))})",
-        general_type=f"{group} ARRAY<{_struct_type(fields, 'ARRAY<STRING>')}>",
-        general_value=_joined_fields(fields, f"flatten(array_compact(_general.{group}.{{field}}))"),
+        plain_type=f"{group} {_single_fields(fields)}",
+        plain_value=f"CAST(_plain.{group} AS {_single_fields(schema.column_names(fields))})",
+        general_type=f"{TAG_MARK}{group} {_repeated_fields(fields)}",
+        general_value=f"transform(array(_general.{TAG_MARK}{group}), groups -> {joined})[0]",
     )
 
 
 def _crew_part(fields: list[str]) -> _Part:
-    members = "flatten(array_compact(_general.CrewInfo.PolitInfo))"
+    members = f"flatten(array_compact(_general.{TAG_MARK}CrewInfo.{TAG_MARK}PolitInfo))"
+    joined = _joined_fields(fields, lambda field: f"member.{field}")
     return _Part(
         "crew_info",
-        usual_type=f"CrewInfo STRUCT<PolitInfo: ARRAY<{_struct_type(fields)}>>",
-        usual_value=f"CAST(_usual.CrewInfo.PolitInfo AS ARRAY<{_struct_type(schema.column_names(fields))}>)",
-        general_type=f"CrewInfo ARRAY<STRUCT<PolitInfo: ARRAY<{_struct_type(fields, 'ARRAY<STRING>')}>>>",
-        general_value=f"transform({members}, member -> {_joined_fields(fields, 'member.{field}')})",
+        plain_type=f"CrewInfo STRUCT<PolitInfo ARRAY<{_single_fields(fields)}>>",
+        plain_value=f"CAST(_plain.CrewInfo.PolitInfo AS ARRAY<{_single_fields(schema.column_names(fields))}>)",
+        general_type=f"{TAG_MARK}CrewInfo ARRAY<STRUCT<{TAG_MARK}PolitInfo {_repeated_fields(fields)}>>",
+        general_value=f"transform({members}, member -> {joined})",
     )
 
 
@@ -118,24 +125,27 @@ def parse(
     """Add ``readable`` and the record held by each ``payload``; that of an unreadable one is null.
 
     A field is the text of all elements at its path, joined in document order. A missing field may be
-    null or empty, and so may the member list. Only the named ``header`` and ``members`` columns are
-    read, which makes narrow jobs faster; a part of the record without any is left out.
+    null or empty, and so may the member list. The whole payload is always checked, but only the named
+    ``header`` and ``members`` columns are read; a part of the record without any is left out.
     """
+    payload, is_plain = F.col("payload"), F.col("_is_plain")
+    checked = payloads.withColumn("_is_plain", xml.is_plain(payload))
+    checked = _with_computed_once(checked, "readable", F.when(is_plain, True).otherwise(xml.is_well_formed(payload)))
     parts = list(_parts(header, members))
-    payload, is_usual = F.col("payload"), F.col("_is_usual")
-    usual = xml.parse_document(F.when(is_usual, payload), (part.usual_type for part in parts))
-    readable = F.when(is_usual, xml.parsed_cleanly(payload, F.col("_usual"))).otherwise(xml.is_well_formed(payload))
-    parsed = payloads.withColumn("_is_usual", xml.has_usual_layout(payload)).withColumn("_usual", usual)
-    parsed = _with_computed_once(parsed, "readable", readable)
-    if parts:
-        unusual = xml.without_traps(F.when(F.col("readable") & ~is_usual, payload))
-        parsed = parsed.withColumn("_general", xml.parse_document(unusual, (part.general_type for part in parts)))
-        values = (
-            f"CASE WHEN readable THEN IF(_is_usual, {part.usual_value}, {part.general_value}) END AS {part.column}"
-            for part in parts
-        )
-        parsed = parsed.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-    return parsed.drop("_is_usual", "_usual", "_general")
+    if not parts:
+        return checked.drop("_is_plain")
+
+    plain = F.when(is_plain, payload if members else xml.without_crew(payload))
+    general = F.when(F.col("readable") & ~is_plain, xml.with_marked_tags(payload))
+    parsed = checked.withColumns({
+        "_plain": xml.parse_document(plain, (part.plain_type for part in parts)),
+        "_general": xml.parse_document(general, (part.general_type for part in parts)),
+    })
+    values = ", ".join(
+        f"CASE WHEN _is_plain THEN {part.plain_value} WHEN readable THEN {part.general_value} END AS {part.column}"
+        for part in parts
+    )
+    return parsed.selectExpr("*", f"inline(array(struct({values})))").drop("_is_plain", "_plain", "_general")
 
 
 def interpret(
@@ -157,11 +167,11 @@ def readable_records(
     return parse(unwrap(messages), header, members).where("readable")
 
 
-def with_rejected_text(judged: DataFrame, text: str = "message") -> DataFrame:
+def with_rejected_text(parsed: DataFrame, text: str = "message") -> DataFrame:
     """Replace a message's texts by ``raw``, which only those with a ``reason`` to reject them keep."""
-    return judged.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col(text))).drop(text, "payload")
+    return parsed.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col(text))).drop(text, "payload")
 
 
 def status() -> Column:
-    """Whether a judged message counts as stored or failed. One without any crew is stored too."""
+    """Whether a parsed message counts as stored or failed. One without any crew is stored too."""
     return F.when(F.col("reason").isNull(), schema.STORED).otherwise(schema.FAILED)

@@ -4,85 +4,72 @@ The result is that of applying the rows one by one. A row whose key is complete
 stored row with that key, with nulls too, and keeps their ``create_time``. Every other row is
 inserted, so rows with an incomplete key never match and pile up.
 
-A *write* is a crew table row plus ``first_write`` and ``last_write``, the places in the order of
-writing that its two audit times come from. Because writes carry their order, they can be reduced and
-applied in any grouping and any sequence with the same outcome.
+A *write* is a crew row with its two audit times and ``write_order``, its unique place in the order of writing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire import schema
-from rosterwire.functions.values import all_filled, nulls_for_empty
-
-WRITES = f"{schema.CREW_TABLE}, first_write ARRAY<BIGINT>, last_write ARRAY<BIGINT>"
-WRITE_COLUMNS = (*schema.TABLE_COLUMNS, "first_write", "last_write")
-
-_SET_BY_FIRST_WRITE = ("create_time", "first_write")
-_SET_BY_LAST_WRITE = (*schema.VALUE_COLUMNS, "update_time", "last_write")
+from rosterwire.functions.values import all_filled
+from rosterwire.operators.skew import summary_per_key
+from rosterwire.workspace import materialize
 
 
 def key_is_complete() -> Column:
     return all_filled(*schema.KEY)
 
 
-def as_writes(rows: DataFrame, order: Sequence[str], clock: Column) -> DataFrame:
-    """Turn crew rows into writes at time ``clock``. The integer ``order`` columns must identify a row."""
-    place = f"CAST(array({', '.join(order)}) AS ARRAY<BIGINT>)"
-    return rows.withColumn("_clock", clock).selectExpr(
-        *nulls_for_empty(schema.CREW_COLUMNS),
-        "_clock AS create_time",
-        "_clock AS update_time",
-        f"{place} AS first_write",
-        f"{place} AS last_write",
+def arrival_order() -> Column:
+    """The order in which the crew rows of messages are written."""
+    return F.array(*schema.ARRIVAL_ORDER, "pos")
+
+
+def as_writes(rows: DataFrame, order: Column, clock: Column) -> DataFrame:
+    """Turn crew rows into writes at time ``clock``."""
+    return rows.withColumns({"write_order": order, "_clock": clock}).selectExpr(
+        *schema.CREW_COLUMNS, "_clock AS create_time", "_clock AS update_time", "write_order"
     )
 
 
-def last_writes(writes: DataFrame, *extra: Column) -> DataFrame:
-    """Reduce writes to one per complete key, with ``extra`` aggregates; all others stay as they are.
+def last_writes(writes: DataFrame, **aggregates: Column) -> DataFrame:
+    """The last write per complete key, with the ``create_time`` of the first; all others stay as they are.
 
     This is an aggregation, so a key that is written over and over shrinks before the shuffle. Rows
     with an incomplete key form groups of one, which spreads them evenly and reads the input only once.
     """
-    alone = F.when(~key_is_complete(), F.col("last_write")).alias("_alone")
-    reduced = writes.groupBy(*schema.KEY, alone).agg(
-        F.expr(f"min_by(struct({', '.join(_SET_BY_FIRST_WRITE)}), first_write) AS _first"),
-        F.expr(f"max_by(struct({', '.join(_SET_BY_LAST_WRITE)}), last_write) AS _last"),
-        *extra,
+    values = [name for name in writes.columns if name not in (*schema.KEY, "create_time", "write_order")]
+    last_values = [F.expr(f"max_by(struct({', '.join(values)}), write_order) AS _last")] if values else []
+    reduced = writes.groupBy(*schema.KEY, F.when(~key_is_complete(), F.col("write_order"))).agg(
+        F.min_by("create_time", "write_order").alias("create_time"),
+        F.max("write_order").alias("write_order"),
+        *last_values,
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    extra_names = reduced.columns[len(reduced.columns) - len(extra) :]
-    origin = dict.fromkeys(_SET_BY_FIRST_WRITE, "_first.") | dict.fromkeys(_SET_BY_LAST_WRITE, "_last.")
-    return reduced.selectExpr(*(origin.get(name, "") + name for name in WRITE_COLUMNS), *extra_names)
+    return reduced.selectExpr(*(f"_last.{name}" if name in values else name for name in writes.columns), *aggregates)
 
 
 def upsert(table: DataFrame, writes: DataFrame) -> DataFrame:
-    """Apply the result of :func:`last_writes` to a crew table.
+    """Apply writes to a crew table; ``written`` marks the rows that they inserted or overwrote.
 
-    Rows that no write ever touched have a null ``last_write``. If the table kept the order columns from
-    an earlier upsert, writes that it already holds, or that are older than its rows, change nothing.
-
-    A full outer join could neither broadcast a small batch nor split a hot key. A left join and an anti
-    join against pre-aggregated keys can do both, so a small batch never shuffles the table.
+    Which write wins and which rows it matches is settled on the key columns alone, right away. After that
+    the wide writes are shuffled once, and the wide table not at all unless the keys that really match are
+    too many to broadcast. Both inputs are read twice, so they should come straight from columnar files.
     """
     key = list(schema.KEY)
-    keyed = writes.where(key_is_complete())
-    matched_keys = table.select(*key).distinct().join(keyed.select(*key), key, "left_semi")
-    inserted = writes.join(matched_keys, key, "left_anti")
-    if "last_write" in table.columns:
-        inserted = inserted.join(table.where(~key_is_complete()).select("last_write"), "last_write", "left_anti")
-    else:
-        table = table.withColumns(dict.fromkeys(("first_write", "last_write"), F.lit(None).cast("array<bigint>")))
-
-    wins = dict.fromkeys(_SET_BY_FIRST_WRITE, "_is_earlier") | dict.fromkeys(_SET_BY_LAST_WRITE, "_is_later")
-    changes = keyed.selectExpr(*key, *(f"{name} AS _new_{name}" for name in wins))
-    compared = table.join(changes, key, "left").selectExpr(
-        "*",
-        "_new_first_write < first_write AS _is_earlier",
-        "coalesce(_new_last_write > last_write, _new_last_write IS NOT NULL) AS _is_later",
-    )
-    existing = compared.selectExpr(
-        *(f"IF({wins[name]}, _new_{name}, {name}) AS {name}" if name in wins else name for name in WRITE_COLUMNS)
+    winners = materialize(last_writes(writes.select(*key, "create_time", "write_order")))
+    matches = materialize(table.select(*key, "create_time").join(winners.drop("create_time"), key))
+    matched_keys = summary_per_key(matches, key)
+
+    untouched = table.join(matched_keys, key, "left_anti")
+    places = matches.unionByName(winners.join(matched_keys, key, "left_anti")).select("write_order", "create_time")
+    # Crew rows compress so well that their size on disk would pass for broadcastable long after they aren't.
+    written = places.join(writes.drop("create_time").hint("merge"), "write_order")
+    return untouched.selectExpr(*schema.TABLE_COLUMNS, "false AS written").union(
+        written.selectExpr(*schema.TABLE_COLUMNS, "true AS written")
     )
-    return existing.unionByName(inserted.selectExpr(*WRITE_COLUMNS))
+
+
+def written_rows(merged: DataFrame) -> DataFrame:
+    """The rows that :func:`upsert` inserted or overwrote."""
+    return merged.where("written").drop("written")

@@ -2,7 +2,8 @@
 
 A job that stores something takes ``out_dir`` and by default uses a new folder below
 ``spark.checkpoint.dir``. Running it again with the same folder replaces a batch job's tables and resumes
-a streaming job. The folder ``sql`` states the results of many jobs as DuckDB queries, for the tests.
+a streaming job. A ``.sql`` file beside a job states its result as a DuckDB query, written for clarity
+rather than for scale; the tests hold the job against it.
 """
 
 from datetime import UTC, datetime

@@ -1,25 +1,25 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name, and the SQL that states their results."""
 
 import inspect
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from rosterwire.plans import (
-    drills,
-    exports,
-    feed,
-    feed_audits,
-    legs,
-    live,
-    merges,
-    messages,
-    predictions,
-    staff,
-    table_audits,
-)
+from rosterwire.plans import predictions
+from rosterwire.plans.feed import audits as feed_audits
+from rosterwire.plans.feed import drills, ingest, messages
+from rosterwire.plans.feed import monitors as feed_monitors
+from rosterwire.plans.roster import legs, staff
+from rosterwire.plans.roster import monitors as roster_monitors
+from rosterwire.plans.table import audits as table_audits
+from rosterwire.plans.table import exports, merges
 
-_MODULES = (feed, drills, live, messages, merges, feed_audits, table_audits, exports, legs, staff, predictions)
+_MODULES = (
+    *(ingest, drills, feed_monitors, messages, feed_audits),
+    *(merges, table_audits, exports),
+    *(legs, staff, roster_monitors, predictions),
+)
 
 # Every public function of a job module is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -28,3 +28,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def sql_statements() -> dict[str, str]:
+    """The DuckDB query of every job that has one, by the job's name."""
+    beside_jobs = {name: files(job.__module__.rpartition(".")[0]) / f"{name}.sql" for name, job in JOBS.items()}
+    return {name: file.read_text("utf-8") for name, file in beside_jobs.items() if file.is_file()}

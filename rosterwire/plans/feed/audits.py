@@ -9,12 +9,13 @@ from rosterwire.functions.values import all_filled, digest, null_if_empty, valid
 from rosterwire.functions.xml import element_counts
 from rosterwire.operators.legs import numbered, numbered_legs
 from rosterwire.operators.members import crew_rows
-from rosterwire.operators.messages import parse, readable_records
+from rosterwire.operators.messages import interpret, parse, readable_records, unwrap
 from rosterwire.operators.ordered import after, before, with_running
-from rosterwire.operators.upsert import key_is_complete
-from rosterwire.sources.feed import both_sources, read_feed, text_source
-from rosterwire.sources.inputs import read_input
-from rosterwire.workspace import materialize, spread
+from rosterwire.operators.skew import summary_per_key
+from rosterwire.operators.upsert import arrival_order, key_is_complete
+from rosterwire.sources.feed import messages_to_parse
+from rosterwire.sources.inputs import read_crew_table, read_input
+from rosterwire.workspace import materialize
 
 _ERROR_CODE = "DB-[0-9]{4}"
 _KNOWN_PATHS = (
@@ -25,20 +26,26 @@ _KNOWN_PATHS = (
 )
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_feed(spark, both_sources(data_dir)))
-
-
 def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure log with the ``messagesequenceid`` of each payload, null if it is empty or unreadable."""
-    parsed = parse(spread(read_input(spark, data_dir, "failed_messages")), header=["messagesequenceid"], members=())
+    parsed = parse(read_input(spark, data_dir, "failed_messages"), header=["messagesequenceid"], members=())
     return parsed.withColumn("messagesequenceid", null_if_empty("sys_info.messagesequenceid"))
 
 
+def envelope_faults_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each kind of envelope per endpoint and day, and how many of those messages were lost."""
+    parsed = interpret(messages_to_parse(spark, data_dir), header=(), members=())
+    return parsed.groupBy("endpoint", utc_date("enqueued_at").alias("enqueued_on"), "frame_status").agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(~F.col("readable")).alias("n_unreadable"),
+        F.min("seq").alias("first_seq"),
+    )
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find message ids that came more than once. More than one version means a correction, not a plain repeat."""
-    records = readable_records(_feed(spark, data_dir), header=["messagesequenceid"], members=())
-    deliveries = records.select("sys_info.messagesequenceid", "endpoint", "enqueued_at", digest("payload").alias("version"))
+    records = readable_records(messages_to_parse(spark, data_dir), header=["messagesequenceid"], members=())
+    deliveries = records.select("sys_info.*", "endpoint", "enqueued_at", digest("payload").alias("version"))
     per_id = deliveries.where(all_filled("messagesequenceid")).groupBy("messagesequenceid").agg(
         F.count("*").alias("n_deliveries"),
         F.count_distinct("endpoint").cast("int").alias("n_endpoints"),
@@ -52,7 +59,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, 95th percentile and maximum of the seconds from sender to queue, per endpoint and day."""
     day = ["endpoint", "enqueued_on"]
-    records = readable_records(_feed(spark, data_dir), header=["senddatetime"], members=())
+    records = readable_records(messages_to_parse(spark, data_dir), header=["senddatetime"], members=())
     lag = seconds_between(valid_time("sys_info.senddatetime"), "enqueued_at")
     histogram = materialize(
         records.groupBy("endpoint", utc_date("enqueued_at").alias("enqueued_on"), lag.alias("lag")).count()
@@ -85,7 +92,7 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of message numbers that never reached the table, and how many the failure log explains."""
-    in_table = numbered(read_input(spark, data_dir, "crew_table")).select("message_no", F.lit(True).alias("stored"))
+    in_table = numbered(read_crew_table(spark, data_dir)).select("message_no", F.lit(True).alias("stored"))
     in_log = numbered(_failures(spark, data_dir)).select("message_no", F.lit(False).alias("stored"))
     numbers = materialize(in_table.union(in_log).groupBy("message_no").agg(F.bool_or("stored").alias("stored")))
     stored_no = F.when(F.col("stored"), F.col("message_no"))
@@ -106,7 +113,7 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(utc_date("failed_at").alias("failed_on"), code.alias("error_code"), "messagesequenceid")
         .agg(F.count("*").alias("n"), F.count_if(~F.col("readable")).alias("n_unreadable"))
     )
-    stored_ids = read_input(spark, data_dir, "crew_table").select("messagesequenceid").distinct()
+    stored_ids = read_crew_table(spark, data_dir).select("messagesequenceid").distinct()
     checked = per_message.join(stored_ids.withColumn("recovered", F.lit(True)), "messagesequenceid", "left")
     return checked.groupBy("failed_on", "error_code").agg(
         F.sum("n").alias("n_failures"),
@@ -118,8 +125,8 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every element path in the text messages. One that isn't ``known`` is data that the parser ignores."""
-    records = readable_records(spread(read_feed(spark, [text_source(data_dir)])), header=(), members=())
-    paths = records.select("enqueued_at", F.explode(element_counts(F.col("payload"))).alias("path", "n"))
+    payloads = unwrap(messages_to_parse(spark, data_dir, endpoints=(1,)))
+    paths = payloads.select("enqueued_at", F.explode(element_counts(F.col("payload"))).alias("path", "n"))
     census = paths.groupBy("path").agg(
         F.sum("n").alias("n_elements"), F.count("*").alias("n_messages"), F.min("enqueued_at").alias("first_seen")
     )
@@ -136,20 +143,21 @@ def reconcile_feed_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     # XML can't carry the separator, so a value can't be mistaken for its neighbour's.
     values = ", ".join(f"coalesce({name}, '')" for name in schema.VALUE_COLUMNS)
     content = digest(F.expr(f"concat_ws(chr(0), {values})"))
-    records = materialize(
-        readable_records(_feed(spark, data_dir)).select(*schema.ARRIVAL_ORDER, "sys_info", "flight_info", "crew_info")
-    )
-    sent = crew_rows(records, *schema.ARRIVAL_ORDER).where(key_is_complete()).groupBy(*key).agg(
-        F.max_by(content, F.struct(*schema.ARRIVAL_ORDER, "pos")).alias("sent")
-    )
-    rows = read_input(spark, data_dir, "crew_table").where(key_is_complete())
-    stored = rows.groupBy(*key).agg(F.count("*").alias("n"), F.min(content).alias("low"), F.max(content).alias("high"))
-    in_scope = stored.join(records.select("sys_info.messagesequenceid").distinct(), "messagesequenceid", "left_semi")
+
+    # An extra, empty member gives even a message without crew one row, which has its id but no complete key.
+    records = readable_records(messages_to_parse(spark, data_dir))
+    padded = records.withColumn("crew_info", F.expr("array_append(coalesce(crew_info, array()), NULL)"))
+    rows = crew_rows(padded, *schema.ARRIVAL_ORDER)
+    sent = materialize(rows.select(*key, arrival_order().alias("arrival"), content.alias("sent")))
+
+    table = read_crew_table(spark, data_dir).select(*key, content.alias("stored"))
+    stored = table.join(summary_per_key(sent, ["messagesequenceid"]), "messagesequenceid")
+    per_key = sent.unionByName(stored, allowMissingColumns=True).where(key_is_complete()).groupBy(*key)
+    last_sent = F.max_by("sent", "arrival")
     verdict = (
-        F.when(F.col("sent").isNull(), "left_over")
-        .when(F.col("n").isNull(), "absent")
-        .when((F.col("low") == F.col("sent")) & (F.col("high") == F.col("sent")), "equal")
+        F.when(last_sent.isNull(), "left_over")
+        .when(F.count("stored") == 0, "absent")
+        .when((F.min("stored") == last_sent) & (F.max("stored") == last_sent), "equal")
         .otherwise("different")
     )
-    n_table_rows = F.coalesce("n", F.lit(0)).alias("n_table_rows")
-    return sent.join(in_scope, key, "full").select(*key, verdict.alias("verdict"), n_table_rows)
+    return per_key.agg(verdict.alias("verdict"), F.count("stored").alias("n_table_rows"))

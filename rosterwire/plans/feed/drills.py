@@ -1,6 +1,6 @@
 """Operating drills: rehearse a crash and a switch-over on real input before they happen in production."""
 
-import json
+from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from rosterwire import files
 from rosterwire.plans import DEFAULT_CLOCK
+from rosterwire.settings import Settings, Table, format_settings
+from rosterwire.sinks.batches import Batch
 from rosterwire.sinks.crew_table import CrewTable
-from rosterwire.sinks.parquet import Batch, report
-from rosterwire.sources.feed import Source, both_sources, count_landed, stream_feed_backlog
+from rosterwire.sinks.parquet import report
+from rosterwire.sources.feed import landed_feed
 from rosterwire.sources.inputs import input_path
 from rosterwire.streaming import runner
-from rosterwire.streaming.ingest import Ingest
+from rosterwire.streaming.ingest import Ingest, parse_for_ingest
 from rosterwire.streaming.supervisor import Supervisor
 from rosterwire.workspace import output_folder
 
@@ -33,13 +35,12 @@ def crew_feed_restart(
     is given that batch again. A last start must find nothing left to do. A batch holds at most ``limit``
     messages, by default two thirds of the feed.
     """
-    out = output_folder(spark, out_dir)
-    table = CrewTable.open(spark, f"{out}/crew_table", input_path(data_dir, "crew_table"), clock)
+    out, feed = output_folder(spark, out_dir), landed_feed(spark, data_dir)
+    table = CrewTable(spark, f"{out}/crew_table", input_path(data_dir, "crew_table"), clock)
     ingest = Ingest(spark, table, out)
-    sources = both_sources(data_dir)
     if limit is None:
-        limit = max(1, count_landed(spark, sources) * 2 // 3)
-    messages = stream_feed_backlog(spark, sources, f"{out}/backlog", limit)
+        limit = max(1, feed.count_landed() * 2 // 3)
+    messages = parse_for_ingest(feed.stream_backlog(f"{out}/backlog", limit))
     crashed_in: list[int] = []
 
     def write_then_crash(rows: DataFrame, batch: Batch) -> None:
@@ -53,22 +54,14 @@ def crew_feed_restart(
         if not crashed_in:
             raise
     runner.run(messages, ingest, out)
-    n_batches = ingest.counts.count_batches()
+    batches = ingest.counts.batches()
     runner.run(messages, ingest, out)
-    if ingest.counts.count_batches() != n_batches:
+    if ingest.counts.batches() != batches:
         raise RuntimeError("a start without new input wrote a batch")
-    report(spark, out, batches=n_batches, crashed_in_batch=min(crashed_in, default=None))
+    report(spark, out, batches=len(batches), crashed_in_batch=min(crashed_in, default=None))
     return table.read_written()
 
 
-def _settings_text(source: Source, table: str, out: str) -> str:
-    return (
-        f"output = {json.dumps(out)}\ncheckpoint = {json.dumps(f'{out}/checkpoint')}\n"
-        f"[table]\npath = {json.dumps(table)}\n"
-        f"[[sources]]\nendpoint = {source.endpoint}\npath = {json.dumps(source.path)}\nbody = '{source.body}'\n"
-    )
-
-
 def crew_feed_live_reconfigure(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
@@ -78,12 +71,14 @@ def crew_feed_live_reconfigure(
     delivered before the switch, and ``standby`` what endpoint 2 delivered after it.
     """
     out = output_folder(spark, out_dir)
-    first, second = both_sources(data_dir)
+    first, second = landed_feed(spark, data_dir).sources
+    before = Settings((first,), Table(f"{out}/primary"), out, f"{out}/checkpoint")
+    after = replace(before, sources=(second,), target=Table(f"{out}/standby"))
     settings_path = f"{out}/settings-{uuid4().hex}.toml"
-    files.write_text(spark, settings_path, _settings_text(first, f"{out}/primary", out))
+    files.write_text(spark, settings_path, format_settings(before))
     with Supervisor(spark, settings_path, clock) as feed:
         feed.catch_up()
-        files.rewrite_text(spark, settings_path, _settings_text(second, f"{out}/standby", out))
+        files.rewrite_text(spark, settings_path, format_settings(after))
         if not feed.reload():
             raise RuntimeError("the feed did not take up its new settings")
         feed.catch_up()

@@ -1,6 +1,7 @@
 -- One crew row per member who isn't a dummy.
 WITH members AS (
-    SELECT seq, sys_info, flight_info, unnest(crew_info) AS m, CAST(generate_subscripts(crew_info, 1) - 1 AS INTEGER) AS pos
+    SELECT seq, sys_info, flight_info, unnest(crew_info) AS m,
+        CAST(generate_subscripts(crew_info, 1) - 1 AS INTEGER) AS pos
     FROM crew_records
 ), flat AS (
     SELECT seq, pos, sys_info.*, flight_info.*, m.* EXCLUDE (flight_id, firstlaunch, op_time)

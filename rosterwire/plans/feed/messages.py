@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from rosterwire import schema
 from rosterwire.functions.charset import decode
 from rosterwire.functions.envelope import count_line_breaks, fold_lines
-from rosterwire.functions.values import all_filled, empty_for_nulls, nulls_for_empty
+from rosterwire.functions.values import all_filled, empty_for_nulls, names_where, nulls_for_empty
 from rosterwire.operators.members import count_dummies, count_real_members, crew_rows, explode_members, is_dummy
 from rosterwire.operators.messages import parse, readable_records, unwrap, unwrap_all
-from rosterwire.sinks.parquet import next_version_path, write_once
-from rosterwire.sources.feed import read_feed, text_source
+from rosterwire.sinks.parquet import next_version, write_once
+from rosterwire.sources.feed import landed_feed, messages_to_parse
 from rosterwire.sources.inputs import read_input
-from rosterwire.workspace import output_folder, spread
+from rosterwire.workspace import output_folder
+
+_TEXT_ENDPOINT = (1,)
 
 
 def _text_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_feed(spark, [text_source(data_dir)]))
+    return landed_feed(spark, data_dir, _TEXT_ENDPOINT).read()
 
 
 def decode_queue_bytes(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
@@ -33,7 +35,7 @@ def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all payloads of each text message, including those that the ingest job would pass over."""
-    payloads = parse(unwrap_all(_text_messages(spark, data_dir)), header=(), members=())
+    payloads = parse(unwrap_all(messages_to_parse(spark, data_dir, _TEXT_ENDPOINT)), header=(), members=())
     return payloads.select("seq", "payload_no", "payload", "closed", F.col("readable").alias("well_formed"))
 
 
@@ -42,14 +44,14 @@ def fold_message_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     folded = _text_messages(spark, data_dir).select(
         "seq", fold_lines("message").alias("line"), count_line_breaks("message").alias("n_breaks")
     )
-    lines = next_version_path(spark, f"{output_folder(spark, out_dir)}/lines")
+    lines = next_version(spark, f"{output_folder(spark, out_dir)}/lines")
     write_once(folded.select("line"), lines, file_format="text")
     return folded
 
 
 def message_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the readable text messages by their headers, including those that leave no crew row."""
-    records = readable_records(_text_messages(spark, data_dir), members=["id_no"])
+    records = readable_records(messages_to_parse(spark, data_dir, _TEXT_ENDPOINT), members=["id_no"])
     return records.selectExpr(
         "seq",
         "enqueued_at",
@@ -64,11 +66,13 @@ def crew_members_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``other_flight`` marks members who name another flight than their message does.
     """
-    records = readable_records(_text_messages(spark, data_dir), header=["flight_id"], members=schema.MEMBER_COLUMNS)
+    messages = messages_to_parse(spark, data_dir, _TEXT_ENDPOINT)
+    records = readable_records(messages, header=["flight_id"], members=schema.MEMBER_COLUMNS)
     members = explode_members(records, "seq", "flight_info.flight_id")
     other_flight = all_filled("flight_id", "member.flight_id") & (F.col("flight_id") != F.col("member.flight_id"))
     flagged = members.withColumns({"is_dummy": is_dummy(F.col("member")), "other_flight": other_flight})
-    listed = flagged.selectExpr("seq", "pos", *empty_for_nulls(schema.MEMBER_COLUMNS, "member"), "is_dummy", "other_flight")
+    fields = empty_for_nulls(schema.MEMBER_COLUMNS, "member")
+    listed = flagged.selectExpr("seq", "pos", *fields, "is_dummy", "other_flight")
     return listed.withColumnsRenamed({"flight_id": "member_flight_id", "op_time": "member_op_time"})
 
 
@@ -87,3 +91,23 @@ def zero_crew_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(n_dummies = 0, 'no_members', 'only_dummies') AS reason",
         "n_dummies",
     )
+
+
+def near_dummy_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored members who miss being a dummy by one field, to see what slips through the filter.
+
+    ``only_formatting`` marks values that differ from a dummy's in nothing but padding and case.
+    """
+    members = explode_members(read_input(spark, data_dir, "crew_records"), "seq")
+    fields = members.selectExpr("seq", *empty_for_nulls(schema.DUMMY_MEMBER, "member"))
+    differs = {name: F.col(name) != value for name, value in schema.DUMMY_MEMBER.items()}
+    misses = fields.select(
+        "seq",
+        names_where(differs).alias("field"),
+        F.coalesce(*(F.when(differs[name], F.col(name)) for name in differs)).alias("sent_value"),
+        F.coalesce(*(F.when(differs[name], value) for name, value in schema.DUMMY_MEMBER.items())).alias("expected"),
+    ).where(F.col("field").isin(*differs))
+    only_formatting = (F.upper(F.trim("sent_value")) == F.col("expected")).alias("only_formatting")
+    return misses.groupBy("field", "sent_value", only_formatting).agg(
+        F.count("*").alias("n_members"), F.count_distinct("seq").alias("n_messages")
+    )

@@ -4,7 +4,8 @@ WITH messages AS (
     UNION ALL
     SELECT 2, seq, enqueued_at FROM queue_bytes WHERE octet_length(body) > 0
 ), silences AS (
-    SELECT *, epoch_us(enqueued_at) - lag(epoch_us(enqueued_at)) OVER (PARTITION BY endpoint ORDER BY enqueued_at, seq) AS us
+    SELECT *, epoch_us(enqueued_at) - lag(epoch_us(enqueued_at))
+        OVER (PARTITION BY endpoint ORDER BY enqueued_at, seq) AS us
     FROM messages
 ), numbered AS (
     SELECT *, count(*) FILTER (us > 1800000000) OVER (PARTITION BY endpoint ORDER BY enqueued_at, seq) AS session

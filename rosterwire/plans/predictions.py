@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rosterwire.operators.change_risk import fit_scorecard, leg_examples, predict_risk, quality
 from rosterwire.operators.forecast import forecast_hours
 from rosterwire.sinks.parquet import publish, report
-from rosterwire.sources.feed import both_sources, read_feed
-from rosterwire.sources.inputs import read_input
+from rosterwire.sources.feed import landed_feed
+from rosterwire.sources.inputs import read_crew_table
 from rosterwire.workspace import materialize, output_folder
 
 
@@ -18,7 +18,7 @@ def crew_change_risk(
 ) -> DataFrame:
     """Learn from the legs before ``cutoff`` how likely a new crew is to be changed, and score all later legs."""
     out = output_folder(spark, out_dir)
-    legs = materialize(leg_examples(read_input(spark, data_dir, "crew_table")))
+    legs = materialize(leg_examples(read_crew_table(spark, data_dir)))
     is_past = F.col("leg_date") < cutoff
     scorecard = publish(fit_scorecard(legs.where(is_past)), f"{out}/scorecard")
     scored = publish(predict_risk(legs.where(~is_past), scorecard), f"{out}/change_risk")
@@ -35,9 +35,10 @@ def feed_volume_forecast(
 ) -> DataFrame:
     """Forecast the messages per hour from ``origin`` on, to size the job and to notice a feed gone quiet."""
     out = output_folder(spark, out_dir)
-    forecast = publish(forecast_hours(read_feed(spark, both_sources(data_dir)), origin, n_hours), f"{out}/forecast")
+    forecast = publish(forecast_hours(landed_feed(spark, data_dir).read(), origin, n_hours), f"{out}/forecast")
     errors = forecast.selectExpr(
-        "sum(abs(predicted - n_messages)) AS absolute_error", "sum(abs(baseline - n_messages)) AS error_of_constant_mean"
+        "sum(abs(predicted - n_messages)) AS absolute_error",
+        "sum(abs(baseline - n_messages)) AS error_of_constant_mean",
     )
     report(spark, out, **errors.first().asDict())
     return forecast.drop("baseline")

@@ -13,7 +13,8 @@ WITH numbered AS (
     FROM numbered JOIN versions USING (flight_id, mm_leg_id, message_no)
     WHERE staff_code <> ''
 ), runs AS (
-    SELECT *, place - row_number() OVER (PARTITION BY flight_id, mm_leg_id, staff_code ORDER BY place) AS run FROM listed
+    SELECT *, place - row_number() OVER (PARTITION BY flight_id, mm_leg_id, staff_code ORDER BY place) AS run
+    FROM listed
 )
 SELECT flight_id, mm_leg_id, staff_code, min(message_no) AS from_no, arg_max_null(next_no, place) AS until_no,
     count(*) AS n_versions

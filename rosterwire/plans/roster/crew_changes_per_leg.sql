@@ -16,11 +16,15 @@ WITH numbered AS (
 SELECT flight_id, mm_leg_id, message_no, staff_code, previous_no, 'added' AS change_type
 FROM listed AS newer
 WHERE previous_no IS NOT NULL AND NOT EXISTS (
-    FROM listed WHERE (flight_id, mm_leg_id, staff_code, place) = (newer.flight_id, newer.mm_leg_id, newer.staff_code, newer.place - 1)
+    FROM listed
+    WHERE (flight_id, mm_leg_id, staff_code, place)
+        = (newer.flight_id, newer.mm_leg_id, newer.staff_code, newer.place - 1)
 )
 UNION ALL
 SELECT flight_id, mm_leg_id, next_no, staff_code, message_no, 'removed'
 FROM listed AS older
 WHERE next_no IS NOT NULL AND NOT EXISTS (
-    FROM listed WHERE (flight_id, mm_leg_id, staff_code, place) = (older.flight_id, older.mm_leg_id, older.staff_code, older.place + 1)
+    FROM listed
+    WHERE (flight_id, mm_leg_id, staff_code, place)
+        = (older.flight_id, older.mm_leg_id, older.staff_code, older.place + 1)
 )

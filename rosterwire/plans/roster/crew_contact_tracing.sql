@@ -7,7 +7,8 @@ WITH RECURSIVE numbered AS (
     SELECT * FROM numbered QUALIFY message_no = max(message_no) OVER (PARTITION BY flight_id, mm_leg_id)
 ), duties AS (
     SELECT DISTINCT flight_id, mm_leg_id, staff_code,
-        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d') THEN TRY_CAST(flight_date AS DATE) END AS duty_date
+        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d')
+            THEN TRY_CAST(flight_date AS DATE) END AS duty_date
     FROM current_rows
     WHERE staff_code <> '' AND duty_date IS NOT NULL
 ), reached(staff_code, exposed_on) AS (

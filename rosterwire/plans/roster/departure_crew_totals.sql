@@ -7,7 +7,8 @@ WITH numbered AS (
     SELECT * FROM numbered QUALIFY message_no = max(message_no) OVER (PARTITION BY flight_id, mm_leg_id)
 ), assignments AS (
     SELECT nullif(carrier, '') AS carrier, nullif(departure_airport, '') AS departure_airport,
-        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d') THEN TRY_CAST(flight_date AS DATE) END AS flight_date,
+        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d')
+            THEN TRY_CAST(flight_date AS DATE) END AS flight_date,
         (flight_id, mm_leg_id) AS leg, nullif(staff_code, '') AS person
     FROM current_rows
 )

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions.values import all_filled, message_number, null_if_empty, nulls_for_empty, valid_date
-from rosterwire.operators.legs import VERSION, assignment_spans, crew_events, current_rows, numbered_legs
+from rosterwire.operators.legs import (
+    VERSION,
+    assignment_spans,
+    crew_events,
+    current_rows,
+    newest_crews,
+    numbered_legs,
+    sent_crews,
+)
 from rosterwire.schema import LEG
 from rosterwire.sinks.parquet import publish
-from rosterwire.sources.inputs import read_input
+from rosterwire.sources.inputs import read_crew_table, read_input
 from rosterwire.workspace import output_folder
 
 _HEADS_BY_POST = {"n_pilots": "PILOT", "n_cabin": "CABIN", "n_security": "SECURITY"}
@@ -20,21 +28,37 @@ _SKETCH_BITS = 14
 
 def current_crew_per_leg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the rows of each leg's newest message, equal rows once."""
-    rows = current_rows(read_input(spark, data_dir, "crew_table")).selectExpr(*nulls_for_empty(schema.CREW_COLUMNS))
+    rows = current_rows(read_crew_table(spark, data_dir)).selectExpr(*nulls_for_empty(schema.CREW_COLUMNS))
     current = rows.distinct().withColumn("message_no", message_number("messagesequenceid"))
     return publish(current, f"{output_folder(spark, out_dir)}/current_crew")
 
 
+def stale_leg_crews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find legs whose stored crew only looks current, because a later message without crew left no row.
+
+    ``stored_no`` is the table's newest message, with ``n_staff`` people, and ``emptied_no`` the one that released them.
+    """
+    newest = newest_crews(sent_crews(read_input(spark, data_dir, "crew_records")))
+    emptied = newest.where(F.col("n_members") == 0).select(*LEG, F.col("message_no").alias("emptied_no"))
+    versions = numbered_legs(read_crew_table(spark, data_dir)).groupBy(*VERSION).agg(
+        F.count_distinct(null_if_empty("staff_code")).alias("n_staff")
+    )
+    stored = versions.groupBy(*LEG).agg(
+        F.max("message_no").alias("stored_no"), F.max_by("n_staff", "message_no").alias("n_staff")
+    )
+    return stored.join(emptied, list(LEG)).where(F.col("emptied_no") >= F.col("stored_no"))
+
+
 def crew_changes_per_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who was ``added`` to or ``removed`` from each leg from one message to the next."""
-    changes = crew_events(read_input(spark, data_dir, "crew_table")).where(F.col("previous_no").isNotNull())
+    changes = crew_events(read_crew_table(spark, data_dir)).where(F.col("previous_no").isNotNull())
     change_type = F.when(F.col("joins"), "added").otherwise("removed")
     return changes.select(*VERSION, "staff_code", "previous_no", change_type.alias("change_type"))
 
 
 def crew_assignment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the history into spans of messages during which a person was on a leg; open ones have no end."""
-    return assignment_spans(read_input(spark, data_dir, "crew_table"))
+    return assignment_spans(read_crew_table(spark, data_dir))
 
 
 def leg_crew_composition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +68,7 @@ def leg_crew_composition(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.bool_or(F.col(column).eqNullSafe(value))
 
     # Summing up every version and keeping the newest takes one scan and no join.
-    rows = numbered_legs(read_input(spark, data_dir, "crew_table"))
+    rows = numbered_legs(read_crew_table(spark, data_dir))
     people = rows.groupBy(*VERSION, null_if_empty("staff_code").alias("staff_code")).agg(
         *(any_row("post", post).alias(post) for post in _HEADS_BY_POST.values()),
         any_row("rank_no", _CAPTAIN_RANK).alias("is_captain"),
@@ -90,7 +114,7 @@ def crew_trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Segments are chained day by day first, so a long trip is sorted in many tasks.
     """
-    rows = current_rows(read_input(spark, data_dir, "crew_table")).select(
+    rows = current_rows(read_crew_table(spark, data_dir)).select(
         "crew_link_line",
         valid_date("flight_date").alias("first_date"),
         *LEG,
@@ -117,7 +141,7 @@ def crew_trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_crew_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the current legs, staff and assignments by carrier, airport and date, with subtotals up to ``depth`` 0."""
     levels = ["carrier", "departure_airport", "flight_date"]
-    rows = current_rows(read_input(spark, data_dir, "crew_table")).withColumn("flight_date", valid_date("flight_date"))
+    rows = current_rows(read_crew_table(spark, data_dir)).withColumn("flight_date", valid_date("flight_date"))
     assignments = rows.selectExpr(*nulls_for_empty(["carrier", "departure_airport", "staff_code"]), "flight_date", *LEG)
     totals = assignments.distinct().rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -130,7 +154,7 @@ def departure_crew_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_staff_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different people were ever rostered out of each airport per week, from Monday on."""
-    rows = read_input(spark, data_dir, "crew_table").where(all_filled("departure_airport", "staff_code"))
+    rows = read_crew_table(spark, data_dir).where(all_filled("departure_airport", "staff_code"))
     dated = rows.withColumn("day", valid_date("flight_date")).where(F.col("day").isNotNull())
     return dated.groupBy("departure_airport", F.date_sub("day", F.weekday("day")).alias("week_start")).agg(
         F.count("*").alias("n_rows"),

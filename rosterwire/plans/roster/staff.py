@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterwire import schema
-from rosterwire.functions.values import all_filled, is_identifier
+from rosterwire.functions.values import all_filled, is_identifier, valid_date
 from rosterwire.operators.companions import top_companions
 from rosterwire.operators.components import component_roots
 from rosterwire.operators.exposure import earliest_exposure
 from rosterwire.operators.legs import current_rows, duties, numbered
 from rosterwire.operators.linkage import DETAILS, is_identified, link_to_employees
-from rosterwire.operators.ordered import after, before, block_bounds, with_running
+from rosterwire.operators.ordered import Blocks, after, before, with_running
+from rosterwire.operators.skew import summary_per_key
 from rosterwire.sinks.parquet import publish
-from rosterwire.sources.inputs import read_input
+from rosterwire.sources.inputs import read_crew_table
 from rosterwire.workspace import materialize, output_folder
 
 _DIRECTORY_DETAILS = ("staff_name", "org_code", "post", "prank", "id_no", "passport_code", "mobile_tel")
@@ -23,7 +24,7 @@ _IDENTITY_DOCUMENTS = ("id_no", "passport_code")
 
 
 def _staff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "crew_table").where(all_filled("staff_code"))
+    return read_crew_table(spark, data_dir).where(all_filled("staff_code"))
 
 
 def staff_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def staff_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's unit, grade and passport as ranges of message numbers; the current value has no end."""
     key = ["staff_code", "detail"]
     rows = numbered(_staff_rows(spark, data_dir))
-    bounds = block_bounds(rows, "message_no")
+    blocks = Blocks.measure(rows, ["staff_code"], "message_no")
     greatest = (F.max(F.when(all_filled(name), F.col(name))).alias(name) for name in _TRACKED_DETAILS)
     per_message = rows.groupBy("staff_code", F.col("message_no").alias("from_no")).agg(*greatest)
     values = per_message.unpivot(["staff_code", "from_no"], list(_TRACKED_DETAILS), "detail", "detail_value")
@@ -50,17 +51,17 @@ def staff_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
         values.where(F.col("detail_value").isNotNull()),
         key,
         "from_no",
-        bounds,
+        blocks,
         previous=before(F.max, F.struct("from_no", "detail_value")),
     )
     starts = materialize(compared.where("NOT detail_value <=> previous.detail_value").drop("previous"))
-    ranges = with_running(starts, key, "from_no", bounds, until_no=after(F.min, "from_no"))
+    ranges = with_running(starts, key, "from_no", blocks, until_no=after(F.min, "from_no"))
     return ranges.select(*key, "from_no", "until_no", "detail_value")
 
 
 def staff_rolling_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's legs per duty day and over the last seven days, and their run of consecutive duty days."""
-    days = duties(read_input(spark, data_dir, "crew_table")).groupBy("staff_code", "duty_date").agg(
+    days = duties(read_crew_table(spark, data_dir)).groupBy("staff_code", "duty_date").agg(
         F.count("*").alias("n_legs")
     )
     # An employee has one row per calendar day here, so no window can grow with the data.
@@ -77,15 +78,27 @@ def staff_rolling_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staff_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which an employee is currently rostered for more than one trip, naming two of the trips."""
+    rows = current_rows(read_crew_table(spark, data_dir)).where(all_filled("staff_code", "crew_link_line"))
+    trips = rows.select("staff_code", valid_date("flight_date").alias("duty_date"), "crew_link_line").dropna()
+    days = trips.distinct().groupBy("staff_code", "duty_date").agg(
+        F.count("*").alias("n_trips"),
+        F.min("crew_link_line").alias("first_trip"),
+        F.max("crew_link_line").alias("last_trip"),
+    )
+    return days.where(F.col("n_trips") > 1)
+
+
 def crew_flown_together(spark: SparkSession, data_dir: str, n_colleagues: int = 3) -> DataFrame:
     """For each employee, the colleagues with whom they share the most current legs."""
-    members = current_rows(read_input(spark, data_dir, "crew_table")).where(all_filled("staff_code"))
+    members = current_rows(read_crew_table(spark, data_dir)).where(all_filled("staff_code"))
     return top_companions(members, n_colleagues)
 
 
 def crew_contact_tracing(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 10)) -> DataFrame:
     """The earliest date on which an exposure of all crews of one day could reach each person through shared legs."""
-    return earliest_exposure(duties(read_input(spark, data_dir, "crew_table")), start)
+    return earliest_exposure(duties(read_crew_table(spark, data_dir)), start)
 
 
 def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +106,11 @@ def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     held = materialize(_staff_rows(spark, data_dir).select("staff_code", *_IDENTITY_DOCUMENTS).distinct())
     documents = held.unpivot("staff_code", list(_IDENTITY_DOCUMENTS), "kind", "number").where(is_identifier("number"))
     # Linking every holder to the first one connects them all without listing their pairs.
-    first_holders = documents.groupBy("kind", "number").agg(F.min("staff_code").alias("first_holder"))
+    first_holders = summary_per_key(documents, ["kind", "number"], F.min("staff_code").alias("first_holder"))
     roots = component_roots(documents.join(first_holders, ["kind", "number"]), "staff_code", "first_holder")
     codes = held.select("staff_code").distinct().join(roots.toDF("staff_code", "root"), "staff_code", "left")
     clustered = codes.select("staff_code", F.coalesce("root", "staff_code").alias("cluster_code"))
-    sizes = roots.groupBy(F.col("root").alias("cluster_code")).agg((F.count("*") + 1).alias("cluster_size"))
+    sizes = summary_per_key(roots, ["root"], (F.count("*") + 1).alias("n")).toDF("cluster_code", "cluster_size")
     return clustered.join(sizes, "cluster_code", "left").select(
         "staff_code", "cluster_code", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )
@@ -105,6 +118,6 @@ def staff_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each row without a staff code or a real identity number to a known employee, with a confidence."""
-    table = read_input(spark, data_dir, "crew_table")
+    table = read_crew_table(spark, data_dir)
     doubtful = table.where(~is_identified()).select(*schema.KEY, "staff_code", *DETAILS)
     return link_to_employees(doubtful, table.where(is_identified()))

@@ -7,7 +7,8 @@ WITH numbered AS (
     SELECT * FROM numbered QUALIFY message_no = max(message_no) OVER (PARTITION BY flight_id, mm_leg_id)
 ), duties AS (
     SELECT DISTINCT flight_id, mm_leg_id, staff_code,
-        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d') THEN TRY_CAST(flight_date AS DATE) END AS duty_date
+        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d')
+            THEN TRY_CAST(flight_date AS DATE) END AS duty_date
     FROM current_rows
     WHERE staff_code <> '' AND duty_date IS NOT NULL
 ), days AS (
@@ -16,6 +17,7 @@ WITH numbered AS (
     FROM duties GROUP BY staff_code, duty_date
 )
 SELECT staff_code, duty_date, n_legs,
-    CAST(sum(n_legs) OVER (PARTITION BY staff_code ORDER BY duty_date RANGE INTERVAL 6 DAYS PRECEDING) AS BIGINT) AS legs_7d,
+    CAST(sum(n_legs)
+        OVER (PARTITION BY staff_code ORDER BY duty_date RANGE INTERVAL 6 DAYS PRECEDING) AS BIGINT) AS legs_7d,
     CAST(row_number() OVER (PARTITION BY staff_code, run ORDER BY duty_date) AS INTEGER) AS streak_days
 FROM days

@@ -1,6 +1,7 @@
 -- The accepted records whose crew differs from that of the accepted record before.
 WITH records AS (
-    SELECT seq, flight_info.flight_id, flight_info.mm_leg_id, TRY_CAST(sys_info.messagesequenceid AS BIGINT) AS message_no,
+    SELECT seq, flight_info.flight_id, flight_info.mm_leg_id,
+        TRY_CAST(sys_info.messagesequenceid AS BIGINT) AS message_no,
         list_filter(coalesce(crew_info, []), lambda m:
             (m.rank_no = 'S004' AND m.rank_name = '航班任务搭机' AND m.fjs_order = '0') IS NOT TRUE) AS members,
         list_sort(list_distinct([m.staff_code FOR m IN members IF m.staff_code <> ''])) AS staff_codes

@@ -1,6 +1,7 @@
 -- The real members whose staff code, or code and identity number, the table lacks.
 WITH members AS (
-    SELECT seq, sys_info, flight_info, unnest(crew_info) AS m, CAST(generate_subscripts(crew_info, 1) - 1 AS INTEGER) AS pos
+    SELECT seq, sys_info, flight_info, unnest(crew_info) AS m,
+        CAST(generate_subscripts(crew_info, 1) - 1 AS INTEGER) AS pos
     FROM crew_records
 ), people AS (
     SELECT seq, pos, m.staff_code, nullif(m.id_no, '') AS id_no

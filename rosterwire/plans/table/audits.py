@@ -8,8 +8,8 @@ from rosterwire.functions.times import seconds_between, utc_date
 from rosterwire.functions.values import all_filled, empty_if_null, names_where, nulls_for_empty, valid_time
 from rosterwire.operators.upsert import key_is_complete
 from rosterwire.sinks.parquet import publish
-from rosterwire.sources.inputs import read_input
-from rosterwire.workspace import output_folder, spread
+from rosterwire.sources.inputs import read_crew_table
+from rosterwire.workspace import output_folder
 
 # Quantiles are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -26,7 +26,7 @@ def _value_counts(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def incomplete_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the rows that no merge can match for lack of a key column, and the duplicates they caused."""
-    rows = _with_nulls_for_empty(read_input(spark, data_dir, "crew_table").where(~key_is_complete()))
+    rows = _with_nulls_for_empty(read_crew_table(spark, data_dir).where(~key_is_complete()))
     copies = rows.groupBy(utc_date("create_time").alias("created_on"), *schema.CREW_COLUMNS).count()
     missing = names_where({name: F.col(name).isNull() for name in schema.KEY})
     return copies.groupBy("created_on", missing.alias("missing_columns")).agg(
@@ -36,7 +36,7 @@ def incomplete_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_repeated_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the table with one row for each set of equal rows, spanning their audit times."""
-    collapsed = _with_nulls_for_empty(read_input(spark, data_dir, "crew_table")).groupBy(*schema.CREW_COLUMNS).agg(
+    collapsed = _with_nulls_for_empty(read_crew_table(spark, data_dir)).groupBy(*schema.CREW_COLUMNS).agg(
         F.min("create_time").alias("create_time"),
         F.max("update_time").alias("update_time"),
         F.count("*").alias("n_copies"),
@@ -46,10 +46,10 @@ def collapse_repeated_rows(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def crew_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column, to size database columns and to spot badly filled fields."""
-    counts = _value_counts(spread(read_input(spark, data_dir, "crew_table")), schema.CREW_COLUMNS)
-    every_column = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(schema.CREW_COLUMNS))).alias("column_name"), F.lit("").alias("value"), F.lit(0).alias("count")
-    )
+    counts = _value_counts(read_crew_table(spark, data_dir), schema.CREW_COLUMNS)
+    # An empty table is profiled too.
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(schema.CREW_COLUMNS))).alias("column_name"))
+    every_column = names.withColumns({"value": F.lit(""), "count": F.lit(0)})
     value, n, filled = F.col("value"), F.col("count"), all_filled("value")
     return counts.unionByName(every_column).groupBy("column_name").agg(
         F.sum(F.when(filled, 0).otherwise(n)).alias("n_missing"),
@@ -66,7 +66,7 @@ def frequent_key_values(spark: SparkSession, data_dir: str, min_per_mille: int =
 
     The counts are exact: the frequent values are the ones that shrink most before the shuffle.
     """
-    table = read_input(spark, data_dir, "crew_table")
+    table = read_crew_table(spark, data_dir)
     is_frequent = F.col("count") * 1000 >= table.agg(F.count("*")).scalar() * min_per_mille
     frequent = _value_counts(table, schema.KEY).where(all_filled("value") & is_frequent)
     return frequent.select("column_name", F.col("value").alias("key_value"), F.col("count").alias("approx_rows"))
@@ -74,9 +74,8 @@ def frequent_key_values(spark: SparkSession, data_dir: str, min_per_mille: int =
 
 def approx_write_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per carrier the median and the tail of the seconds from sending a message to storing its rows."""
-    lags = read_input(spark, data_dir, "crew_table").select(
-        empty_if_null("carrier").alias("carrier"), seconds_between(valid_time("senddatetime"), "create_time").alias("lag")
-    )
+    lag = seconds_between(valid_time("senddatetime"), "create_time")
+    lags = read_crew_table(spark, data_dir).select(empty_if_null("carrier").alias("carrier"), lag.alias("lag"))
     summaries = lags.groupBy("carrier").agg(
         F.count("lag").alias("n_rows"), F.percentile_approx("lag", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")
     )

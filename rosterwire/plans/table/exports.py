@@ -7,8 +7,8 @@ from rosterwire import schema
 from rosterwire.functions import envelope, privacy, xml
 from rosterwire.functions.values import all_filled, empty_for_nulls, names_where, valid_date, valid_time, whole_number
 from rosterwire.sinks.parquet import publish
-from rosterwire.sources.inputs import read_input
-from rosterwire.workspace import output_folder, spread
+from rosterwire.sources.inputs import read_crew_table, read_input
+from rosterwire.workspace import output_folder
 
 _CONVERSIONS = {
     "birthday": valid_date,
@@ -27,7 +27,7 @@ def typed_crew_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     converted = {name: convert(name) for name, convert in _CONVERSIONS.items()}
     bad_columns = names_where({name: all_filled(name) & converted[name].isNull() for name in sorted(converted)})
-    typed = read_input(spark, data_dir, "crew_table").withColumns({**converted, "bad_columns": bad_columns})
+    typed = read_crew_table(spark, data_dir).withColumns({**converted, "bad_columns": bad_columns})
     # Rebalancing gives each date a few large files, and splits a date that holds much of the table.
     by_date = typed.hint("rebalance", "flight_date")
     return publish(by_date, f"{output_folder(spark, out_dir)}/typed_crew", partition_by=["flight_date"])
@@ -42,7 +42,7 @@ def masked_crew_export(
     """
     tokens = {"staff_token": privacy.token("staff_code", salt), "id_token": privacy.token("id_no", salt)}
     withheld = schema.column_names(privacy.PERSONAL_FIELDS + privacy.STAFF_NUMBER_FIELDS)
-    masked = spread(read_input(spark, data_dir, "crew_table")).withColumns(tokens).drop(*withheld)
+    masked = read_crew_table(spark, data_dir).withColumns(tokens).drop(*withheld)
     return publish(masked, f"{output_folder(spark, out_dir)}/masked_crew")
 
 
@@ -56,7 +56,7 @@ def redact_failed_payloads(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def rebuild_crew_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the stored rows back into enveloped messages, one per distinct header, to send them elsewhere."""
-    rows = spread(read_input(spark, data_dir, "crew_table")).select(
+    rows = read_crew_table(spark, data_dir).select(
         *map(F.expr, empty_for_nulls(schema.HEADER_COLUMNS)),
         xml.field_group("PolitInfo", schema.STORED_MEMBER_FIELDS).alias("member"),
     )
@@ -69,5 +69,6 @@ def rebuild_crew_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
         xml.element("CrewInfo", F.col("members")),
     )
     body = xml.element("Msg", F.lit(envelope.OPEN), payload, F.lit(envelope.CLOSE))
-    outbound = messages.select("messagesequenceid", *schema.LEG, F.size("members").alias("n_members"), body.alias("body"))
+    n_members = F.size("members").alias("n_members")
+    outbound = messages.select("messagesequenceid", *schema.LEG, n_members, body.alias("body"))
     return publish(outbound, f"{output_folder(spark, out_dir)}/outbound")

@@ -11,7 +11,8 @@ WITH writes AS (
 ), differences AS (
     SELECT write_no, string_agg(DISTINCT name, ',' ORDER BY name) AS changed_columns
     FROM matches, unnest(json_keys(old_row)) AS names(name)
-    WHERE name NOT IN ('create_time', 'update_time') AND coalesce(new_row ->> name, '') <> coalesce(old_row ->> name, '')
+    WHERE name NOT IN ('create_time', 'update_time')
+        AND coalesce(new_row ->> name, '') <> coalesce(old_row ->> name, '')
     GROUP BY write_no
 )
 SELECT write_no,

@@ -7,19 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterwire import schema
-from rosterwire.functions.values import longest_value, nulls_for_empty
-from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes
+from rosterwire.functions.values import longest_value, nulls_for_empty, too_long_error
+from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes, upsert, written_rows
 from rosterwire.plans import DEFAULT_CLOCK
-from rosterwire.sinks.crew_table import CrewTable, publish_merged, written_rows
-from rosterwire.sinks.parquet import Batch, publish, report
+from rosterwire.sinks.batches import Batch
+from rosterwire.sinks.crew_table import CrewTable
+from rosterwire.sinks.parquet import publish, report
 from rosterwire.sources.backlog import stream_backlog
-from rosterwire.sources.inputs import input_path, read_input
+from rosterwire.sources.inputs import input_path, read_crew_table, read_input
 from rosterwire.streaming import runner
 from rosterwire.workspace import materialize, output_folder
 
 
 def _writes(updates: DataFrame, clock: Column) -> DataFrame:
-    return as_writes(updates, ["write_no"], clock)
+    rows = updates.selectExpr("write_no", "received_at", *nulls_for_empty(schema.CREW_COLUMNS))
+    return as_writes(rows, F.col("write_no"), clock)
 
 
 def merge_crew_updates(
@@ -27,8 +29,8 @@ def merge_crew_updates(
 ) -> DataFrame:
     """Upsert all waiting crew rows as one batch and publish the whole resulting table."""
     writes = _writes(read_input(spark, data_dir, "crew_updates"), F.lit(clock))
-    path = f"{output_folder(spark, out_dir)}/crew_table"
-    return publish_merged(read_input(spark, data_dir, "crew_table"), writes, path).drop("written")
+    merged = upsert(read_crew_table(spark, data_dir), writes).drop("written")
+    return publish(merged, f"{output_folder(spark, out_dir)}/crew_table")
 
 
 def crew_table_as_of(
@@ -36,9 +38,8 @@ def crew_table_as_of(
 ) -> DataFrame:
     """Restore the crew table to a point in time from its snapshot and the rows received until then."""
     updates = read_input(spark, data_dir, "crew_updates").where(F.col("received_at") <= as_of)
-    path = f"{output_folder(spark, out_dir)}/crew_table"
-    snapshot = read_input(spark, data_dir, "crew_table")
-    return publish_merged(snapshot, _writes(updates, F.col("received_at")), path).drop("written")
+    restored = upsert(read_crew_table(spark, data_dir), _writes(updates, F.col("received_at"))).drop("written")
+    return publish(restored, f"{output_folder(spark, out_dir)}/crew_table")
 
 
 def merge_whole_messages(
@@ -55,15 +56,14 @@ def merge_whole_messages(
     out = output_folder(spark, out_dir)
     updates = read_input(spark, data_dir, "crew_updates")
     measured = updates.select("delivery_no", F.expr(longest_value(schema.CREW_COLUMNS)).alias("longest"))
-    reason = F.format_string(f"a value of %d characters exceeds the column width of {max_value_chars}", F.max("longest"))
-    failed = materialize(
-        measured.where(F.col("longest") > max_value_chars).groupBy("delivery_no").agg(reason.alias("reason"))
-    )
+    overlong = measured.where(F.col("longest") > max_value_chars).groupBy("delivery_no")
+    failed = materialize(overlong.agg(too_long_error(F.max("longest"), max_value_chars).alias("reason")))
     publish(updates.join(failed, "delivery_no"), f"{out}/quarantine")
+
     writes = _writes(updates.join(failed, "delivery_no", "left_anti"), F.lit(clock))
-    merged = publish_merged(read_input(spark, data_dir, "crew_table"), writes, f"{out}/crew_table")
-    n_failed = failed.count()
-    report(spark, out, committed=updates.select("delivery_no").distinct().count() - n_failed, rolled_back=n_failed)
+    merged = publish(upsert(read_crew_table(spark, data_dir), writes), f"{out}/crew_table")
+    n_deliveries, n_failed = updates.select("delivery_no").distinct().count(), failed.count()
+    report(spark, out, committed=n_deliveries - n_failed, rolled_back=n_failed)
     return written_rows(merged)
 
 
@@ -75,39 +75,41 @@ def stream_upsert_crew_updates(
     The limit defaults to a third of the rows. The stored table is current after every batch.
     """
     out = output_folder(spark, out_dir)
-    table = CrewTable.open(spark, f"{out}/crew_table", input_path(data_dir, "crew_table"))
+    table = CrewTable(spark, f"{out}/crew_table", seed=input_path(data_dir, "crew_table"))
     updates = read_input(spark, data_dir, "crew_updates")
     if limit is None:
         limit = max(1, math.ceil(updates.count() / 3))
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        table.commit(_writes(rows, F.col("received_at")), batch)
+    def handle(writes: DataFrame, batch: Batch) -> None:
+        table.commit(writes.withColumn("write_order", F.array("write_order")), batch)
 
-    runner.run(stream_backlog(updates, ["write_no"], f"{out}/backlog", limit), handle, out)
+    backlog = stream_backlog(updates, ["write_no"], f"{out}/backlog", limit)
+    runner.run(_writes(backlog, F.col("received_at")), handle, out)
     return table.read()
 
 
 def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the waiting rows to the last write per key, noting how many writes each one stands for."""
     writes = _writes(read_input(spark, data_dir, "crew_updates"), F.col("received_at"))
-    return last_writes(writes, F.count("*").alias("n_writes")).selectExpr(
-        "last_write[0] AS write_no", *schema.CREW_COLUMNS, "first_write[0] AS first_write_no", "n_writes"
-    )
+    reduced = last_writes(writes, first_write_no=F.min("write_order"), n_writes=F.count("*"))
+    return reduced.selectExpr("write_order AS write_no", *schema.CREW_COLUMNS, "first_write_no", "n_writes")
 
 
 def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without writing, which rows a merge would insert, update or merely touch, and in which columns."""
-    names = sorted(schema.VALUE_COLUMNS)
-    values = f"struct({', '.join(nulls_for_empty(names))})"
-    writes = last_write_wins(spark, data_dir).withColumn("has_key", key_is_complete())
-    stored = read_input(spark, data_dir, "crew_table").selectExpr(*schema.KEY, f"{values} AS old")
+    key, names = list(schema.KEY), sorted(schema.VALUE_COLUMNS)
+    writes = _writes(read_input(spark, data_dir, "crew_updates"), F.col("received_at"))
+    winners = last_writes(writes.select(*key, "create_time", "write_order")).drop("create_time")
+
+    # Only the table rows that have a winner's key are brought together with that winner's values.
+    old = read_crew_table(spark, data_dir).selectExpr(*key, f"struct({', '.join(nulls_for_empty(names))}) AS old")
+    matches = old.hint("merge").join(winners, key).join(writes.drop(*key).hint("merge"), "write_order")
     # One bit per column, so that the differences of any number of matched rows combine in an aggregate.
     differences = " + ".join(f"IF(old.{name} <=> {name}, 0L, {1 << bit}L)" for bit, name in enumerate(names))
-    matches = stored.join(writes.where("has_key"), list(schema.KEY)).selectExpr(
-        "write_no", "has_key", "1 AS matched", f"{differences} AS changed"
+    findings = matches.selectExpr("write_order", "true AS has_key", "1 AS matched", f"{differences} AS changed").union(
+        winners.select("write_order", key_is_complete(), F.lit(0), F.lit(0))
     )
-    unmatched = writes.selectExpr("write_no", "has_key", "0 AS matched", "0L AS changed")
-    per_write = matches.union(unmatched).groupBy("write_no", "has_key").agg(
+    per_write = findings.groupBy(F.col("write_order").alias("write_no"), "has_key").agg(
         F.sum("matched").alias("n_matched"), F.bit_or("changed").alias("changed")
     )
     action = (
@@ -116,7 +118,7 @@ def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("changed") != 0, "update")
         .otherwise("touch")
     )
-    changed_names = F.filter(F.lit(names), lambda _name, bit: F.getbit("changed", bit) == 1)
+    changed_names = ", ".join(f"IF(getbit(changed, {bit}) = 1, '{name}', NULL)" for bit, name in enumerate(names))
     return per_write.select(
-        "write_no", action.alias("action"), "n_matched", F.array_join(changed_names, ",").alias("changed_columns")
+        "write_no", action.alias("action"), "n_matched", F.expr(f"concat_ws(',', {changed_names}) AS changed_columns")
     )

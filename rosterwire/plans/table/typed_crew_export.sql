@@ -5,7 +5,8 @@ WITH converted AS (
         CASE WHEN regexp_full_match(createdatetime, '(19|20)\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
             THEN TRY_CAST(createdatetime || '+00' AS TIMESTAMPTZ) END AS createdatetime,
         CASE WHEN regexp_full_match(fjs_order, '[0-9]{1,9}') THEN CAST(fjs_order AS INTEGER) END AS fjs_order,
-        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d') THEN TRY_CAST(flight_date AS DATE) END AS flight_date,
+        CASE WHEN regexp_full_match(flight_date, '(19|20)\d\d-\d\d-\d\d')
+            THEN TRY_CAST(flight_date AS DATE) END AS flight_date,
         CASE WHEN regexp_full_match(op_time, '(19|20)\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
             THEN TRY_CAST(op_time || '+00' AS TIMESTAMPTZ) END AS op_time,
         CASE WHEN regexp_full_match(senddatetime, '(19|20)\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')

@@ -61,7 +61,8 @@ FAILED = -1
 _LANDING = "seq BIGINT, enqueued_at TIMESTAMP"
 QUEUE_TEXT = f"{_LANDING}, body STRING"
 QUEUE_BYTES = f"{_LANDING}, body BINARY"
-MESSAGES = f"endpoint INT, {_LANDING}, message STRING"
+ARRIVAL = f"endpoint INT, {_LANDING}"
+MESSAGES = f"{ARRIVAL}, message STRING"
 CREW_RECORDS = (
     f"{_LANDING}, sys_info STRUCT<{text_columns(SYSTEM_COLUMNS)}>, "
     f"flight_info STRUCT<{text_columns(FLIGHT_COLUMNS)}>, "

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,78 +9,58 @@ from pyspark.sql import functions as F
 
 from rosterwire import files, schema
 from rosterwire.operators.members import crew_rows
-from rosterwire.operators.upsert import WRITES, as_writes, last_writes, upsert
-from rosterwire.sinks.parquet import Batch, LiveTable, latest_version, publish, read_published
-from rosterwire.workspace import spread
+from rosterwire.operators.messages import with_rejected_text
+from rosterwire.operators.upsert import arrival_order, as_writes, last_writes, upsert, written_rows
+from rosterwire.sinks.batches import Batch, LiveTable
+from rosterwire.sinks.parquet import read_folders
+from rosterwire.workspace import cached
 
 
-def publish_merged(table: DataFrame, writes: DataFrame, path: str) -> DataFrame:
-    """Apply writes on top of a table and publish the outcome, with the rows they touched marked as ``written``."""
-    merged = upsert(spread(table.selectExpr(*schema.TABLE_COLUMNS)), last_writes(writes))
-    return publish(merged.selectExpr(*schema.TABLE_COLUMNS, "last_write IS NOT NULL AS written"), path)
-
-
-def written_rows(published: DataFrame) -> DataFrame:
-    """The rows that :func:`publish_merged` inserted or overwrote."""
-    return published.where("written").drop("written")
-
-
-@dataclass(frozen=True)
-class CrewTable:
-    """A snapshot plus the writes made since, merged when read; a batch costs what its own rows cost.
+class CrewTable(LiveTable):
+    """A snapshot plus the writes made since, merged when read. A batch neither shuffles nor reads the table.
 
+    A new table starts out with the rows at ``seed``, which are used in place until the first compaction.
     ``clock`` fixes the audit time of messages stored through :meth:`storing`; by default it is the time
-    of the batch. One process at a time may write to a table.
+    of the batch.
     """
 
-    spark: SparkSession
-    path: str
-    clock: datetime | None = None
-
-    @classmethod
-    def open(
-        cls, spark: SparkSession, path: str, seed: str | None = None, clock: datetime | None = None
-    ) -> "CrewTable":
-        """Open a table. A new one starts out with the rows at ``seed``, which are used in place, not copied."""
-        table = cls(spark, path, clock)
-        if seed and not files.exists(spark, table._seed_file):
-            files.write_text(spark, table._seed_file, seed)
-        return table
+    def __init__(self, spark: SparkSession, path: str, seed: str | None = None, clock: datetime | None = None) -> None:
+        super().__init__(spark, path, f"{schema.CREW_TABLE}, write_order ARRAY<BIGINT>")
+        self._clock = clock
+        self._seed_file = f"{path}/_seed"
+        if seed and not self._seed():
+            files.write_text(spark, self._seed_file, files.qualified(spark, seed))
 
-    @property
-    def _seed_file(self) -> str:
-        return f"{self.path}/_seed"
+    def _seed(self) -> str | None:
+        return files.read_text(self.spark, self._seed_file) if files.exists(self.spark, self._seed_file) else None
 
-    def _snapshot(self) -> DataFrame:
-        if latest_version(self.spark, self.path) == 0 and files.exists(self.spark, self._seed_file):
-            return self.spark.read.schema(schema.CREW_TABLE).parquet(files.read_text(self.spark, self._seed_file))
-        return read_published(self.spark, self.path, WRITES)
+    def _marked(self, snapshot: str | None, writes: DataFrame | None) -> DataFrame:
+        base = snapshot or self._seed()
+        stored = read_folders(self.spark, schema.CREW_TABLE, base)
+        if writes is None:
+            return stored.withColumn("written", F.lit(False))
+        if base is None:
+            return last_writes(writes).selectExpr(*schema.TABLE_COLUMNS, "true AS written")
+        return upsert(stored, writes)
 
-    def _writes_since_snapshot(self) -> LiveTable:
-        path = f"{self.path}/writes-{latest_version(self.spark, self.path)}"
-        return LiveTable(self.spark, path, WRITES, last_writes)
+    def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
+        return self._marked(snapshot, changes).drop("written")
 
-    def _merged(self) -> DataFrame:
-        return upsert(self._snapshot(), self._writes_since_snapshot().read())
+    def read_written(self) -> DataFrame:
+        """Only the rows that were inserted or overwritten since the last snapshot."""
+        snapshot, writes, _ = self._parts()
+        return written_rows(self._marked(snapshot, writes))
 
-    def commit(self, writes: DataFrame, batch: Batch) -> None:
-        """Make a batch of writes visible, all at once. Committing it again changes nothing."""
-        self._writes_since_snapshot().commit(last_writes(writes), batch)
+    def commit(self, changes: DataFrame, batch: Batch) -> None:
+        """Log writes that are ordered by an array of integers."""
+        # Keeps the order unique even if an endpoint lands the same file twice.
+        tie_breaker = F.xxhash64(F.lit(batch.stream_id), F.lit(batch.batch_id), F.monotonically_increasing_id())
+        super().commit(changes.withColumn("write_order", F.array_append("write_order", tie_breaker)), batch)
 
     @contextmanager
-    def storing(self, judged: DataFrame, batch: Batch) -> Iterator[DataFrame]:
-        """Store the crew of the messages without a ``reason`` to reject them. Parquet refuses none."""
-        rows = crew_rows(judged.where(F.col("reason").isNull()), *schema.ARRIVAL_ORDER)
-        self.commit(as_writes(rows, [*schema.ARRIVAL_ORDER, "pos"], F.lit(self.clock or datetime.now(UTC))), batch)
-        yield judged.withColumn("error", F.lit(None).cast("string"))
-
-    def read(self) -> DataFrame:
-        return self._merged().selectExpr(*schema.TABLE_COLUMNS)
-
-    def read_written(self) -> DataFrame:
-        """Only the rows that a committed write inserted or overwrote."""
-        return self._merged().where(F.col("last_write").isNotNull()).selectExpr(*schema.TABLE_COLUMNS)
-
-    def compact(self) -> None:
-        """Fold all writes into a new snapshot. This rewrites the table, so schedule it as maintenance."""
-        publish(self._merged(), self.path)
+    def storing(self, parsed: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """Store the crew of the readable messages and yield the outcome. Parquet refuses none of them."""
+        with cached(with_rejected_text(parsed)) as outcome:
+            rows = crew_rows(outcome, *schema.ARRIVAL_ORDER)
+            self.commit(as_writes(rows, arrival_order(), F.lit(self._clock or datetime.now(UTC))), batch)
+            yield outcome.withColumn("error", F.lit(None).cast("string"))

@@ -1,4 +1,4 @@
-"""Parquet tables that readers never see half written, and that a repeated batch doesn't change.
+"""Parquet tables that are replaced as a whole, and that readers never see half written.
 
 Data is written beside its destination and renamed into place. Nothing is overwritten or deleted:
 replacing a table adds a version, and expiring old versions is left to the storage's retention rules.
@@ -6,139 +6,72 @@ replacing a table adds a version, and expiring old versions is left to the stora
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rosterwire import files
 
 log = logging.getLogger(__name__)
 
-_VERSION_DIGITS = 9
 
-
-def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
-    """Write a frame to a new folder that appears whole or not at all."""
+def write_once(
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    side_files: Mapping[str, str] | None = None,
+) -> None:
+    """Write a frame, and any small ``side_files`` about it, to a new folder that appears whole or not at all."""
+    spark = frame.sparkSession
     prepared = files.hidden_sibling(path)
     frame.write.save(prepared, format=file_format, partitionBy=list(partition_by) or None)
-    files.move_into_place(frame.sparkSession, prepared, path)
-
-
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v{version:0{_VERSION_DIGITS}d}"
+    for name, text in (side_files or {}).items():
+        files.rewrite_text(spark, f"{prepared}/{name}", text)
+    files.move_into_place(spark, prepared, path)
 
 
-def latest_version(spark: SparkSession, table: str) -> int:
-    """The number of a table's newest version; 0 if it has none."""
-    newest = files.last_name(spark, f"{table}/v{'[0-9]' * _VERSION_DIGITS}")
-    return int(newest[1:]) if newest else 0
+def _latest_number(spark: SparkSession, table: str) -> int:
+    return max((int(name[1:]) for name in files.names(spark, table) if re.fullmatch("v[0-9]{9}", name)), default=0)
 
 
-def next_version_path(spark: SparkSession, table: str) -> str:
-    return version_path(table, latest_version(spark, table) + 1)
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The path of a table's newest version, if it has any."""
+    number = _latest_number(spark, table)
+    return f"{table}/v{number:09d}" if number else None
 
 
-def read_folders(spark: SparkSession, row_schema: str | StructType, *paths: str) -> DataFrame:
-    """The rows of all files below those of the folders that exist."""
-    present = [path for path in paths if files.exists(spark, path)]
-    return spark.read.schema(row_schema).option("recursiveFileLookup", True).parquet(*present)
+def next_version(spark: SparkSession, table: str) -> str:
+    return f"{table}/v{_latest_number(spark, table) + 1:09d}"
 
 
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table's content by writing its next version, and read that back."""
     spark = frame.sparkSession
-    path = next_version_path(spark, table)
+    path = next_version(spark, table)
     write_once(frame, path, partition_by)
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.selectExpr(*frame.columns) if partition_by else stored
 
 
-def read_published(spark: SparkSession, table: str, row_schema: str | StructType) -> DataFrame:
+def read_folders(spark: SparkSession, row_schema: str, *paths: str | None) -> DataFrame:
+    """The rows in those paths that aren't ``None``; without any, an empty frame."""
+    return spark.read.schema(row_schema).parquet(*filter(None, paths))
+
+
+def read_published(spark: SparkSession, table: str, row_schema: str) -> DataFrame:
     """The newest version of a table; no rows if it has none."""
-    version = latest_version(spark, table)
-    return spark.read.schema(row_schema).parquet(*([version_path(table, version)] if version else []))
+    return read_folders(spark, row_schema, latest_version(spark, table))
 
 
 def report(spark: SparkSession, folder: str, **figures: float | None) -> None:
     """Log the few figures that sum up a run, and keep them as the next JSON file in ``folder/report``."""
     log.info("%s: %s", folder, figures)
-    files.write_text(spark, next_version_path(spark, f"{folder}/report"), json.dumps(figures))
+    files.write_text(spark, next_version(spark, f"{folder}/report"), json.dumps(figures))
 
 
 def read_report(spark: SparkSession, folder: str) -> dict[str, float | None]:
     """The figures of the latest run that wrote to ``folder``."""
-    reports = f"{folder}/report"
-    return json.loads(files.read_text(spark, version_path(reports, latest_version(spark, reports))))
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Identifies a micro-batch. Batch numbers start over with every new checkpoint; stream ids don't repeat."""
-
-    stream_id: str
-    batch_id: int
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with one folder per micro-batch, so each batch is appended exactly once."""
-
-    spark: SparkSession
-    path: str
-    row_schema: str
-
-    def _folder(self, batch: Batch) -> str:
-        return f"{self.path}/stream_id={batch.stream_id}/batch_id={batch.batch_id}"
-
-    def holds(self, batch: Batch) -> bool:
-        return files.exists(self.spark, self._folder(batch))
-
-    def count_batches(self) -> int:
-        return files.count(self.spark, f"{self.path}/stream_id=*/batch_id=*")
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.holds(batch):
-            write_once(rows, self._folder(batch))
-
-    def read_batch(self, batch: Batch) -> DataFrame:
-        return self.spark.read.schema(self.row_schema).parquet(self._folder(batch))
-
-    def read(self) -> DataFrame:
-        """All rows, with the ``stream_id`` and ``batch_id`` that appended them."""
-        reader = self.spark.read.schema(f"{self.row_schema}, stream_id STRING, batch_id BIGINT")
-        return reader.parquet(*([self.path] if files.exists(self.spark, self.path) else []))
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A keyed table that is current after every batch although a batch only writes its own rows.
-
-    ``reduce`` picks the valid row per key from any mix of old and new rows. Reading applies it to the
-    newest version and the batches since; after ``compact_after`` batches the result becomes a version.
-    """
-
-    spark: SparkSession
-    path: str
-    row_schema: str
-    reduce: Callable[[DataFrame], DataFrame]
-    compact_after: int = 500
-
-    def _batches_since(self, version: int) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/since-{version}", self.row_schema)
-
-    def unreduced(self) -> DataFrame:
-        """Valid and superseded rows alike, for readers that narrow them down before reducing."""
-        version = latest_version(self.spark, self.path)
-        folders = version_path(self.path, version), self._batches_since(version).path
-        return read_folders(self.spark, self.row_schema, *folders)
-
-    def read(self) -> DataFrame:
-        return self.reduce(self.unreduced())
-
-    def commit(self, rows: DataFrame, batch: Batch) -> None:
-        batches = self._batches_since(latest_version(self.spark, self.path))
-        batches.append(rows, batch)
-        if batches.count_batches() >= self.compact_after:
-            publish(self.read(), self.path)
+    newest = latest_version(spark, f"{folder}/report")
+    return json.loads(files.read_text(spark, newest)) if newest else {}

@@ -4,79 +4,117 @@ A message has the columns ``endpoint``, ``seq``, ``enqueued_at`` and ``message``
 empty body are no messages and are skipped.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterwire import schema
+from rosterwire import files, schema
 from rosterwire.functions.charset import decode
 from rosterwire.sources.backlog import stream_backlog
-from rosterwire.sources.inputs import input_path, stream_parquet
+from rosterwire.sources.inputs import input_path, stream_files
 
-_LANDED = {"text": schema.QUEUE_TEXT, "bytes": schema.QUEUE_BYTES}
+_FILE_FORMATS = {
+    "text": ("parquet", schema.QUEUE_TEXT),
+    "bytes": ("parquet", schema.QUEUE_BYTES),
+    "files": ("binaryFile", "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"),
+}
+_MIN_BYTES_PER_TASK = 64 * 1024
+_BYTES_THAT_FILL_A_CORE = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Source:
-    """A Parquet folder in which an endpoint lands its messages, with bodies as ``text`` or as ``bytes``."""
+    """The folder in which an endpoint lands its messages.
+
+    ``body`` says how: as ``text`` or ``bytes`` in the rows of Parquet files, or as ``files`` that hold
+    one message each and whose names begin with its ``seq``.
+    """
 
     endpoint: int
     path: str
     body: str = "text"
 
     def __post_init__(self) -> None:
-        if self.body not in _LANDED:
-            raise ValueError(f"body must be one of {sorted(_LANDED)}, not {self.body!r}")
+        if self.body not in _FILE_FORMATS:
+            raise ValueError(f"body must be one of {sorted(_FILE_FORMATS)}, not {self.body!r}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_LANDED[self.body]).parquet(self.path)
+        file_format, row_schema = _FILE_FORMATS[self.body]
+        return self._landed_rows(spark.read.load(self.path, file_format, row_schema))
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        return stream_parquet(spark, self.path, _LANDED[self.body], max_files)
-
-    def messages(self, landed: DataFrame, charset: str) -> DataFrame:
-        body = F.col("body")
-        text = decode(body, charset)["text"] if self.body == "bytes" else body
-        return landed.where(F.octet_length(body) > 0).select(
-            F.lit(self.endpoint).alias("endpoint"), "seq", "enqueued_at", text.alias("message")
+        file_format, row_schema = _FILE_FORMATS[self.body]
+        return self._landed_rows(stream_files(spark, self.path, row_schema, max_files, file_format))
+
+    def _landed_rows(self, loaded: DataFrame) -> DataFrame:
+        if self.body != "files":
+            return loaded
+        number = F.regexp_extract("path", r"/([0-9]+)[^/]*\z", 1).try_cast("bigint")
+        unnumbered = F.raise_error(F.concat(F.lit("a message file's name must begin with its seq: "), "path"))
+        return loaded.select(
+            F.coalesce(number, unnumbered).alias("seq"),
+            F.col("modificationTime").alias("enqueued_at"),
+            F.col("content").alias("body"),
         )
 
 
-def text_source(data_dir: str) -> Source:
-    return Source(1, input_path(data_dir, "queue_text"), "text")
-
-
-def bytes_source(data_dir: str) -> Source:
-    return Source(2, input_path(data_dir, "queue_bytes"), "bytes")
-
-
-def both_sources(data_dir: str) -> tuple[Source, Source]:
-    return text_source(data_dir), bytes_source(data_dir)
-
-
-def read_feed(spark: SparkSession, sources: Iterable[Source], charset: str = "UTF-8") -> DataFrame:
-    """All messages landed so far. Nothing is deduplicated."""
-    return reduce(DataFrame.unionByName, (source.messages(source.read(spark), charset) for source in sources))
-
-
-def stream_feed(
-    spark: SparkSession, sources: Iterable[Source], charset: str = "UTF-8", max_files: int | None = None
-) -> DataFrame:
-    """One stream per source, united; ``max_files`` bounds what each of them adds to a batch."""
-    streams = (source.messages(source.stream(spark, max_files), charset) for source in sources)
-    return reduce(DataFrame.unionByName, streams)
-
-
-def count_landed(spark: SparkSession, sources: Iterable[Source]) -> int:
-    """The number of landed rows, empty ones included, which Parquet knows without reading them."""
-    return sum(source.read(spark).count() for source in sources)
-
-
-def stream_feed_backlog(
-    spark: SparkSession, sources: Iterable[Source], folder: str, limit: int, charset: str = "UTF-8"
-) -> DataFrame:
-    """The messages landed so far as a stream in arrival order, at most ``limit`` of them per batch."""
-    return stream_backlog(read_feed(spark, sources, charset), schema.ARRIVAL_ORDER, folder, limit)
+@dataclass(frozen=True)
+class Feed:
+    """The union of several sources. Nothing is deduplicated."""
+
+    spark: SparkSession
+    sources: tuple[Source, ...]
+    charset: str = "UTF-8"
+
+    def _messages(self, load: Callable[[Source], DataFrame]) -> DataFrame:
+        def of(source: Source) -> DataFrame:
+            body = F.col("body")
+            text = body if source.body == "text" else decode(body, self.charset)["text"]
+            filled = load(source).where(F.octet_length(body) > 0)
+            return filled.select(F.lit(source.endpoint).alias("endpoint"), "seq", "enqueued_at", text.alias("message"))
+
+        return reduce(DataFrame.unionByName, map(of, self.sources))
+
+    def read(self) -> DataFrame:
+        """All messages landed so far."""
+        return self._messages(lambda source: source.read(self.spark))
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """One stream per source, united; ``max_files`` bounds what each of them adds to a batch."""
+        return self._messages(lambda source: source.stream(self.spark, max_files))
+
+    def stream_backlog(self, folder: str, limit: int) -> DataFrame:
+        """The messages landed so far as a stream in arrival order, at most ``limit`` of them per batch."""
+        return stream_backlog(self.read(), schema.ARRIVAL_ORDER, folder, limit)
+
+    def count_landed(self) -> int:
+        """The number of landed rows, empty ones included, which Parquet knows without reading them."""
+        return sum(source.read(self.spark).count() for source in self.sources)
+
+    def spread(self, messages: DataFrame, n_tasks: int | None = None) -> DataFrame:
+        """Share messages of this feed among ``n_tasks`` ahead of costly work such as XML parsing.
+
+        By default only a small feed is shuffled: messages compress so well that a single row group can be
+        minutes of work. A feed that fills all cores by itself, as any large one does, is left as it is.
+        """
+        if n_tasks is None:
+            cores = self.spark.sparkContext.defaultParallelism
+            n_bytes = sum(files.size(self.spark, source.path) for source in self.sources)
+            n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK) if n_bytes < cores * _BYTES_THAT_FILL_A_CORE else 0
+        return messages.repartition(n_tasks, "seq") if n_tasks > 1 else messages
+
+
+def landed_feed(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2)) -> Feed:
+    """The feed of a data folder: ``queue_text`` is endpoint 1 and ``queue_bytes`` endpoint 2."""
+    bodies = {1: "text", 2: "bytes"}
+    sources = (Source(number, input_path(data_dir, f"queue_{bodies[number]}"), bodies[number]) for number in endpoints)
+    return Feed(spark, tuple(sources))
+
+
+def messages_to_parse(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """All messages of a data folder, spread over the cores."""
+    feed = landed_feed(spark, data_dir, endpoints)
+    return feed.spread(feed.read())

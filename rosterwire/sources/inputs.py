@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterwire import files, schema
+from rosterwire.sinks.crew_table import CrewTable
 
 SCHEMAS = {
     "queue_text": schema.QUEUE_TEXT,
@@ -24,16 +25,26 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def read_crew_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crew_table.parquet``, or, in the output folder of a job that fills the crew table, what that job stored."""
+    stored = f"{data_dir}/crew_table"
+    if not files.exists(spark, input_path(data_dir, "crew_table")) and files.exists(spark, stored):
+        return CrewTable(spark, stored).read()
+    return read_input(spark, data_dir, "crew_table")
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_parquet(spark, input_path(data_dir, table), SCHEMAS[table])
+    return stream_files(spark, input_path(data_dir, table), SCHEMAS[table])
 
 
-def stream_parquet(spark: SparkSession, path: str, row_schema: str, max_files: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, row_schema: str, max_files: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Stream the files that are or will be in a folder, at most ``max_files`` of them per batch."""
-    reader = spark.readStream.schema(row_schema)
+    reader = spark.readStream.format(file_format).schema(row_schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if files.is_file(spark, path):
         # The file source refuses a plain file, but takes a glob that matches just that file.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return reader.load(path)

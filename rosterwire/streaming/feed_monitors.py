@@ -12,34 +12,29 @@ from rosterwire import schema
 from rosterwire.functions.times import interval_start, utc_stamp
 from rosterwire.functions.values import digest, null_if_empty
 from rosterwire.operators.messages import interpret, parse, status, unwrap
-from rosterwire.sinks.parquet import Batch, BatchLog, publish, read_published
+from rosterwire.sinks.batches import Batch, BatchLog
+from rosterwire.sinks.parquet import publish, read_published
 from rosterwire.streaming import runner
-from rosterwire.workspace import spread
+from rosterwire.workspace import cached
 
-_ARRIVAL = "endpoint INT, seq BIGINT, enqueued_at TIMESTAMP"
+_REJECTS = f"{schema.ARRIVAL}, reason STRING, raw STRING"
+_PASSED = f"{schema.ARRIVAL}, messagesequenceid STRING, payload STRING"
 _SESSIONS = "endpoint INT, first_at TIMESTAMP, last_at TIMESTAMP, n_messages BIGINT"
 
 
-def _judge(messages: DataFrame) -> DataFrame:
-    return interpret(spread(messages), header=(), members=())
-
-
 def archive_messages(messages: DataFrame, folder: str, interval_seconds: float | None = None) -> DataFrame:
     """Append every message, as it is, to ``archive``."""
-    archive = BatchLog(messages.sparkSession, f"{folder}/archive", schema.MESSAGES)
-    runner.run(messages, archive.append, folder, interval_seconds)
-    return archive.read()
+    archive = f"{folder}/archive"
+    runner.writer(messages, f"{folder}/checkpoint", interval_seconds).start(archive, "parquet").awaitTermination()
+    return messages.sparkSession.read.schema(schema.MESSAGES).parquet(archive)
 
 
 def quarantine_unreadable(messages: DataFrame, folder: str, interval_seconds: float | None = None) -> DataFrame:
     """Append every unreadable message to ``rejects``, with its text and the reason."""
-    rejects = BatchLog(messages.sparkSession, f"{folder}/rejects", f"{_ARRIVAL}, reason STRING, raw STRING")
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        unreadable = _judge(rows).where(~F.col("readable"))
-        rejects.append(unreadable.selectExpr("endpoint", "seq", "enqueued_at", "reason", "message AS raw"), batch)
-
-    runner.run(messages, handle, folder, interval_seconds)
+    rejects = BatchLog(messages.sparkSession, f"{folder}/rejects", _REJECTS)
+    unreadable = interpret(messages, header=(), members=()).where(~F.col("readable"))
+    rows = unreadable.selectExpr("endpoint", "seq", "enqueued_at", "reason", "message AS raw")
+    runner.run(rows, rejects.append, folder, interval_seconds)
     return rejects.read()
 
 
@@ -51,12 +46,13 @@ def count_by_interval(
     Counts add up, so every batch appends its own and the query needs no state.
     """
     metrics = BatchLog(messages.sparkSession, f"{folder}/metrics", "batch_time TIMESTAMP, status INT, n BIGINT")
+    parsed = interpret(messages, header=(), members=())
+    marks = parsed.select(interval_start("enqueued_at", seconds).alias("batch_time"), status().alias("status"))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        group = interval_start("enqueued_at", seconds).alias("batch_time"), status().alias("status")
-        metrics.append(_judge(rows).groupBy(*group).agg(F.count("*").alias("n")), batch)
+        metrics.append(rows.groupBy("batch_time", "status").agg(F.count("*").alias("n")), batch)
 
-    runner.run(messages, handle, folder, interval_seconds)
+    runner.run(marks, handle, folder, interval_seconds)
     totals = metrics.read().groupBy("batch_time", "status").agg(F.sum("n").alias("n"))
     return totals.withColumn("stamp", utc_stamp("batch_time"))
 
@@ -68,7 +64,7 @@ def pass_first_deliveries(messages: DataFrame, folder: str, interval_seconds: fl
     remembers the first arrival per payload digest instead. The payloads travel beside it, so that they
     stay out of the state, and only the messages that pass are parsed.
     """
-    passed = BatchLog(messages.sparkSession, f"{folder}/passed", f"{_ARRIVAL}, messagesequenceid STRING, payload STRING")
+    passed = BatchLog(messages.sparkSession, f"{folder}/passed", _PASSED)
     arrivals = unwrap(messages).where(F.col("payload").isNotNull()).select("endpoint", "seq", "enqueued_at", "payload")
     # The batch's time leads the order, so that a message once passed is never displaced.
     firsts = (
@@ -80,10 +76,13 @@ def pass_first_deliveries(messages: DataFrame, folder: str, interval_seconds: fl
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         is_arrival = F.col("payload").isNotNull()
-        new = spread(rows.where(is_arrival)).join(rows.where(~is_arrival), list(schema.ARRIVAL_ORDER), "left_semi")
-        readable = parse(new, header=["messagesequenceid"], members=()).where("readable")
         message_id = null_if_empty("sys_info.messagesequenceid").alias("messagesequenceid")
-        passed.append(readable.select("endpoint", "seq", "enqueued_at", message_id, "payload"), batch)
+        with cached(rows):
+            # The aggregation saves its state as it is read, so it is read once before the batch is used twice.
+            rows.count()
+            new = rows.where(is_arrival).join(rows.where(~is_arrival), list(schema.ARRIVAL_ORDER), "left_semi")
+            readable = parse(new, header=["messagesequenceid"], members=()).where("readable")
+            passed.append(readable.select("endpoint", "seq", "enqueued_at", message_id, "payload"), batch)
 
     runner.run(arrivals.unionByName(firsts, allowMissingColumns=True), handle, folder, interval_seconds, "update")
     return passed.read()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from rosterwire import schema
 from rosterwire.functions.times import HOUR, interval_start
 from rosterwire.functions.values import all_filled, empty_if_null, null_if_empty, valid_time
-from rosterwire.operators.legs import numbered_legs
-from rosterwire.operators.members import count_dummies, count_real_members, explode_members, is_dummy, staff_codes
-from rosterwire.operators.ordered import before, block_bounds, with_running
-from rosterwire.sinks.parquet import Batch, BatchLog, LiveTable
+from rosterwire.operators.legs import newest_crews, sent_crews
+from rosterwire.operators.members import count_dummies, count_real_members, explode_members, is_dummy
+from rosterwire.operators.ordered import Blocks, before, with_running
+from rosterwire.operators.skew import summary_per_key
+from rosterwire.sinks.batches import Batch, BatchLog, ReducedTable
 from rosterwire.streaming import runner
 from rosterwire.workspace import cached, materialize
 
@@ -27,22 +28,10 @@ _STAFF_ALERTS = "seq BIGINT, pos INT, staff_code STRING, id_no STRING, alert STR
 _BEFORE_EVERY_SEQ = -(2**63)
 
 
-def _crews(records: DataFrame) -> DataFrame:
-    headers = records.select("seq", "sys_info.messagesequenceid", "flight_info.*", "crew_info")
-    return numbered_legs(headers).select(
-        *schema.LEG, "message_no", "seq", count_real_members().alias("n_members"), staff_codes().alias("staff_codes")
-    )
-
-
-def _newest_crews(crews: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("message_no", "seq", "n_members", "staff_codes"))
-    return crews.groupBy(*schema.LEG).agg(newest.alias("newest")).select(*schema.LEG, "newest.*")
-
-
 def track_current_crew(records: DataFrame, folder: str, interval_seconds: float | None = None) -> DataFrame:
     """Keep in ``current_crew`` each leg's record with the highest message number; a correction wins a tie."""
-    table = LiveTable(records.sparkSession, f"{folder}/current_crew", _CREWS, _newest_crews)
-    runner.run(_newest_crews(_crews(records)), table.commit, folder, interval_seconds, "update")
+    table = ReducedTable(records.sparkSession, f"{folder}/current_crew", _CREWS, newest_crews)
+    runner.run(newest_crews(sent_crews(records)), table.commit, folder, interval_seconds, "update")
     return table.read()
 
 
@@ -51,12 +40,12 @@ def crew_changes(crews: DataFrame, known: DataFrame) -> DataFrame:
 
     A record is compared with the newest one that arrived before it, unless that supersedes it.
     """
-    earlier = _newest_crews(known.join(crews, list(schema.LEG), "left_semi"))
+    earlier = newest_crews(known.join(summary_per_key(crews, schema.LEG), list(schema.LEG), "left_semi"))
     history = crews.withColumn("arrival", F.col("seq")).unionByName(
         earlier.withColumn("arrival", F.lit(_BEFORE_EVERY_SEQ))
     )
     newest = before(F.max, F.struct("message_no", "arrival", "staff_codes"))
-    compared = with_running(history, schema.LEG, "arrival", block_bounds(crews, "seq"), previous=newest)
+    compared = with_running(history, schema.LEG, "arrival", Blocks.measure(crews, schema.LEG, "seq"), previous=newest)
     is_accepted = F.col("message_no") >= F.col("previous.message_no")
     return compared.where(is_accepted & (F.col("staff_codes") != F.col("previous.staff_codes"))).select(
         *schema.LEG,
@@ -75,22 +64,23 @@ def alert_crew_changes(records: DataFrame, folder: str, interval_seconds: float
     """
     spark = records.sparkSession
     alerts = BatchLog(spark, f"{folder}/alerts", _CHANGES)
-    state = LiveTable(spark, f"{folder}/known_crews", _CREWS, _newest_crews)
+    state = ReducedTable(spark, f"{folder}/known_crews", _CREWS, newest_crews)
 
     def handle(crews: DataFrame, batch: Batch) -> None:
         with cached(crews):
             # Alerts go first: were the batch repeated, they must not be derived from its own crews.
             if not alerts.holds(batch):
                 alerts.append(crew_changes(crews, state.unreduced()), batch)
-            state.commit(_newest_crews(crews), batch)
+            state.commit(newest_crews(crews), batch)
 
-    runner.run(_crews(records), handle, folder, interval_seconds)
+    runner.run(sent_crews(records), handle, folder, interval_seconds)
     return alerts.read()
 
 
 def _highest_counts(hours: DataFrame) -> DataFrame:
     highest = F.max(F.struct("n_messages", "n_rows", "n_dummies", "n_late"))
-    return hours.groupBy("hour_start", "carrier").agg(highest.alias("counts")).select("hour_start", "carrier", "counts.*")
+    key = ["hour_start", "carrier"]
+    return hours.groupBy(*key).agg(highest.alias("counts")).select(*key, "counts.*")
 
 
 def count_per_hour(
@@ -107,7 +97,7 @@ def count_per_hour(
         F.sum(count_dummies()).alias("n_dummies"),
         F.count_if(is_late).alias("n_late"),
     )
-    table = LiveTable(records.sparkSession, f"{folder}/hourly_counts", _HOURS, _highest_counts)
+    table = ReducedTable(records.sparkSession, f"{folder}/hourly_counts", _HOURS, _highest_counts)
     runner.run(hours, table.commit, folder, interval_seconds, "update")
     return table.read()
 
@@ -121,7 +111,7 @@ def alert_unknown_staff(
     """
     alerts = BatchLog(records.sparkSession, f"{folder}/alerts", _STAFF_ALERTS)
     identities = materialize(crew_table.where(all_filled("staff_code")).select("staff_code", "id_no").distinct())
-    known_codes = identities.select("staff_code", F.lit(True).alias("code_is_known")).distinct()
+    known_codes = summary_per_key(identities, ["staff_code"]).withColumn("code_is_known", F.lit(True))
     members = (
         explode_members(records, "seq")
         .where(~is_dummy(F.col("member")) & all_filled("member.staff_code"))

@@ -1,14 +1,13 @@
-"""Starting streaming queries whose batches go to a function, with a checkpoint to resume from."""
+"""Starting streaming queries with a checkpoint to resume from."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rosterwire.sinks.parquet import Batch
-from rosterwire.workspace import cached
+from rosterwire.sinks.batches import Batch
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -33,6 +32,14 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def writer(stream: DataFrame, checkpoint: str, interval_seconds: float | None = None) -> DataStreamWriter:
+    """A writer that runs every ``interval_seconds``, or without one ends when its input is drained."""
+    resumable = stream.writeStream.option("checkpointLocation", checkpoint)
+    if interval_seconds:
+        return resumable.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
+    return resumable.trigger(availableNow=True)
+
+
 def start(
     stream: DataFrame,
     handle: BatchHandler,
@@ -40,26 +47,14 @@ def start(
     interval_seconds: float | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that runs every ``interval_seconds``, or without one ends when its input is drained.
-
-    After a stop, ``handle`` may be given the last batch again.
-    """
+    """Start a query whose batches go to a function. After a stop, that may be given the last batch again."""
     stream_id: Future[str] = Future()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(stream_id.result(), batch_id)
-        if output_mode == "append":
-            handle(rows, batch)
-            return
-        # An aggregation commits its state as it is read: read it exactly once, whatever the handler does.
-        with cached(rows):
-            rows.count()
-            handle(rows, batch)
+        handle(rows, Batch(stream_id.result(), batch_id))
 
-    trigger = {"processingTime": f"{int(interval_seconds * 1000)} milliseconds"} if interval_seconds else {}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).option("checkpointLocation", checkpoint)
     with _defaults(stream.sparkSession, _STATE_ON_DISK):
-        query = writer.trigger(**(trigger or {"availableNow": True})).start()
+        query = writer(stream, checkpoint, interval_seconds).foreachBatch(on_batch).outputMode(output_mode).start()
     stream_id.set_result(query.id)
     return query
 

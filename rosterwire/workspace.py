@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results, and how they spread work over the cluster."""
+"""Where jobs keep intermediate results."""
 
 import re
 import tempfile
@@ -8,24 +8,21 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MIN_BYTES_PER_TASK = 32 * 1024
-_BYTES_THAT_FILL_A_CORE = 32 * 1024 * 1024
 
-
-def runs_on_one_machine(spark: SparkSession) -> bool:
+def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not runs_on_one_machine(spark):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterwire-"))
     return context.getCheckpointDir()
@@ -55,15 +52,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Share a small, freshly read frame among the cores ahead of costly work such as XML parsing.
-
-    Well-compressed input can be minutes of work in a single row group. Input that fills all cores by
-    itself, as any large table does, isn't shuffled; nor is a micro-batch too small to be worth it.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    n_tasks = min(cores, stored_bytes // _MIN_BYTES_PER_TASK)
-    return frame.repartition(n_tasks) if n_tasks > 1 and stored_bytes < cores * _BYTES_THAT_FILL_A_CORE else frame

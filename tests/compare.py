@@ -1,9 +1,23 @@
-"""Comparing results as bags of rows."""
+"""Moving rows between Python and Spark, and comparing results as bags of rows."""
 
+import os
 from collections import Counter
 from datetime import UTC, datetime
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rosterwire.sources.inputs import SCHEMAS
+
+
+def frame_of(spark, row_schema: str, rows):
+    """A frame of tuples or of dicts, which may leave columns out."""
+    columns = to_arrow_schema(StructType.fromDDL(row_schema))
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
 
 
 def rows_of(frame) -> list[dict]:
@@ -14,6 +28,15 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def sql_result(statement: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of a query over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            path = f"{data_dir}/{table}.parquet"
+            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+        return connection.sql(statement).to_arrow_table()
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC).isoformat()

@@ -5,12 +5,17 @@ import pytest
 from rosterwire.session import build_session
 from tests import samples
 
+# Many short queries on little data: compile quickly and stay small.
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -43,3 +48,18 @@ def data_dir(request, given_dir, dirty_dir):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes SQL settings for the length of a test."""
+    originals = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)

@@ -50,12 +50,19 @@ def crew_rows(record: dict | None) -> list[dict]:
     return [{name: (member | record["header"])[name] or None for name in schema.CREW_COLUMNS} for member in members]
 
 
-def reason_of(message: str) -> str | None:
-    if payload_of(message) is not None:
-        return None if document_of(payload_of(message)) is not None else "bad_xml"
+def frame_status_of(message: str) -> str:
+    pieces = [piece for piece in message.split(OPEN) if piece]
     if OPEN not in message:
         return "no_open"
-    return "no_prefix" if message.startswith(OPEN) else "empty_body"
+    if len(pieces) < 2:
+        return "no_prefix" if message.startswith(OPEN) else "empty_body"
+    return "extra_open" if len(pieces) > 2 else {0: "no_close", 1: "ok"}.get(pieces[1].count(CLOSE), "extra_close")
+
+
+def reason_of(message: str) -> str | None:
+    if payload_of(message) is None:
+        return frame_status_of(message)
+    return "bad_xml" if document_of(payload_of(message)) is None else None
 
 
 def feed(data_dir: str, endpoints=(1, 2)) -> list[dict]:
@@ -73,6 +80,10 @@ def feed(data_dir: str, endpoints=(1, 2)) -> list[dict]:
     return sorted(messages, key=lambda message: (message["seq"], message["endpoint"]))
 
 
+def rejected(messages: list[dict]) -> list[dict]:
+    return [{**message, "raw": message["message"]} for message in messages if message["reason"]]
+
+
 def key_of(row: dict) -> tuple | None:
     key = tuple(row[name] for name in schema.KEY)
     return key if all(key) else None

@@ -108,7 +108,9 @@ class _Dirt:
 
     def date_text(self) -> str | None:
         odd = "2024-02-30", "1899-12-31", "1900-01-01", "2099-12-31", "2024/01/12", "２０２４-01-12"
-        return self.pick(*odd) if self.random.random() < 0.1 else self.spoiled(f"2024-01-{self.random.randint(7, 22):02}")
+        if self.random.random() < 0.1:
+            return self.pick(*odd)
+        return self.spoiled(f"2024-01-{self.random.randint(7, 22):02}")
 
     def header(self) -> dict:
         number = str(self.random.randrange(3, 130))
@@ -185,17 +187,23 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
         return header, dirt.pick(members, members, [{**m, "prank": dirt.spoiled("L2", 0.5)} for m in members[1:]])
 
     def flat(header: dict, members: list[dict]) -> list[dict]:
-        return [{name: (member | {"flight_id": None, "op_time": None} | header).get(name) for name in schema.CREW_COLUMNS}
-                for member in members]
+        rows = (member | {"flight_id": None, "op_time": None} | header for member in members)
+        return [{name: row.get(name) for name in schema.CREW_COLUMNS} for row in rows]
 
     def landed(seq: int) -> dict:
-        return {"seq": seq, "enqueued_at": dirt.moment(), "body": dirt.spoiled_envelope(dirt.spoiled_payload(payload(*resent())))}
+        arrival = {"seq": seq, "enqueued_at": dirt.moment()}
+        return {**arrival, "body": dirt.spoiled_envelope(dirt.spoiled_payload(payload(*resent())))}
 
-    standby = {**dirt.header(), "messagesequenceid": "500", "flight_id": "F8", "mm_leg_id": "L8", "flight_date": "2024-01-20"}
+    def logged_payload() -> str:
+        return dirt.spoiled_payload(payload(*dirt.pick(resent(), (dirt.header(), []))))
+
+    standby = dict(dirt.header(), messagesequenceid="500", flight_id="F8", mm_leg_id="L8", flight_date="2024-01-20")
     stored = [*rosters[:200], *(resent() for _ in range(60)), (standby, [dirt.member() for _ in range(260)])]
     tables = {name: [] for name in SCHEMAS}
     for roster in stored:
-        tables["crew_table"] += [{**row, "create_time": dirt.moment(), "update_time": dirt.moment()} for row in flat(*roster)]
+        tables["crew_table"] += [
+            {**row, "create_time": dirt.moment(), "update_time": dirt.moment()} for row in flat(*roster)
+        ]
     for number in range(240):
         tables["queue_text"].append(landed(3 * number))
         header, members = resent()
@@ -217,7 +225,7 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
         tables["failed_messages"].append({
             "failure_no": 7 * number, "failed_at": dirt.moment(),
             "error_text": dirt.pick(None, "", "db-1234", "DB-123 DB-72301\nDB-1111", "at x\nDB-7101: reset"),
-            "payload": dirt.spoiled_payload(payload(*dirt.pick(resent(), (dirt.header(), [])))) if number % 20 else None,
+            "payload": logged_payload() if number % 20 else None,
         })
     for rows in tables.values():
         dirt.random.shuffle(rows)

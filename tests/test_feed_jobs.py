@@ -4,43 +4,27 @@ import math
 from collections import Counter
 
 from rosterwire import schema
-from rosterwire.plans import DEFAULT_CLOCK, drills, feed
+from rosterwire.plans import DEFAULT_CLOCK
+from rosterwire.plans.feed import drills, ingest
 from rosterwire.sinks.crew_table import CrewTable
 from rosterwire.sinks.parquet import read_published, read_report
-from rosterwire.streaming.ingest import Ingest
 from tests import model
+from tests.accounts import assert_accounted_for
 from tests.compare import assert_same_rows, rows_of, table_rows
 
 
-def _stored_and_failed(spark, out_dir) -> Counter:
-    totals = Counter()
-    for row in rows_of(Ingest(spark, None, out_dir).counts.read()):
-        totals[row["status"]] += row["n"]
-    return totals
-
-
-def _rejects(spark, out_dir):
-    return Ingest(spark, None, out_dir).rejects.read().select("endpoint", "seq", "reason", "raw")
-
-
-def _rejected(messages):
-    return [{**message, "raw": message["message"]} for message in messages if message["reason"]]
-
-
 def test_ingest_upserts_the_feed_and_accounts_for_every_message(spark, data_dir, out_dir):
     messages = model.feed(data_dir)
     expected = model.merge(table_rows(data_dir, "crew_table"), model.feed_writes(messages, DEFAULT_CLOCK))
-    assert_same_rows(feed.crew_feed_ingest(spark, data_dir, out_dir), expected)
-    assert_same_rows(_rejects(spark, out_dir), _rejected(messages))
-    assert _stored_and_failed(spark, out_dir) == Counter(message["status"] for message in messages)
+    assert_same_rows(ingest.crew_feed_ingest(spark, data_dir, out_dir), expected)
+    assert_accounted_for(spark, out_dir, messages)
 
 
 def test_restart_leaves_no_trace_of_the_crash(spark, data_dir, out_dir):
     messages = model.feed(data_dir)
     expected = model.merge(table_rows(data_dir, "crew_table"), model.feed_writes(messages, DEFAULT_CLOCK))
     assert_same_rows(drills.crew_feed_restart(spark, data_dir, out_dir), model.written(expected))
-    assert_same_rows(_rejects(spark, out_dir), _rejected(messages))
-    assert _stored_and_failed(spark, out_dir) == Counter(message["status"] for message in messages)
+    assert_accounted_for(spark, out_dir, messages)
     figures = read_report(spark, out_dir)
     assert figures["crashed_in_batch"] == 0 and figures["batches"] > 1
 
@@ -50,11 +34,10 @@ def test_database_stores_each_message_wholly_or_not_at_all(spark, data_dir, out_
     for message in messages:
         if any(len(value or "") > schema.MAX_VALUE_CHARS for row in message["rows"] for value in row.values()):
             message.update(rows=[], reason="value_too_long", status=-1)
-    table = feed.crew_feed_to_database(spark, data_dir, out_dir)
+    table = ingest.crew_feed_to_database(spark, data_dir, out_dir)
     assert_same_rows(table, model.merge([], model.feed_writes(messages)), ignore=("create_time", "update_time"))
     assert table.where("(create_time <= update_time) IS NOT TRUE").isEmpty()
-    assert_same_rows(_rejects(spark, out_dir), _rejected(messages))
-    assert _stored_and_failed(spark, out_dir) == Counter(message["status"] for message in messages)
+    assert_accounted_for(spark, out_dir, messages)
 
 
 def test_catch_up_keeps_batches_bounded_and_in_order(spark, data_dir, out_dir):
@@ -62,7 +45,7 @@ def test_catch_up_keeps_batches_bounded_and_in_order(spark, data_dir, out_dir):
     for message in messages:
         members = message["record"]["members"] if message["record"] else []
         message.update(n_rows=len(message["rows"]), n_dummies=len(members) - len(message["rows"]))
-    ledger = feed.crew_feed_catch_up(spark, data_dir, out_dir)
+    ledger = ingest.crew_feed_catch_up(spark, data_dir, out_dir)
     assert_same_rows(ledger, messages, ignore=["batch_id"])
 
     batches = [row["batch_id"] for row in sorted(rows_of(ledger), key=lambda row: (row["seq"], row["endpoint"]))]
@@ -76,11 +59,11 @@ def test_catch_up_keeps_batches_bounded_and_in_order(spark, data_dir, out_dir):
 def test_backfill_rebuilds_the_table_and_a_rerun_replaces_it(spark, data_dir, out_dir):
     messages = model.feed(data_dir)
     expected = model.merge([], model.feed_writes(messages))
-    feed.crew_feed_backfill(spark, data_dir, out_dir)
-    assert_same_rows(feed.crew_feed_backfill(spark, data_dir, out_dir), expected)
+    ingest.crew_feed_backfill(spark, data_dir, out_dir)
+    assert_same_rows(ingest.crew_feed_backfill(spark, data_dir, out_dir), expected)
     rejects = read_published(spark, f"{out_dir}/rejects", "endpoint INT, seq BIGINT, reason STRING, raw STRING")
-    assert_same_rows(rejects, _rejected(messages))
-    n_failed = len(_rejected(messages))
+    assert_same_rows(rejects, model.rejected(messages))
+    n_failed = len(model.rejected(messages))
     assert read_report(spark, out_dir) == {"stored": len(messages) - n_failed, "failed": n_failed}
 
 
@@ -89,7 +72,7 @@ def test_replay_applies_logged_payloads_in_failure_order(spark, data_dir, out_di
     records = [model.record_of(row["payload"]) for row in failures]
     writes = [(row, DEFAULT_CLOCK) for record in records for row in model.crew_rows(record)]
     expected = model.merge(table_rows(data_dir, "crew_table"), writes)
-    assert_same_rows(feed.failed_message_replay(spark, data_dir, out_dir), model.written(expected))
+    assert_same_rows(ingest.failed_message_replay(spark, data_dir, out_dir), model.written(expected))
     assert_same_rows(CrewTable(spark, f"{out_dir}/crew_table").read(), expected)
     assert read_report(spark, out_dir) == {"stored": sum(map(bool, records)), "failed": records.count(None)}
 

@@ -1,27 +1,14 @@
 """Every job that has a DuckDB statement returns exactly what that statement returns."""
 
-import os
-
-import duckdb
 import pytest
 
-from rosterwire.plans.catalog import JOBS
-from rosterwire.plans.sql import statements
-from rosterwire.sources.inputs import SCHEMAS
-from tests.compare import assert_same_rows
-
-
-def sql_result(name: str, data_dir: str):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = f"{data_dir}/{table}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
-        return connection.sql(statements()[name]).to_arrow_table()
+from rosterwire.plans.catalog import JOBS, sql_statements
+from tests.compare import assert_same_rows, sql_result
 
 
-@pytest.mark.parametrize("name", statements())
+@pytest.mark.parametrize("name", sql_statements())
 def test_job_matches_its_sql(spark, data_dir, name):
-    expected = sql_result(name, data_dir)
+    expected = sql_result(sql_statements()[name], data_dir)
     result = JOBS[name](spark, data_dir)
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
