@@ -18,6 +18,7 @@ from rosterwire.sinks.crew_table import CrewTable
 from rosterwire.sinks.parquet import publish
 from rosterwire.streaming.ingest import start_ingest
 from rosterwire.streaming.supervisor import Supervisor
+from rosterwire.workspace import temporary_steps
 
 
 def _moment(text: str) -> datetime:
@@ -104,4 +105,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("the result would be lost: give --save, --show or, where the job has it, --out-dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rosterwire").setLevel(logging.INFO)
-    arguments.command(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    with temporary_steps(spark):
+        arguments.command(spark, arguments)

@@ -1,8 +1,10 @@
 """Folder operations through Hadoop's file system API, so that any cluster path works.
 
-Nothing here deletes data: new content appears under a new name by an atomic rename.
+Nothing is changed in place: new content appears under a new name by an atomic rename.
 """
 
+import time
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -68,9 +70,18 @@ def move_into_place(spark: SparkSession, prepared: str, path: str) -> None:
         raise OSError(f"could not rename {prepared} to {path}")
 
 
-def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
+def date_in_order(spark: SparkSession, folder: str, file_names: Sequence[str]) -> None:
+    """Set the modification times of files one second apart, ending now."""
+    system, location = _locate(spark, folder)
+    oldest = int(time.time()) - len(file_names)
+    for place, name in enumerate(file_names):
+        system.setTimes(location.suffix(f"/{name}"), (oldest + place) * 1000, -1)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has named and made itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

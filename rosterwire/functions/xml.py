@@ -174,4 +174,4 @@ def field_group(name: str, fields: Iterable[str]) -> Column:
         for character, escaped in _ESCAPES.items():
             value = f"replace({value}, chr({ord(character)}), '{escaped}')"
         children.append(f"'<{field}>', {value}, '</{field}>'")
-    return element(name, F.expr(f"concat_ws('', {', '.join(children)})"))
+    return F.expr(f"concat_ws('', '<{name}>', {', '.join(children)}, '</{name}>')")

@@ -24,8 +24,8 @@ _MAX_CREW_SIZE = 12
 _MAX_TRAITS = 5000
 # The trait that every leg has; its weight is the regression's intercept.
 _ANY_LEG = "any_leg"
-# The penalty on a weight is worth this many legs, so that rare airports stay near the average.
-_PRIOR_STRENGTH = 5.0
+# The penalty on the weights is worth this many legs, so that a short history gives cautious scores.
+_PRIOR_STRENGTH = 75.0
 
 
 def leg_examples(table: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _fit_weights(training: DataFrame) -> dict[str, float]:
     frequencies = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     vocabulary = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(training)
-    regression = LogisticRegression(regParam=_PRIOR_STRENGTH / n, standardization=False, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(regParam=_PRIOR_STRENGTH / n, maxIter=50, tol=1e-3)
     model = regression.fit(vectors.withColumn("label", F.col("changed").cast("double")))
     return {_ANY_LEG: model.intercept, **dict(zip(vocabulary, model.coefficients.toArray().tolist()))}
 

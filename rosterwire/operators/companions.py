@@ -8,6 +8,7 @@ there, so only a circle's few smallest codes can ever place, and it is circles t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterwire.operators.skew import summary_per_key
 from rosterwire.schema import LEG
 from rosterwire.workspace import materialize
 
@@ -21,7 +22,7 @@ def _first(frame: DataFrame, n: int, per: str, *order: Column | str) -> DataFram
 
 
 def _pairs_on_small_legs(members: DataFrame) -> DataFrame:
-    crews = members.groupBy(*LEG).agg(F.collect_list("staff_code").alias("crew"))
+    crews = summary_per_key(members, LEG, F.collect_list("staff_code").alias("crew"))
     pairs = crews.select(F.explode("crew").alias("staff_code"), "crew").select(
         "staff_code", F.explode("crew").alias("colleague_code")
     )

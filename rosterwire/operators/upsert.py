@@ -7,13 +7,15 @@ inserted, so rows with an incomplete key never match and pile up.
 A *write* is a crew row with its two audit times and ``write_order``, its unique place in the order of writing.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions.values import all_filled
 from rosterwire.operators.skew import summary_per_key
-from rosterwire.workspace import materialize
+from rosterwire.workspace import materialize, materialize_for_join
 
 
 def key_is_complete() -> Column:
@@ -49,21 +51,39 @@ def last_writes(writes: DataFrame, **aggregates: Column) -> DataFrame:
     return reduced.selectExpr(*(f"_last.{name}" if name in values else name for name in writes.columns), *aggregates)
 
 
+class Matching(NamedTuple):
+    """What a merge will do, in terms of the key, ``write_order`` and ``create_time`` alone.
+
+    ``winners`` are the writes that no later one replaces. ``overwritten`` has one row per table row that a
+    winner matches, and ``matched`` one per such winner, with the hint for joining it to something wide.
+    """
+
+    winners: DataFrame
+    overwritten: DataFrame
+    matched: DataFrame
+
+
+def match_writes(table: DataFrame, writes: DataFrame) -> Matching:
+    """Settle right away which writes win and which rows they match, reading only narrow columns of both."""
+    key = list(schema.KEY)
+    winners, hint = materialize_for_join(last_writes(writes.select(*key, "create_time", "write_order")))
+    rows = table.select(*key, "create_time").join(winners.drop("create_time").hint(hint), key)
+    # If all winners can be broadcast, so can the matched ones; otherwise these get a measurement of their own.
+    overwritten, hint = (materialize(rows), hint) if hint == "broadcast" else materialize_for_join(rows)
+    return Matching(winners, overwritten, summary_per_key(overwritten, [*key, "write_order"]).hint(hint))
+
+
 def upsert(table: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply writes to a crew table; ``written`` marks the rows that they inserted or overwrote.
 
-    Which write wins and which rows it matches is settled on the key columns alone, right away. After that
-    the wide writes are shuffled once, and the wide table not at all unless the keys that really match are
+    The wide writes are shuffled once, and the wide table not at all unless the keys that really match are
     too many to broadcast. Both inputs are read twice, so they should come straight from columnar files.
     """
-    key = list(schema.KEY)
-    winners = materialize(last_writes(writes.select(*key, "create_time", "write_order")))
-    matches = materialize(table.select(*key, "create_time").join(winners.drop("create_time"), key))
-    matched_keys = summary_per_key(matches, key)
-
-    untouched = table.join(matched_keys, key, "left_anti")
-    places = matches.unionByName(winners.join(matched_keys, key, "left_anti")).select("write_order", "create_time")
-    # Crew rows compress so well that their size on disk would pass for broadcastable long after they aren't.
+    winners, overwritten, matched = match_writes(table, writes)
+    matched_keys = matched.select(*schema.KEY)
+    untouched = table.join(matched_keys, list(schema.KEY), "left_anti")
+    inserted = winners.join(matched_keys, list(schema.KEY), "left_anti")
+    places = overwritten.unionByName(inserted).select("write_order", "create_time")
     written = places.join(writes.drop("create_time").hint("merge"), "write_order")
     return untouched.selectExpr(*schema.TABLE_COLUMNS, "false AS written").union(
         written.selectExpr(*schema.TABLE_COLUMNS, "true AS written")

@@ -151,7 +151,7 @@ def reconcile_feed_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = materialize(rows.select(*key, arrival_order().alias("arrival"), content.alias("sent")))
 
     table = read_crew_table(spark, data_dir).select(*key, content.alias("stored"))
-    stored = table.join(summary_per_key(sent, ["messagesequenceid"]), "messagesequenceid")
+    stored = table.join(summary_per_key(sent, ["messagesequenceid"]), "messagesequenceid", "left_semi")
     per_key = sent.unionByName(stored, allowMissingColumns=True).where(key_is_complete()).groupBy(*key)
     last_sent = F.max_by("sent", "arrival")
     verdict = (

@@ -45,7 +45,7 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Pass each payload on once across all endpoints: exact redeliveries are dropped, corrections are not."""
     out = output_folder(spark, out_dir)
-    passed = feed_monitors.pass_first_deliveries(_stream_to_parse(spark, data_dir), out, interval_seconds)
+    passed = feed_monitors.pass_first_deliveries(landed_feed(spark, data_dir).stream(), out, interval_seconds)
     return passed.select("endpoint", "seq", "enqueued_at", "messagesequenceid")
 
 

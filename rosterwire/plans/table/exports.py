@@ -25,9 +25,12 @@ def typed_crew_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A value that doesn't convert becomes null and is named in ``bad_columns``.
     """
-    converted = {name: convert(name) for name, convert in _CONVERSIONS.items()}
-    bad_columns = names_where({name: all_filled(name) & converted[name].isNull() for name in sorted(converted)})
-    typed = read_crew_table(spark, data_dir).withColumns({**converted, "bad_columns": bad_columns})
+    table = read_crew_table(spark, data_dir)
+    both = table.withColumns({f"_{name}": convert(name) for name, convert in _CONVERSIONS.items()})
+    is_bad = {name: all_filled(name) & F.col(f"_{name}").isNull() for name in sorted(_CONVERSIONS)}
+    typed = both.withColumn("bad_columns", names_where(is_bad)).selectExpr(
+        *(f"_{name} AS {name}" if name in _CONVERSIONS else name for name in table.columns), "bad_columns"
+    )
     # Rebalancing gives each date a few large files, and splits a date that holds much of the table.
     by_date = typed.hint("rebalance", "flight_date")
     return publish(by_date, f"{output_folder(spark, out_dir)}/typed_crew", partition_by=["flight_date"])

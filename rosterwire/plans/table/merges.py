@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions.values import longest_value, nulls_for_empty, too_long_error
-from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes, upsert, written_rows
+from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes, match_writes, upsert, written_rows
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.sinks.batches import Batch
 from rosterwire.sinks.crew_table import CrewTable
@@ -99,11 +99,12 @@ def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without writing, which rows a merge would insert, update or merely touch, and in which columns."""
     key, names = list(schema.KEY), sorted(schema.VALUE_COLUMNS)
     writes = _writes(read_input(spark, data_dir, "crew_updates"), F.col("received_at"))
-    winners = last_writes(writes.select(*key, "create_time", "write_order")).drop("create_time")
+    table = read_crew_table(spark, data_dir)
+    winners, _, matched = match_writes(table, writes)
 
     # Only the table rows that have a winner's key are brought together with that winner's values.
-    old = read_crew_table(spark, data_dir).selectExpr(*key, f"struct({', '.join(nulls_for_empty(names))}) AS old")
-    matches = old.hint("merge").join(winners, key).join(writes.drop(*key).hint("merge"), "write_order")
+    old = table.selectExpr(*key, f"struct({', '.join(nulls_for_empty(names))}) AS old").join(matched, key)
+    matches = old.join(writes.drop(*key).hint("merge"), "write_order")
     # One bit per column, so that the differences of any number of matched rows combine in an aggregate.
     differences = " + ".join(f"IF(old.{name} <=> {name}, 0L, {1 << bit}L)" for bit, name in enumerate(names))
     findings = matches.selectExpr("write_order", "true AS has_key", "1 AS matched", f"{differences} AS changed").union(

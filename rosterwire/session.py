@@ -10,6 +10,10 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the partitions of a hot join key even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let restarted streaming queries share generated code instead of compiling it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column slows down the wide plans that each batch builds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,13 +1,15 @@
-"""Parquet tables that a stream writes batch by batch, and that a repeated batch doesn't change."""
+"""Tables that a stream writes batch by batch, and that a repeated batch doesn't change."""
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterwire import files
-from rosterwire.sinks.parquet import latest_version, next_version, read_folders, write_once
+from rosterwire.sinks.parquet import CHANGES, latest_version, next_version, read_folders, write_once
 
 # Kept with a snapshot: for each stream, the last batch that the snapshot includes.
 _INCLUDED = "_included_batches.json"
@@ -28,6 +30,7 @@ class BatchLog:
     spark: SparkSession
     path: str
     row_schema: str
+    file_format: ClassVar[str] = "parquet"
 
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/stream_id={batch.stream_id}/batch_id={batch.batch_id}"
@@ -50,18 +53,29 @@ class BatchLog:
             # A streaming aggregation saves its state as it is read, so even a repeated batch has to be read.
             rows.write.format("noop").mode("append").save()
         else:
-            write_once(rows, self._folder(batch))
+            write_once(rows, self._folder(batch), file_format=self.file_format)
 
     def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
-        return read_folders(self.spark, self.row_schema, *map(self._folder, batches))
+        return self.spark.read.load([self._folder(batch) for batch in batches], self.file_format, self.row_schema)
 
     def read(self) -> DataFrame:
         """All rows, with the ``stream_id`` and ``batch_id`` that appended them."""
-        path = self.path if files.exists(self.spark, self.path) else None
-        return read_folders(self.spark, f"{self.row_schema}, stream_id STRING, batch_id BIGINT", path)
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.load(paths, self.file_format, f"{self.row_schema}, stream_id STRING, batch_id BIGINT")
 
 
-class LiveTable:
+class FigureLog(BatchLog):
+    """A batch log of a few figures per batch. They are kept as JSON, which takes no Spark job to write."""
+
+    file_format = "json"
+
+    def note(self, records: Iterable[dict], batch: Batch) -> None:
+        prepared = files.hidden_sibling(self._folder(batch))
+        files.rewrite_text(self.spark, f"{prepared}/figures.json", "\n".join(map(json.dumps, records)))
+        files.move_into_place(self.spark, prepared, self._folder(batch))
+
+
+class LiveTable(ABC):
     """A keyed table that is current after every batch although a batch only writes its own rows.
 
     It consists of its newest snapshot and the changes logged since, which subclasses know how to merge.
@@ -70,10 +84,11 @@ class LiveTable:
     def __init__(self, spark: SparkSession, path: str, change_schema: str) -> None:
         self.spark = spark
         self.path = path
-        self._changes = BatchLog(spark, f"{path}/changes", change_schema)
+        self._changes = BatchLog(spark, f"{path}/{CHANGES}", change_schema)
 
+    @abstractmethod
     def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
-        raise NotImplementedError
+        """The rows that result from applying the changes to the snapshot at a path; either may be absent."""
 
     def _parts(self) -> tuple[str | None, DataFrame | None, dict[str, int]]:
         """The snapshot's path, the changes that it lacks, and each stream's last batch in either."""

@@ -19,6 +19,7 @@ from rosterwire.workspace import cached
 class CrewTable(LiveTable):
     """A snapshot plus the writes made since, merged when read. A batch neither shuffles nor reads the table.
 
+    Those writes all come after the snapshot, and among themselves in their own order, whichever batch brought them.
     A new table starts out with the rows at ``seed``, which are used in place until the first compaction.
     ``clock`` fixes the audit time of messages stored through :meth:`storing`; by default it is the time
     of the batch.

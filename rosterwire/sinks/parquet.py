@@ -15,6 +15,9 @@ from rosterwire import files
 
 log = logging.getLogger(__name__)
 
+# The folder in which a table that a stream keeps current logs its batches.
+CHANGES = "changes"
+
 
 def write_once(
     frame: DataFrame,
@@ -49,6 +52,8 @@ def next_version(spark: SparkSession, table: str) -> str:
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table's content by writing its next version, and read that back."""
     spark = frame.sparkSession
+    if files.exists(spark, f"{table}/{CHANGES}"):
+        raise ValueError(f"{table} is kept by a stream, whose batches would be applied twice; publish elsewhere")
     path = next_version(spark, table)
     write_once(frame, path, partition_by)
     stored = spark.read.schema(frame.schema).parquet(path)

@@ -2,16 +2,15 @@
 
 import math
 import re
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from rosterwire import files
-from rosterwire.sources.inputs import stream_files
+from rosterwire.sources.inputs import BatchLimit, stream_files
 
 _MIN_FILES_PER_BATCH = 8
-_MAX_ROWS_PER_FILE = 50_000
+_MAX_ROWS_PER_FILE = 250_000
 _PACE_FILE = "_files_per_batch"
 
 
@@ -27,10 +26,8 @@ def _land(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> Non
     rows.orderBy(*order).write.option("maxRecordsPerFile", limit // files_per_batch).parquet(prepared)
 
     # The file source takes the oldest files first, so their times must follow the sort order.
-    names = sorted((name for name in files.names(spark, prepared) if name.startswith("part-")), key=_place_in_sort)
-    oldest = int(time.time()) - len(names)
-    for place, name in enumerate(names):
-        files.set_modification_time(spark, f"{prepared}/{name}", (oldest + place) * 1000)
+    parts = (name for name in files.names(spark, prepared) if name.startswith("part-"))
+    files.date_in_order(spark, prepared, sorted(parts, key=_place_in_sort))
     files.write_text(spark, f"{prepared}/{_PACE_FILE}", str(files_per_batch))
     files.move_into_place(spark, prepared, folder)
 
@@ -47,4 +44,4 @@ def stream_backlog(rows: DataFrame, order: Sequence[str], folder: str, limit: in
     if not files.exists(spark, folder):
         _land(rows, order, folder, limit)
     files_per_batch = int(files.read_text(spark, f"{folder}/{_PACE_FILE}"))
-    return stream_files(spark, folder, rows.schema.toDDL(), files_per_batch)
+    return stream_files(spark, folder, rows.schema.toDDL(), BatchLimit(n_files=files_per_batch))

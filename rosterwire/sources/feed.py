@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterwire import files, schema
 from rosterwire.functions.charset import decode
 from rosterwire.sources.backlog import stream_backlog
-from rosterwire.sources.inputs import input_path, stream_files
+from rosterwire.sources.inputs import NO_LIMIT, BatchLimit, input_path, stream_files
 
 _FILE_FORMATS = {
     "text": ("parquet", schema.QUEUE_TEXT),
@@ -45,9 +45,9 @@ class Source:
         file_format, row_schema = _FILE_FORMATS[self.body]
         return self._landed_rows(spark.read.load(self.path, file_format, row_schema))
 
-    def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         file_format, row_schema = _FILE_FORMATS[self.body]
-        return self._landed_rows(stream_files(spark, self.path, row_schema, max_files, file_format))
+        return self._landed_rows(stream_files(spark, self.path, row_schema, limit, file_format))
 
     def _landed_rows(self, loaded: DataFrame) -> DataFrame:
         if self.body != "files":
@@ -82,9 +82,9 @@ class Feed:
         """All messages landed so far."""
         return self._messages(lambda source: source.read(self.spark))
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """One stream per source, united; ``max_files`` bounds what each of them adds to a batch."""
-        return self._messages(lambda source: source.stream(self.spark, max_files))
+    def stream(self, limit: BatchLimit = NO_LIMIT) -> DataFrame:
+        """One stream per source, united; ``limit`` bounds what each of them adds to a batch."""
+        return self._messages(lambda source: source.stream(self.spark, limit))
 
     def stream_backlog(self, folder: str, limit: int) -> DataFrame:
         """The messages landed so far as a stream in arrival order, at most ``limit`` of them per batch."""
@@ -92,7 +92,7 @@ class Feed:
 
     def count_landed(self) -> int:
         """The number of landed rows, empty ones included, which Parquet knows without reading them."""
-        return sum(source.read(self.spark).count() for source in self.sources)
+        return reduce(DataFrame.union, (source.read(self.spark).select() for source in self.sources)).count()
 
     def spread(self, messages: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """Share messages of this feed among ``n_tasks`` ahead of costly work such as XML parsing.

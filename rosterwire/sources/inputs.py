@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,17 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class BatchLimit:
+    """How much a stream of files may add to one batch: a number of files, or of bytes on disk."""
+
+    n_files: int | None = None
+    n_bytes: int | None = None
+
+
+NO_LIMIT = BatchLimit()
+
+
 def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
@@ -38,12 +50,13 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, row_schema: str, max_files: int | None = None, file_format: str = "parquet"
+    spark: SparkSession, path: str, row_schema: str, limit: BatchLimit = NO_LIMIT, file_format: str = "parquet"
 ) -> DataFrame:
-    """Stream the files that are or will be in a folder, at most ``max_files`` of them per batch."""
-    reader = spark.readStream.format(file_format).schema(row_schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    """Stream the files that are or will be in a folder."""
+    bounds = {"maxFilesPerTrigger": limit.n_files, "maxBytesPerTrigger": limit.n_bytes}
+    options = {name: bound for name, bound in bounds.items() if bound}
+    # By default, a file that is moved in with a time over a week old would be skipped without a word.
+    reader = spark.readStream.format(file_format).schema(row_schema).options(maxFileAge="36500d", **options)
     if files.is_file(spark, path):
         # The file source refuses a plain file, but takes a glob that matches just that file.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)

@@ -80,7 +80,8 @@ def pass_first_deliveries(messages: DataFrame, folder: str, interval_seconds: fl
         with cached(rows):
             # The aggregation saves its state as it is read, so it is read once before the batch is used twice.
             rows.count()
-            new = rows.where(is_arrival).join(rows.where(~is_arrival), list(schema.ARRIVAL_ORDER), "left_semi")
+            first_arrivals = rows.where(~is_arrival).hint("merge")
+            new = rows.where(is_arrival).join(first_arrivals, list(schema.ARRIVAL_ORDER), "left_semi")
             readable = parse(new, header=["messagesequenceid"], members=()).where("readable")
             passed.append(readable.select("endpoint", "seq", "enqueued_at", message_id, "payload"), batch)
 

@@ -4,10 +4,18 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterwire import files
+
+_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_FIELD = 16
+
+_steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -41,9 +49,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/step-{uuid4().hex}"
     frame.write.parquet(path)
+    _steps_to_remove.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes within a block when it ends. Finish with its frames before."""
+    made: list[str] = []
+    outer = _steps_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(outer)
+        for folder in made:
+            files.remove_own(spark, folder)
+
+
+def materialize_for_join(frame: DataFrame) -> tuple[DataFrame, str]:
+    """Materialize a frame of texts and short values, and pick its join hint by its measured size in memory.
+
+    Spark would go by the size on disk, and crew data compresses so well that millions of rows pass for small.
+    """
+    stored = materialize(frame)
+    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored, "merge"
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *texts])
+    n_bytes = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return stored, "broadcast" if n_bytes <= _MAX_BROADCAST_BYTES else "merge"
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' caches while several outputs are written from it."""

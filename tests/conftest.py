@@ -5,8 +5,8 @@ import pytest
 from rosterwire.session import build_session
 from tests import samples
 
-# Many short queries on little data: compile quickly and stay small.
-_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Many short queries on little data: keep the heap small, and make room for all their generated code.
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

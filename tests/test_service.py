@@ -11,10 +11,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterwire import cli, schema
+from rosterwire import cli, files, schema
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.settings import Database, Settings, Table, format_settings, parse_settings
-from rosterwire.sinks.batches import BatchLog
 from rosterwire.sinks.jdbc import Connection, embedded_database
 from rosterwire.sinks.parquet import read_published
 from rosterwire.sources.feed import Source, landed_feed
@@ -111,15 +110,13 @@ def test_any_number_and_kind_of_sources_in_another_charset(spark, tmp_path, sett
 
 def test_a_stop_after_every_single_write_leaves_no_trace(spark, tmp_path, settings, monkeypatch):
     samples.land(tmp_path, "queue_text", [_crew_of(1, "A"), {**_crew_of(2, "B"), "body": "made-up noise"}])
-    append, n_stops = BatchLog.append, 0
+    move_into_place, n_stops = files.move_into_place, 0
 
-    def append_and_stop(log, rows, batch):
-        is_new = not log.holds(batch)
-        append(log, rows, batch)
-        if is_new:
-            raise OSError("planned stop")
+    def move_and_stop(*arguments):
+        move_into_place(*arguments)
+        raise OSError("planned stop")
 
-    monkeypatch.setattr(BatchLog, "append", append_and_stop)
+    monkeypatch.setattr(files, "move_into_place", move_and_stop)
     for _start in range(6):
         try:
             start_ingest(spark, settings, drain=True, clock=DEFAULT_CLOCK).awaitTermination()

@@ -90,6 +90,13 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, out_dir):
     assert read_published(spark, out_dir, "id BIGINT").count() == 3
 
 
+def test_a_batch_job_cant_replace_a_table_that_a_stream_keeps(spark, out_dir):
+    table = CrewTable(spark, out_dir)
+    table.commit(_writes(spark, [_update(1)]), Batch("stream", 0))
+    with pytest.raises(ValueError, match="kept by a stream"):
+        publish(table.read(), out_dir)
+
+
 def test_a_log_takes_each_batch_of_each_stream_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "a folder, oddly named"), "id BIGINT")
     assert log.read().isEmpty()
