@@ -106,5 +106,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rosterwire").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
-    with temporary_steps(spark):
+    with temporary_steps():
         arguments.command(spark, arguments)

@@ -78,12 +78,6 @@ def date_in_order(spark: SparkSession, folder: str, file_names: Sequence[str]) -
         system.setTimes(location.suffix(f"/{name}"), (oldest + place) * 1000, -1)
 
 
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has named and made itself."""
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a settings file."""
     system, location = _locate(spark, path)
@@ -109,3 +103,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     prepared = hidden_sibling(path)
     rewrite_text(spark, prepared, text)
     move_into_place(spark, prepared, path)
+
+
+class OwnFolder:
+    """A folder with a new, unique name below ``parent``. It is the only kind of thing that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

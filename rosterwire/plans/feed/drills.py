@@ -71,8 +71,9 @@ def crew_feed_live_reconfigure(
     delivered before the switch, and ``standby`` what endpoint 2 delivered after it.
     """
     out = output_folder(spark, out_dir)
-    first, second = landed_feed(spark, data_dir).sources
-    before = Settings((first,), Table(f"{out}/primary"), out, f"{out}/checkpoint")
+    landed = landed_feed(spark, data_dir).spread_if_small()
+    first, second = landed.sources
+    before = Settings((first,), Table(f"{out}/primary"), out, f"{out}/checkpoint", tasks_per_batch=landed.n_tasks)
     after = replace(before, sources=(second,), target=Table(f"{out}/standby"))
     settings_path = f"{out}/settings-{uuid4().hex}.toml"
     files.write_text(spark, settings_path, format_settings(before))

@@ -11,8 +11,7 @@ from rosterwire.workspace import output_folder
 
 
 def _stream_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = landed_feed(spark, data_dir)
-    return feed.spread(feed.stream())
+    return landed_feed(spark, data_dir).spread_if_small().stream()
 
 
 def union_endpoints(

@@ -5,8 +5,9 @@ empty body are no messages and are skipped.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +64,12 @@ class Source:
 
 @dataclass(frozen=True)
 class Feed:
-    """The union of several sources. Nothing is deduplicated."""
+    """The union of several sources, optionally shared among ``n_tasks``. Nothing is deduplicated."""
 
     spark: SparkSession
     sources: tuple[Source, ...]
     charset: str = "UTF-8"
+    n_tasks: int | None = None
 
     def _messages(self, load: Callable[[Source], DataFrame]) -> DataFrame:
         def of(source: Source) -> DataFrame:
@@ -76,7 +78,8 @@ class Feed:
             filled = load(source).where(F.octet_length(body) > 0)
             return filled.select(F.lit(source.endpoint).alias("endpoint"), "seq", "enqueued_at", text.alias("message"))
 
-        return reduce(DataFrame.unionByName, map(of, self.sources))
+        messages = reduce(DataFrame.unionByName, map(of, self.sources))
+        return messages.repartition(self.n_tasks, "seq") if self.n_tasks else messages
 
     def read(self) -> DataFrame:
         """All messages landed so far."""
@@ -94,17 +97,15 @@ class Feed:
         """The number of landed rows, empty ones included, which Parquet knows without reading them."""
         return reduce(DataFrame.union, (source.read(self.spark).select() for source in self.sources)).count()
 
-    def spread(self, messages: DataFrame, n_tasks: int | None = None) -> DataFrame:
-        """Share messages of this feed among ``n_tasks`` ahead of costly work such as XML parsing.
+    def spread_if_small(self) -> Self:
+        """This feed, shared among the cores if it is too small to fill them, for costly work such as XML parsing.
 
-        By default only a small feed is shuffled: messages compress so well that a single row group can be
-        minutes of work. A feed that fills all cores by itself, as any large one does, is left as it is.
+        Messages compress so well that a single row group can be minutes of work. A large feed is never shuffled.
         """
-        if n_tasks is None:
-            cores = self.spark.sparkContext.defaultParallelism
-            n_bytes = sum(files.size(self.spark, source.path) for source in self.sources)
-            n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK) if n_bytes < cores * _BYTES_THAT_FILL_A_CORE else 0
-        return messages.repartition(n_tasks, "seq") if n_tasks > 1 else messages
+        cores = self.spark.sparkContext.defaultParallelism
+        n_bytes = sum(files.size(self.spark, source.path) for source in self.sources)
+        n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+        return replace(self, n_tasks=n_tasks) if n_tasks > 1 and n_bytes < cores * _BYTES_THAT_FILL_A_CORE else self
 
 
 def landed_feed(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2)) -> Feed:
@@ -116,5 +117,4 @@ def landed_feed(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] =
 
 def messages_to_parse(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2)) -> DataFrame:
     """All messages of a data folder, spread over the cores."""
-    feed = landed_feed(spark, data_dir, endpoints)
-    return feed.spread(feed.read())
+    return landed_feed(spark, data_dir, endpoints).spread_if_small().read()

@@ -14,7 +14,7 @@ from rosterwire import files
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
-_steps_to_remove: ContextVar[list[str]] = ContextVar("steps_to_remove")
+_steps_to_remove: ContextVar[list[files.OwnFolder]] = ContextVar("steps_to_remove")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -44,26 +44,26 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and continue from there.
 
-    The copy outlives lost executors, cuts the lineage, and tells the optimizer the frame's true size.
+    The copy outlives lost executors and cuts the lineage. It stays unless made within :func:`temporary_steps`.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/step-{uuid4().hex}"
-    frame.write.parquet(path)
-    _steps_to_remove.get([]).append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    step = files.OwnFolder(spark, shared_folder(spark), "step")
+    frame.write.parquet(step.path)
+    _steps_to_remove.get([]).append(step)
+    return spark.read.schema(frame.schema).parquet(step.path)
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps() -> Iterator[None]:
     """Remove the copies that :func:`materialize` makes within a block when it ends. Finish with its frames before."""
-    made: list[str] = []
-    outer = _steps_to_remove.set(made)
+    steps: list[files.OwnFolder] = []
+    outer = _steps_to_remove.set(steps)
     try:
         yield
     finally:
         _steps_to_remove.reset(outer)
-        for folder in made:
-            files.remove_own(spark, folder)
+        for step in steps:
+            step.remove()
 
 
 def materialize_for_join(frame: DataFrame) -> tuple[DataFrame, str]:

@@ -18,7 +18,7 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_block_removes_its_own_steps_and_no_others(spark):
     earlier = materialize(spark.range(3))
     before = set(Path(shared_folder(spark)).iterdir())
-    with temporary_steps(spark):
+    with temporary_steps():
         assert materialize(earlier).count() == 3
         assert set(Path(shared_folder(spark)).iterdir()) > before
     assert set(Path(shared_folder(spark)).iterdir()) == before
