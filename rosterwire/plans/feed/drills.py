@@ -40,7 +40,8 @@ def crew_feed_restart(
     ingest = Ingest(spark, table, out)
     if limit is None:
         limit = max(1, feed.count_landed() * 2 // 3)
-    messages = parse_for_ingest(feed.stream_backlog(f"{out}/backlog", limit))
+    # The table applies writes in arrival order whichever batch brings them, so the feed needn't be sorted.
+    messages = parse_for_ingest(feed.stream_backlog(f"{out}/backlog", limit, in_arrival_order=False))
     crashed_in: list[int] = []
 
     def write_then_crash(rows: DataFrame, batch: Batch) -> None:

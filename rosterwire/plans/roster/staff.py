@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterwire import schema
-from rosterwire.functions.values import all_filled, is_identifier, valid_date
+from rosterwire.functions.values import all_filled, is_identifier, null_if_empty, valid_date
 from rosterwire.operators.companions import top_companions
 from rosterwire.operators.components import component_roots
 from rosterwire.operators.exposure import earliest_exposure
@@ -41,21 +41,21 @@ def staff_directory(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def staff_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's unit, grade and passport as ranges of message numbers; the current value has no end."""
-    key = ["staff_code", "detail"]
     rows = numbered(_staff_rows(spark, data_dir))
     blocks = Blocks.measure(rows, ["staff_code"], "message_no")
-    greatest = (F.max(F.when(all_filled(name), F.col(name))).alias(name) for name in _TRACKED_DETAILS)
+    greatest = (F.max(null_if_empty(name)).alias(name) for name in _TRACKED_DETAILS)
     per_message = rows.groupBy("staff_code", F.col("message_no").alias("from_no")).agg(*greatest)
-    values = per_message.unpivot(["staff_code", "from_no"], list(_TRACKED_DETAILS), "detail", "detail_value")
-    compared = with_running(
-        values.where(F.col("detail_value").isNotNull()),
-        key,
-        "from_no",
-        blocks,
-        previous=before(F.max, F.struct("from_no", "detail_value")),
+
+    last_known = {
+        f"last_{name}": before(F.max, F.when(F.col(name).isNotNull(), F.struct("from_no", name)))
+        for name in _TRACKED_DETAILS
+    }
+    new_values = with_running(per_message, ["staff_code"], "from_no", blocks, **last_known).withColumns(
+        {name: F.nullif(name, f"last_{name}.{name}") for name in _TRACKED_DETAILS}
     )
-    starts = materialize(compared.where("NOT detail_value <=> previous.detail_value").drop("previous"))
-    ranges = with_running(starts, key, "from_no", blocks, until_no=after(F.min, "from_no"))
+    starts = new_values.unpivot(["staff_code", "from_no"], list(_TRACKED_DETAILS), "detail", "detail_value").dropna()
+    key = ["staff_code", "detail"]
+    ranges = with_running(materialize(starts), key, "from_no", blocks, until_no=after(F.min, "from_no"))
     return ranges.select(*key, "from_no", "until_no", "detail_value")
 
 

@@ -23,7 +23,8 @@ def _land(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> Non
     spark = rows.sparkSession
     files_per_batch = min(limit, max(_MIN_FILES_PER_BATCH, math.ceil(limit / _MAX_ROWS_PER_FILE)))
     prepared = files.hidden_sibling(folder)
-    rows.orderBy(*order).write.option("maxRecordsPerFile", limit // files_per_batch).parquet(prepared)
+    ordered = rows.orderBy(*order) if order else rows
+    ordered.write.option("maxRecordsPerFile", limit // files_per_batch).parquet(prepared)
 
     # The file source takes the oldest files first, so their times must follow the sort order.
     parts = (name for name in files.names(spark, prepared) if name.startswith("part-"))
@@ -35,8 +36,8 @@ def _land(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> Non
 def stream_backlog(rows: DataFrame, order: Sequence[str], folder: str, limit: int) -> DataFrame:
     """Stream ``rows`` by ``order`` in batches of at most ``limit`` rows.
 
-    The rows are sorted once into files of bounded size in ``folder``. If that was done before, the
-    stream goes on with those files and the limit they were cut for, as its checkpoint expects.
+    The rows are cut once into files of bounded size in ``folder``, which takes no shuffle if ``order`` is empty.
+    If that was done before, the stream goes on with those files and their limit, as its checkpoint expects.
     """
     if limit < 1:
         raise ValueError("a batch must be allowed at least one row")

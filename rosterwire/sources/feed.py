@@ -89,9 +89,9 @@ class Feed:
         """One stream per source, united; ``limit`` bounds what each of them adds to a batch."""
         return self._messages(lambda source: source.stream(self.spark, limit))
 
-    def stream_backlog(self, folder: str, limit: int) -> DataFrame:
-        """The messages landed so far as a stream in arrival order, at most ``limit`` of them per batch."""
-        return stream_backlog(self.read(), schema.ARRIVAL_ORDER, folder, limit)
+    def stream_backlog(self, folder: str, limit: int, in_arrival_order: bool = True) -> DataFrame:
+        """The messages landed so far as a stream, at most ``limit`` of them per batch."""
+        return stream_backlog(self.read(), schema.ARRIVAL_ORDER if in_arrival_order else (), folder, limit)
 
     def count_landed(self) -> int:
         """The number of landed rows, empty ones included, which Parquet knows without reading them."""
