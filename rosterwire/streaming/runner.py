@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterwire.sinks.batches import Batch
+from rosterwire.workspace import runs_in_one_process
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -17,6 +18,14 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A checkpoint fixes the number of state partitions for good, and a cluster may still be growing when a query starts.
+_MIN_PARTITIONS_ON_A_CLUSTER = 200
+
+
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    n_partitions = cores if runs_in_one_process(spark) else max(cores, _MIN_PARTITIONS_ON_A_CLUSTER)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(n_partitions)}
 
 
 @contextmanager
@@ -53,7 +62,7 @@ def start(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         handle(rows, Batch(stream_id.result(), batch_id))
 
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _defaults(stream.sparkSession, _query_settings(stream.sparkSession)):
         query = writer(stream, checkpoint, interval_seconds).foreachBatch(on_batch).outputMode(output_mode).start()
     stream_id.set_result(query.id)
     return query

@@ -44,3 +44,14 @@ def test_a_repeated_backlog_batch_changes_nothing(spark, dirty_dir, out_dir, nam
     drained = rows_of(JOBS[name](spark, dirty_dir, out_dir, limit=500))
     _lose_last_progress(out_dir)
     assert_same_rows(JOBS[name](spark, dirty_dir, out_dir, limit=500), drained)
+
+
+def test_state_is_sized_to_the_cores_and_the_session_left_as_it_was(spark, dirty_dir, out_dir, configure):
+    partitions = "spark.sql.shuffle.partitions"
+    configure({partitions: "3"})
+    JOBS["stream_current_crew"](spark, dirty_dir, f"{out_dir}/chosen")
+    spark.conf.unset(partitions)
+    JOBS["stream_current_crew"](spark, dirty_dir, f"{out_dir}/unset")
+    n_stores = [len(list(Path(out_dir).glob(f"{run}/checkpoint/state/0/[0-9]*"))) for run in ("chosen", "unset")]
+    assert n_stores == [3, spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(partitions, None) is None
