@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -13,6 +13,8 @@ from rosterwire import files
 
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+# Once a step is written, nothing reads its shuffle files again. By default they stay until a garbage collection.
+_SPARING_THE_DISK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _steps_to_remove: ContextVar[list[files.OwnFolder]] = ContextVar("steps_to_remove")
 
@@ -41,25 +43,50 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir or f"{shared_folder(spark)}/run-{uuid4().hex}"
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _write_step(frame: DataFrame, steps: list[files.OwnFolder]) -> DataFrame:
+    spark = frame.sparkSession
+    step = files.OwnFolder(spark, shared_folder(spark), "step")
+    steps.append(step)
+    with sql_settings(spark, _SPARING_THE_DISK):
+        frame.write.parquet(step.path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(step.path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and continue from there.
 
     The copy outlives lost executors and cuts the lineage. It stays unless made within :func:`temporary_steps`.
     """
-    spark = frame.sparkSession
-    step = files.OwnFolder(spark, shared_folder(spark), "step")
-    frame.write.parquet(step.path)
-    _steps_to_remove.get([]).append(step)
-    return spark.read.schema(frame.schema).parquet(step.path)
+    return _write_step(frame, _steps_to_remove.get([]))
 
 
 @contextmanager
-def temporary_steps() -> Iterator[None]:
-    """Remove the copies that :func:`materialize` makes within a block when it ends. Finish with its frames before."""
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the copies that :func:`materialize` makes within a block when it ends. Finish with its frames before.
+
+    The block is given a function that materializes a result which is to outlast it.
+    """
+    lasting = _steps_to_remove.get([])
     steps: list[files.OwnFolder] = []
     outer = _steps_to_remove.set(steps)
     try:
-        yield
+        yield lambda result: _write_step(result, lasting)
     finally:
         _steps_to_remove.reset(outer)
         for step in steps:
