@@ -136,19 +136,18 @@ def mix(
     keyed = filled.select(F.struct("*").alias("row"), _source_key(source_col), _random_key(id_col, seed))
     rows = _join_by_source(keyed, ends)
 
+    def unpacked(chosen: DataFrame, row: Column, epoch: Column, is_cut: Column) -> DataFrame:
+        marked = row.withField("epoch", epoch.cast("int")).withField("is_cut", is_cut)
+        return chosen.select(marked.alias("row")).select("row.*")
+
     n_whole = F.col("epochs") + F.when(F.col("key") < F.col("last_key"), 1).otherwise(0)
-    epochs = F.posexplode(F.array_repeat(F.lit(False), n_whole.cast("int"))).alias("epoch", "is_cut")
-    whole = rows.select("row", epochs)
+    whole = unpacked(rows.where(n_whole > 0), F.col("row"), n_whole - 1, F.lit(False))
+    repeated = whole.withColumn("epoch", F.explode(F.sequence(F.lit(0), "epoch")))
 
-    text = F.col("row")[text_col]
-    last = rows.where(F.col("key") == F.col("last_key")).withColumn("size", word_count(text))
-    last = with_prefix_sum(last, "before", F.col("size"), ["source"], [F.col("row")[id_col], "size", text])
+    text, own = F.col("text"), {"id": F.col("row")[id_col], "text": F.col("row")[text_col]}
+    last = rows.where(F.col("key") == F.col("last_key")).withColumns(own).withColumn("size", word_count(text))
+    last = with_prefix_sum(last, "before", F.col("size"), ["source"], ["id", "size", "text"])
     is_cut = _words_of_rest() < F.col("size")
     beginning = F.array_join(F.slice(F.split(text, _END_OF_WORD), 1, _words_of_rest().cast("int")), "")
-    cut = last.where(_words_of_rest() > 0).select(
-        F.col("row").withField(text_col, F.when(is_cut, beginning).otherwise(text)).alias("row"),
-        F.col("epochs").cast("int").alias("epoch"),
-        is_cut.alias("is_cut"),
-    )
-    marked = F.col("row").withField("epoch", F.col("epoch")).withField("is_cut", F.col("is_cut"))
-    return whole.union(cut).select(marked.alias("row")).select("row.*")
+    shortened = F.col("row").withField(text_col, F.when(is_cut, beginning).otherwise(text))
+    return repeated.union(unpacked(last.where(_words_of_rest() > 0), shortened, F.col("epochs"), is_cut))
