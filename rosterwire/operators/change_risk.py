@@ -1,7 +1,8 @@
 """Predicting from a leg's first message whether its crew will be changed.
 
-A leg is described by *traits* such as ``ac_type=N180`` or ``days_ahead=2``. A logistic regression gives
-each trait a weight, and the resulting scorecard is a small table that a planner can read.
+A leg is described by *traits*: categories such as ``ac_type=N180``, which count 1, and numbers such as
+``days_ahead``. A logistic regression gives each trait a weight, and the resulting scorecard is a table that a planner
+can read. Categories are hashed to a fixed number of slots, so the model has a bounded size and still uses them all.
 """
 
 import math
@@ -9,19 +10,19 @@ import math
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire.functions.times import utc_date
 from rosterwire.functions.values import null_if_empty, valid_date, valid_time
 from rosterwire.operators.legs import crew_was_changed, first_rows
 from rosterwire.schema import LEG
+from rosterwire.workspace import materialize_for_join
 
 _CATEGORIES = ("ac_type", "departure_airport", "carrier", "flight_flag", "messagetype")
-_MAX_DAYS_AHEAD = 7
-_MAX_CREW_SIZE = 12
-_MAX_TRAITS = 5000
+_NUMBERS = ("days_ahead", "crew_size")
+_N_SLOTS = 2**14
 # The trait that every leg has; its weight is the regression's intercept.
 _ANY_LEG = "any_leg"
 # The penalty on the weights is worth this many legs, so that a short history gives cautious scores.
@@ -36,46 +37,56 @@ def leg_examples(table: DataFrame) -> DataFrame:
         F.count_distinct(null_if_empty("staff_code")).alias("n_staff"),
         *(F.min(null_if_empty(name)).alias(name) for name in _CATEGORIES),
     )
-    days_ahead = F.date_diff("leg_date", "sent_on")
-    values = {
-        **{name: F.col(name) for name in _CATEGORIES},
-        "weekday": F.dayname("leg_date"),
-        "days_ahead": F.when(days_ahead > _MAX_DAYS_AHEAD, _MAX_DAYS_AHEAD).otherwise(days_ahead),
-        "crew_size": F.least("n_staff", F.lit(_MAX_CREW_SIZE)),
-    }
-    traits = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+    categories = {**{name: F.col(name) for name in _CATEGORIES}, "weekday": F.dayname("leg_date")}
+    # Both numbers count on a logarithmic scale, so that a standby list or a mistyped year doesn't outweigh the rest.
+    numbers = F.asinh(F.coalesce(F.date_diff("leg_date", "sent_on"), F.lit(0))), F.log1p("n_staff")
+    names = [F.concat_ws("=", F.lit(name), value) for name, value in categories.items()]
+    traits = F.map_from_arrays(
+        F.array(*names, *map(F.lit, (_ANY_LEG, *_NUMBERS))), F.array(*[F.lit(1.0)] * (len(names) + 1), *numbers)
+    )
     described = first.where(F.col("leg_date").isNotNull()).select(*LEG, "leg_date", traits.alias("traits"))
     return described.join(crew_was_changed(table), list(LEG))
 
 
+def _feature(trait: Column) -> Column:
+    """The slot of a category, or the name of any other trait."""
+    return F.when(trait.contains("="), F.pmod(F.hash(trait), F.lit(_N_SLOTS)).cast("string")).otherwise(trait)
+
+
 def _fit_weights(training: DataFrame) -> dict[str, float]:
     n, n_changed = training.agg(F.count("*"), F.count_if("changed")).first()
     if n_changed in (0, n):
         return {_ANY_LEG: math.log((n_changed + 1) / (n - n_changed + 1))}
-    frequencies = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(training)
-    regression = LogisticRegression(regParam=_PRIOR_STRENGTH / n, maxIter=50, tol=1e-3)
-    model = regression.fit(vectors.withColumn("label", F.col("changed").cast("double")))
-    return {_ANY_LEG: model.intercept, **dict(zip(vocabulary, model.coefficients.toArray().tolist()))}
+    slots = F.transform(F.filter(F.map_keys("traits"), lambda trait: trait.contains("=")), _feature).alias("slots")
+    numbers = (F.col("traits")[name].alias(name) for name in _NUMBERS)
+    examples = training.select(slots, *numbers, F.col("changed").cast("double").alias("label"))
+    used = sorted(slot for [slot] in examples.select(F.explode("slots")).distinct().collect())
+    counted = CountVectorizerModel.from_vocabulary(used, "slots", "counts").transform(examples)
+    vectors = VectorAssembler(inputCols=["counts", *_NUMBERS], outputCol="features").transform(counted)
+    model = LogisticRegression(regParam=_PRIOR_STRENGTH / n, maxIter=50, tol=1e-3).fit(vectors)
+    return {_ANY_LEG: model.intercept, **dict(zip([*used, *_NUMBERS], model.coefficients.toArray().tolist()))}
 
 
 def fit_scorecard(training: DataFrame) -> DataFrame:
-    """The ``weight`` of each of the most common traits, in log-odds.
+    """The ``weight`` of every trait that occurs, in log-odds.
 
     Weights are cut to four places, which removes the noise of summing partitions in a different order.
     """
-    weights = _fit_weights(training)
-    columns = pa.table({"trait": list(weights), "weight": list(weights.values())})
-    return training.sparkSession.createDataFrame(columns).withColumn("weight", F.col("weight").cast("decimal(9, 4)"))
+    spark, weights = training.sparkSession, _fit_weights(training)
+    by_feature = spark.createDataFrame(pa.table({"feature": list(weights), "weight": list(weights.values())}))
+    seen = training.select(F.explode(F.map_keys("traits")).alias("trait")).union(spark.sql(f"SELECT '{_ANY_LEG}'"))
+    # There is at most one weight per slot.
+    weighted = seen.distinct().join(F.broadcast(by_feature), _feature(F.col("trait")) == F.col("feature"))
+    return weighted.select("trait", F.col("weight").cast("decimal(9, 4)"))
 
 
 def predict_risk(legs: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Each leg with the ``risk`` that its traits add up to; a trait without a weight counts nothing."""
-    traits = legs.select(*LEG, "changed", F.explode(F.array_append("traits", _ANY_LEG)).alias("trait"))
-    # The scorecard has at most one row more than _MAX_TRAITS.
-    weighted = traits.join(F.broadcast(scorecard), "trait")
-    return weighted.groupBy(*LEG, "changed").agg((1 / (1 + F.exp(-F.sum("weight")))).alias("risk"))
+    weights, hint = materialize_for_join(scorecard)
+    traits = legs.select(*LEG, "changed", F.explode("traits").alias("trait", "value"))
+    weighted = traits.join(weights.hint(hint), "trait")
+    log_odds = F.sum(F.col("weight") * F.col("value").cast("decimal(9, 4)"))
+    return weighted.groupBy(*LEG, "changed").agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

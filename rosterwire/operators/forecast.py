@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from rosterwire.functions.times import HOUR
 from rosterwire.workspace import materialize
 
+_RECENT_DAYS = 28
+# A day with less than this share of the traffic of the last weeks' usual day counts as quiet.
+_QUIET_SHARE = 0.1
+
+
+def _active_days(series: DataFrame) -> DataFrame:
+    """The latest days before the origin on which the feed really ran, with their ``total``."""
+    days = series.where("hour < 0").groupBy("day").agg(F.sum("n_messages").alias("total")).where("total > 0")
+    # Weighing each day by its messages keeps any number of nearly empty days from setting the standard.
+    usual = days.agg(F.percentile("total", 0.5, F.col("total"))).scalar()
+    return days.where(F.col("total") >= _QUIET_SHARE * usual).orderBy(F.desc("day")).limit(_RECENT_DAYS)
+
 
 def forecast_hours(arrivals: DataFrame, origin: datetime, n_hours: int) -> DataFrame:
     """For each hour from ``origin`` on: its true ``n_messages``, the ``predicted`` count, and a ``baseline``.
 
-    The prediction is the median of that hour of the day, which outages and the bursts after them hardly
-    move, scaled by how busy that day of the week is. The baseline is the mean of all hours. Both use
-    only the hours between the first ``enqueued_at`` and the origin.
+    The prediction is the median total of the recent active days, times the hour's median share of such a day, which
+    outages and the bursts after them hardly move. It is scaled by how busy that day of the week is. The baseline is
+    the mean of all hours. Both use only the hours between the first ``enqueued_at`` and the origin.
     """
     start = int(origin.timestamp())
     hour = F.floor((F.unix_seconds("enqueued_at") - start) / HOUR).alias("hour")
@@ -24,13 +36,16 @@ def forecast_hours(arrivals: DataFrame, origin: datetime, n_hours: int) -> DataF
 
     # From here on there is one row per calendar hour, whatever the traffic.
     hours = arrivals.sparkSession.range(first_hour or 0, n_hours).toDF("hour")
-    series = hours.join(counts, "hour", "left").select("hour", F.coalesce("count", F.lit(0)).alias("n_messages"))
-    learned = F.when(F.col("hour") < 0, F.col("n_messages"))
-    same_hour = Window.partitionBy(F.pmod("hour", F.lit(24)))
-    same_weekday = Window.partitionBy(F.pmod(F.floor(F.col("hour") / 24), F.lit(7)))
-    typical = F.coalesce(F.median(learned).over(same_hour), F.lit(mean))
-    weekday_factor = F.coalesce(F.try_divide(F.avg(learned).over(same_weekday), F.lit(mean)), F.lit(1.0))
-    return series.withColumn("predicted", typical * weekday_factor).where("hour >= 0").select(
+    series = hours.join(counts, "hour", "left").select(
+        "hour", F.floor(F.col("hour") / 24).alias("day"), F.coalesce("count", F.lit(0)).alias("n_messages")
+    )
+    active = materialize(_active_days(series))
+    level = active.agg(F.median("total")).first()[0] or 0.0
+    same_hour, same_weekday = (Window.partitionBy(F.pmod(unit, F.lit(n))) for unit, n in (("hour", 24), ("day", 7)))
+    share = F.coalesce(F.median(F.col("n_messages") / F.col("total")).over(same_hour), F.lit(1 / 24))
+    # A weekday has been seen only a few times, so its own level counts half.
+    day_total = (F.coalesce(F.median("total").over(same_weekday), F.lit(level)) + level) / 2
+    return series.join(active, "day", "left").withColumn("predicted", share * day_total).where("hour >= 0").select(
         F.timestamp_seconds(F.col("hour") * HOUR + start).alias("hour_start"),
         "n_messages",
         "predicted",

@@ -94,8 +94,12 @@ def test_change_risk_knows_nothing_of_the_outcomes_it_predicts(spark, dirty_dir,
     assert_same_rows(crew_change_risk(spark, blinded), rows_of(scored), ignore=["changed"])
 
 
-def test_forecast_beats_the_mean(spark, given_dir, out_dir):
-    data_dir = given_dir("sf0.1")
+@pytest.mark.parametrize("stray_days", [0, 1, 40])
+def test_forecast_beats_the_mean(spark, given_dir, tmp_path, out_dir, stray_days):
+    queues = {table: table_rows(given_dir("sf0.1"), table) for table in ("queue_text", "queue_bytes")}
+    for day in range(stray_days):
+        queues["queue_text"].append({"seq": -day, "enqueued_at": ORIGIN - timedelta(63 - day), "body": "a stray"})
+    data_dir = samples.write_tables(tmp_path, **queues)
     landed = [row for table in ("queue_text", "queue_bytes") for row in table_rows(data_dir, table) if row["body"]]
     counts = Counter((row["enqueued_at"] - ORIGIN) // timedelta(hours=1) for row in landed)
     forecast = feed_volume_forecast(spark, data_dir, out_dir)
