@@ -1,18 +1,22 @@
-"""Each person's most frequent companions, exactly, without pairing up the members of a large leg.
+"""Each person's most frequent companions, exactly, without ever listing the pairs of a large leg.
 
 An ordinary leg has a handful of members, so its pairs are simply counted. A standby list may hold a
 good part of the staff. People on the same set of large legs form a *circle* and are interchangeable
 there, so only a circle's few smallest codes can ever place, and it is circles that are compared.
+Circles that may share several large legs meet in blocks of bounded size, each of which returns just its best.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterwire.operators.skew import summary_per_key
 from rosterwire.schema import LEG
-from rosterwire.workspace import materialize
+from rosterwire.workspace import materialize, materialize_for_join
 
 LARGEST_PAIRED_CREW = 64
+BLOCK_CIRCLES = 2000
 
 
 def _first(frame: DataFrame, n: int, per: str, *order: Column | str) -> DataFrame:
@@ -33,28 +37,66 @@ def _overlap(left: str, right: str) -> Column:
     return F.coalesce(F.array_size(F.array_intersect(left, right)), F.lit(0))
 
 
-def _best_per_circle(circles: DataFrame, n: int) -> DataFrame:
-    """For each circle, the ``n`` people who share the most large legs with it.
+def _by_leg(frame: DataFrame, legs: str, n_skipped: Column | int = 0) -> DataFrame:
+    """One row for each ``leg`` of a circle, leaving out so many of its largest."""
+    return frame.withColumn("leg", F.explode(F.slice(legs, 1, F.size(legs) - n_skipped)))
 
-    Among those who share one leg, only that leg's smallest codes can place. Those who share several
-    share one that is the largest of neither circle, so each circle's largest leg is never searched.
-    """
-    leaders = _first(circles, n, "legs", "staff_code").select(
-        F.col("staff_code").alias("colleague_code"), F.col("legs").alias("colleague_legs")
-    )
-    distinct_circles = circles.select("legs").distinct()
 
-    def by_leg(frame: DataFrame, legs: str, skip_largest: bool) -> DataFrame:
-        chosen = F.slice(legs, 1, F.size(legs) - 1) if skip_largest else F.col(legs)
-        return frame.withColumn("leg", F.explode(chosen))
+def _best_in_blocks(circles: DataFrame, colleagues: DataFrame, n: int, block_circles: int) -> DataFrame:
+    """For each circle and each block of the colleagues on its ``leg``, the ``n`` with the largest ``overlap``."""
+    n_blocks = summary_per_key(colleagues, ["leg"], F.ceil(F.count("*") / block_circles).alias("n_blocks"))
 
-    smallest_codes = _first(by_leg(leaders, "colleague_legs", False), n, "leg", "colleague_code").drop("place")
-    share_one = by_leg(distinct_circles, "legs", False).join(smallest_codes, "leg")
-    share_several = by_leg(distinct_circles, "legs", True).join(by_leg(leaders, "colleague_legs", True), "leg")
-    scored = share_one.unionByName(share_several).select(
-        "legs", "colleague_code", _overlap("legs", "colleague_legs").alias("overlap")
-    )
-    return _first(scored.distinct(), n, "legs", F.desc("overlap"), "colleague_code").select("legs", "colleague_code")
+    def dealt(frame: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        sized = frame.join(n_blocks.hint("merge"), "leg").withColumn(own, F.pmod(F.xxhash64(by), "n_blocks"))
+        spread = sized.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+        return spread.select(*frame.columns, F.array("leg", "row", "column").alias("block"))
+
+    def best_of_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("colleague_code")
+        sides = [asking["legs"].combine_chunks(), offered["colleague_legs"].combine_chunks()]
+        common = np.intersect1d(*(side.flatten() for side in sides))
+        overlaps = np.zeros((len(asking), len(offered)), np.float32)
+        for legs in np.array_split(common, len(common) // 1000 + 1):
+            marks = [np.zeros((len(side), len(legs)), np.float32) for side in sides]
+            for side, mark in zip(sides, marks):
+                owner, leg = side.value_parent_indices().to_numpy(), side.flatten().to_numpy()
+                is_listed = np.isin(leg, legs)
+                mark[owner[is_listed], legs.searchsorted(leg[is_listed])] = 1
+            overlaps += marks[0] @ marks[1].T
+        best = np.argsort(-overlaps, axis=1, kind="stable")[:, :n]
+        circle, colleague = np.arange(len(asking)).repeat(best.shape[1]), best.ravel()
+        found = {"legs": sides[0].take(circle), "colleague_code": offered["colleague_code"].take(colleague)}
+        return pa.table(found | {"overlap": overlaps[circle, colleague].astype(np.int32)})
+
+    asking, offered = dealt(circles, "legs", "row", "column"), dealt(colleagues, "colleague_code", "column", "row")
+    schema = "legs ARRAY<BIGINT>, colleague_code STRING, overlap INT"
+    return asking.groupBy("block").cogroup(offered.groupBy("block")).applyInArrow(best_of_block, schema)
+
+
+def _best_per_circle(circles: DataFrame, n: int, block_circles: int) -> DataFrame:
+    """For each circle, the ``n`` people who share the most large legs with it.
+
+    Among those who share one leg, only that leg's smallest codes can place. Anyone else needs several, and at least
+    as many as the last of those has. So they share one of the circle's smaller legs, and only these are searched.
+    """
+    leaders = _first(circles, n, "legs", "staff_code")
+    leaders = materialize(leaders.selectExpr("staff_code AS colleague_code", "legs AS colleague_legs"))
+    smallest_codes = _first(_by_leg(leaders, "colleague_legs"), n, "leg", "colleague_code").drop("place")
+    share_one = _by_leg(circles.select("legs").distinct(), "legs").join(smallest_codes.hint("merge"), "leg")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return _first(scored.distinct(), n, "legs", F.desc("overlap"), "colleague_code").drop("place")
+
+    overlap = _overlap("legs", "colleague_legs").alias("overlap")
+    found = materialize(best(share_one.select("legs", "colleague_code", overlap)))
+    # With fewer than n found, the circle has seen all who share a leg with it.
+    bars = found.groupBy("legs").agg(F.min("overlap").alias("needed"), F.count("*").alias("n_found"))
+    unsettled = bars.where((F.col("n_found") == n) & (F.size("legs") > 1))
+    if not unsettled.isEmpty():
+        searched = _by_leg(unsettled, "legs", F.greatest(F.lit(1), F.col("needed") - 1)).select("legs", "leg")
+        share_several = _best_in_blocks(searched, _by_leg(leaders, "colleague_legs", 1), n, block_circles)
+        found = materialize(best(found.unionByName(share_several)))
+    return found.drop("overlap")
 
 
 def _count_shared(pairs: DataFrame) -> DataFrame:
@@ -62,34 +104,37 @@ def _count_shared(pairs: DataFrame) -> DataFrame:
     return different.groupBy("staff_code", "colleague_code").agg(F.sum("n_shared").alias("n_shared"))
 
 
-def _with_large_legs(pairs: DataFrame, large_members: DataFrame, n: int) -> DataFrame:
+def _with_large_legs(pairs: DataFrame, large_members: DataFrame, n: int, block_circles: int) -> DataFrame:
     """Add the companions that only large legs bring, and add those legs to every pair's count."""
-    smallest_first = F.array_sort(F.collect_list(F.struct("crew_size", *LEG)))
+    smallest_first = F.sort_array(F.collect_list(F.struct("crew_size", "leg")))["leg"]
     circles = materialize(large_members.groupBy("staff_code").agg(smallest_first.alias("legs")))
     # One more than asked for, because a person may be among their own circle's best.
-    best = materialize(_best_per_circle(circles, n + 1))
+    best = _best_per_circle(circles, n + 1, block_circles).hint("merge")
     newcomers = circles.join(best, "legs").select("staff_code", "colleague_code", F.lit(0).alias("n_shared"))
     counted = _count_shared(pairs.unionByName(newcomers))
-    both = counted.join(circles, "staff_code", "left").join(
-        circles.toDF("colleague_code", "colleague_legs"), "colleague_code", "left"
+    both = counted.join(circles.hint("merge"), "staff_code", "left").join(
+        circles.toDF("colleague_code", "colleague_legs").hint("merge"), "colleague_code", "left"
     )
     return both.select(
         "staff_code", "colleague_code", (F.col("n_shared") + _overlap("legs", "colleague_legs")).alias("n_shared")
     )
 
 
-def top_companions(members: DataFrame, n: int, largest_paired_crew: int = LARGEST_PAIRED_CREW) -> DataFrame:
+def top_companions(
+    members: DataFrame, n: int, largest_paired_crew: int = LARGEST_PAIRED_CREW, block_circles: int = BLOCK_CIRCLES
+) -> DataFrame:
     """The ``n`` colleagues with whom each ``staff_code`` shares the most legs; smaller codes win ties.
 
-    ``largest_paired_crew`` chooses between two ways of counting and has no effect on the result.
+    ``largest_paired_crew`` chooses between two ways of counting, and ``block_circles`` bounds the work of a task.
+    Neither has any effect on the result.
     """
     members = materialize(members.select(*LEG, "staff_code").distinct())
-    sizes = members.groupBy(*LEG).agg(F.count("*").alias("crew_size"))
-    large_legs = materialize(sizes.where(F.col("crew_size") > largest_paired_crew))
+    sizes = members.groupBy(*LEG).agg(F.count("*").alias("crew_size")).where(F.col("crew_size") > largest_paired_crew)
+    large_legs, hint = materialize_for_join(sizes.withColumn("leg", F.monotonically_increasing_id()))
     if large_legs.isEmpty():
         shared = _count_shared(_pairs_on_small_legs(members))
     else:
-        pairs = _pairs_on_small_legs(members.join(large_legs, list(LEG), "left_anti"))
-        shared = _with_large_legs(pairs, members.join(large_legs, list(LEG)), n)
+        pairs = _pairs_on_small_legs(members.join(large_legs.hint(hint), list(LEG), "left_anti"))
+        shared = _with_large_legs(pairs, members.join(large_legs.hint(hint), list(LEG)), n, block_circles)
     best = _first(shared, n, "staff_code", F.desc("n_shared"), "colleague_code")
     return best.select("staff_code", "place", "colleague_code", "n_shared")

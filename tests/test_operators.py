@@ -49,10 +49,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_same_rows(component_roots(frame_of(spark, "a INT, b INT", links), "a", "b"), expected)
 
 
-@pytest.mark.parametrize("largest_paired_crew", [1, 6, 100])
-def test_companions_dont_depend_on_which_legs_count_as_large(spark, largest_paired_crew):
+@pytest.mark.parametrize(("sizes", "largest_paired_crew"), [
+    *(([1, 2, 3, 5, 6] * 6 + [8, 15, 30, 60], largest) for largest in (1, 6, 100)),
+    ([2, 3, 4] + [18] * 20, 6),
+])
+def test_companions_dont_depend_on_which_legs_count_as_large(spark, sizes, largest_paired_crew):
     chance = random.Random(6)
-    crews = [[f"E{code}" for code in chance.sample(range(70), size)] for size in [1, 2, 3, 5, 6] * 6 + [8, 15, 30, 60]]
+    crews = [[f"E{code}" for code in chance.sample(range(70), size)] for size in sizes]
     shared = Counter(pair for crew in crews for pair in permutations(crew, 2))
     expected = [
         {"staff_code": person, "place": place, "colleague_code": pair[1], "n_shared": shared[pair]}
@@ -60,7 +63,7 @@ def test_companions_dont_depend_on_which_legs_count_as_large(spark, largest_pair
         for place, pair in enumerate(sorted(pairs, key=lambda pair: (-shared[pair], pair))[:3], 1)
     ]
     members = frame_of(spark, MEMBERS, [("F", str(leg), code) for leg, crew in enumerate(crews) for code in crew * 2])
-    assert_same_rows(top_companions(members, 3, largest_paired_crew), expected)
+    assert_same_rows(top_companions(members, 3, largest_paired_crew, block_circles=7), expected)
 
 
 def test_a_longer_chain_can_expose_earlier_but_never_on_the_same_day(spark):
