@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 from rosterwire.plans.catalog import JOBS
 from rosterwire.session import build_session
-from rosterwire.settings import load_settings
+from rosterwire.settings import load_database, load_settings
 from rosterwire.sinks.crew_table import CrewTable
+from rosterwire.sinks.mirror import mirror_database
 from rosterwire.sinks.parquet import publish
 from rosterwire.streaming.ingest import start_ingest
 from rosterwire.streaming.supervisor import Supervisor
@@ -27,6 +28,8 @@ def _moment(text: str) -> datetime:
 
 
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _moment}
+# A job's default for these is fit only for trying it out.
+_REQUIRED_OPTIONS = ("salt",)
 
 
 def _job_options(job: Callable) -> dict[str, Callable[[str], object]]:
@@ -55,6 +58,10 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     CrewTable(spark, arguments.table).compact()
 
 
+def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    mirror_database(spark, load_database(spark, arguments.settings), arguments.table)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     given = {"clock": datetime.now(UTC), **vars(arguments)}
@@ -84,6 +91,11 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("table", help="the table's folder")
     compact.set_defaults(command=_compact)
 
+    mirror = commands.add_parser("mirror", help="copy what is new in the database's crew table to a Parquet table")
+    mirror.add_argument("settings", help="a TOML settings file with a [database] section")
+    mirror.add_argument("table", help="the copy's folder")
+    mirror.set_defaults(command=_mirror)
+
     run = commands.add_parser("run", help="run one job over a data folder")
     run.set_defaults(command=_run)
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -94,7 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
         one.add_argument("--save", metavar="TABLE", help="publish the result as the next version of this table")
         one.add_argument("--show", metavar="N", type=int, default=0, help="print the first N rows of the result")
         for option, convert in _job_options(job).items():
-            one.add_argument(f"--{option.replace('_', '-')}", type=convert, default=argparse.SUPPRESS)
+            flag = f"--{option.replace('_', '-')}"
+            one.add_argument(flag, type=convert, default=argparse.SUPPRESS, required=option in _REQUIRED_OPTIONS)
     return parser
 
 

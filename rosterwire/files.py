@@ -3,12 +3,14 @@
 Nothing is changed in place: new content appears under a new name by an atomic rename.
 """
 
-import time
-from collections.abc import Sequence
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that begin with an underscore.
+_HIDDEN = "_pending"
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
@@ -54,10 +56,13 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
+def _parent(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0] or "."
+
+
 def hidden_sibling(path: str) -> str:
     """An unused path next to ``path`` that Spark's readers skip, to prepare content in."""
-    parent, _, _ = path.rstrip("/").rpartition("/")
-    return f"{parent or '.'}/_pending-{uuid4().hex}"
+    return f"{_parent(path)}/{_HIDDEN}-{uuid4().hex}"
 
 
 def move_into_place(spark: SparkSession, prepared: str, path: str) -> None:
@@ -70,14 +75,6 @@ def move_into_place(spark: SparkSession, prepared: str, path: str) -> None:
         raise OSError(f"could not rename {prepared} to {path}")
 
 
-def date_in_order(spark: SparkSession, folder: str, file_names: Sequence[str]) -> None:
-    """Set the modification times of files one second apart, ending now."""
-    system, location = _locate(spark, folder)
-    oldest = int(time.time()) - len(file_names)
-    for place, name in enumerate(file_names):
-        system.setTimes(location.suffix(f"/{name}"), (oldest + place) * 1000, -1)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a settings file."""
     system, location = _locate(spark, path)
@@ -110,7 +107,16 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent}/{prefix}-{uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+        self._spark = spark
+
+    @classmethod
+    def hidden_beside(cls, spark: SparkSession, path: str) -> Self:
+        return cls(spark, _parent(path), _HIDDEN)
+
+    def move_into_place(self, path: str) -> None:
+        move_into_place(self._spark, self.path, path)
+        self.path = path
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)

@@ -1,36 +1,43 @@
-"""Decoding queue bytes. Bad bytes become U+FFFD and never stop a job."""
+"""Decoding queue bytes in the JVM. Bad bytes become U+FFFD and never stop a job."""
 
 import codecs
 
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DECODED = "STRUCT<text: STRING, damaged: BOOLEAN>"
+from rosterwire.workspace import sql_settings
 
+# Without these, Spark's ``decode`` knows few charsets and raises on a bad byte. It reads them as a plan is built.
+_ANY_CHARSET_AND_ANY_BYTES = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
-def decode(body: Column, charset: str = "UTF-8") -> Column:
-    """A struct of the decoded ``text`` and whether the bytes were ``damaged``.
 
-    UTF-8 is decoded in the JVM. Spark's own ``decode`` knows few other charsets and raises on a bad
-    byte, so those go through Python's codecs in Arrow batches.
-    """
-    codec = codecs.lookup(charset).name
-    if codec == "utf-8":
+def charset_names(setting: str) -> list[str]:
+    """The charsets of a setting such as ``UTF-8, GBK``. An unknown one is a ``LookupError``."""
+    names = [name.strip() for name in setting.split(",")]
+    for name in names:
+        codecs.lookup(name)
+    return names
+
+
+def _decoded(body: Column, charset: str) -> tuple[Column, Column]:
+    """The text, and whether all bytes were valid."""
+    if codecs.lookup(charset).name == "utf-8":
         unchecked = body.cast("string")
-        return F.struct(F.make_valid_utf8(unchecked).alias("text"), (~F.is_valid_utf8(unchecked)).alias("damaged"))
-
-    def decode_one(raw: bytes | None) -> tuple[str, bool] | None:
-        if raw is None:
-            return None
-        try:
-            return raw.decode(codec), False
-        except UnicodeDecodeError:
-            return raw.decode(codec, "replace"), True
-
-    @F.arrow_udf(_DECODED)
-    def decode_batch(bodies: pa.Array) -> pa.Array:
-        decoded = [decode_one(raw) for raw in bodies.to_pylist()]
-        return pa.array(decoded, pa.struct([("text", pa.string()), ("damaged", pa.bool_())]))
-
-    return decode_batch(body)
+        return F.make_valid_utf8(unchecked), F.is_valid_utf8(unchecked)
+    text = F.decode(body, charset)
+    # Some charsets can spell U+FFFD themselves, in which case the text gives the same bytes again.
+    return text, ~text.contains(_REPLACEMENT) | (F.encode(text, charset) == body)
+
+
+def with_decoded(frame: DataFrame, body: str, charsets: str = "UTF-8") -> DataFrame:
+    """Add the ``message`` that a column of bytes holds, and the first of the ``charsets`` in which all are valid.
+
+    If none fits, ``charset`` is null and the bytes are decoded in the first.
+    """
+    readings = {name: _decoded(F.col(body), name) for name in charset_names(charsets)}
+    (first_text, _), *others = readings.values()
+    fitting = (F.when(is_valid, text) for text, is_valid in readings.values()) if others else ()
+    charset = F.coalesce(*(F.when(is_valid, F.lit(name)) for name, (_, is_valid) in readings.items()))
+    with sql_settings(frame.sparkSession, _ANY_CHARSET_AND_ANY_BYTES):
+        return frame.withColumns({"message": F.coalesce(*fitting, first_text), "charset": charset})

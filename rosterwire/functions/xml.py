@@ -7,15 +7,20 @@ None of that matters for a payload in the *plain layout* that senders nearly alw
 """
 
 from collections.abc import Iterable
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterwire import schema
+from rosterwire.functions.xml_syntax import CDATA, COMMENT_OR_INSTRUCTION, DOCTYPE, OUTSIDE_ROOT, REST_OF_TAG, SPACE
 
-# Put in front of element names, so that real tags can be told from text that only looks like a tag.
-TAG_MARK = "_t7c1f9_"
+# Within a parsed value, the mark begins the name of every real tag. A "<" that is text is doubled or has the guard.
+TAG_MARK = "_"
+_GUARD = f"{TAG_MARK}~"
+_LESS_THAN = "&lt;|&#0*+60;|&#x0*+3[cC];"
+_WHOLE = "whole_payload"
 
 # The space keeps any element from having this name.
 _CORRUPT = "corrupt payload"
@@ -29,13 +34,6 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Not allowed in XML, but let through by the parser.
 _NON_CHARACTERS = (chr(0xFFFE), chr(0xFFFF))
 
-# Pieces of XML syntax as Java patterns. Their repeats are possessive, so that long payloads don't overflow the stack.
-_SPACE = r"[ \t\r\n]*+"
-_CDATA = r"<!\[CDATA\[(?>.*?\]\]>)"
-_COMMENT_OR_INSTRUCTION = r"<!--(?>.*?--)>|<\?(?>.*?\?>)"
-_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[[^\]]*+\]\s*+)?+>"
-_REST_OF_TAG = r"""(?:[^<>/"']++|"[^"]*+"|'[^']*+')*+"""
-_OUTSIDE_ROOT = rf"{_SPACE}(?:(?:{_COMMENT_OR_INSTRUCTION}){_SPACE})*+"
 _KNOWN_NAMES = dict.fromkeys(schema.MEMBER_FIELDS + schema.FLIGHT_FIELDS + schema.SYSTEM_FIELDS + schema.GROUP_ELEMENTS)
 
 
@@ -49,16 +47,16 @@ def _plain_layout() -> str:
         return rf"(?!(?i:{'|'.join([*schema.GROUP_ELEMENTS, *taken])})\b)(?<{label}>[A-Za-z]\w*+)"
 
     def group(name: str, fields: Iterable[str]) -> str:
-        known = "".join(rf"(?:<{field}(?:>{text}</{field}>|/>){_SPACE})?+" for field in fields)
-        new = rf"(?:<(?!/){other_name(f'in{name}', fields)}(?:>{text}</\k<in{name}>>|/>){_SPACE})*+"
-        return rf"<{name}>{_SPACE}{known}{new}</{name}>{_SPACE}"
+        known = "".join(rf"(?:<{field}(?:>{text}</{field}>|/>){SPACE})?+" for field in fields)
+        new = rf"(?:<(?!/){other_name(f'in{name}', fields)}(?:>{text}</\k<in{name}>>|/>){SPACE})*+"
+        return rf"<{name}>{SPACE}{known}{new}</{name}>{SPACE}"
 
     return (
-        rf"""\A(?:<\?xml version="1\.0"(?: encoding="(?i:UTF-8)")?\?>)?{_SPACE}<{other_name("root", ())}>{_SPACE}"""
+        rf"""\A(?:<\?xml version="1\.0"(?: encoding="(?i:UTF-8)")?\?>)?{SPACE}<{other_name("root", ())}>{SPACE}"""
         + group("SysInfo", schema.SYSTEM_FIELDS)
         + group("FlightInfo", schema.FLIGHT_FIELDS)
-        + rf"<CrewInfo>{_SPACE}(?:{group('PolitInfo', schema.MEMBER_FIELDS)})*+</CrewInfo>{_SPACE}"
-        + rf"</\k<root>>{_SPACE}\z"
+        + rf"<CrewInfo>{SPACE}(?:{group('PolitInfo', schema.MEMBER_FIELDS)})*+</CrewInfo>{SPACE}"
+        + rf"</\k<root>>{SPACE}\z"
     )
 
 
@@ -69,7 +67,7 @@ def _has_only_characters(payload: Column) -> Column:
 
 def _has_stray_cdata_end(payload: Column) -> Column:
     """Whether ``]]>`` stands in the text. The parser overlooks it when it falls between two of its buffers."""
-    text = F.regexp_replace(payload, rf"(?s){_CDATA}|{_COMMENT_OR_INSTRUCTION}|<{_REST_OF_TAG}", " ")
+    text = F.regexp_replace(payload, rf"(?s){CDATA}|{COMMENT_OR_INSTRUCTION}|<{REST_OF_TAG}", " ")
     return payload.contains("]]>") & text.contains("]]>")
 
 
@@ -90,26 +88,27 @@ def parse_document(payload: Column, children: Iterable[str]) -> Column:
     return F.from_xml(payload, ", ".join([*children, f"`{_CORRUPT}` STRING"]), _OPTIONS)
 
 
-def is_well_formed(payload: Column) -> Column:
-    """Whether a payload in any layout is one well-formed document, to its very end.
+def is_well_formed(original: Column, payload: Column) -> Column:
+    """Whether a text in any layout is one well-formed document, given it as a ``payload`` within the parser's limits.
 
     The parser only checks what it has to return. So all that the root holds, and any comments that follow
-    the last end tag, are wrapped in one element of our own, and that element is asked for.
+    the last end tag, are wrapped in one element of our own, and that element is asked for. Any name in the
+    payload that could pass for it is lengthened first.
     """
-    whole = f"{TAG_MARK}whole"
-    prolog = rf"{_OUTSIDE_ROOT}(?:{_DOCTYPE}{_OUTSIDE_ROOT})?+"
-    up_to_root = rf"(?s)\A(?<start>{prolog}<(?<root>[^ \t\r\n<>/]++){_REST_OF_TAG})"
-    with_end_tag = F.regexp_replace(payload, f"{up_to_root}/>", "${start}></${root}>")
+    prolog = rf"{OUTSIDE_ROOT}(?:{DOCTYPE}{OUTSIDE_ROOT})?+"
+    up_to_root = rf"(?s)\A(?<start>{prolog}<(?<root>[^ \t\r\n<>/]++){REST_OF_TAG})"
+    renamed = F.replace(payload, F.lit(_WHOLE), F.lit(f"{_WHOLE}_"))
+    with_end_tag = F.regexp_replace(renamed, f"{up_to_root}/>", "${start}></${root}>")
     wrapped = F.regexp_replace(
         with_end_tag,
-        rf"{up_to_root}>(?<content>.*)(?<end></[^<>]++>)(?<after>{_OUTSIDE_ROOT})\z",
-        "${start}>" + f"<{whole}>" + "${content}${after}" + f"</{whole}>" + "${end}",
+        rf"{up_to_root}>(?<content>.*)(?<end></[^<>]++>)(?<after>{OUTSIDE_ROOT})\z",
+        "${start}>" + f"<{_WHOLE}>" + "${content}${after}" + f"</{_WHOLE}>" + "${end}",
     )
     was_read_whole = F.exists(
-        F.array(parse_document(wrapped, [f"{whole} STRING"])),
-        lambda document: document[_CORRUPT].isNull() & document[whole].isNotNull(),
+        F.array(parse_document(wrapped, [f"{_WHOLE} STRING"])),
+        lambda document: document[_CORRUPT].isNull() & document[_WHOLE].isNotNull(),
     )
-    return was_read_whole & _has_only_characters(payload) & ~_has_stray_cdata_end(payload)
+    return was_read_whole & _has_only_characters(original) & ~_has_stray_cdata_end(payload)
 
 
 def with_marked_tags(payload: Column) -> Column:
@@ -117,28 +116,44 @@ def with_marked_tags(payload: Column) -> Column:
 
     Attributes and namespace prefixes are dropped. Any other name, a wrongly cased one too, leaves just the mark.
     """
-    up_to_name = rf"(?:[^<]++|{_CDATA}|{_COMMENT_OR_INSTRUCTION}|{_DOCTYPE})*+</?"
+    as_it_is = "|".join(syntax.replace("<", "") for syntax in (CDATA, COMMENT_OR_INSTRUCTION))
     known_name = rf"(?:[^ \t\r\n<>/:]++:)?({'|'.join(_KNOWN_NAMES)})(?=[ \t\r\n/>])"
-    return F.regexp_replace(payload, rf"(?s)\G({up_to_name})(?:{known_name})?{_REST_OF_TAG}", f"$1{TAG_MARK}$2")
+    tag = rf"(<)({TAG_MARK})~(/?)(?:{known_name})?{REST_OF_TAG}"
+    markup = rf"(?s){DOCTYPE.replace('<', f'<{_GUARD}')}|(<){_GUARD}({as_it_is})|{tag}|({_LESS_THAN})"
+    return F.regexp_replace(F.replace(payload, F.lit("<"), F.lit(f"<{_GUARD}")), markup, "$1$2$3$5$4$6$7$7")
 
 
 def text_sql(values: str) -> str:
     """SQL that joins an array of values parsed from marked tags, leaving out the tags nested in them."""
-    return f"regexp_replace(concat_ws('', {values}), '</?{TAG_MARK}[A-Za-z_]*/?>', '')"
+    return f"regexp_replace(concat_ws('', {values}), '(<)(?:<|{_GUARD})|</?{TAG_MARK}[A-Za-z_]*/?>', '$1')"
 
 
-def element_counts(payload: Column) -> Column:
-    """A map from the path of every element below the root to its number of occurrences; empty if malformed.
+def plain_element_names(payload: Column) -> Column:
+    """For a payload in the plain layout: each ``parent`` path below the root, with the ``names`` of its elements."""
+
+    def within(group: str, name: str) -> Column:
+        content = F.substring_index(F.substring_index(payload, f"</{group}>", 1), f"<{group}>", -1)
+        return F.regexp_extract_all(content, F.lit(f"<({name})"))
+
+    children = {
+        "": F.lit(["SysInfo", "FlightInfo", "CrewInfo"]),
+        "SysInfo/": within("SysInfo", r"\w+"),
+        "FlightInfo/": within("FlightInfo", r"\w+"),
+        "CrewInfo/": within("CrewInfo", "PolitInfo(?=>)"),
+        "CrewInfo/PolitInfo/": within("CrewInfo", r"(?!PolitInfo>)\w+"),
+    }
+    return F.create_map(*(item for parent, names in children.items() for item in (F.lit(parent), names)))
+
+
+def element_paths(payload: Column) -> Column:
+    """The path of every element below the root of a payload in any layout; null if it is null or malformed.
 
     No schema can name elements that nobody expects, so this walks the document with expat.
     """
 
-    @F.arrow_udf("MAP<STRING, BIGINT>")
-    def count_batch(payloads: pa.Array) -> pa.Array:
-        from collections import Counter
-        from xml.parsers import expat
-
-        def count_paths(text: str) -> list[tuple[str, int]]:
+    @F.arrow_udf("ARRAY<STRING>")
+    def walk_batch(payloads: pa.Array) -> pa.Array:
+        def walk(text: str) -> list[str] | None:
             ancestors, paths = [""], []
 
             def enter(name: str, _attributes: dict) -> None:
@@ -152,13 +167,13 @@ def element_counts(payload: Column) -> Column:
             try:
                 parser.Parse(text, True)
             except expat.ExpatError:
-                return []
+                return None
             root, *below = paths
-            return [(path[len(root) + 1 :], n) for path, n in Counter(below).items()]
+            return [path[len(root) + 1 :] for path in below]
 
-        return pa.array([count_paths(text.as_py() or "") for text in payloads], pa.map_(pa.string(), pa.int64()))
+        return pa.array([walk(text) if text else None for text in payloads.to_pylist()], pa.list_(pa.string()))
 
-    return count_batch(payload)
+    return walk_batch(payload)
 
 
 def element(name: str, *content: Column) -> Column:

@@ -5,6 +5,7 @@ version, and the rows of the highest one are its current rows.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from rosterwire.functions.values import all_filled, message_number, valid_date
 from rosterwire.operators.members import count_real_members, staff_codes
 from rosterwire.operators.ordered import Blocks, after, before, with_running
 from rosterwire.schema import LEG
-from rosterwire.workspace import materialize
+from rosterwire.workspace import materialize, materialize_for_join
 
 VERSION = (*LEG, "message_no")
 
@@ -44,6 +45,17 @@ def first_rows(table: DataFrame) -> DataFrame:
     return _rows_of_version(table, F.min)
 
 
+def split_expired(table: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of superseded versions that were last written before the cutoff, and all other rows."""
+    versions = materialize(numbered_legs(table).groupBy(*VERSION).agg(F.max("update_time").alias("written_at")))
+    newest = versions.groupBy(*LEG).agg(F.max("message_no").alias("message_no")).hint("merge")
+    old = versions.where(F.col("written_at") < cutoff).select(*VERSION)
+    expired, hint = materialize_for_join(old.join(newest, list(VERSION), "left_anti"))
+    rows = table.withColumn("message_no", message_number("messagesequenceid"))
+    moved, kept = (rows.join(expired.hint(hint), list(VERSION), how) for how in ("left_semi", "left_anti"))
+    return moved.selectExpr(*table.columns), kept.selectExpr(*table.columns)
+
+
 def duties(table: DataFrame) -> DataFrame:
     """Who is currently on which leg on which ``duty_date``, each combination once."""
     dated = current_rows(table).select(*LEG, valid_date("flight_date").alias("duty_date"), "staff_code")

@@ -15,6 +15,7 @@ from rosterwire.functions import xml
 from rosterwire.functions.envelope import CLOSE, OPEN, cut_at, non_empty, strip_byte_order_marks
 from rosterwire.functions.values import empty_if_null
 from rosterwire.functions.xml import TAG_MARK
+from rosterwire.functions.xml_limits import within_parser_limits
 
 
 def _with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -128,15 +129,17 @@ def parse(
     null or empty, and so may the member list. The whole payload is always checked, but only the named
     ``header`` and ``members`` columns are read; a part of the record without any is left out.
     """
-    payload, is_plain = F.col("payload"), F.col("_is_plain")
+    payload, is_plain, other = F.col("payload"), F.col("_is_plain"), F.col("_other")
     checked = payloads.withColumn("_is_plain", xml.is_plain(payload))
-    checked = _with_computed_once(checked, "readable", F.when(is_plain, True).otherwise(xml.is_well_formed(payload)))
+    checked = _with_computed_once(checked, "_other", F.when(~is_plain, within_parser_limits("payload")))
+    readable = F.when(is_plain, True).otherwise(xml.is_well_formed(payload, other))
+    checked = _with_computed_once(checked, "readable", readable)
     parts = list(_parts(header, members))
     if not parts:
-        return checked.drop("_is_plain")
+        return checked.drop("_is_plain", "_other")
 
     plain = F.when(is_plain, payload if members else xml.without_crew(payload))
-    general = F.when(F.col("readable") & ~is_plain, xml.with_marked_tags(payload))
+    general = F.when(F.col("readable"), xml.with_marked_tags(other))
     parsed = checked.withColumns({
         "_plain": xml.parse_document(plain, (part.plain_type for part in parts)),
         "_general": xml.parse_document(general, (part.general_type for part in parts)),
@@ -145,7 +148,7 @@ def parse(
         f"CASE WHEN _is_plain THEN {part.plain_value} WHEN readable THEN {part.general_value} END AS {part.column}"
         for part in parts
     )
-    return parsed.selectExpr("*", f"inline(array(struct({values})))").drop("_is_plain", "_plain", "_general")
+    return parsed.selectExpr("*", f"inline(array(struct({values})))").drop("_is_plain", "_other", "_plain", "_general")
 
 
 def interpret(

@@ -17,6 +17,9 @@ from rosterwire.functions.values import all_filled
 from rosterwire.operators.skew import summary_per_key
 from rosterwire.workspace import materialize, materialize_for_join
 
+# Message ids are hashed to this many marks, so the marks of any number of rows are few enough to broadcast.
+_N_MARKS = 2**20
+
 
 def key_is_complete() -> Column:
     return all_filled(*schema.KEY)
@@ -73,6 +76,38 @@ def match_writes(table: DataFrame, writes: DataFrame) -> Matching:
     return Matching(winners, overwritten, summary_per_key(overwritten, [*key, "write_order"]).hint(hint))
 
 
+def _split_by_message(table: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table rows that the writes might match, and those that they can't, told apart without shuffling the table."""
+    mark = F.when(key_is_complete(), F.pmod(F.hash("messagesequenceid"), F.lit(_N_MARKS)))
+    marks = F.broadcast(writes.select(mark.alias("_mark")).distinct())
+    is_marked = mark == F.col("_mark")
+    return table.join(marks, is_marked, "left_semi"), table.join(marks, is_marked, "left_anti")
+
+
+def upsert_in_any_order(table: DataFrame, writes: DataFrame) -> DataFrame:
+    """Apply writes to a table that may hold later ones already, as one lazy plan.
+
+    The table's rows carry the ``write_order`` of their last write and the ``first_order`` of their first; these are
+    null where a row is older than all writes. Only rows whose message id may be among the writes are shuffled.
+    """
+    key, first, last = list(schema.KEY), F.col("first_order"), F.col("write_order")
+    columns = (*schema.TABLE_COLUMNS, "write_order", "first_order")
+    narrow = writes.select(*key, "create_time", "write_order")
+    winners = last_writes(narrow, first=F.min("write_order")).toDF(*key, "created", "last", "first").hint("merge")
+    near, far = _split_by_message(table, narrow)
+
+    # A write that comes late, but first in the order, is the one that should have created the row.
+    is_first, is_last = F.col("first") < first, F.col("last").isNotNull() & (last.isNull() | (F.col("last") > last))
+    creation = {"create_time": "created", "first_order": "first"}
+    met = near.join(winners, key, "left").withColumns(
+        {name: F.when(is_first, F.col(earlier)).otherwise(F.col(name)) for name, earlier in creation.items()}
+    )
+    inserted = winners.join(summary_per_key(near, key), key, "left_anti").select("last", "created", "first")
+    places = met.where(is_last).selectExpr("last AS write_order", *creation).union(inserted)
+    written = places.join(writes.drop("create_time").hint("merge"), "write_order")
+    return far.selectExpr(*columns).union(met.where(~is_last).selectExpr(*columns)).union(written.selectExpr(*columns))
+
+
 def upsert(table: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply writes to a crew table; ``written`` marks the rows that they inserted or overwrote.
 

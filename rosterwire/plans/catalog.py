@@ -13,11 +13,11 @@ from rosterwire.plans.feed import monitors as feed_monitors
 from rosterwire.plans.roster import legs, staff
 from rosterwire.plans.roster import monitors as roster_monitors
 from rosterwire.plans.table import audits as table_audits
-from rosterwire.plans.table import exports, merges
+from rosterwire.plans.table import exports, merges, retention
 
 _MODULES = (
     *(ingest, drills, feed_monitors, messages, feed_audits),
-    *(merges, table_audits, exports),
+    *(merges, retention, table_audits, exports),
     *(legs, staff, roster_monitors, predictions),
 )
 

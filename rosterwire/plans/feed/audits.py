@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterwire import schema
 from rosterwire.functions.times import seconds_between, utc_date
 from rosterwire.functions.values import all_filled, digest, null_if_empty, valid_time
-from rosterwire.functions.xml import element_counts
+from rosterwire.functions.xml import element_paths, is_plain, plain_element_names
 from rosterwire.operators.legs import numbered, numbered_legs
 from rosterwire.operators.members import crew_rows
 from rosterwire.operators.messages import interpret, parse, readable_records, unwrap
@@ -32,9 +32,10 @@ def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.withColumn("messagesequenceid", null_if_empty("sys_info.messagesequenceid"))
 
 
-def envelope_faults_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_faults_by_day(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
     """Count each kind of envelope per endpoint and day, and how many of those messages were lost."""
-    parsed = interpret(messages_to_parse(spark, data_dir), header=(), members=())
+    messages = messages_to_parse(spark, data_dir, charset=charset)
+    parsed = interpret(messages, header=(), members=())
     return parsed.groupBy("endpoint", utc_date("enqueued_at").alias("enqueued_on"), "frame_status").agg(
         F.count("*").alias("n_messages"),
         F.count_if(~F.col("readable")).alias("n_unreadable"),
@@ -42,9 +43,10 @@ def envelope_faults_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivered_messages(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
     """Find message ids that came more than once. More than one version means a correction, not a plain repeat."""
-    records = readable_records(messages_to_parse(spark, data_dir), header=["messagesequenceid"], members=())
+    messages = messages_to_parse(spark, data_dir, charset=charset)
+    records = readable_records(messages, header=["messagesequenceid"], members=())
     deliveries = records.select("sys_info.*", "endpoint", "enqueued_at", digest("payload").alias("version"))
     per_id = deliveries.where(all_filled("messagesequenceid")).groupBy("messagesequenceid").agg(
         F.count("*").alias("n_deliveries"),
@@ -56,10 +58,11 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where(F.col("n_deliveries") > 1)
 
 
-def delivery_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_lag_by_day(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
     """The exact median, 95th percentile and maximum of the seconds from sender to queue, per endpoint and day."""
     day = ["endpoint", "enqueued_on"]
-    records = readable_records(messages_to_parse(spark, data_dir), header=["senddatetime"], members=())
+    messages = messages_to_parse(spark, data_dir, charset=charset)
+    records = readable_records(messages, header=["senddatetime"], members=())
     lag = seconds_between(valid_time("sys_info.senddatetime"), "enqueued_at")
     histogram = materialize(
         records.groupBy("endpoint", utc_date("enqueued_at").alias("enqueued_on"), lag.alias("lag")).count()
@@ -126,14 +129,25 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every element path in the text messages. One that isn't ``known`` is data that the parser ignores."""
     payloads = unwrap(messages_to_parse(spark, data_dir, endpoints=(1,)))
-    paths = payloads.select("enqueued_at", F.explode(element_counts(F.col("payload"))).alias("path", "n"))
-    census = paths.groupBy("path").agg(
-        F.sum("n").alias("n_elements"), F.count("*").alias("n_messages"), F.min("enqueued_at").alias("first_seen")
+    payload, plain = F.col("payload"), F.col("is_plain")
+    # Only payloads in an unusual layout reach the Python parser.
+    unusual = F.create_map(F.lit(""), element_paths(F.when(~plain, payload)))
+    families = F.explode(F.when(plain, plain_element_names(payload)).otherwise(unusual)).alias("parent", "names")
+    listed = payloads.withColumn("is_plain", is_plain(payload)).select("enqueued_at", families)
+    # Messages have few different shapes, so these are counted before their names are.
+    shapes = listed.groupBy("parent", "names").agg(F.count("*").alias("n"), F.min("enqueued_at").alias("first_seen"))
+    once_and_each = F.posexplode(F.concat(F.array_distinct("names"), "names")).alias("place", "name")
+    named = shapes.withColumn("n_distinct", F.size(F.array_distinct("names"))).select("*", once_and_each)
+    is_once = F.col("place") < F.col("n_distinct")
+    census = named.groupBy(F.concat("parent", "name").alias("path")).agg(
+        F.sum(F.when(~is_once, F.col("n"))).alias("n_elements"),
+        F.sum(F.when(is_once, F.col("n"))).alias("n_messages"),
+        F.min("first_seen").alias("first_seen"),
     )
     return census.withColumn("known", F.col("path").isin(*_KNOWN_PATHS))
 
 
-def reconcile_feed_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_feed_with_table(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
     """Compare the table with the raw messages, key by key: ``equal``, ``different``, ``absent`` or ``left_over``.
 
     A key is left over if its message is in the feed but doesn't hold it. Rows are compared by digest,
@@ -145,7 +159,8 @@ def reconcile_feed_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     content = digest(F.expr(f"concat_ws(chr(0), {values})"))
 
     # An extra, empty member gives even a message without crew one row, which has its id but no complete key.
-    records = readable_records(messages_to_parse(spark, data_dir))
+    messages = messages_to_parse(spark, data_dir, charset=charset)
+    records = readable_records(messages)
     padded = records.withColumn("crew_info", F.expr("array_append(coalesce(crew_info, array()), NULL)"))
     rows = crew_rows(padded, *schema.ARRIVAL_ORDER)
     sent = materialize(rows.select(*key, arrival_order().alias("arrival"), content.alias("sent")))

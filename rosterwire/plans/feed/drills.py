@@ -1,5 +1,6 @@
-"""Operating drills: rehearse a crash and a switch-over on real input before they happen in production."""
+"""Operating drills: rehearse a crash, a compaction and a switch-over on real input before they happen for real."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
@@ -7,18 +8,20 @@ from uuid import uuid4
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from rosterwire import files
+from rosterwire import files, schema
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.settings import Settings, Table, format_settings
-from rosterwire.sinks.batches import Batch
+from rosterwire.sinks.batches import COMPACT_EVERY, Batch
 from rosterwire.sinks.crew_table import CrewTable
-from rosterwire.sinks.parquet import report
+from rosterwire.sinks.parquet import read_published, report
 from rosterwire.sources.feed import landed_feed
-from rosterwire.sources.inputs import input_path
+from rosterwire.sources.inputs import BatchLimit, input_path
 from rosterwire.streaming import runner
+from rosterwire.streaming.backlog import handle_backlog
 from rosterwire.streaming.ingest import Ingest, parse_for_ingest
-from rosterwire.streaming.supervisor import Supervisor
+from rosterwire.streaming.supervisor import Supervisor, wait_until
 from rosterwire.workspace import output_folder
 
 
@@ -40,8 +43,6 @@ def crew_feed_restart(
     ingest = Ingest(spark, table, out)
     if limit is None:
         limit = max(1, feed.count_landed() * 2 // 3)
-    # The table applies writes in arrival order whichever batch brings them, so the feed needn't be sorted.
-    messages = parse_for_ingest(feed.stream_backlog(f"{out}/backlog", limit, in_arrival_order=False))
     crashed_in: list[int] = []
 
     def write_then_crash(rows: DataFrame, batch: Batch) -> None:
@@ -50,40 +51,75 @@ def crew_feed_restart(
         raise InterruptedError("planned stop of the restart drill")
 
     try:
-        runner.run(messages, write_then_crash, out)
+        runner.run(feed.stream(), handle_backlog(write_then_crash, limit, out), out)
     except StreamingQueryException:
         if not crashed_in:
             raise
-    runner.run(messages, ingest, out)
+    runner.run(feed.stream(), handle_backlog(ingest, limit, out), out)
     batches = ingest.counts.batches()
-    runner.run(messages, ingest, out)
+    runner.run(feed.stream(), handle_backlog(ingest, limit, out), out)
     if ingest.counts.batches() != batches:
         raise RuntimeError("a start without new input wrote a batch")
     report(spark, out, batches=len(batches), crashed_in_batch=min(crashed_in, default=None))
     return table.read_written()
 
 
+def crew_table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    compact_every: int = COMPACT_EVERY,
+    grace_seconds: float = 0,
+) -> DataFrame:
+    """Compact the writes of endpoint 1 while endpoint 2 is being stored, then compact all, and return that snapshot.
+
+    The table also compacts itself whenever ``compact_every`` batches wait. What a compaction has replaced is removed
+    after ``grace_seconds``, by default at once, since nothing else reads the drill's table.
+    """
+    out, seed = output_folder(spark, out_dir), input_path(data_dir, "crew_table")
+    table = CrewTable(spark, f"{out}/crew_table", seed, clock, compact_every, grace_seconds)
+    ingest = Ingest(spark, table, out)
+
+    def start(endpoint: int) -> StreamingQuery:
+        messages = landed_feed(spark, data_dir, (endpoint,)).spread_if_small().stream(BatchLimit.for_cores(spark))
+        return runner.start(parse_for_ingest(messages), ingest, f"{out}/checkpoint/endpoint-{endpoint}")
+
+    start(1).awaitTermination()
+    second = start(2)
+    try:
+        table.compact()
+        second.awaitTermination()
+    finally:
+        second.stop()
+    table.compact()
+    return read_published(spark, table.path, schema.CREW_TABLE)
+
+
 def crew_feed_live_reconfigure(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Switch a running feed to the other endpoint and to another table by editing its settings file.
 
     Returns the rows of both tables, each with its ``target``: ``primary`` must hold what endpoint 1
-    delivered before the switch, and ``standby`` what endpoint 2 delivered after it.
+    delivered before the switch, and ``standby`` what endpoint 2 delivered after it. The file is edited while
+    the first batch is still being stored, and the feed finds the change by its own timer.
     """
     out = output_folder(spark, out_dir)
     landed = landed_feed(spark, data_dir).spread_if_small()
     first, second = landed.sources
-    before = Settings((first,), Table(f"{out}/primary"), out, f"{out}/checkpoint", tasks_per_batch=landed.n_tasks)
+    # The drill's result is fixed only if the first batch takes all that endpoint 1 has landed.
+    pace = {"tasks_per_batch": landed.n_tasks, "max_bytes_per_batch": files.size(spark, first.path) + 1}
+    before = Settings((first,), Table(f"{out}/primary"), out, f"{out}/checkpoint", reload_seconds=0.2, **pace)
     after = replace(before, sources=(second,), target=Table(f"{out}/standby"))
     settings_path = f"{out}/settings-{uuid4().hex}.toml"
     files.write_text(spark, settings_path, format_settings(before))
-    with Supervisor(spark, settings_path, clock) as feed:
-        feed.catch_up()
+    with ThreadPoolExecutor(1) as pool, Supervisor(spark, settings_path, clock) as feed, feed.watching() as watching:
+        drained = pool.submit(feed.catch_up)
+        wait_until(lambda: feed.batch_began.is_set() or drained.done(), watching)
         files.rewrite_text(spark, settings_path, format_settings(after))
-        if not feed.reload():
-            raise RuntimeError("the feed did not take up its new settings")
-        feed.catch_up()
+        wait_until(lambda: feed.settings == after, watching)
+        feed.catch_up(watching)
     primary, standby = (
         CrewTable(spark, f"{out}/{name}").read().select(F.lit(name).alias("target"), "*")
         for name in ("primary", "standby")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterwire import schema
-from rosterwire.functions.charset import decode
+from rosterwire.functions.charset import with_decoded
 from rosterwire.functions.envelope import count_line_breaks, fold_lines
 from rosterwire.functions.values import all_filled, empty_for_nulls, names_where, nulls_for_empty
 from rosterwire.operators.members import count_dummies, count_real_members, crew_rows, explode_members, is_dummy
@@ -24,8 +24,8 @@ def _text_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_queue_bytes(spark: SparkSession, data_dir: str, charset: str = "UTF-8") -> DataFrame:
     """Decode the non-empty byte messages, replacing bad bytes and flagging their messages as ``damaged``."""
     sized = read_input(spark, data_dir, "queue_bytes").withColumn("n_bytes", F.octet_length("body"))
-    decoded = sized.where(F.col("n_bytes") > 0).withColumn("decoded", decode(F.col("body"), charset))
-    return decoded.select("seq", F.col("decoded.text").alias("message"), "n_bytes", "decoded.damaged")
+    decoded = with_decoded(sized.where(F.col("n_bytes") > 0), "body", charset)
+    return decoded.select("seq", "message", "n_bytes", F.col("charset").isNull().alias("damaged"))
 
 
 def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,41 +10,57 @@ from rosterwire.streaming import feed_monitors
 from rosterwire.workspace import output_folder
 
 
-def _stream_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_feed(spark, data_dir).spread_if_small().stream()
+def _stream_to_parse(spark: SparkSession, data_dir: str, charset: str) -> DataFrame:
+    return landed_feed(spark, data_dir, charset=charset).spread_if_small().stream()
 
 
 def union_endpoints(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_seconds: float | None = None,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Unite the messages of all endpoints, decoded but otherwise unchanged, in one archive."""
-    out = output_folder(spark, out_dir)
-    return feed_monitors.archive_messages(landed_feed(spark, data_dir).stream(), out, interval_seconds)
+    out, messages = output_folder(spark, out_dir), landed_feed(spark, data_dir, charset=charset).stream()
+    return feed_monitors.archive_messages(messages, out, interval_seconds)
 
 
 def crew_feed_rejects(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_seconds: float | None = None,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Quarantine every unreadable message with its text and a reason, without stopping the feed."""
     out = output_folder(spark, out_dir)
-    rejects = feed_monitors.quarantine_unreadable(_stream_to_parse(spark, data_dir), out, interval_seconds)
+    rejects = feed_monitors.quarantine_unreadable(_stream_to_parse(spark, data_dir, charset), out, interval_seconds)
     return rejects.select("endpoint", "seq", "reason", "raw")
 
 
 def crew_feed_batch_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_seconds: float | None = None,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Count the stored (status 1) and the failed (status -1) messages of every second of queue time."""
     out = output_folder(spark, out_dir)
-    return feed_monitors.count_by_interval(_stream_to_parse(spark, data_dir), out, 1, interval_seconds)
+    return feed_monitors.count_by_interval(_stream_to_parse(spark, data_dir, charset), out, 1, interval_seconds)
 
 
 def stream_first_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval_seconds: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval_seconds: float | None = None,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Pass each payload on once across all endpoints: exact redeliveries are dropped, corrections are not."""
-    out = output_folder(spark, out_dir)
-    passed = feed_monitors.pass_first_deliveries(landed_feed(spark, data_dir).stream(), out, interval_seconds)
+    out, messages = output_folder(spark, out_dir), landed_feed(spark, data_dir, charset=charset).stream()
+    passed = feed_monitors.pass_first_deliveries(messages, out, interval_seconds)
     return passed.select("endpoint", "seq", "enqueued_at", "messagesequenceid")
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions.values import longest_value, nulls_for_empty, too_long_error
-from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes, match_writes, upsert, written_rows
+from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes, match_writes, upsert
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.sinks.batches import Batch
-from rosterwire.sinks.crew_table import CrewTable
+from rosterwire.sinks.crew_table import CrewTable, publish_merged
 from rosterwire.sinks.parquet import publish, report
-from rosterwire.sources.backlog import stream_backlog
-from rosterwire.sources.inputs import input_path, read_crew_table, read_input
+from rosterwire.sources.inputs import BatchLimit, input_path, read_crew_table, read_input, stream_input
 from rosterwire.streaming import runner
+from rosterwire.streaming.backlog import InBoundedBatches
 from rosterwire.workspace import materialize, output_folder
 
 
@@ -61,10 +61,10 @@ def merge_whole_messages(
     publish(updates.join(failed, "delivery_no"), f"{out}/quarantine")
 
     writes = _writes(updates.join(failed, "delivery_no", "left_anti"), F.lit(clock))
-    merged = publish(upsert(read_crew_table(spark, data_dir), writes), f"{out}/crew_table")
+    written = publish_merged(upsert(read_crew_table(spark, data_dir), writes), out)
     n_deliveries, n_failed = updates.select("delivery_no").distinct().count(), failed.count()
     report(spark, out, committed=n_deliveries - n_failed, rolled_back=n_failed)
-    return written_rows(merged)
+    return written
 
 
 def stream_upsert_crew_updates(
@@ -72,19 +72,19 @@ def stream_upsert_crew_updates(
 ) -> DataFrame:
     """Upsert the crew rows as a stream, at most ``limit`` per batch, each stamped with its time of arrival.
 
-    The limit defaults to a third of the rows. The stored table is current after every batch.
+    The limit defaults to a third of the rows. The stored table is current after every batch. Writes carry their
+    order, so it doesn't matter in which order their files land.
     """
     out = output_folder(spark, out_dir)
     table = CrewTable(spark, f"{out}/crew_table", seed=input_path(data_dir, "crew_table"))
-    updates = read_input(spark, data_dir, "crew_updates")
     if limit is None:
-        limit = max(1, math.ceil(updates.count() / 3))
+        limit = max(1, math.ceil(read_input(spark, data_dir, "crew_updates").count() / 3))
 
     def handle(writes: DataFrame, batch: Batch) -> None:
         table.commit(writes.withColumn("write_order", F.array("write_order")), batch)
 
-    backlog = stream_backlog(updates, ["write_no"], f"{out}/backlog", limit)
-    runner.run(_writes(backlog, F.col("received_at")), handle, out)
+    writes = _writes(stream_input(spark, data_dir, "crew_updates", BatchLimit.for_cores(spark)), F.col("received_at"))
+    runner.run(writes, InBoundedBatches(handle, F.col("write_order"), limit, out), out)
     return table.read()
 
 

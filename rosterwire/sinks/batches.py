@@ -1,8 +1,10 @@
 """Tables that a stream writes batch by batch, and that a repeated batch doesn't change."""
 
 import json
+import threading
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterwire import files
 from rosterwire.sinks.parquet import CHANGES, latest_version, next_version, read_folders, write_once
 
+COMPACT_EVERY = 500
+GRACE_SECONDS = 24 * 3600
+
 # Kept with a snapshot: for each stream, the last batch that the snapshot includes.
 _INCLUDED = "_included_batches.json"
+_BATCHES_PER_SPAN = 1000
 
 
 @dataclass(frozen=True, order=True)
@@ -24,9 +30,7 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with one folder per micro-batch, so each batch is appended exactly once."""
-
+class _BatchFolders:
     spark: SparkSession
     path: str
     row_schema: str
@@ -41,6 +45,21 @@ class BatchLog:
     def holds(self, batch: Batch) -> bool:
         return files.exists(self.spark, self._folder(batch))
 
+    def append(self, rows: DataFrame, batch: Batch) -> files.OwnFolder | None:
+        """Write a batch and return its new folder, unless it is there already."""
+        if not self.holds(batch):
+            return write_once(rows, self._folder(batch), file_format=self.file_format)
+        # A streaming aggregation saves its state as it is read, so even a repeated batch has to be read.
+        rows.write.format("noop").mode("append").save()
+        return None
+
+    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
+        return self.spark.read.load([self._folder(batch) for batch in batches], self.file_format, self.row_schema)
+
+
+class BatchLog(_BatchFolders):
+    """An append-only table with one folder per micro-batch, so each batch is appended exactly once."""
+
     def batches(self) -> list[Batch]:
         return sorted(
             Batch(stream_id, int(batch_id))
@@ -48,16 +67,6 @@ class BatchLog:
             for batch_id in self._values(f"{self.path}/stream_id={stream_id}", "batch_id")
         )
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        if self.holds(batch):
-            # A streaming aggregation saves its state as it is read, so even a repeated batch has to be read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write_once(rows, self._folder(batch), file_format=self.file_format)
-
-    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
-        return self.spark.read.load([self._folder(batch) for batch in batches], self.file_format, self.row_schema)
-
     def read(self) -> DataFrame:
         """All rows, with the ``stream_id`` and ``batch_id`` that appended them."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
@@ -75,49 +84,108 @@ class FigureLog(BatchLog):
         files.move_into_place(self.spark, prepared, self._folder(batch))
 
 
+class _ChangeLog(_BatchFolders):
+    """Keeps batches in spans of a thousand, so that the recent ones are found without listing the old."""
+
+    def _folder(self, batch: Batch) -> str:
+        span = batch.batch_id // _BATCHES_PER_SPAN
+        return f"{self.path}/stream_id={batch.stream_id}/span={span}/batch_id={batch.batch_id}"
+
+    def batches_after(self, last: Mapping[str, int]) -> list[Batch]:
+        found = []
+        for stream_id in self._values(self.path, "stream_id"):
+            stream, first = f"{self.path}/stream_id={stream_id}", last.get(stream_id, -1) + 1
+            spans = (span for span in map(int, self._values(stream, "span")) if span >= first // _BATCHES_PER_SPAN)
+            batch_ids = (int(value) for span in spans for value in self._values(f"{stream}/span={span}", "batch_id"))
+            found += [Batch(stream_id, batch_id) for batch_id in batch_ids if batch_id >= first]
+        return sorted(found)
+
+
 class LiveTable(ABC):
     """A keyed table that is current after every batch although a batch only writes its own rows.
 
-    It consists of its newest snapshot and the changes logged since, which subclasses know how to merge.
+    It consists of its newest snapshot and the changes logged since, which subclasses know how to merge. It compacts
+    itself once ``compact_every`` batches wait. What a compaction has replaced is removed when readers have had
+    ``grace_seconds`` to finish with it, provided that this object wrote it; folders of earlier runs are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, change_schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, change_schema: str, compact_every: int, grace_seconds: float
+    ) -> None:
         self.spark = spark
         self.path = path
-        self._changes = BatchLog(spark, f"{path}/{CHANGES}", change_schema)
+        self._changes = _ChangeLog(spark, f"{path}/{CHANGES}", change_schema)
+        self._compact_every, self._grace_seconds = compact_every, grace_seconds
+        self._compacting, self._bookkeeping = threading.Lock(), threading.Lock()
+        self._waiting: set[Batch] | None = None
+        self._own_changes: dict[Batch, files.OwnFolder] = {}
+        self._own_snapshots: list[files.OwnFolder] = []
+        self._replaced: list[tuple[float, list[files.OwnFolder]]] = []
 
     @abstractmethod
     def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
-        """The rows that result from applying the changes to the snapshot at a path; either may be absent."""
+        """The snapshot that results from applying the changes to the one at a path; either may be absent."""
 
-    def _parts(self) -> tuple[str | None, DataFrame | None, dict[str, int]]:
-        """The snapshot's path, the changes that it lacks, and each stream's last batch in either."""
+    def _listed(self) -> tuple[str | None, dict[str, int], list[Batch]]:
+        """The newest snapshot's path, each stream's last batch in it, and the batches that it lacks."""
         snapshot = latest_version(self.spark, self.path)
         included = {}
         if snapshot and files.exists(self.spark, f"{snapshot}/{_INCLUDED}"):
             included = json.loads(files.read_text(self.spark, f"{snapshot}/{_INCLUDED}"))
-        recent = [batch for batch in self._changes.batches() if batch.batch_id > included.get(batch.stream_id, -1)]
-        changes = self._changes.read_batches(recent) if recent else None
-        return snapshot, changes, included | {batch.stream_id: batch.batch_id for batch in recent}
+        return snapshot, included, self._changes.batches_after(included)
+
+    def _parts(self) -> tuple[str | None, DataFrame | None]:
+        snapshot, _, recent = self._listed()
+        return snapshot, self._changes.read_batches(recent) if recent else None
 
     def commit(self, changes: DataFrame, batch: Batch) -> None:
-        """Make a batch of changes visible, all at once. Committing it again changes nothing."""
-        self._changes.append(changes, batch)
+        """Make a batch of changes visible, all at once. Committing it again changes nothing, even once it is folded."""
+        folder = self._changes.append(changes, batch)
+        with self._bookkeeping:
+            self._waiting = set(self._listed()[2]) if self._waiting is None else self._waiting
+            if folder:
+                self._own_changes[batch] = folder
+                self._waiting.add(batch)
+            is_due = len(self._waiting) >= self._compact_every
+            if is_due:
+                self._waiting = set()
+        self._remove_expired()
+        if is_due:
+            self._compact_unattended()
 
     def read(self) -> DataFrame:
-        snapshot, changes, _ = self._parts()
-        return self._merge(snapshot, changes)
+        """A lazy plan of the current rows; building it starts no job and writes nothing."""
+        return self._merge(*self._parts())
+
+    def _compact_unattended(self) -> None:
+        self.compact()
 
     def compact(self) -> None:
         """Fold the changes so far into a new snapshot. Streams and readers may go on meanwhile."""
-        version = next_version(self.spark, self.path)
-        snapshot, changes, included = self._parts()
-        if changes is not None:
-            write_once(self._merge(snapshot, changes), version, side_files={_INCLUDED: json.dumps(included)})
+        with self._compacting:
+            version = next_version(self.spark, self.path)
+            snapshot, included, recent = self._listed()
+            if recent or not snapshot:
+                included |= {batch.stream_id: batch.batch_id for batch in recent}
+                merged = self._merge(snapshot, self._changes.read_batches(recent) if recent else None)
+                self._retire(write_once(merged, version, side_files={_INCLUDED: json.dumps(included)}), included)
+        self._remove_expired()
+
+    def _retire(self, snapshot: files.OwnFolder, included: Mapping[str, int]) -> None:
+        with self._bookkeeping:
+            folded = [batch for batch in self._own_changes if batch.batch_id <= included.get(batch.stream_id, -1)]
+            replaced, self._own_snapshots = [*self._own_snapshots, *map(self._own_changes.pop, folded)], [snapshot]
+            self._replaced.append((time.monotonic() + self._grace_seconds, replaced))
+
+    def _remove_expired(self) -> None:
+        with self._bookkeeping:
+            while self._replaced and self._replaced[0][0] <= time.monotonic():
+                for folder in self._replaced.pop(0)[1]:
+                    folder.remove()
 
 
 class ReducedTable(LiveTable):
-    """A live table whose valid rows ``reduce`` picks from any mix of old and new ones. It compacts itself."""
+    """A live table whose valid rows ``reduce`` picks from any mix of old and new ones."""
 
     def __init__(
         self,
@@ -125,12 +193,12 @@ class ReducedTable(LiveTable):
         path: str,
         row_schema: str,
         reduce: Callable[[DataFrame], DataFrame],
-        compact_every: int = 500,
+        compact_every: int = COMPACT_EVERY,
+        grace_seconds: float = GRACE_SECONDS,
     ) -> None:
-        super().__init__(spark, path, row_schema)
+        super().__init__(spark, path, row_schema, compact_every, grace_seconds)
         self._row_schema = row_schema
         self._reduce = reduce
-        self._compact_every = compact_every
 
     def _all_rows(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
         rows = read_folders(self.spark, self._row_schema, snapshot)
@@ -141,10 +209,4 @@ class ReducedTable(LiveTable):
 
     def unreduced(self) -> DataFrame:
         """Valid and superseded rows alike, for readers that narrow them down before reducing."""
-        snapshot, changes, _ = self._parts()
-        return self._all_rows(snapshot, changes)
-
-    def commit(self, changes: DataFrame, batch: Batch) -> None:
-        super().commit(changes, batch)
-        if (batch.batch_id + 1) % self._compact_every == 0:
-            self.compact()
+        return self._all_rows(*self._parts())

@@ -1,6 +1,8 @@
 """The crew table in Parquet: rewritten whole by a large batch, or kept current by a stream."""
 
+import logging
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -10,24 +12,46 @@ from pyspark.sql import functions as F
 from rosterwire import files, schema
 from rosterwire.operators.members import crew_rows
 from rosterwire.operators.messages import with_rejected_text
-from rosterwire.operators.upsert import arrival_order, as_writes, last_writes, upsert, written_rows
-from rosterwire.sinks.batches import Batch, LiveTable
-from rosterwire.sinks.parquet import read_folders
+from rosterwire.operators.upsert import arrival_order, as_writes, last_writes, upsert_in_any_order, written_rows
+from rosterwire.sinks.batches import COMPACT_EVERY, GRACE_SECONDS, Batch, LiveTable
+from rosterwire.sinks.parquet import publish, read_folders
 from rosterwire.workspace import cached
 
+log = logging.getLogger(__name__)
+
+_WRITES = f"{schema.CREW_TABLE}, write_order ARRAY<BIGINT>"
+_SNAPSHOT = f"{_WRITES}, first_order ARRAY<BIGINT>"
+
+
+def publish_merged(merged: DataFrame, folder: str) -> DataFrame:
+    """Publish the result of an upsert as ``crew_table``, and the rows that it wrote, which are returned, beside it."""
+    written = publish(written_rows(merged), f"{folder}/written_rows")
+    publish(merged.where("NOT written").drop("written").union(written), f"{folder}/crew_table")
+    return written
+
 
 class CrewTable(LiveTable):
     """A snapshot plus the writes made since, merged when read. A batch neither shuffles nor reads the table.
 
-    Those writes all come after the snapshot, and among themselves in their own order, whichever batch brought them.
+    Writes take effect in their own order, whichever batch brought them and whenever the table was compacted, since
+    a snapshot remembers each row's first and last write. Unattended compactions run beside the batches.
     A new table starts out with the rows at ``seed``, which are used in place until the first compaction.
     ``clock`` fixes the audit time of messages stored through :meth:`storing`; by default it is the time
     of the batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: str | None = None, clock: datetime | None = None) -> None:
-        super().__init__(spark, path, f"{schema.CREW_TABLE}, write_order ARRAY<BIGINT>")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: str | None = None,
+        clock: datetime | None = None,
+        compact_every: int = COMPACT_EVERY,
+        grace_seconds: float = GRACE_SECONDS,
+    ) -> None:
+        super().__init__(spark, path, _WRITES, compact_every, grace_seconds)
         self._clock = clock
+        self._background = ThreadPoolExecutor(1, "compaction")
         self._seed_file = f"{path}/_seed"
         if seed and not self._seed():
             files.write_text(spark, self._seed_file, files.qualified(spark, seed))
@@ -35,22 +59,19 @@ class CrewTable(LiveTable):
     def _seed(self) -> str | None:
         return files.read_text(self.spark, self._seed_file) if files.exists(self.spark, self._seed_file) else None
 
-    def _marked(self, snapshot: str | None, writes: DataFrame | None) -> DataFrame:
+    def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
         base = snapshot or self._seed()
-        stored = read_folders(self.spark, schema.CREW_TABLE, base)
-        if writes is None:
-            return stored.withColumn("written", F.lit(False))
-        if base is None:
-            return last_writes(writes).selectExpr(*schema.TABLE_COLUMNS, "true AS written")
-        return upsert(stored, writes)
+        if base is None and changes is not None:
+            return last_writes(changes, first_order=F.min("write_order"))
+        stored = read_folders(self.spark, _SNAPSHOT, base)
+        return stored if changes is None else upsert_in_any_order(stored, changes)
 
-    def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
-        return self._marked(snapshot, changes).drop("written")
+    def read(self) -> DataFrame:
+        return super().read().drop("write_order", "first_order")
 
     def read_written(self) -> DataFrame:
-        """Only the rows that were inserted or overwritten since the last snapshot."""
-        snapshot, writes, _ = self._parts()
-        return written_rows(self._marked(snapshot, writes))
+        """Only the rows that a stream has inserted or overwritten."""
+        return super().read().where(F.col("write_order").isNotNull()).drop("write_order", "first_order")
 
     def commit(self, changes: DataFrame, batch: Batch) -> None:
         """Log writes that are ordered by an array of integers."""
@@ -58,6 +79,13 @@ class CrewTable(LiveTable):
         tie_breaker = F.xxhash64(F.lit(batch.stream_id), F.lit(batch.batch_id), F.monotonically_increasing_id())
         super().commit(changes.withColumn("write_order", F.array_append("write_order", tie_breaker)), batch)
 
+    def _compact_unattended(self) -> None:
+        def log_failure(compaction: Future) -> None:
+            if error := compaction.exception():
+                log.error("%s stays as it is until its next compaction, since this one failed: %s", self.path, error)
+
+        self._background.submit(self.compact).add_done_callback(log_failure)
+
     @contextmanager
     def storing(self, parsed: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """Store the crew of the readable messages and yield the outcome. Parquet refuses none of them."""

@@ -25,28 +25,30 @@ def write_once(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
     side_files: Mapping[str, str] | None = None,
-) -> None:
+) -> files.OwnFolder:
     """Write a frame, and any small ``side_files`` about it, to a new folder that appears whole or not at all."""
     spark = frame.sparkSession
-    prepared = files.hidden_sibling(path)
-    frame.write.save(prepared, format=file_format, partitionBy=list(partition_by) or None)
+    folder = files.OwnFolder.hidden_beside(spark, path)
+    frame.write.save(folder.path, format=file_format, partitionBy=list(partition_by) or None)
     for name, text in (side_files or {}).items():
-        files.rewrite_text(spark, f"{prepared}/{name}", text)
-    files.move_into_place(spark, prepared, path)
+        files.rewrite_text(spark, f"{folder.path}/{name}", text)
+    folder.move_into_place(path)
+    return folder
 
 
-def _latest_number(spark: SparkSession, table: str) -> int:
+def latest_number(spark: SparkSession, table: str) -> int:
+    """The number of a table's newest version, from 1; 0 if it has none."""
     return max((int(name[1:]) for name in files.names(spark, table) if re.fullmatch("v[0-9]{9}", name)), default=0)
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The path of a table's newest version, if it has any."""
-    number = _latest_number(spark, table)
+    number = latest_number(spark, table)
     return f"{table}/v{number:09d}" if number else None
 
 
 def next_version(spark: SparkSession, table: str) -> str:
-    return f"{table}/v{_latest_number(spark, table) + 1:09d}"
+    return f"{table}/v{latest_number(spark, table) + 1:09d}"
 
 
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterwire import files, schema
-from rosterwire.functions.charset import decode
-from rosterwire.sources.backlog import stream_backlog
+from rosterwire.functions.charset import with_decoded
 from rosterwire.sources.inputs import NO_LIMIT, BatchLimit, input_path, stream_files
 
 _FILE_FORMATS = {
@@ -64,19 +63,24 @@ class Source:
 
 @dataclass(frozen=True)
 class Feed:
-    """The union of several sources, optionally shared among ``n_tasks``. Nothing is deduplicated."""
+    """The union of several sources, optionally shared among ``n_tasks``. Nothing is deduplicated.
+
+    ``charset`` names the charsets in which bytes may come, in the order in which they are tried.
+    """
 
     spark: SparkSession
     sources: tuple[Source, ...]
     charset: str = "UTF-8"
     n_tasks: int | None = None
 
-    def _messages(self, load: Callable[[Source], DataFrame]) -> DataFrame:
+    def _messages(self, load: Callable[[Source], DataFrame], *also: str) -> DataFrame:
         def of(source: Source) -> DataFrame:
-            body = F.col("body")
-            text = body if source.body == "text" else decode(body, self.charset)["text"]
-            filled = load(source).where(F.octet_length(body) > 0)
-            return filled.select(F.lit(source.endpoint).alias("endpoint"), "seq", "enqueued_at", text.alias("message"))
+            filled = load(source).where(F.octet_length("body") > 0)
+            if source.body == "text":
+                decoded = filled.selectExpr("*", "body AS message", "CAST(NULL AS STRING) AS charset")
+            else:
+                decoded = with_decoded(filled, "body", self.charset)
+            return decoded.select(F.lit(source.endpoint).alias("endpoint"), "seq", "enqueued_at", "message", *also)
 
         messages = reduce(DataFrame.unionByName, map(of, self.sources))
         return messages.repartition(self.n_tasks, "seq") if self.n_tasks else messages
@@ -89,9 +93,9 @@ class Feed:
         """One stream per source, united; ``limit`` bounds what each of them adds to a batch."""
         return self._messages(lambda source: source.stream(self.spark, limit))
 
-    def stream_backlog(self, folder: str, limit: int, in_arrival_order: bool = True) -> DataFrame:
-        """The messages landed so far as a stream, at most ``limit`` of them per batch."""
-        return stream_backlog(self.read(), schema.ARRIVAL_ORDER if in_arrival_order else (), folder, limit)
+    def stream_with_charsets(self, limit: BatchLimit = NO_LIMIT) -> DataFrame:
+        """Like :meth:`stream`, with the ``charset`` that fitted each message; null if none did or it came as text."""
+        return self._messages(lambda source: source.stream(self.spark, limit), "charset")
 
     def count_landed(self) -> int:
         """The number of landed rows, empty ones included, which Parquet knows without reading them."""
@@ -108,13 +112,15 @@ class Feed:
         return replace(self, n_tasks=n_tasks) if n_tasks > 1 and n_bytes < cores * _BYTES_THAT_FILL_A_CORE else self
 
 
-def landed_feed(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2)) -> Feed:
+def landed_feed(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2), charset: str = "UTF-8") -> Feed:
     """The feed of a data folder: ``queue_text`` is endpoint 1 and ``queue_bytes`` endpoint 2."""
     bodies = {1: "text", 2: "bytes"}
     sources = (Source(number, input_path(data_dir, f"queue_{bodies[number]}"), bodies[number]) for number in endpoints)
-    return Feed(spark, tuple(sources))
+    return Feed(spark, tuple(sources), charset)
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2)) -> DataFrame:
+def messages_to_parse(
+    spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2), charset: str = "UTF-8"
+) -> DataFrame:
     """All messages of a data folder, spread over the cores."""
-    return landed_feed(spark, data_dir, endpoints).spread_if_small().read()
+    return landed_feed(spark, data_dir, endpoints, charset).spread_if_small().read()

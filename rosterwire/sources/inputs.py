@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ SCHEMAS = {
     "crew_table": schema.CREW_TABLE,
     "failed_messages": schema.FAILED_MESSAGES,
 }
+_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,11 @@ class BatchLimit:
     n_files: int | None = None
     n_bytes: int | None = None
 
+    @classmethod
+    def for_cores(cls, spark: SparkSession) -> Self:
+        """As much as keeps every core busy for one task."""
+        return cls(n_bytes=spark.sparkContext.defaultParallelism * _BYTES_PER_CORE)
+
 
 NO_LIMIT = BatchLimit()
 
@@ -45,8 +52,8 @@ def read_crew_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "crew_table")
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_files(spark, input_path(data_dir, table), SCHEMAS[table])
+def stream_input(spark: SparkSession, data_dir: str, table: str, limit: BatchLimit = NO_LIMIT) -> DataFrame:
+    return stream_files(spark, input_path(data_dir, table), SCHEMAS[table], limit)
 
 
 def stream_files(

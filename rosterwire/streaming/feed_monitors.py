@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterwire import schema
-from rosterwire.functions.times import interval_start, utc_stamp
+from rosterwire.functions.times import DAY, interval_start, utc_stamp
 from rosterwire.functions.values import digest, null_if_empty
 from rosterwire.operators.messages import interpret, parse, status, unwrap
-from rosterwire.sinks.batches import Batch, BatchLog
-from rosterwire.sinks.parquet import publish, read_published
+from rosterwire.sinks.batches import Batch, BatchLog, ReducedTable
 from rosterwire.streaming import runner
 from rosterwire.workspace import cached
 
 _REJECTS = f"{schema.ARRIVAL}, reason STRING, raw STRING"
 _PASSED = f"{schema.ARRIVAL}, messagesequenceid STRING, payload STRING"
+_CORRECTIONS = "endpoint INT, seq BIGINT, earliest STRUCT<seq: BIGINT, endpoint: INT, enqueued_at: TIMESTAMP>"
 _SESSIONS = "endpoint INT, first_at TIMESTAMP, last_at TIMESTAMP, n_messages BIGINT"
 
 
@@ -63,41 +63,64 @@ def pass_first_deliveries(messages: DataFrame, folder: str, interval_seconds: fl
     ``dropDuplicates`` would keep an arbitrary copy and send all copies to one task. An aggregation
     remembers the first arrival per payload digest instead. The payloads travel beside it, so that they
     stay out of the state, and only the messages that pass are parsed.
+
+    If an earlier arrival of a payload lands after one was passed, as happens when an endpoint lags, a small row in
+    ``corrections`` says so. The returned table names each payload's earliest arrival.
     """
     passed = BatchLog(messages.sparkSession, f"{folder}/passed", _PASSED)
+    corrections = BatchLog(messages.sparkSession, f"{folder}/corrections", _CORRECTIONS)
+    order, arrival = list(schema.ARRIVAL_ORDER), F.struct(*schema.ARRIVAL_ORDER, "enqueued_at")
     arrivals = unwrap(messages).where(F.col("payload").isNotNull()).select("endpoint", "seq", "enqueued_at", "payload")
-    # The batch's time leads the order, so that a message once passed is never displaced.
+    # The batch's time leads the order of passing, so that a message once passed is never displaced.
     firsts = (
         arrivals.withColumn("read_at", F.current_timestamp())
         .groupBy(digest("payload"))
-        .agg(F.min(F.struct("read_at", *schema.ARRIVAL_ORDER)).alias("first"))
-        .select("first.seq", "first.endpoint")
+        .agg(F.min(F.struct("read_at", *order)).alias("first"), F.min(arrival).alias("earliest"))
+        .select("first.seq", "first.endpoint", "earliest")
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         is_arrival = F.col("payload").isNotNull()
+        is_corrected = (F.col("earliest.seq") != F.col("seq")) | (F.col("earliest.endpoint") != F.col("endpoint"))
         message_id = null_if_empty("sys_info.messagesequenceid").alias("messagesequenceid")
         with cached(rows):
             # The aggregation saves its state as it is read, so it is read once before the batch is used twice.
-            rows.count()
-            first_arrivals = rows.where(~is_arrival).hint("merge")
-            new = rows.where(is_arrival).join(first_arrivals, list(schema.ARRIVAL_ORDER), "left_semi")
+            if rows.where(is_corrected).count():
+                corrections.append(rows.where(is_corrected).select("endpoint", "seq", "earliest"), batch)
+            new = rows.where(is_arrival).join(rows.where(~is_arrival).hint("merge"), order, "left_semi")
             readable = parse(new, header=["messagesequenceid"], members=()).where("readable")
             passed.append(readable.select("endpoint", "seq", "enqueued_at", message_id, "payload"), batch)
 
     runner.run(arrivals.unionByName(firsts, allowMissingColumns=True), handle, folder, interval_seconds, "update")
-    return passed.read()
+    earliest = corrections.read().groupBy(*order).agg(F.min("earliest").alias("earliest"))
+    corrected = {name: F.coalesce(f"earliest.{name}", name) for name in (*order, "enqueued_at")}
+    return passed.read().join(earliest, order, "left").withColumns(corrected).drop("earliest")
+
+
+def _joined_up(spans: DataFrame, gap_seconds: int, *within: str) -> DataFrame:
+    """Join the spans of time that overlap or are at most the gap apart, numbering them as ``session`` from 0."""
+    in_time_order = Window.partitionBy(*within).orderBy("first_at")
+    reached = F.max("last_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.unix_micros("first_at") - F.unix_micros(reached) > gap_seconds * 1_000_000
+    marked = spans.withColumn("after_gap", after_gap)
+    numbered = marked.withColumn("session", F.count_if("after_gap").over(in_time_order))
+    return numbered.groupBy(*within, "session").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_messages").alias("n_messages")
+    )
 
 
-def _join_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    in_time_order = Window.partitionBy("endpoint").orderBy("first_at")
-    silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time_order))
-    numbered = slots.withColumn("after_gap", silence > gap_seconds * 1_000_000).withColumn(
-        "session", F.count_if("after_gap").over(in_time_order)
-    )
-    return numbered.groupBy("endpoint", "session").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n_messages")
-    ).drop("session")
+def _sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join spans day by day. Only a day's first and last session can go on beyond it, and only those meet again."""
+    first_day, last_day = (F.floor(F.unix_seconds(name) / DAY) for name in ("first_at", "last_at"))
+    midnight, next_midnight = (F.timestamp_seconds((F.col("day") + ahead) * DAY) for ahead in (0, 1))
+    by_day = spans.withColumn("day", F.explode(F.sequence(first_day, last_day))).withColumns({
+        "first_at": F.greatest("first_at", midnight),
+        "last_at": F.least("last_at", next_midnight),
+        "n_messages": F.when(F.col("day") == first_day, F.col("n_messages")).otherwise(0),
+    })
+    is_inner = F.col("session").between(1, F.max("session").over(Window.partitionBy("endpoint", "day")) - 1)
+    daily = _joined_up(by_day, gap_seconds, "endpoint", "day").withColumn("day", F.when(is_inner, F.col("day")))
+    return _joined_up(daily, gap_seconds, "endpoint", "day").drop("day", "session")
 
 
 def track_sessions(
@@ -106,16 +129,17 @@ def track_sessions(
     """Keep in ``sessions`` each endpoint's runs of messages that are at most ``gap_seconds`` apart.
 
     ``session_window`` would merge all messages of an endpoint in one task. Messages within a time slot
-    as long as the gap always share a session, so the state is one summary per slot. That grows with the
-    calendar, not with the traffic, and the sessions are put together from it after each batch.
+    as long as the gap always share a session, so a batch logs one span per slot that it touches. Spans join up in any
+    order, so the table is all the state there is.
     """
-    table = f"{folder}/sessions"
-    slots = messages.groupBy("endpoint", interval_start("enqueued_at", max(gap_seconds, 1)).alias("slot")).agg(
-        F.min("enqueued_at").alias("first_at"), F.max("enqueued_at").alias("last_at"), F.count("*").alias("n")
+    table = ReducedTable(
+        messages.sparkSession, f"{folder}/sessions", _SESSIONS, lambda spans: _sessions(spans, gap_seconds)
     )
 
-    def handle(all_slots: DataFrame, _batch: Batch) -> None:
-        publish(_join_slots(all_slots, gap_seconds), table)
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        slots = rows.groupBy("endpoint", interval_start("enqueued_at", max(gap_seconds, 1)).alias("slot"))
+        spans = slots.agg(F.min("enqueued_at"), F.max("enqueued_at"), F.count("*")).drop("slot")
+        table.commit(spans.toDF("endpoint", "first_at", "last_at", "n_messages"), batch)
 
-    runner.run(slots, handle, folder, interval_seconds, "complete")
-    return read_published(messages.sparkSession, table, _SESSIONS)
+    runner.run(messages.select("endpoint", "enqueued_at"), handle, folder, interval_seconds)
+    return table.read()

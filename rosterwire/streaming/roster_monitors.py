@@ -5,7 +5,7 @@ Without ``interval_seconds`` it returns once the input is drained, and a later c
 None of them sets a watermark: records arrive weeks late and must still count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire import schema
@@ -17,7 +17,8 @@ from rosterwire.operators.ordered import Blocks, before, with_running
 from rosterwire.operators.skew import summary_per_key
 from rosterwire.sinks.batches import Batch, BatchLog, ReducedTable
 from rosterwire.streaming import runner
-from rosterwire.workspace import cached, materialize
+from rosterwire.streaming.backlog import InBoundedBatches
+from rosterwire.workspace import cached, materialize_for_join
 
 _LEG_VERSION = "flight_id STRING, mm_leg_id STRING, message_no BIGINT, seq BIGINT"
 _CREWS = f"{_LEG_VERSION}, n_members INT, staff_codes ARRAY<STRING>"
@@ -26,6 +27,8 @@ _HOURS = "hour_start TIMESTAMP, carrier STRING, n_messages BIGINT, n_rows BIGINT
 _STAFF_ALERTS = "seq BIGINT, pos INT, staff_code STRING, id_no STRING, alert STRING"
 
 _BEFORE_EVERY_SEQ = -(2**63)
+_N_LEG_BUCKETS = 1024
+_RECORDS_PER_CORE = 1_000_000
 
 
 def track_current_crew(records: DataFrame, folder: str, interval_seconds: float | None = None) -> DataFrame:
@@ -56,24 +59,36 @@ def crew_changes(crews: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _leg_bucket() -> Column:
+    return F.pmod(F.hash(*schema.LEG), F.lit(_N_LEG_BUCKETS)).alias("bucket")
+
+
+def _newest_by_bucket(crews: DataFrame) -> DataFrame:
+    """Stored in the order of their buckets, so that Parquet's statistics let a reader skip all but a few."""
+    return newest_crews(crews).select("*", _leg_bucket()).repartitionByRange("bucket").sortWithinPartitions("bucket")
+
+
 def alert_crew_changes(records: DataFrame, folder: str, interval_seconds: float | None = None) -> DataFrame:
     """Append to ``alerts`` every record that changes a leg's crew. Records must land in ``seq`` order.
 
-    A per-key state function would replay all records of the standby list in one task, so the state is
-    a table of each leg's newest crew and a batch is compared with it by a parallel scan.
+    A per-key state function would replay all records of the standby list in one task, so the state is a table of
+    each leg's newest crew, of which a batch reads the buckets of its own legs. A backlog is taken in bounded batches.
     """
     spark = records.sparkSession
     alerts = BatchLog(spark, f"{folder}/alerts", _CHANGES)
-    state = ReducedTable(spark, f"{folder}/known_crews", _CREWS, newest_crews)
+    state = ReducedTable(spark, f"{folder}/known_crews", f"{_CREWS}, bucket INT", _newest_by_bucket)
 
     def handle(crews: DataFrame, batch: Batch) -> None:
         with cached(crews):
             # Alerts go first: were the batch repeated, they must not be derived from its own crews.
             if not alerts.holds(batch):
-                alerts.append(crew_changes(crews, state.unreduced()), batch)
-            state.commit(newest_crews(crews), batch)
+                buckets = crews.agg(F.collect_set(_leg_bucket())).first()[0]
+                known = state.unreduced().where(f"bucket IN ({', '.join(map(str, buckets or [0]))})").drop("bucket")
+                alerts.append(crew_changes(crews, known), batch)
+            state.commit(newest_crews(crews).select("*", _leg_bucket()), batch)
 
-    runner.run(sent_crews(records), handle, folder, interval_seconds)
+    limit = spark.sparkContext.defaultParallelism * _RECORDS_PER_CORE
+    runner.run(sent_crews(records), InBoundedBatches(handle, F.col("seq"), limit, folder), folder, interval_seconds)
     return alerts.read()
 
 
@@ -110,8 +125,11 @@ def alert_unknown_staff(
     The table is reduced to its distinct identities once, so that no batch has to scan it.
     """
     alerts = BatchLog(records.sparkSession, f"{folder}/alerts", _STAFF_ALERTS)
-    identities = materialize(crew_table.where(all_filled("staff_code")).select("staff_code", "id_no").distinct())
-    known_codes = summary_per_key(identities, ["staff_code"]).withColumn("code_is_known", F.lit(True))
+    identities, hint = materialize_for_join(
+        crew_table.where(all_filled("staff_code")).select("staff_code", "id_no").distinct()
+    )
+    codes, hint_for_codes = materialize_for_join(identities.select("staff_code").distinct())
+    identities, known_codes = identities.hint(hint), codes.withColumn("code_is_known", F.lit(True)).hint(hint_for_codes)
     members = (
         explode_members(records, "seq")
         .where(~is_dummy(F.col("member")) & all_filled("member.staff_code"))

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -59,21 +59,21 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
-def _write_step(frame: DataFrame, steps: list[files.OwnFolder]) -> DataFrame:
+def _write_step(frame: DataFrame, steps: list[files.OwnFolder], partition_by: Sequence[str] = ()) -> DataFrame:
     spark = frame.sparkSession
     step = files.OwnFolder(spark, shared_folder(spark), "step")
     steps.append(step)
     with sql_settings(spark, _SPARING_THE_DISK):
-        frame.write.parquet(step.path, compression="zstd")
+        frame.write.parquet(step.path, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(frame.schema).parquet(step.path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into the shared folder and continue from there.
 
     The copy outlives lost executors and cuts the lineage. It stays unless made within :func:`temporary_steps`.
     """
-    return _write_step(frame, _steps_to_remove.get([]))
+    return _write_step(frame, _steps_to_remove.get([]), partition_by)
 
 
 @contextmanager

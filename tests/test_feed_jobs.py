@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 from rosterwire import schema
 from rosterwire.plans import DEFAULT_CLOCK
-from rosterwire.plans.feed import drills, ingest
+from rosterwire.plans.feed import audits, drills, ingest, monitors
+from rosterwire.plans.table import exports, merges
 from rosterwire.sinks.crew_table import CrewTable
-from rosterwire.sinks.parquet import read_published, read_report
-from tests import model
+from rosterwire.sinks.parquet import latest_version, read_published, read_report
+from tests import model, samples
 from tests.accounts import assert_accounted_for
 from tests.compare import assert_same_rows, rows_of, table_rows
 
@@ -73,7 +75,9 @@ def test_replay_applies_logged_payloads_in_failure_order(spark, data_dir, out_di
     writes = [(row, DEFAULT_CLOCK) for record in records for row in model.crew_rows(record)]
     expected = model.merge(table_rows(data_dir, "crew_table"), writes)
     assert_same_rows(ingest.failed_message_replay(spark, data_dir, out_dir), model.written(expected))
-    assert_same_rows(CrewTable(spark, f"{out_dir}/crew_table").read(), expected)
+    published = spark.read.parquet(latest_version(spark, f"{out_dir}/crew_table"))
+    assert published.columns == list(schema.TABLE_COLUMNS)
+    assert_same_rows(published, expected)
     assert read_report(spark, out_dir) == {"stored": sum(map(bool, records)), "failed": records.count(None)}
 
 
@@ -84,3 +88,52 @@ def test_switch_over_sends_each_endpoint_to_its_own_table(spark, dirty_dir):
         for row in model.merge([], model.feed_writes(model.feed(dirty_dir, [endpoint]), DEFAULT_CLOCK))
     ]
     assert_same_rows(drills.crew_feed_live_reconfigure(spark, dirty_dir), expected)
+
+
+def test_compacting_beside_the_feed_changes_no_row(spark, data_dir, out_dir):
+    expected = model.merge(table_rows(data_dir, "crew_table"), model.feed_writes(model.feed(data_dir), DEFAULT_CLOCK))
+    assert_same_rows(drills.crew_table_compaction(spark, data_dir, out_dir), expected)
+    assert not list(Path(out_dir).glob("crew_table/changes/*/*/batch_id=*"))
+
+
+def test_a_backlog_is_cut_into_many_full_batches(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, queue_text=[samples.message(seq, "1", []) for seq in range(5, -6, -1)])
+    ledger = ingest.crew_feed_catch_up(spark, data_dir, limit=2)
+    assert dict(ledger.select("seq", "batch_id").collect()) == {seq: (seq + 5) // 2 for seq in range(-5, 6)}
+
+
+def test_feed_jobs_read_senders_with_different_charsets(spark, tmp_path, out_dir):
+    charsets, members = "UTF-8, GBK", [{"staff_name": "王航"}, samples.DUMMY]
+    landed = [samples.as_bytes(samples.message(seq, "1", members), name) for seq, name in enumerate(("utf-8", "gbk"))]
+    data_dir = samples.write_tables(tmp_path, queue_bytes=[*landed, {**landed[0], "seq": 2, "body": "坏".encode("gbk")}])
+
+    outcomes = ingest.mixed_charset_feed(spark, data_dir, out_dir).drop("message")
+    assert sorted(outcomes.collect()) == [(0, "UTF-8", 1, 1, 1), (1, "GBK", 1, 1, 1), (2, "GBK", -1, 0, 0)]
+    ingest.crew_feed_catch_up(spark, data_dir, f"{out_dir}/caught_up", limit=3, charset=charsets)
+    tables = [CrewTable(spark, f"{folder}/crew_table").read() for folder in (out_dir, f"{out_dir}/caught_up")]
+    for table in (*tables, ingest.crew_feed_backfill(spark, data_dir, charset=charsets)):
+        assert table.select("staff_name").collect() == [("王航",)] * 2
+    assert monitors.crew_feed_rejects(spark, data_dir, charset=charsets).select("raw").collect() == [("坏",)]
+    assert audits.redelivered_messages(spark, data_dir, charsets).first().n_versions == 1
+
+
+def test_overlong_deliveries_are_quarantined_and_all_other_rows_published(spark, data_dir, out_dir):
+    updates = sorted(table_rows(data_dir, "crew_updates"), key=lambda row: row["write_no"])
+    failed = {row["delivery_no"] for row in updates if any(len(row[name] or "") > 4000 for name in schema.CREW_COLUMNS)}
+    fitting = (row for row in updates if row["delivery_no"] not in failed)
+    kept = [{name: row[name] or None for name in schema.CREW_COLUMNS} for row in fitting]
+    merges.merge_whole_messages(spark, data_dir, out_dir)
+
+    versions = (latest_version(spark, f"{out_dir}/{name}") for name in ("crew_table", "quarantine"))
+    table, quarantine = map(spark.read.parquet, versions)
+    assert table.columns == list(schema.TABLE_COLUMNS)
+    assert_same_rows(table, model.merge(table_rows(data_dir, "crew_table"), [(row, DEFAULT_CLOCK) for row in kept]))
+    assert_same_rows(quarantine, [row for row in updates if row["delivery_no"] in failed], ignore=["reason"])
+    n_deliveries = len({row["delivery_no"] for row in updates})
+    assert read_report(spark, out_dir) == {"committed": n_deliveries - len(failed), "rolled_back": len(failed)}
+
+
+def test_the_typed_export_has_one_folder_per_flight_date(spark, dirty_dir, out_dir):
+    dates = {row["flight_date"] for row in rows_of(exports.typed_crew_export(spark, dirty_dir, out_dir))}
+    folders = {folder.name for folder in Path(out_dir).glob("typed_crew/v*/flight_date=*")}
+    assert len(dates) > 1 and folders == {f"flight_date={day or '__HIVE_DEFAULT_PARTITION__'}" for day in dates}

@@ -39,8 +39,9 @@ def plan_of(capsys, configure):
     return run
 
 
-def test_parsing_stays_in_the_jvm_without_a_shuffle_or_repeated_work(spark, dirty_dir, plan_of):
-    plan = plan_of(crew_rows(readable_records(landed_feed(spark, dirty_dir).read()), "seq"))
+@pytest.mark.parametrize("charset", ["UTF-8", "GBK", "UTF-8, GBK"])
+def test_parsing_stays_in_the_jvm_without_a_shuffle_or_repeated_work(spark, dirty_dir, plan_of, charset):
+    plan = plan_of(crew_rows(readable_records(landed_feed(spark, dirty_dir, charset=charset).read()), "seq"))
     assert "Python" not in plan and "Exchange" not in plan
     # Once for the plain layout; once each to check and to read any other.
     assert plan.count("from_xml(") == 3

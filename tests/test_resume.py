@@ -22,7 +22,8 @@ def _lose_last_progress(out_dir: str) -> None:
 @pytest.mark.parametrize("name", [
     "crew_feed_ingest", "union_endpoints", "crew_feed_rejects", "crew_feed_batch_counts", "stream_first_deliveries",
     "stream_endpoint_sessions", "stream_current_crew", "stream_crew_change_alerts", "stream_messages_per_hour",
-    "stream_unknown_staff_alerts",
+    "stream_unknown_staff_alerts", "crew_feed_catch_up", "stream_upsert_crew_updates", "crew_feed_restart",
+    "mixed_charset_feed",
 ])
 def test_resumed_job_equals_an_uninterrupted_one(spark, dirty_dir, tmp_path, out_dir, name):
     job = JOBS[name]
@@ -31,12 +32,15 @@ def test_resumed_job_equals_an_uninterrupted_one(spark, dirty_dir, tmp_path, out
     def land_and_run(seqs: range):
         for table in STREAMED_TABLES:
             samples.land(data_dir, table, [row for row in table_rows(dirty_dir, table) if row["seq"] in seqs])
+        # The flat rows land out of order.
+        updates = table_rows(dirty_dir, "crew_updates")
+        samples.land(data_dir, "crew_updates", [row for row in updates if -row["write_no"] % 700 in seqs])
         return job(spark, data_dir, out_dir)
 
     land_and_run(range(-1000, 200))
     land_and_run(range(200, 450))
     _lose_last_progress(out_dir)
-    assert_same_rows(land_and_run(range(450, 10_000)), rows_of(job(spark, dirty_dir)))
+    assert_same_rows(land_and_run(range(450, 10_000)), rows_of(job(spark, dirty_dir)), ignore=["batch_id"])
 
 
 @pytest.mark.parametrize("name", ["crew_feed_catch_up", "stream_upsert_crew_updates"])

@@ -2,8 +2,6 @@
 
 import threading
 import time
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,10 +12,10 @@ from pyspark.errors import StreamingQueryException
 from rosterwire import cli, files, schema
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.settings import Database, Settings, Table, format_settings, parse_settings
-from rosterwire.sinks.jdbc import Connection, embedded_database
+from rosterwire.sinks.jdbc import Connection, DatabaseDown, embedded_database
 from rosterwire.sinks.parquet import read_published
 from rosterwire.sources.feed import Source, landed_feed
-from rosterwire.streaming.ingest import open_target, start_ingest
+from rosterwire.streaming.ingest import Ingest, open_target, start_ingest
 from rosterwire.streaming.supervisor import Supervisor
 from tests import accounts, model, samples
 from tests.compare import assert_same_rows, rows_of
@@ -41,16 +39,6 @@ def _wait_for(condition, seconds: float = 120) -> None:
         time.sleep(0.1)
 
 
-@contextmanager
-def _watched(feed: Supervisor):
-    stop = threading.Event()
-    with ThreadPoolExecutor(1) as pool:
-        try:
-            yield pool.submit(feed.watch, stop)
-        finally:
-            stop.set()
-
-
 @pytest.fixture
 def settings(spark, tmp_path, out_dir):
     """Settings for two endpoints in ``tmp_path`` that haven't landed any message yet."""
@@ -157,7 +145,7 @@ def test_the_feed_outlasts_a_database_outage_and_follows_the_switch_to_a_standby
     primary, standby = (embedded_database(spark, str(tmp_path / name)) for name in ("primary", "standby"))
     settings = replace(settings, sources=settings.sources[:1], target=primary, reload_seconds=0.2, retry_seconds=0.5)
     samples.land(tmp_path, "queue_text", [_crew_of(1, "A")])
-    with Supervisor(spark, save(settings)) as feed, _watched(feed) as watching:
+    with Supervisor(spark, save(settings)) as feed, feed.watching() as watching:
         feed.catch_up()
         with Connection(spark, primary) as connection:
             connection.run("RENAME TABLE crew_batches TO out_of_order")
@@ -172,12 +160,33 @@ def test_the_feed_outlasts_a_database_outage_and_follows_the_switch_to_a_standby
     assert _staff(spark, primary) == ["A"]
 
 
+def test_the_service_waits_for_a_database_that_is_down_at_its_start(spark, tmp_path, settings, save):
+    database = embedded_database(spark, str(tmp_path / "database"))
+    absent = replace(database, url=database.url.removesuffix(";create=true"))
+    settings = replace(settings, target=absent, retry_seconds=0.2)
+    samples.land(tmp_path, "queue_text", [_crew_of(1, "A")])
+    with Supervisor(spark, save(replace(settings, max_retries=2))) as feed, feed.watching() as watching:
+        assert isinstance(watching.exception(timeout=120), DatabaseDown) and feed.n_failed_tries == 3
+    with Supervisor(spark, save(settings)) as feed, feed.watching() as watching:
+        _wait_for(lambda: feed.n_failed_tries > 1)
+        with Connection(spark, database):
+            feed.catch_up(watching)
+    assert _staff(spark, database) == ["A"]
+
+
+def test_the_batches_of_several_sources_run_side_by_side(spark, settings, save, monkeypatch):
+    both_inside = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(Ingest, "__call__", lambda *_arguments: both_inside.wait())
+    with Supervisor(spark, save(settings)) as feed:
+        feed.catch_up()
+
+
 def test_a_lasting_failure_ends_the_service(spark, tmp_path, settings, save):
     dropped = tmp_path / "dropped"
     dropped.mkdir()
     (dropped / "unnumbered.xml").write_text(_crew_of(1, "A")["body"])
     settings = replace(settings, sources=(Source(1, str(dropped), "files"),), retry_seconds=0, max_retries=1)
-    with Supervisor(spark, save(settings)) as feed, _watched(feed) as watching:
+    with Supervisor(spark, save(settings)) as feed, feed.watching() as watching:
         assert "must begin with its seq" in str(watching.exception(timeout=120))
 
 
@@ -202,3 +211,8 @@ def test_command_line_converts_options_and_refuses_to_lose_a_result():
     assert arguments.as_of == datetime(2024, 2, 1, tzinfo=UTC)
     with pytest.raises(SystemExit):
         cli.main(["run", "last_write_wins", "data"])
+
+
+def test_command_line_masks_only_with_a_salt_of_the_users_own():
+    with pytest.raises(SystemExit):
+        cli.main(["run", "masked_crew_export", "data", "--show", "1"])

@@ -1,13 +1,15 @@
 """The keyed upsert and the tables built on it."""
 
 import random
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rosterwire import schema
+from rosterwire import files, schema
 from rosterwire.operators.upsert import as_writes, upsert
 from rosterwire.sinks.batches import Batch, BatchLog, ReducedTable
 from rosterwire.sinks.crew_table import CrewTable
@@ -64,7 +66,7 @@ def test_batches_repeats_and_compactions_dont_change_the_table(spark, tmp_path,
     stored = [samples.table_row(**KEY | values()) for _ in range(6)] if seeded else []
     seed = input_path(samples.write_tables(tmp_path, crew_table=stored), "crew_table") if seeded else None
     table = CrewTable(spark, out_dir, seed)
-    updates = [_update(number, **values()) for number in range(30)]
+    updates = [_update(number, **values()) for number in chance.sample(range(30), 30)]
     for number in range(3):
         writes = _writes(spark, updates[10 * number : 10 * (number + 1)])
         table.commit(writes, Batch("stream", number))
@@ -73,7 +75,38 @@ def test_batches_repeats_and_compactions_dont_change_the_table(spark, tmp_path,
         table.commit(writes, Batch("stream", number))
         assert_same_rows(CrewTable(spark, out_dir).read(), _merged_one_by_one(stored, updates[: 10 * (number + 1)]))
     table.compact()
-    assert_same_rows(spark.read.parquet(latest_version(spark, out_dir)), _merged_one_by_one(stored, updates))
+    assert_same_rows(read_published(spark, out_dir, schema.CREW_TABLE), _merged_one_by_one(stored, updates))
+
+
+def test_a_table_compacts_itself_and_removes_what_it_has_replaced(spark, out_dir):
+    table = CrewTable(spark, out_dir, compact_every=2, grace_seconds=0)
+    updates = [_update(number, id_no=None) for number in range(4)]
+    for number, update in enumerate(updates):
+        table.commit(_writes(spark, [update]), Batch("stream", number))
+    deadline = time.monotonic() + 120
+    while list(Path(out_dir).glob("changes/*/*/batch_id=*")):
+        assert time.monotonic() < deadline, "waited in vain"
+        time.sleep(0.1)
+    assert len(list(Path(out_dir).glob("v*"))) == 1
+    table.commit(_writes(spark, updates[-1:]), Batch("stream", 3))
+    assert_same_rows(table.read(), _merged_one_by_one([], updates))
+
+
+def test_a_read_starts_no_job_and_lists_no_long_folded_batches(spark, out_dir, monkeypatch):
+    table = CrewTable(spark, out_dir)
+    for number in (0, 1500, 2500):
+        table.commit(_writes(spark, [_update(number, id_no=None)]), Batch("stream", number))
+    before_compaction = table.read()
+    table.compact()
+    table.commit(_writes(spark, [_update(2501)]), Batch("stream", 2501))
+
+    names, listed, tracker = files.names, [], spark.sparkContext.statusTracker()
+    monkeypatch.setattr(files, "names", lambda session, folder: listed.append(folder) or names(session, folder))
+    last_job = max(tracker.getJobIdsForGroup())
+    current = table.read()
+    assert max(tracker.getJobIdsForGroup()) == last_job
+    assert [folder.rpartition("/")[2] for folder in listed if "span=" in folder] == ["span=2"]
+    assert (before_compaction.count(), current.count()) == (3, 4)
 
 
 def test_a_file_landed_twice_doesnt_double_a_key(spark, tmp_path, out_dir):
