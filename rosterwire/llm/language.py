@@ -20,6 +20,7 @@ from rosterwire.llm.frames import map_batches, valid_text, with_computed
 from rosterwire.llm.training import labelled_sample
 
 UNDETERMINED = "und"
+MIN_NEARNESS = 0.4
 
 _ORDERS = (2, 3, 4)
 # Turns all ASCII but letters into zero bytes, which then stand for the edges of words.
@@ -57,7 +58,7 @@ def _ngram_counts(texts: pa.Array, hash_bits: int) -> np.ndarray:
 
 def _row_bytes(hash_bits: int) -> int:
     """The number of text bytes that take as much working memory as one vector."""
-    return 2**hash_bits // 4
+    return 2**hash_bits // 6
 
 
 def _in_slices(texts: pa.Array, hash_bits: int) -> Iterator[pa.Array]:
@@ -69,7 +70,7 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
-    return _unit_rows(np.sqrt(_ngram_counts(texts, len(idf).bit_length() - 1).astype(np.float32)) * idf)
+    return _unit_rows(np.log1p(_ngram_counts(texts, len(idf).bit_length() - 1).astype(np.float32)) * idf)
 
 
 def _inverse_frequencies(texts: DataFrame, hash_bits: int) -> np.ndarray:
@@ -126,8 +127,8 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         centroids_per_language: int = 4,
-        hash_bits: int = 13,
-        max_sample_rows: int = 2000,
+        hash_bits: int = 14,
+        max_sample_rows: int = 1200,
         max_sample_bytes: int = 16 * 1024 * 1024,
         id_col: str = "doc_id",
         text_col: str = "text",
@@ -165,7 +166,7 @@ class LanguageModel:
         languages = np.where(lettered, self.languages[cosines.argmax(1)], UNDETERMINED)
         return struct_array(lang_pred=languages, score=scores, rejected=scores <= min_nearness * typical)
 
-    def identify(self, docs: DataFrame, min_nearness: float = 0.5, text_col: str = "text") -> DataFrame:
+    def identify(self, docs: DataFrame, min_nearness: float = MIN_NEARNESS, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected`` from each whole text, replacing columns of these names.
 
         The score is the cosine to the nearest centroid; a tie goes to the language that sorts first. A text is
@@ -182,7 +183,7 @@ class LanguageModel:
             row_bytes=_row_bytes(len(self.idf).bit_length() - 1),
         )
 
-    def drop_rejected(self, docs: DataFrame, min_nearness: float = 0.5, text_col: str = "text") -> DataFrame:
+    def drop_rejected(self, docs: DataFrame, min_nearness: float = MIN_NEARNESS, text_col: str = "text") -> DataFrame:
         """The rows that :meth:`identify` doesn't reject, with all their columns unchanged."""
         packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
         return self.identify(packed, min_nearness).where(~F.col("rejected")).select("row.*")
