@@ -8,6 +8,8 @@
    counts and a spanning forest, never the pairs.
 4. In a neighbourhood of several blocks, the nodes very close to one pivot are similar to each other by the triangle
    inequality. They form a clique whose links are counted without comparing anything.
+5. A neighbourhood that still has many blocks, as a passage shared by unrelated documents causes, is split into
+   families. Similar texts must share one of their rarest n-grams (Bayardo et al., 2007), so no link is lost.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterwire.llm.arrays import list_array, struct_array
@@ -25,8 +27,10 @@ from rosterwire.operators.components import component_roots
 from rosterwire.operators.skew import summary_per_key
 from rosterwire.workspace import materialize, temporary_steps
 
-# In place of a leader or a clique; nodes are never negative.
+# In place of a leader, a clique or a family; nodes are never negative.
 _NONE = -1
+# Finding families shuffles about as much as sending each text to this many blocks does.
+_BLOCKS_WORTH_SPLITTING = 8
 
 
 def _components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -141,7 +145,7 @@ class JaccardJoin:
         distinct = by_text.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike)
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        candidates = self._with_cliques(self._candidates(docs, nodes))
+        candidates = self._with_families(self._with_cliques(self._candidates(docs, nodes)))
         in_cliques = candidates.where(F.col("clique") != _NONE).select("node", "clique", "copies")
         totals = summary_per_key(in_cliques, ["clique"], F.sum("copies").alias("total")).hint("merge")
         certain = in_cliques.join(totals, "clique").select("node", "clique", F.col("total") - F.col("copies"))
@@ -195,6 +199,38 @@ class JaccardJoin:
         cliques = compared.select("node", F.when(F.col("is_close"), F.col("clique")).alias("clique"))
         return materialize(candidates.join(cliques.hint("merge"), "node", "left").fillna({"clique": _NONE}))
 
+    def _with_families(self, candidates: DataFrame) -> DataFrame:
+        """Add the leaders under which each node is ``split`` off, if any, and its ``family`` there."""
+        members = candidates.select("node", "load", "clique", self._neighbourhoods())
+        loads = members.where(F.col("clique") == _NONE).groupBy("leader").agg(F.sum("load").alias("total"))
+        flooded = materialize(loads.where(F.col("total") > _BLOCKS_WORTH_SPLITTING).select("leader"))
+        if flooded.isEmpty():
+            return candidates.withColumns({"split": F.array().cast("array<long>"), "family": F.col("node")})
+
+        in_floods = members.join(flooded.hint("merge"), "leader")
+        split = in_floods.groupBy("node").agg(F.collect_list("leader").alias("split"))
+        marked = materialize(candidates.join(split.hint("merge"), "node", "left"))
+        rarest = materialize(self._rarest_ngrams(marked.where(F.col("split").isNotNull())))
+        holders = summary_per_key(rarest, ["ngram"], F.min("node").alias("peer")).hint("merge")
+        roots = component_roots(rarest.join(holders, "ngram"), "node", "peer").hint("merge")
+        return materialize(marked.join(roots, "node", "left").withColumn("family", F.coalesce("root", "node")))
+
+    def _rarest_ngrams(self, nodes: DataFrame) -> DataFrame:
+        """The rarest n-grams of each node, one more than a similar node may lack, as far as another has them too."""
+
+        def list_ngrams(texts: pa.Array) -> pa.StructArray:
+            sets = ngram_sets(texts, self.n)
+            return struct_array(ngrams=list_array(np.concatenate(sets).view(np.int64), np.array(list(map(len, sets)))))
+
+        listed = with_computed(nodes, list_ngrams, "ngrams ARRAY<BIGINT>", F.col("text"))
+        size = F.size("ngrams").cast("long").alias("size")
+        ngrams = materialize(listed.select("node", size, F.explode_outer("ngrams").alias("ngram")))
+        counted = ngrams.join(summary_per_key(ngrams, ["ngram"], F.count("*").alias("n")).hint("merge"), "ngram")
+        lacking = 1 - self._threshold
+        n_rarer = F.row_number().over(Window.partitionBy("node").orderBy("n", "ngram")) - 1
+        is_rare = n_rarer.cast("long") * lacking.denominator <= F.col("size") * lacking.numerator
+        return counted.withColumn("is_rare", is_rare).where("is_rare AND n > 1").select("node", "ngram")
+
     @staticmethod
     def _neighbourhoods() -> Column:
         return F.explode(F.array_remove(F.array_distinct("leaders"), _NONE)).alias("leader")
@@ -208,12 +244,15 @@ class JaccardJoin:
 
         A neighbourhood's largest clique gets blocks of its own, after the loose ones, which never meet each other.
         """
-        members = candidates.select("*", self._neighbourhoods())
-        parts = members.groupBy("leader", "clique").agg(F.sum(F.col("load").cast("decimal(24, 12)")).alias("load"))
+        family = F.when(F.array_contains("split", F.col("leader")), F.col("family")).otherwise(_NONE)
+        members = candidates.select("*", self._neighbourhoods()).withColumn("family", family)
+        group, load = ["leader", "family"], F.col("load").cast("decimal(24, 12)")
+        parts = members.groupBy(*group, "clique").agg(F.sum(load).alias("load"), F.count("*").alias("n"))
         largest = F.max(F.when(F.col("clique") != _NONE, F.struct("load", "clique"))).alias("core")
         core_load = F.coalesce("core.load", F.lit(0))
-        layouts = summary_per_key(parts, ["leader"], F.sum("load").alias("total"), largest).select(
-            "leader",
+        sums = summary_per_key(parts, group, F.sum("load").alias("total"), F.sum("n").alias("n"), largest)
+        layouts = sums.where(F.col("n") > 1).select(
+            *group,
             F.col("core.clique").alias("core"),
             F.ceil(F.col("total") - core_load).cast("int").alias("n_loose"),
             F.ceil(core_load).cast("int").alias("n_core"),
@@ -222,15 +261,15 @@ class JaccardJoin:
         draw = F.xxhash64("node")
         block = F.when(in_core, n_loose + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_loose)).alias("block")
         partners = F.sequence(F.lit(0), F.when(in_core, n_loose).otherwise(n_loose + n_core) - 1)
-        placed = members.join(layouts.where(n_loose > 0).hint("merge"), "leader")
-        carried = "leader", "node", "copies", "clique", "leaders", "text"
+        placed = members.join(layouts.where(n_loose > 0).hint("merge"), group)
+        carried = *group, "node", "copies", "clique", "leaders", "text"
         dealt = placed.select(*carried, block, F.explode(partners).alias("partner"))
         tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
         def verify(tile: pa.Table) -> pa.Table:
             return self._verify(tile.sort_by("node"))
 
-        return tiles.groupBy("leader", "low", "high").applyInArrow(verify, "node BIGINT, peer BIGINT, n_links BIGINT")
+        return tiles.groupBy(*group, "low", "high").applyInArrow(verify, "node BIGINT, peer BIGINT, n_links BIGINT")
 
     def _verify(self, members: pa.Table) -> pa.Table:
         left, right = _candidate_pairs(members)

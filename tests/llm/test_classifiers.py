@@ -54,7 +54,9 @@ def test_gradients_of_the_recurrent_network():
     _assert_gradients(lambda: recurrent.Pass(weights, inputs).logits @ factors, arrays, gradients)
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.document_quality, "quality"), (queries.document_toxicity, "toxic")])
+@pytest.mark.parametrize(("query", "label"), [
+    (queries.document_quality, "quality"), (queries.document_toxicity, "toxic"),
+])
 def test_held_out_accuracy_on_the_ready_made_documents(spark, given_dir, query, label):
     truth = {row["doc_id"]: row[label] for row in table_rows(given_dir("sf0.1"), "labels")}
     found = rows_of(query(spark, given_dir("sf0.1")))
@@ -88,7 +90,8 @@ def _scores(spark, classifier, texts: list[str]) -> list[dict]:
     assert [row["text"] for row in found] == [row["text"] for row in rows]
     corpus.assert_extras_kept(found, replaced=("score",))
     scores = {row["text"] or "": row["score"] for row in found}
-    assert all(0 <= row["score"] <= 1 and row["score"] == pytest.approx(scores[row["text"] or ""], 1e-4) for row in found)
+    for row in found:
+        assert 0 <= row["score"] <= 1 and row["score"] == pytest.approx(scores[row["text"] or ""], 1e-4)
     return found[: len(texts)]
 
 

@@ -6,10 +6,11 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from rosterwire.llm.jaccard_join import JaccardJoin
 from rosterwire.llm.minhash import Banding
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.llm import corpus
 
 
@@ -49,7 +50,7 @@ def rows() -> list[dict]:
     return corpus.numbered(texts) + corpus.odd_documents()
 
 
-@pytest.mark.parametrize("block_rows", [8, 1024])
+@pytest.mark.parametrize("block_rows", [3, 1024])
 def test_classes_and_link_counts_equal_brute_force_however_groups_are_split(spark, rows, block_rows):
     assert_same_rows(JaccardJoin(block_rows=block_rows).classes(corpus.frame(spark, rows)), _brute_force(rows))
 
@@ -62,19 +63,36 @@ def test_the_lowest_id_of_each_class_stays(spark, rows):
     assert kept.columns == corpus.frame(spark, []).columns
 
 
-def test_a_flood_of_close_copies_is_linked_without_comparing_pairs(spark, monkeypatch):
-    template = corpus.prose(random.Random(2), 300)
-    docs = corpus.frame(spark, corpus.numbered([f"{template} {number}" for number in range(1500)]))
-    verified, compared = JaccardJoin._verified, []
+@pytest.fixture
+def n_compared(monkeypatch) -> list[int]:
+    """Takes note of how many rows each join sends to be compared."""
+    apply, counts = GroupedData.applyInArrow, []
+
+    def count_and_apply(tiles, *arguments):
+        counts.append(sum(row["count"] for row in tiles.count().collect()))
+        return apply(tiles, *arguments)
 
-    def counting(join, candidates):
-        compared.append(verified(join, candidates).count())
-        return verified(join, candidates)
+    monkeypatch.setattr(GroupedData, "applyInArrow", count_and_apply)
+    return counts
 
-    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+
+def test_a_flood_of_close_copies_is_linked_without_comparing_pairs(spark, n_compared):
+    template = corpus.prose(random.Random(2), 300)
+    docs = corpus.frame(spark, corpus.numbered([f"{template} {number}" for number in range(1500)]))
     classes = JaccardJoin(block_rows=100).classes(docs)
     assert classes.groupBy("class_id", "n_links").count().collect() == [(0, 1499, 1500)]
-    assert compared == [0]
+    assert n_compared == [0]
+
+
+def test_a_flood_of_unrelated_texts_with_a_common_passage_is_split(spark, n_compared):
+    chance = random.Random(3)
+    passage = corpus.prose(chance, 80)
+    texts = [f"{passage} {corpus.prose(chance, 20)}" for _ in range(1200)]
+    docs = corpus.frame(spark, corpus.numbered([*texts, f"{texts[7]} more"]))
+    linked = JaccardJoin(block_rows=2).classes(docs).where("n_links > 0")
+    assert sorted(linked.collect()) == [(7, 7, 1), (1200, 7, 1)]
+    # Unsplit, every text would go to some 600 blocks. What remains comes from small buckets.
+    assert n_compared[0] < 20 * len(texts)
 
 
 def test_bands_find_pairs_as_often_as_the_formula_says():

@@ -34,7 +34,8 @@ def test_recall_and_exact_scores_on_the_ready_made_embeddings(spark, given_dir):
     found = rows_of(nearest_embeddings(spark, given_dir("sf0.1")))
     queries = [vec_id for vec_id in vectors if vec_id % 50 == 0]
     assert len(found) == 5 * len(queries)
-    assert sum(len({*_ranked(found, query)} & {*_brute_force(vectors, query, 5)}) for query in queries) >= 0.9 * len(found)
+    n_right = sum(len({*_ranked(found, query)} & {*_brute_force(vectors, query, 5)}) for query in queries)
+    assert n_right >= 0.9 * len(found)
     for row in found:
         assert row["score"] == pytest.approx(_cosine(vectors[row["query_id"]], vectors[row["vec_id"]]), abs=1e-14)
 

@@ -66,11 +66,13 @@ def test_removal_equals_counting_every_window(spark, window, bucket_pieces):
         *(corpus.edited(chance, original, n_edits) for n_edits in (0, 0, 1, 2, 3, 5, 8) * 4),
         *(f"{corpus.prose(chance, 40)} {common} {corpus.prose(chance, 40)}" for _ in range(150)),
         *(f"1{exact}2", f"3{exact}4", f"5{too_short}6", f"7{too_short}8", split, split[:-1], split[-1:]),
-        *("=" * window, "-" * (window + 1), "+*" * 2000, noise(window + 50) * 2, f"é{common[::-1]}", f"©{common[::-1]}"),
+        *("=" * window, "-" * (window + 1), "+*" * 2000, noise(window + 50) * 2),
+        *(f"é{common[::-1]}", f"©{common[::-1]}"),
     ]
     rows = corpus.numbered(texts) + corpus.odd_documents()
     found = rows_of(remove_repeats(corpus.frame(spark, rows), window, bucket_pieces=bucket_pieces))
-    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter((row["doc_id"], row["text"]) for row in rows)
+    given, returned = (Counter((row["doc_id"], row["text"]) for row in side) for side in (rows, found))
+    assert given == returned
     corpus.assert_extras_kept(found, replaced=("kept",))
     for row, expected in zip(found, without_repeats([row["text"] for row in found], window)):
         assert (row["removed"], row["kept"]) == (expected["removed"], expected["kept"]), row["doc_id"]

@@ -70,12 +70,13 @@ def test_files_hold_every_row_in_id_order(spark, out_dir, configure):
     write_token_files(corpus.frame(spark, rows), out_dir, _tokenizer_file(), end_id=1, block_tokens=3000)
 
     stored = sorted(rows_of(read_token_files(spark, out_dir)), key=lambda row: row["start"])
-    expected = [(row["doc_id"], [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]) for row in rows]
+    encoded = (tokenizer.encode(row["text"] or "", add_special_tokens=False) for row in rows)
+    expected = [(row["doc_id"], [*encoding.ids, 1]) for row, encoding in zip(rows, encoded)]
     assert sorted(((row["doc_id"], row["ids"]) for row in stored), key=str) == sorted(expected, key=str)
     assert [row["doc_id"] for row in stored] == [None, None, *sorted(n for n, _ in expected if n is not None)]
     assert [row["start"] + row["n_tokens"] for row in stored] == np.cumsum([len(row["ids"]) for row in stored]).tolist()
 
-    some = sorted(rows_of(read_token_files(spark, out_dir, id_range=(13, 41), packed=True)), key=lambda row: row["start"])
+    some = rows_of(read_token_files(spark, out_dir, id_range=(13, 41), packed=True).orderBy("start"))
     wanted = [row for row in stored if 13 <= (row["doc_id"] or 0) <= 41]
     assert some == [row | {"ids": np.array(row["ids"], "<u4").tobytes()} for row in wanted]
     with pytest.raises(AnalysisException, match="already exists"):
