@@ -112,7 +112,9 @@ class Feed:
         return replace(self, n_tasks=n_tasks) if n_tasks > 1 and n_bytes < cores * _BYTES_THAT_FILL_A_CORE else self
 
 
-def landed_feed(spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2), charset: str = "UTF-8") -> Feed:
+def landed_feed(
+    spark: SparkSession, data_dir: str, endpoints: tuple[int, ...] = (1, 2), charset: str = "UTF-8"
+) -> Feed:
     """The feed of a data folder: ``queue_text`` is endpoint 1 and ``queue_bytes`` endpoint 2."""
     bodies = {1: "text", 2: "bytes"}
     sources = (Source(number, input_path(data_dir, f"queue_{bodies[number]}"), bodies[number]) for number in endpoints)
