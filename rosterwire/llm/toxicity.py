@@ -28,6 +28,7 @@ from rosterwire.llm.arrays import (
     struct_array,
 )
 from rosterwire.llm.frames import valid_text, with_computed
+from rosterwire.llm.minhash import ngram_sets
 from rosterwire.llm.training import (
     Weights,
     balanced_batch,
@@ -119,13 +120,12 @@ def _vocabulary(texts: pa.Array, labels: np.ndarray, kind: str) -> tuple[np.ndar
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:
     """Which texts share neither of two min-hashes with an earlier one. Copies would make their words seem telling."""
-    ngrams, counts = Words.find(texts, ALPHANUMERIC).ngram_hashes(5)
-    is_first = np.ones(len(texts), bool)
-    filled = np.flatnonzero(counts)
-    for hashes in (ngrams, scramble(ngrams)):
-        lowest = np.minimum.reduceat(hashes, bounds_of(counts)[filled])
-        is_first[np.delete(filled, np.unique(lowest, return_index=True)[1])] = False
-    return is_first
+    seen, is_first = set(), []
+    for ngrams in ngram_sets(texts, 5):
+        lowest = {ngrams.min(), scramble(ngrams).min()} if len(ngrams) else set()
+        is_first.append(seen.isdisjoint(lowest))
+        seen |= lowest
+    return np.array(is_first, bool)
 
 
 class _Embedder:
