@@ -29,6 +29,7 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else 0 for b
 _MULTIPLIER = 2654435761
 _SLICE_BYTES = 64 * 1024
 _CLUSTERING_PASSES = 10
+_MIN_SUPPORT = 4
 _PREDICTION = "lang_pred STRING, score DOUBLE, rejected BOOLEAN"
 
 
@@ -102,12 +103,16 @@ def _cluster(vectors: np.ndarray, n_clusters: int) -> np.ndarray:
 
 
 def _centroids(vectors: np.ndarray, labels: np.ndarray, per_language: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids and their languages. A minor one that draws many texts of other languages stems from wrong labels."""
+    """Centroids and their languages.
+
+    One that draws hardly any texts, or many of other languages, stems from wrong labels. It is dropped unless it is
+    its language's main one.
+    """
     clusters = {language: _cluster(vectors[labels == language], per_language) for language in sorted(set(labels))}
     centroids = np.concatenate(list(clusters.values()))
     languages = np.array([language for language, own in clusters.items() for _ in own], object)
     nearest = (vectors @ centroids.T).argmax(1)
-    trusted = np.bincount(nearest, np.where(languages[nearest] == labels, 1, -2), len(centroids)) > 0
+    trusted = np.bincount(nearest, np.where(languages[nearest] == labels, 1, -2), len(centroids)) >= _MIN_SUPPORT
     trusted[np.unique(languages, return_index=True)[1]] = True
     return centroids[trusted], languages[trusted]
 
