@@ -8,6 +8,8 @@ give no rows.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from rosterwire.llm.language import LanguageModel
 from rosterwire.llm.mixing import mix, repeating_weights
 from rosterwire.llm.queries import SOURCE_WEIGHTS, read_table, write_and_verify_tokens
 from rosterwire.session import build_session
-from rosterwire.workspace import materialize, temporary_steps
+from rosterwire.workspace import temporary_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +71,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the data folder's documents through all stages, storing each result as Parquet for the next one.
 
-    The token files go to ``out_dir/tokens``, by default in a new folder below ``spark.checkpoint.dir``.
+    A stored result is removed as soon as the next one is complete. The token files go to ``out_dir/tokens``, by
+    default in a new folder below ``spark.checkpoint.dir``.
     """
-    *filters, (_, write) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with temporary_steps() as keep:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(write(spark, docs, sf_dir, out_dir))
+
+    def result_of(stages: list[Callable[[SparkSession, DataFrame, str], DataFrame]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        with temporary_steps() as keep:
+            return keep(stages[-1](spark, result_of(stages[:-1]), sf_dir))
+
+    *filters, write = (stage for _, stage in STAGES)
+    return result_of([*filters, partial(write, out_dir=out_dir)])
 
 
 def main() -> None:
