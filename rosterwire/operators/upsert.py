@@ -58,12 +58,13 @@ class Matching(NamedTuple):
     """What a merge will do, in terms of the key, ``write_order`` and ``create_time`` alone.
 
     ``winners`` are the writes that no later one replaces. ``overwritten`` has one row per table row that a
-    winner matches, and ``matched`` one per such winner, with the hint for joining it to something wide.
+    winner matches, and ``matched`` one per such winner, with the ``hint`` for joining it to something wide.
     """
 
     winners: DataFrame
     overwritten: DataFrame
     matched: DataFrame
+    hint: str
 
 
 def match_writes(table: DataFrame, writes: DataFrame) -> Matching:
@@ -73,7 +74,7 @@ def match_writes(table: DataFrame, writes: DataFrame) -> Matching:
     rows = table.select(*key, "create_time").join(winners.drop("create_time").hint(hint), key)
     # If all winners can be broadcast, so can the matched ones; otherwise these get a measurement of their own.
     overwritten, hint = (materialize(rows), hint) if hint == "broadcast" else materialize_for_join(rows)
-    return Matching(winners, overwritten, summary_per_key(overwritten, [*key, "write_order"]).hint(hint))
+    return Matching(winners, overwritten, summary_per_key(overwritten, [*key, "write_order"]).hint(hint), hint)
 
 
 def _split_by_message(table: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -112,11 +113,16 @@ def upsert(table: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply writes to a crew table; ``written`` marks the rows that they inserted or overwrote.
 
     The wide writes are shuffled once, and the wide table not at all unless the keys that really match are
-    too many to broadcast. Both inputs are read twice, so they should come straight from columnar files.
+    too many to broadcast; even then only its rows with one of their message ids are. Both inputs are read
+    several times, so they should come straight from columnar files.
     """
-    winners, overwritten, matched = match_writes(table, writes)
+    winners, overwritten, matched, hint = match_writes(table, writes)
     matched_keys = matched.select(*schema.KEY)
-    untouched = table.join(matched_keys, list(schema.KEY), "left_anti")
+    if hint == "broadcast":
+        untouched = table.join(matched_keys, list(schema.KEY), "left_anti")
+    else:
+        near, far = _split_by_message(table, overwritten)
+        untouched = far.unionByName(near.join(matched_keys, list(schema.KEY), "left_anti"))
     inserted = winners.join(matched_keys, list(schema.KEY), "left_anti")
     places = overwritten.unionByName(inserted).select("write_order", "create_time")
     written = places.join(writes.drop("create_time").hint("merge"), "write_order")

@@ -100,7 +100,7 @@ def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     key, names = list(schema.KEY), sorted(schema.VALUE_COLUMNS)
     writes = _writes(read_input(spark, data_dir, "crew_updates"), F.col("received_at"))
     table = read_crew_table(spark, data_dir)
-    winners, _, matched = match_writes(table, writes)
+    winners, _, matched, _ = match_writes(table, writes)
 
     # Only the table rows that have a winner's key are brought together with that winner's values.
     old = table.selectExpr(*key, f"struct({', '.join(nulls_for_empty(names))}) AS old").join(matched, key)

@@ -24,6 +24,15 @@ def test_a_block_removes_its_own_steps_and_no_others(spark):
     assert set(Path(shared_folder(spark)).iterdir()) == before
 
 
+def test_a_kept_result_outlasts_its_block_but_not_the_one_around_it(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with temporary_steps():
+        with temporary_steps() as keep:
+            kept = keep(materialize(spark.range(3)))
+        assert kept.count() == 3 and len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 @pytest.mark.parametrize(("n_chars", "hint"), [(10, "broadcast"), (4000, "merge")])
 def test_rows_that_are_small_only_on_disk_are_not_broadcast(spark, n_chars, hint):
     rows = spark.range(10_000).selectExpr(f"repeat('x', {n_chars}) AS value")
