@@ -156,7 +156,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
         pieces = materialize(_pieces(texts, window, anchor_sizes[0]))
         counted = summary_per_key(pieces, ["anchor"], F.sum(F.col("recurring").cast("int") + 1).alias("n"))
         shared = pieces.join(counted.where(F.col("n") > 1).hint("merge"), "anchor", "left_semi")
-        places = keep(shared.groupBy("id", "start", "size", "anchor", "piece").agg(F.count("*").alias("copies")))
+        places = keep(summary_per_key(shared, ["id", "start", "size", "anchor", "piece"], F.count("*").alias("copies")))
 
     example = F.min(F.struct("id", "start", "size")).alias("example")
     distinct = materialize(places.groupBy("piece", "anchor").agg(F.sum("copies").alias("copies"), example))
