@@ -152,7 +152,8 @@ class LanguageModel:
         usable = _has_letter(texts)
         if not usable.any():
             return cls(idf, np.zeros((1, len(idf)), np.float32), np.array([UNDETERMINED], object))
-        vectors = np.concatenate([_vectors(part, idf) for part in _in_slices(texts.filter(usable), hash_bits)])
+        rows = (row for part in _in_slices(texts.filter(usable), hash_bits) for row in _vectors(part, idf))
+        vectors = np.fromiter(rows, (np.float32, len(idf)), usable.sum())
         model = cls(idf, *_centroids(vectors, np.array(labels.to_pylist(), object)[usable], centroids_per_language))
 
         # Short texts have few n-grams and lie farther from every centroid, so each is judged among its like.
