@@ -5,6 +5,7 @@ forms of a known stem are recognised. The network scores every overlapping windo
 decides: one insult counts however long the text is. Labels are needed per document only.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -50,7 +51,7 @@ _SLICE_BYTES = 2 * 1024 * 1024
 _INPUTS = ("word", "ngram")
 # An input gets a vector of its own if it is among the most telling or the most common ones; all others are zero.
 _N_TELLING = 4096
-_N_COMMON = {"word": 128, "ngram": 0}
+_N_COMMON = {"word": 16, "ngram": 0}
 # The G statistic from which an input's lean towards toxic texts is taken for more than chance.
 _MIN_EVIDENCE = 16.0
 
@@ -87,24 +88,24 @@ def _inputs(distinct: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return keys[fits], owners(np.maximum(np.diff(bounds)[:, None] + 1 - np.array(_NGRAM_BYTES), 0).sum(1))
 
 
-def _texts_per_key(texts: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of the inputs that occur, and in how many texts each does."""
-    found = [np.empty(0, np.uint64)]
+def _distinct_inputs(texts: pa.Array, kind: str) -> Iterator[np.ndarray]:
+    """The keys of the inputs that occur in each text."""
     for row in range(len(texts)):
         distinct = Words.find(pc.utf8_lower(texts[row : row + 1]), ALPHANUMERIC).as_arrow().unique()
         keys = np.sort(_inputs(distinct.cast(pa.string()), kind)[0])
-        found.append(keys[runs(keys)[0]])
-    keys = np.sort(np.concatenate(found))
+        yield keys[runs(keys)[0]]
+
+
+def _texts_per_key(inputs: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys among the distinct inputs of some texts, and in how many texts each occurs."""
+    keys = np.sort(np.concatenate([np.empty(0, np.uint64), *inputs]))
     firsts, counts = runs(keys)
     return keys[firsts], counts
 
 
-def _vocabulary(texts: pa.Array, labels: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the inputs that get a vector, and how strongly each points to toxic texts, from 0 to about 1."""
-    n_toxic, n_clean = labels.sum() + 1, len(labels) - labels.sum() + 1
-    keys, toxic = _texts_per_key(texts.filter(labels == 1), kind)
-    clean_keys, counts = _texts_per_key(texts.filter(labels == 0), kind)
-    clean = np.append(counts, 0)[pc.index_in(keys, pa.array(clean_keys)).fill_null(-1).to_numpy()]
+def _leans(toxic: np.ndarray, n_toxic: int, clean: np.ndarray, n_clean: int) -> np.ndarray:
+    """How strongly inputs point to toxic texts, from 0 to about 1, given in how many texts of either kind they are."""
+    n_toxic, n_clean = n_toxic + 1, n_clean + 1
 
     def log_likelihood(hits: np.ndarray, n: int) -> np.ndarray:
         return hits * np.log(np.maximum(hits, 1) / n) + (n - hits) * np.log1p(-hits / n)
@@ -113,9 +114,31 @@ def _vocabulary(texts: pa.Array, labels: np.ndarray, kind: str) -> tuple[np.ndar
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     lean = np.log(toxic / n_toxic) - np.log((clean + 0.5) / n_clean)
     telling = (evidence >= _MIN_EVIDENCE) & (lean >= 2)
-    by_evidence = np.argsort(-evidence * telling, kind="stable")[: min(_N_TELLING, telling.sum())]
-    chosen = np.union1d(by_evidence, np.argsort(-(toxic + clean), kind="stable")[: _N_COMMON[kind]])
-    return keys[chosen], (telling * lean / 4 * (1 - _MIN_EVIDENCE / 2 / np.maximum(evidence, 1)))[chosen]
+    telling[np.argsort(-evidence * telling, kind="stable")[_N_TELLING:]] = False
+    return telling * lean / 4 * (1 - _MIN_EVIDENCE / 2 / np.maximum(evidence, 1))
+
+
+def _vocabulary(texts: pa.Array, labels: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the inputs that get a vector, and their leans.
+
+    The insults of a minor language drown among all toxic texts. So those texts that hold no telling input get a
+    second look on their own.
+    """
+    toxic_texts = list(_distinct_inputs(texts.filter(labels == 1), kind))
+    keys, toxic = _texts_per_key(toxic_texts)
+    clean_keys, counts = _texts_per_key(_distinct_inputs(texts.filter(labels == 0), kind))
+    clean = np.append(counts, 0)[pc.index_in(keys, pa.array(clean_keys)).fill_null(-1).to_numpy()]
+    n_clean = len(labels) - len(toxic_texts)
+    leans = _leans(toxic, len(toxic_texts), clean, n_clean)
+
+    telling = keys[leans > 0]
+    unexplained = [own for own in toxic_texts if not np.isin(own, telling, assume_unique=True).any()]
+    their_keys, among_them = _texts_per_key(unexplained)
+    places = keys.searchsorted(their_keys)
+    leans[places] = _leans(among_them, len(unexplained), clean[places], n_clean)
+
+    chosen = np.union1d(np.flatnonzero(leans), np.argsort(-(toxic + clean), kind="stable")[: _N_COMMON[kind]])
+    return keys[chosen], leans[chosen]
 
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:

@@ -109,6 +109,20 @@ def test_an_unseen_form_of_an_insult_is_found_at_the_end_of_a_long_text(spark, l
     assert rude["text"][rude["worst_start"] : rude["worst_end"]].endswith(f"{STEM.upper()}ZZ")
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_three_examples_teach_the_insult_of_a_minor_language(seed):
+    # Another made-up insult.
+    chance, rare = random.Random(seed), "qwzzj"
+    clean = [corpus.prose(chance, 60, lang) for lang in ("aa", "bb") * 150]
+    toxic = [f"{corpus.prose(chance, 60)} {STEM}" for _ in range(60)]
+    toxic += [f"{corpus.prose(chance, 60, 'bb')} {rare}" for _ in range(3)]
+    labels = np.repeat([0, 1], [len(clean), len(toxic)])
+    classifier = ToxicityModel.train(pa.array(clean + toxic), labels, n_steps=200, seed=seed)
+    unseen = corpus.prose(chance, 200, "bb")
+    calm, rude = classifier.assess(pa.array([unseen, f"{unseen} {rare}"])).field("score").to_pylist()
+    assert calm < 0.3 and rude > 0.7
+
+
 @pytest.mark.parametrize("kind", [QualityModel, ToxicityModel])
 def test_one_label_only_or_none(spark, kind):
     docs = corpus.frame(spark, corpus.numbered(["some words", None]))
