@@ -11,17 +11,19 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from typing import Self
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterwire.llm.arrays import list_array, merge_spans, owners, ranges, struct_array
-from rosterwire.llm.frames import with_computed
+from rosterwire.llm.frames import digest, with_computed
 from rosterwire.llm.words import ALPHANUMERIC, Words
+from rosterwire.operators.skew import summary_per_key
 from rosterwire.workspace import materialize
 
 _HITS = "ARRAY<STRUCT<start: INT, end: INT, first_word: INT, n_words: INT>>"
@@ -101,6 +103,31 @@ def _scanned(docs: DataFrame, text_col: str, items: DataFrame, window_words: int
     return with_computed(docs, lambda *arrays: scanner.value.scan(*arrays), _FINDINGS, *columns)
 
 
+def _nothing_found() -> dict[str, Column]:
+    return {"hits": F.array().cast(_HITS), "item_ids": F.array().cast("ARRAY<STRING>")}
+
+
+def _with_earlier_findings(docs: DataFrame, text_col: str, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """Add the ``hits`` and ``item_ids`` from these parts of a benchmark. A scan stores its findings, but no text."""
+    nothing = _nothing_found()
+    if not parts:
+        return docs.withColumns(nothing)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(text.alias("text")).withColumns(nothing)
+
+    def findings(items: DataFrame) -> DataFrame:
+        hit = _scanned(texts, "text", items, window_words).where(F.col("n_hit") > 0)
+        return materialize(hit.select(digest("text").alias("digest"), *nothing).distinct())
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    per_text = summary_per_key(reduce(DataFrame.union, map(findings, parts)), ["digest"], *gathered).hint("merge")
+    rows = docs.select(F.struct("*").alias("row"), digest(text).alias("digest")).join(per_text, "digest", "left")
+    marked = F.col("row")
+    for name, empty in nothing.items():
+        marked = marked.withField(name, F.coalesce(name, empty))
+    return rows.select(marked.alias("row")).select("row.*")
+
+
 def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -127,7 +154,8 @@ def with_contamination(
     stays, repeated ones too.
 
     The benchmark is measured first. If its windows add up to more than ``max_automaton_bytes``, each of which takes
-    some 40 bytes in every worker, it is dealt into parts that are scanned for in turn, with the same result.
+    some 40 bytes in every worker, it is dealt into parts that are scanned for in turn, with the same result. The
+    documents are then read once per part, and shuffled once.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -136,10 +164,9 @@ def with_contamination(
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(1, math.ceil(n_bytes * window_words / max_automaton_bytes))
 
-    found = docs.withColumns({"hits": F.array().cast(_HITS), "item_ids": F.array().cast("ARRAY<STRING>")})
-    for part in range(n_parts):
-        in_part = (F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) & (F.col("text") != "")
-        found = _scanned(materialize(found) if part else found, text_col, items.where(in_part), window_words)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    *earlier, last = (items.where((part == number) & (F.col("text") != "")) for number in range(n_parts))
+    found = _scanned(_with_earlier_findings(docs, text_col, earlier, window_words), text_col, last, window_words)
 
     share = Fraction(min_hit_share).limit_denominator(1_000_000)
     enough = F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator

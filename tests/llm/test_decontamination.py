@@ -6,7 +6,7 @@ import re
 import duckdb
 import pytest
 
-from rosterwire.llm import queries
+from rosterwire.llm import decontamination, queries
 from rosterwire.llm.decontamination import with_contamination
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -41,7 +41,7 @@ def _brute_force(text: str | None, items: list[tuple]) -> dict:
     }
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [2**23, 5000])
+@pytest.mark.parametrize("max_automaton_bytes", [2**23, 5000, 1500])
 def test_hits_and_their_places_equal_brute_force(spark, max_automaton_bytes):
     chance = random.Random(6)
     question, other = corpus.prose(chance, 30, "bb"), corpus.prose(chance, 20, "cc")
@@ -64,6 +64,23 @@ def test_hits_and_their_places_equal_brute_force(spark, max_automaton_bytes):
         assert row == row | _brute_force(row["text"], items)
 
 
+def test_the_scans_for_a_large_benchmark_store_only_distinct_findings(spark, monkeypatch):
+    chance, stored, materialize = random.Random(3), [], decontamination.materialize
+    items = [(item_id, corpus.prose(chance, 20)) for item_id in range(12)]
+    rows = corpus.numbered([text for _, text in items] * 30 + [corpus.prose(chance, 50) for _ in range(100)])
+
+    def store(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    benchmark = corpus.frame(spark, items, "item_id BIGINT, text STRING")
+    found = with_contamination(corpus.frame(spark, rows), benchmark, max_automaton_bytes=6000)
+    assert found.where("contaminated").count() == 30 * len(items)
+    assert len(stored) > 1 and all("text" not in step.columns for step in stored)
+    assert sum(step.count() for step in stored) <= len(items)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     benchmark = corpus.frame(spark, [], "item_id BIGINT, text STRING")
     found = with_contamination(corpus.frame(spark, corpus.numbered(["two words"])), benchmark)
