@@ -59,7 +59,7 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    mirror_database(spark, load_database(spark, arguments.settings), arguments.table)
+    mirror_database(spark, load_database(spark, arguments.settings), arguments.table, arguments.margin_seconds)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -94,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     mirror = commands.add_parser("mirror", help="copy what is new in the database's crew table to a Parquet table")
     mirror.add_argument("settings", help="a TOML settings file with a [database] section")
     mirror.add_argument("table", help="the copy's folder")
+    mirror.add_argument("--margin-seconds", type=int, default=600, help="more than any transaction of the feed takes")
     mirror.set_defaults(command=_mirror)
 
     run = commands.add_parser("run", help="run one job over a data folder")

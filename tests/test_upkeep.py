@@ -73,3 +73,19 @@ def test_a_mirror_follows_writes_and_keeps_repeats_and_untouched_twins(spark, tm
         insert("NULL", 2)
         assert mirrored() == ["A2", "A3", "B3", "B3", "None2", "None3", "None3"]
         assert mirrored() == ["A2", "A4", "B4", "B4", "None2", "None4", "None4"]
+
+
+def test_a_margin_lets_a_mirror_find_rows_that_were_committed_behind_later_ones(spark, tmp_path, out_dir):
+    source = DatabaseTable(spark, embedded_database(spark, str(tmp_path / "database")))
+    columns = "messagesequenceid, flight_id, mm_leg_id, id_no, create_time, update_time"
+    old, late, newest = (f"TIMESTAMP('2024-01-01 {time}')" for time in ("08:00:00", "11:59:30", "12:00:00"))
+    with Connection(spark, source.database) as connection:
+        for id_no, stamp in [("A", old), ("B", old), ("C", newest)]:
+            connection.run(f"INSERT INTO crew ({columns}) VALUES ('1', 'F', 'L', '{id_no}', {stamp}, {stamp})")
+        mirror_database(spark, source.database, out_dir)
+        connection.run(f"INSERT INTO crew ({columns}) VALUES ('1', 'F', 'L', 'D', {late}, {late})")
+        connection.run(f"UPDATE crew SET post = 'PILOT', update_time = {late} WHERE id_no = 'B'")
+    assert mirror_database(spark, source.database, out_dir).count() == 3
+    mirror = mirror_database(spark, source.database, out_dir, margin_seconds=60)
+    assert_same_rows(mirror, rows_of(source.read()), ignore=["run_no"])
+    assert {row["id_no"]: row["run_no"] for row in rows_of(mirror)} == {"A": 1, "B": 3, "C": 3, "D": 3}
