@@ -56,11 +56,12 @@ def crew_feed_restart(
         if not crashed_in:
             raise
     runner.run(feed.stream(), handle_backlog(ingest, limit, out), out)
-    batches = ingest.counts.batches()
+    last_ids = ingest.counts.last_batch_ids()
     runner.run(feed.stream(), handle_backlog(ingest, limit, out), out)
-    if ingest.counts.batches() != batches:
+    if ingest.counts.last_batch_ids() != last_ids:
         raise RuntimeError("a start without new input wrote a batch")
-    report(spark, out, batches=len(batches), crashed_in_batch=min(crashed_in, default=None))
+    n_batches = sum(last_id + 1 for last_id in last_ids.values())
+    report(spark, out, batches=n_batches, crashed_in_batch=min(crashed_in, default=None))
     return table.read_written()
 
 

@@ -1,17 +1,20 @@
 """Tables that a stream writes batch by batch, and that a repeated batch doesn't change."""
 
 import json
+import logging
 import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterwire import files
-from rosterwire.sinks.parquet import CHANGES, latest_version, next_version, read_folders, write_once
+from rosterwire.sinks.parquet import CHANGES, latest_version, next_version, read_folders, versions_up_to, write_once
+
+log = logging.getLogger(__name__)
 
 COMPACT_EVERY = 500
 GRACE_SECONDS = 24 * 3600
@@ -30,66 +33,37 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _BatchFolders:
+class _ChangeLog:
+    """One folder per batch, in spans of a thousand, so that the recent ones are found without listing the old."""
+
     spark: SparkSession
     path: str
     row_schema: str
-    file_format: ClassVar[str] = "parquet"
+    file_format: str
 
-    def _folder(self, batch: Batch) -> str:
-        return f"{self.path}/stream_id={batch.stream_id}/batch_id={batch.batch_id}"
+    def folder(self, batch: Batch) -> str:
+        span = batch.batch_id // _BATCHES_PER_SPAN
+        return f"{self.path}/stream_id={batch.stream_id}/span={span}/batch_id={batch.batch_id}"
 
     def _values(self, folder: str, column: str) -> list[str]:
         return [name.partition("=")[2] for name in files.names(self.spark, folder) if name.startswith(f"{column}=")]
 
     def holds(self, batch: Batch) -> bool:
-        return files.exists(self.spark, self._folder(batch))
+        return files.exists(self.spark, self.folder(batch))
 
     def append(self, rows: DataFrame, batch: Batch) -> files.OwnFolder | None:
         """Write a batch and return its new folder, unless it is there already."""
         if not self.holds(batch):
-            return write_once(rows, self._folder(batch), file_format=self.file_format)
+            return write_once(rows, self.folder(batch), file_format=self.file_format)
         # A streaming aggregation saves its state as it is read, so even a repeated batch has to be read.
         rows.write.format("noop").mode("append").save()
         return None
 
     def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
-        return self.spark.read.load([self._folder(batch) for batch in batches], self.file_format, self.row_schema)
-
-
-class BatchLog(_BatchFolders):
-    """An append-only table with one folder per micro-batch, so each batch is appended exactly once."""
-
-    def batches(self) -> list[Batch]:
-        return sorted(
-            Batch(stream_id, int(batch_id))
-            for stream_id in self._values(self.path, "stream_id")
-            for batch_id in self._values(f"{self.path}/stream_id={stream_id}", "batch_id")
-        )
-
-    def read(self) -> DataFrame:
-        """All rows, with the ``stream_id`` and ``batch_id`` that appended them."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.load(paths, self.file_format, f"{self.row_schema}, stream_id STRING, batch_id BIGINT")
-
-
-class FigureLog(BatchLog):
-    """A batch log of a few figures per batch. They are kept as JSON, which takes no Spark job to write."""
-
-    file_format = "json"
-
-    def note(self, records: Iterable[dict], batch: Batch) -> None:
-        prepared = files.hidden_sibling(self._folder(batch))
-        files.rewrite_text(self.spark, f"{prepared}/figures.json", "\n".join(map(json.dumps, records)))
-        files.move_into_place(self.spark, prepared, self._folder(batch))
-
-
-class _ChangeLog(_BatchFolders):
-    """Keeps batches in spans of a thousand, so that the recent ones are found without listing the old."""
-
-    def _folder(self, batch: Batch) -> str:
-        span = batch.batch_id // _BATCHES_PER_SPAN
-        return f"{self.path}/stream_id={batch.stream_id}/span={span}/batch_id={batch.batch_id}"
+        """The rows of these batches, each with its ``stream_id`` and ``batch_id``."""
+        columns = f"{self.row_schema}, stream_id STRING, span BIGINT, batch_id BIGINT"
+        folders = [self.folder(batch) for batch in batches]
+        return self.spark.read.load(folders, self.file_format, columns, basePath=self.path).drop("span")
 
     def batches_after(self, last: Mapping[str, int]) -> list[Batch]:
         found = []
@@ -102,21 +76,31 @@ class _ChangeLog(_BatchFolders):
 
 
 class LiveTable(ABC):
-    """A keyed table that is current after every batch although a batch only writes its own rows.
+    """A table that is current after every batch although a batch only writes its own rows.
 
     It consists of its newest snapshot and the changes logged since, which subclasses know how to merge. It compacts
-    itself once ``compact_every`` batches wait. What a compaction has replaced is removed when readers have had
-    ``grace_seconds`` to finish with it, provided that this object wrote it; folders of earlier runs are left alone.
+    itself, beside the stream, once ``compact_every`` batches wait. What a compaction has replaced is removed when
+    readers have had ``grace_seconds`` to finish with it, provided that this object wrote it; folders of earlier runs
+    are left alone.
     """
 
+    _change_format = "parquet"
+    _replaces_snapshots = True
+
     def __init__(
-        self, spark: SparkSession, path: str, change_schema: str, compact_every: int, grace_seconds: float
+        self,
+        spark: SparkSession,
+        path: str,
+        change_schema: str,
+        compact_every: int = COMPACT_EVERY,
+        grace_seconds: float = GRACE_SECONDS,
     ) -> None:
         self.spark = spark
         self.path = path
-        self._changes = _ChangeLog(spark, f"{path}/{CHANGES}", change_schema)
+        self._changes = _ChangeLog(spark, f"{path}/{CHANGES}", change_schema, self._change_format)
         self._compact_every, self._grace_seconds = compact_every, grace_seconds
         self._compacting, self._bookkeeping = threading.Lock(), threading.Lock()
+        self._background = ThreadPoolExecutor(1, "compaction")
         self._waiting: set[Batch] | None = None
         self._own_changes: dict[Batch, files.OwnFolder] = {}
         self._own_snapshots: list[files.OwnFolder] = []
@@ -124,27 +108,44 @@ class LiveTable(ABC):
 
     @abstractmethod
     def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
-        """The snapshot that results from applying the changes to the one at a path; either may be absent."""
+        """The rows that result from applying the changes to the snapshot at a path; either may be absent."""
+
+    def _next_snapshot(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
+        return self._merge(snapshot, changes)
+
+    def _read_changes(self, batches: list[Batch]) -> DataFrame | None:
+        return self._changes.read_batches(batches).drop("stream_id", "batch_id") if batches else None
 
     def _listed(self) -> tuple[str | None, dict[str, int], list[Batch]]:
-        """The newest snapshot's path, each stream's last batch in it, and the batches that it lacks."""
+        """The newest snapshot's path, each stream's last batch in it or after it, and the batches that it lacks."""
         snapshot = latest_version(self.spark, self.path)
         included = {}
         if snapshot and files.exists(self.spark, f"{snapshot}/{_INCLUDED}"):
             included = json.loads(files.read_text(self.spark, f"{snapshot}/{_INCLUDED}"))
-        return snapshot, included, self._changes.batches_after(included)
+        recent = self._changes.batches_after(included)
+        return snapshot, included | {batch.stream_id: batch.batch_id for batch in recent}, recent
 
     def _parts(self) -> tuple[str | None, DataFrame | None]:
         snapshot, _, recent = self._listed()
-        return snapshot, self._changes.read_batches(recent) if recent else None
+        return snapshot, self._read_changes(recent)
+
+    def batches(self) -> list[Batch]:
+        """The batches that wait for a compaction."""
+        return self._listed()[2]
+
+    def last_batch_ids(self) -> dict[str, int]:
+        """The number of each stream's last batch, whether it waits or is folded."""
+        return self._listed()[1]
 
     def commit(self, changes: DataFrame, batch: Batch) -> None:
         """Make a batch of changes visible, all at once. Committing it again changes nothing, even once it is folded."""
-        folder = self._changes.append(changes, batch)
+        self._after_commit(self._changes.append(changes, batch), batch)
+
+    def _after_commit(self, new_folder: files.OwnFolder | None, batch: Batch) -> None:
         with self._bookkeeping:
-            self._waiting = set(self._listed()[2]) if self._waiting is None else self._waiting
-            if folder:
-                self._own_changes[batch] = folder
+            self._waiting = set(self.batches()) if self._waiting is None else self._waiting
+            if new_folder:
+                self._own_changes[batch] = new_folder
                 self._waiting.add(batch)
             is_due = len(self._waiting) >= self._compact_every
             if is_due:
@@ -158,7 +159,11 @@ class LiveTable(ABC):
         return self._merge(*self._parts())
 
     def _compact_unattended(self) -> None:
-        self.compact()
+        def log_failure(compaction: Future) -> None:
+            if error := compaction.exception():
+                log.error("%s stays as it is until its next compaction, since this one failed: %s", self.path, error)
+
+        self._background.submit(self.compact).add_done_callback(log_failure)
 
     def compact(self) -> None:
         """Fold the changes so far into a new snapshot. Streams and readers may go on meanwhile."""
@@ -166,15 +171,15 @@ class LiveTable(ABC):
             version = next_version(self.spark, self.path)
             snapshot, included, recent = self._listed()
             if recent or not snapshot:
-                included |= {batch.stream_id: batch.batch_id for batch in recent}
-                merged = self._merge(snapshot, self._changes.read_batches(recent) if recent else None)
-                self._retire(write_once(merged, version, side_files={_INCLUDED: json.dumps(included)}), included)
+                rows = self._next_snapshot(snapshot, self._read_changes(recent))
+                self._retire(write_once(rows, version, side_files={_INCLUDED: json.dumps(included)}), included)
         self._remove_expired()
 
     def _retire(self, snapshot: files.OwnFolder, included: Mapping[str, int]) -> None:
         with self._bookkeeping:
             folded = [batch for batch in self._own_changes if batch.batch_id <= included.get(batch.stream_id, -1)]
-            replaced, self._own_snapshots = [*self._own_snapshots, *map(self._own_changes.pop, folded)], [snapshot]
+            replaced = [*self._own_snapshots, *map(self._own_changes.pop, folded)]
+            self._own_snapshots = [snapshot] if self._replaces_snapshots else []
             self._replaced.append((time.monotonic() + self._grace_seconds, replaced))
 
     def _remove_expired(self) -> None:
@@ -184,8 +189,51 @@ class LiveTable(ABC):
                     folder.remove()
 
 
+class BatchLog(LiveTable):
+    """An append-only table that takes each batch exactly once. Rows are read with their ``stream_id`` and ``batch_id``.
+
+    Its snapshots add up: each holds just the batches since the one before. So months of one-second batches end up
+    in few files, and no row is rewritten more than once.
+    """
+
+    _replaces_snapshots = False
+
+    def _read_changes(self, batches: list[Batch]) -> DataFrame | None:
+        return self._changes.read_batches(batches) if batches else None
+
+    def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
+        columns = f"{self._changes.row_schema}, stream_id STRING, batch_id BIGINT"
+        rows = read_folders(self.spark, columns, *(versions_up_to(snapshot) if snapshot else ()))
+        return rows if changes is None else rows.unionByName(changes)
+
+    def _next_snapshot(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
+        return self._merge(None, changes).hint("rebalance")
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether a batch is there, as far as it is recent enough to be repeated."""
+        return self._changes.holds(batch)
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        self.commit(rows, batch)
+
+
+class FigureLog(BatchLog):
+    """A batch log of a few figures per batch. They are noted as JSON, which takes no Spark job to write."""
+
+    _change_format = "json"
+
+    def note(self, records: Iterable[dict], batch: Batch) -> None:
+        folder = files.OwnFolder.hidden_beside(self.spark, self._changes.folder(batch))
+        files.rewrite_text(self.spark, f"{folder.path}/figures.json", "\n".join(map(json.dumps, records)))
+        folder.move_into_place(self._changes.folder(batch))
+        self._after_commit(folder, batch)
+
+
 class ReducedTable(LiveTable):
-    """A live table whose valid rows ``reduce`` picks from any mix of old and new ones."""
+    """A live table whose valid rows ``reduce`` picks from any mix of old and new ones.
+
+    Its stream may read it back in every batch, so it is compacted between batches rather than beside them.
+    """
 
     def __init__(
         self,
@@ -207,6 +255,9 @@ class ReducedTable(LiveTable):
     def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
         return self._reduce(self._all_rows(snapshot, changes))
 
+    def _compact_unattended(self) -> None:
+        self.compact()
+
     def unreduced(self) -> DataFrame:
         """Valid and superseded rows alike, for readers that narrow them down before reducing."""
         return self._all_rows(*self._parts())

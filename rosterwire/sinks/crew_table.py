@@ -1,8 +1,6 @@
 """The crew table in Parquet: rewritten whole by a large batch, or kept current by a stream."""
 
-import logging
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -17,8 +15,6 @@ from rosterwire.sinks.batches import COMPACT_EVERY, GRACE_SECONDS, Batch, LiveTa
 from rosterwire.sinks.parquet import publish, read_folders
 from rosterwire.workspace import cached
 
-log = logging.getLogger(__name__)
-
 _WRITES = f"{schema.CREW_TABLE}, write_order ARRAY<BIGINT>"
 _SNAPSHOT = f"{_WRITES}, first_order ARRAY<BIGINT>"
 
@@ -51,7 +47,6 @@ class CrewTable(LiveTable):
     ) -> None:
         super().__init__(spark, path, _WRITES, compact_every, grace_seconds)
         self._clock = clock
-        self._background = ThreadPoolExecutor(1, "compaction")
         self._seed_file = f"{path}/_seed"
         if seed and not self._seed():
             files.write_text(spark, self._seed_file, files.qualified(spark, seed))
@@ -79,13 +74,6 @@ class CrewTable(LiveTable):
         tie_breaker = F.xxhash64(F.lit(batch.stream_id), F.lit(batch.batch_id), F.monotonically_increasing_id())
         super().commit(changes.withColumn("write_order", F.array_append("write_order", tie_breaker)), batch)
 
-    def _compact_unattended(self) -> None:
-        def log_failure(compaction: Future) -> None:
-            if error := compaction.exception():
-                log.error("%s stays as it is until its next compaction, since this one failed: %s", self.path, error)
-
-        self._background.submit(self.compact).add_done_callback(log_failure)
-
     @contextmanager
     def storing(self, parsed: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """Store the crew of the readable messages and yield the outcome. Parquet refuses none of them."""

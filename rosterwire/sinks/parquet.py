@@ -41,14 +41,24 @@ def latest_number(spark: SparkSession, table: str) -> int:
     return max((int(name[1:]) for name in files.names(spark, table) if re.fullmatch("v[0-9]{9}", name)), default=0)
 
 
+def _version(table: str, number: int) -> str:
+    return f"{table}/v{number:09d}"
+
+
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The path of a table's newest version, if it has any."""
     number = latest_number(spark, table)
-    return f"{table}/v{number:09d}" if number else None
+    return _version(table, number) if number else None
 
 
 def next_version(spark: SparkSession, table: str) -> str:
-    return f"{table}/v{latest_number(spark, table) + 1:09d}"
+    return _version(table, latest_number(spark, table) + 1)
+
+
+def versions_up_to(version: str) -> list[str]:
+    """The paths of a version and of all those before it."""
+    table, _, last = version.rpartition("/v")
+    return [_version(table, number) for number in range(1, int(last) + 1)]
 
 
 def publish(frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -154,7 +154,7 @@ def test_the_feed_outlasts_a_database_outage_and_follows_the_switch_to_a_standby
         _wait_for(lambda: query.exception() is not None)
 
         save(replace(settings, target=standby))
-        _wait_for(lambda: len(list(Path(settings.output).glob("counts/*/batch_id=*"))) == 2)
+        _wait_for(lambda: len(list(Path(settings.output).glob("counts/**/batch_id=*"))) == 2)
         assert not watching.done()
     assert _staff(spark, standby) == ["B"]
     assert _staff(spark, primary) == ["A"]
@@ -195,7 +195,7 @@ def test_command_line_ingests_reports_and_compacts(spark, tmp_path, settings, sa
     samples.land(tmp_path, "queue_text", [_crew_of(1, "A")])
     samples.land(tmp_path, "queue_text", [_crew_of(2, "B")])
     cli.main(["ingest", save(replace(settings, max_files_per_batch=2, tasks_per_batch=2)), "--drain"])
-    assert len(list(Path(settings.output).glob("counts/*/batch_id=*"))) == 2
+    assert len(list(Path(settings.output).glob("counts/**/batch_id=*"))) == 2
 
     cli.main(["run", "leg_crew_composition", settings.output, "--save", str(tmp_path / "report")])
     assert read_published(spark, str(tmp_path / "report"), "message_no BIGINT").first().message_no == 2
