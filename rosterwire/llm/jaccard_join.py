@@ -243,6 +243,8 @@ class JaccardJoin:
         """Rows of ``node``, a ``peer`` in its class, and a part of its ``n_links``.
 
         A neighbourhood's largest clique gets blocks of its own, after the loose ones, which never meet each other.
+        The texts are fetched only once the blocks are laid out. That join also makes Spark shuffle by pairs of blocks:
+        straight after the join by neighbourhood, it would leave all pairs of a neighbourhood in one task.
         """
         family = F.when(F.array_contains("split", F.col("leader")), F.col("family")).otherwise(_NONE)
         members = candidates.select("*", self._neighbourhoods()).withColumn("family", family)
@@ -260,10 +262,12 @@ class JaccardJoin:
         n_loose, n_core, in_core = F.col("n_loose"), F.col("n_core"), F.col("clique") == F.col("core")
         draw = F.xxhash64("node")
         block = F.when(in_core, n_loose + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_loose)).alias("block")
-        partners = F.sequence(F.lit(0), F.when(in_core, n_loose).otherwise(n_loose + n_core) - 1)
+        n_partners = F.when(in_core, n_loose).otherwise(n_loose + n_core).alias("n_partners")
         placed = members.join(layouts.where(n_loose > 0).hint("merge"), group)
-        carried = *group, "node", "copies", "clique", "leaders", "text"
-        dealt = placed.select(*carried, block, F.explode(partners).alias("partner"))
+        carried = candidates.select("node", "copies", "clique", "leaders", "text")
+        fetched = placed.select(*group, "node", block, n_partners).join(carried.hint("merge"), "node")
+        partner = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)).alias("partner")
+        dealt = fetched.select(*group, *carried.columns, "block", partner)
         tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
         def verify(tile: pa.Table) -> pa.Table:

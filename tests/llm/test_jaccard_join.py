@@ -103,3 +103,14 @@ def test_bands_find_pairs_as_often_as_the_formula_says():
     assert JaccardJoin().banding.recall(0.8) >= 0.99999
     with pytest.raises(ValueError):
         Banding.for_recall(0.1, 0.999, max_hashes=4)
+
+
+def test_the_blocks_of_one_neighbourhood_are_verified_in_different_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    candidates = spark.range(60).selectExpr(
+        *("id AS node", "1L AS copies", "0.1D AS load", "'the same words' AS text", "array(0L) AS leaders"),
+        *("-1L AS clique", "CAST(array() AS ARRAY<BIGINT>) AS split", "id AS family"),
+    )
+    verified = JaccardJoin()._verified(candidates).selectExpr("spark_partition_id() AS task", "n_links")
+    per_task = [n_links for _, n_links in verified.groupBy("task").sum("n_links").collect()]
+    assert sum(per_task) == 60 * 59 and max(per_task) < sum(per_task) * 0.6
