@@ -31,6 +31,8 @@ from rosterwire.workspace import materialize, temporary_steps
 _NONE = -1
 # Finding families shuffles about as much as sending each text to this many blocks does.
 _BLOCKS_WORTH_SPLITTING = 8
+# A pivot is sent to this many tasks for each block of its neighbourhood, as far as there are tasks.
+_SALTS_PER_BLOCK = 32
 
 
 def _components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -177,7 +179,9 @@ class JaccardJoin:
         """
         members = candidates.select("node", "load", self._neighbourhoods())
         loads = members.groupBy("leader").agg(F.sum("load").alias("total"))
-        crowded = materialize(loads.where(F.col("total") > 1).select("leader"))
+        n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = F.least(F.ceil(F.col("total") * _SALTS_PER_BLOCK), F.lit(n_tasks)).alias("n_salts")
+        crowded = materialize(loads.where(F.col("total") > 1).select("leader", n_salts))
         if crowded.isEmpty():
             return candidates.withColumn("clique", F.lit(_NONE).cast("long"))
 
@@ -191,10 +195,14 @@ class JaccardJoin:
             is_close = [len(np.setxor1d(own, pivot, assume_unique=True)) <= leeway * len(own) for own, pivot in pairs]
             return struct_array(is_close=np.array(is_close))
 
-        homes = members.join(crowded.hint("merge"), "leader").groupBy("node").agg(F.min("leader").alias("clique"))
+        salt = F.pmod(F.xxhash64("node"), F.col("n_salts"))
+        in_crowds = members.join(crowded.hint("merge"), "leader")
+        homes = in_crowds.groupBy("node").agg(F.min("leader").alias("clique"), F.min_by(salt, "leader").alias("salt"))
         all_texts = candidates.select("node", "text")
-        pivots = all_texts.join(crowded.toDF("node").hint("merge"), "node").toDF("clique", "pivot")
-        paired = all_texts.join(homes.hint("merge"), "node").join(pivots.hint("merge"), "clique")
+        pivots = all_texts.join(crowded.toDF("node", "n_salts").hint("merge"), "node").selectExpr(
+            "node AS clique", "text AS pivot", "explode(sequence(0L, n_salts - 1)) AS salt"
+        )
+        paired = all_texts.join(homes.hint("merge"), "node").join(pivots.hint("merge"), ["clique", "salt"])
         compared = with_computed(paired, compare, "is_close BOOLEAN", F.col("text"), F.col("pivot"))
         cliques = compared.select("node", F.when(F.col("is_close"), F.col("clique")).alias("clique"))
         return materialize(candidates.join(cliques.hint("merge"), "node", "left").fillna({"clique": _NONE}))
