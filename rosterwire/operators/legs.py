@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterwire.functions.values import all_filled, message_number, valid_date
 from rosterwire.operators.members import count_real_members, staff_codes
 from rosterwire.operators.ordered import Blocks, after, before, with_running
+from rosterwire.operators.places import BITS, WORD, split_by_place, with_places
 from rosterwire.schema import LEG
 from rosterwire.workspace import materialize, materialize_for_join
 
@@ -46,14 +47,16 @@ def first_rows(table: DataFrame) -> DataFrame:
 
 
 def split_expired(table: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows of superseded versions that were last written before the cutoff, and all other rows."""
-    versions = materialize(numbered_legs(table).groupBy(*VERSION).agg(F.max("update_time").alias("written_at")))
-    newest = versions.groupBy(*LEG).agg(F.max("message_no").alias("message_no")).hint("merge")
-    old = versions.where(F.col("written_at") < cutoff).select(*VERSION)
-    expired, hint = materialize_for_join(old.join(newest, list(VERSION), "left_anti"))
-    rows = table.withColumn("message_no", message_number("messagesequenceid"))
-    moved, kept = (rows.join(expired.hint(hint), list(VERSION), how) for how in ("left_semi", "left_anti"))
-    return moved.selectExpr(*table.columns), kept.selectExpr(*table.columns)
+    """The rows of superseded versions that were last written before the cutoff, and all other rows.
+
+    Only the versions and the places of their rows are shuffled.
+    """
+    placed, written_at = with_places(table), F.max("update_time").alias("update_time")
+    places = materialize(numbered_legs(placed).groupBy(*VERSION, *WORD).agg(written_at, F.bit_or(BITS).alias(BITS)))
+    newest = places.groupBy(*LEG).agg(F.max("message_no").alias("message_no")).hint("merge")
+    old = places.groupBy(*VERSION).agg(written_at).where(F.col("update_time") < cutoff).select(*VERSION)
+    expired = materialize(old.join(newest, list(VERSION), "left_anti"))
+    return split_by_place(placed, places.join(expired.hint("merge"), list(VERSION), "left_semi"))
 
 
 def duties(table: DataFrame) -> DataFrame:
