@@ -17,8 +17,10 @@ from rosterwire.functions.values import all_filled
 from rosterwire.operators.skew import summary_per_key
 from rosterwire.workspace import materialize, materialize_for_join
 
-# Message ids are hashed to this many marks, so the marks of any number of rows are few enough to broadcast.
-_N_MARKS = 2**20
+# A message id is marked by four bits in one of this many words, as in a Bloom filter. So the marks of any number of
+# rows are few enough to broadcast, and those of millions of ids still leave nearly all other ids unmarked.
+_N_WORDS = 2**20
+_MESSAGE_HASH = "xxhash64(messagesequenceid)"
 
 
 def key_is_complete() -> Column:
@@ -71,18 +73,34 @@ def match_writes(table: DataFrame, writes: DataFrame) -> Matching:
     """Settle right away which writes win and which rows they match, reading only narrow columns of both."""
     key = list(schema.KEY)
     winners, hint = materialize_for_join(last_writes(writes.select(*key, "create_time", "write_order")))
-    rows = table.select(*key, "create_time").join(winners.drop("create_time").hint(hint), key)
+    near = table if hint == "broadcast" else split_by_message(table, message_marks(winners))[0]
+    rows = near.select(*key, "create_time").join(winners.drop("create_time").hint(hint), key)
     # If all winners can be broadcast, so can the matched ones; otherwise these get a measurement of their own.
     overwritten, hint = (materialize(rows), hint) if hint == "broadcast" else materialize_for_join(rows)
     return Matching(winners, overwritten, summary_per_key(overwritten, [*key, "write_order"]).hint(hint), hint)
 
 
-def _split_by_message(table: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The table rows that the writes might match, and those that they can't, told apart without shuffling the table."""
-    mark = F.when(key_is_complete(), F.pmod(F.hash("messagesequenceid"), F.lit(_N_MARKS)))
-    marks = F.broadcast(writes.select(mark.alias("_mark")).distinct())
-    is_marked = mark == F.col("_mark")
-    return table.join(marks, is_marked, "left_semi"), table.join(marks, is_marked, "left_anti")
+def _mark(message_hash: str) -> tuple[Column, Column]:
+    """The word and the bits that mark a message id, given SQL for its hash."""
+    bits = (f"shiftleft(1L, CAST(shiftright({message_hash}, {at}) & 63 AS INT))" for at in (40, 46, 52, 58))
+    return F.expr(f"{message_hash} & {_N_WORDS - 1}"), F.expr(" | ".join(bits))
+
+
+def _marks(rows: DataFrame, message_hash: str) -> DataFrame:
+    word, bits = _mark(message_hash)
+    return F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marked")))
+
+
+def message_marks(rows: DataFrame) -> DataFrame:
+    """The marks for :func:`split_by_message` of the message ids in these rows' complete keys."""
+    return _marks(rows.where(key_is_complete()), _MESSAGE_HASH)
+
+
+def split_by_message(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that might match one of the marked ones, and those that can't, told apart without shuffling them."""
+    word, bits = _mark(_MESSAGE_HASH)
+    is_marked = key_is_complete() & (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_marked")) == 0)
+    return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
 
 
 def upsert_in_any_order(table: DataFrame, writes: DataFrame) -> DataFrame:
@@ -95,7 +113,7 @@ def upsert_in_any_order(table: DataFrame, writes: DataFrame) -> DataFrame:
     columns = (*schema.TABLE_COLUMNS, "write_order", "first_order")
     narrow = writes.select(*key, "create_time", "write_order")
     winners = last_writes(narrow, first=F.min("write_order")).toDF(*key, "created", "last", "first").hint("merge")
-    near, far = _split_by_message(table, narrow)
+    near, far = split_by_message(table, message_marks(narrow))
 
     # A write that comes late, but first in the order, is the one that should have created the row.
     is_first, is_last = F.col("first") < first, F.col("last").isNotNull() & (last.isNull() | (F.col("last") > last))
@@ -121,7 +139,7 @@ def upsert(table: DataFrame, writes: DataFrame) -> DataFrame:
     if hint == "broadcast":
         untouched = table.join(matched_keys, list(schema.KEY), "left_anti")
     else:
-        near, far = _split_by_message(table, overwritten)
+        near, far = split_by_message(table, message_marks(overwritten))
         untouched = far.unionByName(near.join(matched_keys, list(schema.KEY), "left_anti"))
     inserted = winners.join(matched_keys, list(schema.KEY), "left_anti")
     places = overwritten.unionByName(inserted).select("write_order", "create_time")

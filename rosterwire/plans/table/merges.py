@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions.values import longest_value, nulls_for_empty, too_long_error
-from rosterwire.operators.upsert import as_writes, key_is_complete, last_writes, match_writes, upsert
+from rosterwire.operators.upsert import (
+    as_writes,
+    key_is_complete,
+    last_writes,
+    match_writes,
+    message_marks,
+    split_by_message,
+    upsert,
+)
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.sinks.batches import Batch
 from rosterwire.sinks.crew_table import CrewTable, publish_merged
@@ -100,11 +108,13 @@ def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     key, names = list(schema.KEY), sorted(schema.VALUE_COLUMNS)
     writes = _writes(read_input(spark, data_dir, "crew_updates"), F.col("received_at"))
     table = read_crew_table(spark, data_dir)
-    winners, _, matched, _ = match_writes(table, writes)
+    winners, overwritten, matched, _ = match_writes(table, writes)
 
-    # Only the table rows that have a winner's key are brought together with that winner's values.
-    old = table.selectExpr(*key, f"struct({', '.join(nulls_for_empty(names))}) AS old").join(matched, key)
-    matches = old.join(writes.drop(*key).hint("merge"), "write_order")
+    # Of both sides, only the rows whose message id may be among the matches are brought together with their values.
+    marks = message_marks(overwritten)
+    (near, _), (new, _) = split_by_message(table, marks), split_by_message(writes, marks)
+    old = near.selectExpr(*key, f"struct({', '.join(nulls_for_empty(names))}) AS old").join(matched, key)
+    matches = old.join(new.drop(*key).hint("merge"), "write_order")
     # One bit per column, so that the differences of any number of matched rows combine in an aggregate.
     differences = " + ".join(f"IF(old.{name} <=> {name}, 0L, {1 << bit}L)" for bit, name in enumerate(names))
     findings = matches.selectExpr("write_order", "true AS has_key", "1 AS matched", f"{differences} AS changed").union(
