@@ -12,9 +12,10 @@ from rosterwire import schema
 from rosterwire.functions.times import DAY, interval_start, utc_stamp
 from rosterwire.functions.values import digest, null_if_empty
 from rosterwire.operators.messages import interpret, parse, status, unwrap
+from rosterwire.operators.places import split_by_place, with_places
 from rosterwire.sinks.batches import Batch, BatchLog, ReducedTable
 from rosterwire.streaming import runner
-from rosterwire.workspace import cached
+from rosterwire.workspace import materialize, temporary_steps
 
 _REJECTS = f"{schema.ARRIVAL}, reason STRING, raw STRING"
 _PASSED = f"{schema.ARRIVAL}, messagesequenceid STRING, payload STRING"
@@ -62,7 +63,8 @@ def pass_first_deliveries(messages: DataFrame, folder: str, interval_seconds: fl
 
     ``dropDuplicates`` would keep an arbitrary copy and send all copies to one task. An aggregation
     remembers the first arrival per payload digest instead. The payloads travel beside it, so that they
-    stay out of the state, and only the messages that pass are parsed.
+    stay out of the state. A batch waits in compressed files, from which the messages that pass are picked and parsed,
+    so no payload is cached or shuffled.
 
     If an earlier arrival of a payload lands after one was passed, as happens when an endpoint lags, a small row in
     ``corrections`` says so. The returned table names each payload's earliest arrival.
@@ -80,14 +82,16 @@ def pass_first_deliveries(messages: DataFrame, folder: str, interval_seconds: fl
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        is_arrival = F.col("payload").isNotNull()
+        is_arrival = F.col("earliest").isNull()
         is_corrected = (F.col("earliest.seq") != F.col("seq")) | (F.col("earliest.endpoint") != F.col("endpoint"))
         message_id = null_if_empty("sys_info.messagesequenceid").alias("messagesequenceid")
-        with cached(rows):
+        with temporary_steps():
             # The aggregation saves its state as it is read, so it is read once before the batch is used twice.
-            if rows.where(is_corrected).count():
-                corrections.append(rows.where(is_corrected).select("endpoint", "seq", "earliest"), batch)
-            new = rows.where(is_arrival).join(rows.where(~is_arrival).hint("merge"), order, "left_semi")
+            stored = materialize(rows)
+            if stored.where(is_corrected).count():
+                corrections.append(stored.where(is_corrected).select("endpoint", "seq", "earliest"), batch)
+            placed, passing = with_places(stored).where(is_arrival), stored.where(~is_arrival).select(*order)
+            new, _ = split_by_place(placed, placed.join(passing.hint("merge"), order, "left_semi"))
             readable = parse(new, header=["messagesequenceid"], members=()).where("readable")
             passed.append(readable.select("endpoint", "seq", "enqueued_at", message_id, "payload"), batch)
 
