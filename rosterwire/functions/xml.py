@@ -6,7 +6,7 @@ None of that matters for a payload in the *plain layout* that senders nearly alw
 :func:`is_well_formed` closes the first gap and :func:`with_marked_tags` the other two.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -31,6 +31,10 @@ _OPTIONS = {
     "excludeAttribute": "true",
 }
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+# All that the plain layout allows. The ampersand comes last, so that what it gives isn't read again.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+# No plain payload holds these.
+_END_OF_FIELD, _END_OF_MEMBER = "\x01", "\x02"
 # Not allowed in XML, but let through by the parser.
 _NON_CHARACTERS = (chr(0xFFFE), chr(0xFFFF))
 
@@ -83,6 +87,26 @@ def without_crew(plain_payload: Column) -> Column:
     )
 
 
+def plain_members(plain_payload: Column, columns: Collection[str]) -> Column:
+    """The named columns of each member of a plain payload, empty where they are missing.
+
+    Members hold most of a payload's elements, and ``from_xml`` is slow per element. Since the plain layout fixes their
+    order, one pattern cuts out all values of a member.
+    """
+    fields = [field for field in schema.MEMBER_FIELDS if field.lower() in columns]
+    texts = {field: "([^<]*+)" if field in fields else "[^<]*+" for field in schema.MEMBER_FIELDS}
+    known = "".join(rf"(?:<{field}(?:>{text}</{field}>|/>){SPACE})?+" for field, text in texts.items())
+    values = "".join(f"${group}{_END_OF_FIELD}" for group in range(1, len(fields) + 1))
+    cut = F.regexp_replace(plain_payload, rf"(?s)\G.*?<PolitInfo>{SPACE}{known}", values + _END_OF_MEMBER)
+    for entity, character in _ENTITIES.items():
+        cut = F.replace(cut, F.lit(entity), F.lit(character))
+    pieces = F.transform(F.split(cut, _END_OF_MEMBER), lambda piece: F.split(piece, _END_OF_FIELD))
+    # The last piece is what follows the members.
+    members = F.filter(pieces, lambda piece: F.size(piece) > 1)
+    names = schema.column_names(fields)
+    return F.transform(members, lambda member: F.struct(*(member[at].alias(name) for at, name in enumerate(names))))
+
+
 def parse_document(payload: Column, children: Iterable[str]) -> Column:
     """Parse those children of the root that are declared as ``name TYPE`` items."""
     return F.from_xml(payload, ", ".join([*children, f"`{_CORRUPT}` STRING"]), _OPTIONS)

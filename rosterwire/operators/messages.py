@@ -63,11 +63,11 @@ class _Part:
     """One column of the record, with the XML type and the SQL that give it for either kind of payload.
 
     In the plain layout every element occurs once. In any other, groups and fields may repeat, so they
-    are read as arrays and joined.
+    are read as arrays and joined. Plain members are cut out of the text, and so have no XML type.
     """
 
     column: str
-    plain_type: str
+    plain_type: str | None
     plain_value: str
     general_type: str
     general_value: str
@@ -102,8 +102,8 @@ def _crew_part(fields: list[str]) -> _Part:
     joined = _joined_fields(fields, lambda field: f"member.{field}")
     return _Part(
         "crew_info",
-        plain_type=f"CrewInfo STRUCT<PolitInfo ARRAY<{_single_fields(fields)}>>",
-        plain_value=f"CAST(_plain.CrewInfo.PolitInfo AS ARRAY<{_single_fields(schema.column_names(fields))}>)",
+        plain_type=None,
+        plain_value="_members",
         general_type=f"{TAG_MARK}CrewInfo ARRAY<STRUCT<{TAG_MARK}PolitInfo {_repeated_fields(fields)}>>",
         general_value=f"transform({members}, member -> {joined})",
     )
@@ -138,17 +138,20 @@ def parse(
     if not parts:
         return checked.drop("_is_plain", "_other")
 
-    plain = F.when(is_plain, payload if members else xml.without_crew(payload))
+    if any(part.plain_type is None for part in parts):
+        checked = checked.withColumn("_members", xml.plain_members(F.when(is_plain, payload), members))
+    plain = F.when(is_plain, xml.without_crew(payload))
     general = F.when(F.col("readable"), xml.with_marked_tags(other))
     parsed = checked.withColumns({
-        "_plain": xml.parse_document(plain, (part.plain_type for part in parts)),
+        "_plain": xml.parse_document(plain, (part.plain_type for part in parts if part.plain_type)),
         "_general": xml.parse_document(general, (part.general_type for part in parts)),
     })
     values = ", ".join(
         f"CASE WHEN _is_plain THEN {part.plain_value} WHEN readable THEN {part.general_value} END AS {part.column}"
         for part in parts
     )
-    return parsed.selectExpr("*", f"inline(array(struct({values})))").drop("_is_plain", "_other", "_plain", "_general")
+    records = parsed.selectExpr("*", f"inline(array(struct({values})))")
+    return records.drop("_is_plain", "_other", "_members", "_plain", "_general")
 
 
 def interpret(

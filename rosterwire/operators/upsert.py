@@ -7,6 +7,7 @@ inserted, so rows with an incomplete key never match and pile up.
 A *write* is a crew row with its two audit times and ``write_order``, its unique place in the order of writing.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -103,17 +104,34 @@ def split_by_message(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, Data
     return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
 
 
-def upsert_in_any_order(table: DataFrame, writes: DataFrame) -> DataFrame:
+def _contested_marks(table: DataFrame, writes: DataFrame) -> DataFrame:
+    """The marks of the message ids with a key that is written twice, or both written and stored.
+
+    Keys are counted by their hashes. Where two of those collide, a message merely takes the longer way.
+    """
+    hashes = f"{_MESSAGE_HASH} AS message", f"hash({', '.join(schema.KEY)}) AS key"
+    near, _ = split_by_message(table, message_marks(writes))
+    written = writes.where(key_is_complete()).selectExpr(*hashes, "true AS is_write")
+    per_key = written.union(near.selectExpr(*hashes, "false")).groupBy("message", "key")
+    return _marks(per_key.agg(F.expr("count(*) > 1 AND any(is_write) AS contested")).where("contested"), "message")
+
+
+def upsert_in_any_order(table: DataFrame, writes: DataFrame, many_writes: bool = False) -> DataFrame:
     """Apply writes to a table that may hold later ones already, as one lazy plan.
 
     The table's rows carry the ``write_order`` of their last write and the ``first_order`` of their first; these are
     null where a row is older than all writes. Only rows whose message id may be among the writes are shuffled.
+
+    For ``many_writes`` it pays to find the contested keys first. Then only the rows and writes of their messages are
+    shuffled, and all other writes are inserted as they come. The result is the same.
     """
     key, first, last = list(schema.KEY), F.col("first_order"), F.col("write_order")
     columns = (*schema.TABLE_COLUMNS, "write_order", "first_order")
-    narrow = writes.select(*key, "create_time", "write_order")
+    marks = _contested_marks(table, writes) if many_writes else message_marks(writes)
+    near, far = split_by_message(table, marks)
+    contested, lone = split_by_message(writes, marks) if many_writes else (writes, writes.limit(0))
+    narrow = contested.select(*key, "create_time", "write_order")
     winners = last_writes(narrow, first=F.min("write_order")).toDF(*key, "created", "last", "first").hint("merge")
-    near, far = split_by_message(table, message_marks(narrow))
 
     # A write that comes late, but first in the order, is the one that should have created the row.
     is_first, is_last = F.col("first") < first, F.col("last").isNotNull() & (last.isNull() | (F.col("last") > last))
@@ -123,8 +141,9 @@ def upsert_in_any_order(table: DataFrame, writes: DataFrame) -> DataFrame:
     )
     inserted = winners.join(summary_per_key(near, key), key, "left_anti").select("last", "created", "first")
     places = met.where(is_last).selectExpr("last AS write_order", *creation).union(inserted)
-    written = places.join(writes.drop("create_time").hint("merge"), "write_order")
-    return far.selectExpr(*columns).union(met.where(~is_last).selectExpr(*columns)).union(written.selectExpr(*columns))
+    written = places.join(contested.drop("create_time").hint("merge"), "write_order")
+    parts = far, lone.withColumn("first_order", last), met.where(~is_last), written
+    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
 
 def upsert(table: DataFrame, writes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from rosterwire.workspace import cached
 
 _WRITES = f"{schema.CREW_TABLE}, write_order ARRAY<BIGINT>"
 _SNAPSHOT = f"{_WRITES}, first_order ARRAY<BIGINT>"
+# Up to this size on disk, shuffling all waiting writes is quicker than finding those that need it.
+_FEW_WRITES_BYTES = 16 * 1024 * 1024
 
 
 def publish_merged(merged: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +62,11 @@ class CrewTable(LiveTable):
         if base is None and changes is not None:
             return last_writes(changes, first_order=F.min("write_order"))
         stored = read_folders(self.spark, _SNAPSHOT, base)
-        return stored if changes is None else upsert_in_any_order(stored, changes)
+        return stored if changes is None else upsert_in_any_order(stored, changes, self._are_many(changes))
+
+    def _are_many(self, changes: DataFrame) -> bool:
+        folders = {unquote(uri.rpartition("/")[0]) for uri in changes.inputFiles()}
+        return sum(files.size(self.spark, folder) for folder in folders) > _FEW_WRITES_BYTES
 
     def read(self) -> DataFrame:
         return super().read().drop("write_order", "first_order")
