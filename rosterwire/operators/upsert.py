@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from rosterwire import schema
 from rosterwire.functions.values import all_filled
 from rosterwire.operators.skew import summary_per_key
-from rosterwire.workspace import materialize, materialize_for_join
+from rosterwire.workspace import materialize, materialize_for_join, materialize_in_files
 
 # A message id is marked by four bits in one of this many words, as in a Bloom filter. So the marks of any number of
 # rows are few enough to broadcast, and those of millions of ids still leave nearly all other ids unmarked.
 _N_WORDS = 2**20
 _MESSAGE_HASH = "xxhash64(messagesequenceid)"
+# Keys compress so well that Spark, going by their size on disk, would give millions to one task. This many take
+# about 4 MB in memory, which is what it counts for even the smallest file.
+_KEYS_PER_FILE = 25_000
 
 
 def key_is_complete() -> Column:
@@ -104,45 +107,62 @@ def split_by_message(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, Data
     return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
 
 
-def _contested_marks(table: DataFrame, writes: DataFrame) -> DataFrame:
+def _contested_marks(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The marks of the message ids with a key that is written twice, or both written and stored.
 
     Keys are counted by their hashes. Where two of those collide, a message merely takes the longer way.
     """
     hashes = f"{_MESSAGE_HASH} AS message", f"hash({', '.join(schema.KEY)}) AS key"
-    near, _ = split_by_message(table, message_marks(writes))
     written = writes.where(key_is_complete()).selectExpr(*hashes, "true AS is_write")
-    per_key = written.union(near.selectExpr(*hashes, "false")).groupBy("message", "key")
+    per_key = written.union(stored.selectExpr(*hashes, "false")).groupBy("message", "key")
     return _marks(per_key.agg(F.expr("count(*) > 1 AND any(is_write) AS contested")).where("contested"), "message")
 
 
-def upsert_in_any_order(table: DataFrame, writes: DataFrame, many_writes: bool = False) -> DataFrame:
-    """Apply writes to a table that may hold later ones already, as one lazy plan.
+def upsert_in_any_order(
+    table: DataFrame, writes: DataFrame, many_writes: bool = False, eager: bool = False
+) -> DataFrame:
+    """Apply writes to a table that may hold later ones already, by default as one lazy plan.
 
     The table's rows carry the ``write_order`` of their last write and the ``first_order`` of their first; these are
     null where a row is older than all writes. Only rows whose message id may be among the writes are shuffled.
 
     For ``many_writes`` it pays to find the contested keys first. Then only the rows and writes of their messages are
     shuffled, and all other writes are inserted as they come. The result is the same.
+
+    Several steps need the keys of the rows that the writes may touch, and in a lazy plan each scans the table for them.
+    An ``eager`` merge looks them up once, right away, and materializes them without the rows' values. It always
+    finds the contested keys, since that then takes no further scan of the table.
     """
     key, first, last = list(schema.KEY), F.col("first_order"), F.col("write_order")
     columns = (*schema.TABLE_COLUMNS, "write_order", "first_order")
-    marks = _contested_marks(table, writes) if many_writes else message_marks(writes)
+    narrow = (*key, "create_time", "write_order")
+    marks, contested, lone = message_marks(writes), writes, writes.limit(0)
+    stored, _ = split_by_message(table.select(*narrow, "first_order"), marks)
+    if eager:
+        stored = materialize_in_files(stored, _KEYS_PER_FILE)
+    if eager or many_writes:
+        marks = _contested_marks(stored, writes)
+        stored, _ = split_by_message(stored, marks)
+        contested, lone = split_by_message(writes, marks)
     near, far = split_by_message(table, marks)
-    contested, lone = split_by_message(writes, marks) if many_writes else (writes, writes.limit(0))
-    narrow = contested.select(*key, "create_time", "write_order")
-    winners = last_writes(narrow, first=F.min("write_order")).toDF(*key, "created", "last", "first").hint("merge")
+    per_key = last_writes(contested.select(*narrow), first=F.min("write_order"))
+    # Spark would add this filter to only some uses of the winners, which then couldn't share one computation.
+    winners = per_key.toDF(*key, "created", "last", "first").where("last IS NOT NULL").hint("merge")
 
     # A write that comes late, but first in the order, is the one that should have created the row.
-    is_first, is_last = F.col("first") < first, F.col("last").isNotNull() & (last.isNull() | (F.col("last") > last))
-    creation = {"create_time": "created", "first_order": "first"}
-    met = near.join(winners, key, "left").withColumns(
-        {name: F.when(is_first, F.col(earlier)).otherwise(F.col(name)) for name, earlier in creation.items()}
-    )
-    inserted = winners.join(summary_per_key(near, key), key, "left_anti").select("last", "created", "first")
-    places = met.where(is_last).selectExpr("last AS write_order", *creation).union(inserted)
+    is_first, is_last = F.col("first") < first, last.isNull() | (F.col("last") > last)
+    creation = {
+        name: F.when(is_first, F.col(earlier)).otherwise(F.col(name))
+        for name, earlier in (("create_time", "created"), ("first_order", "first"))
+    }
+    kept = near.join(winners, key, "left").where(F.col("last").isNull() | ~is_last).withColumns(creation)
+    overwritten = stored.join(winners, key).where(is_last).withColumns(creation)
+    # Spark would move an anti join with few stored keys below the aggregation, where a hot key hasn't shrunk yet.
+    counted = winners.join(summary_per_key(stored, key, F.count("*").alias("n_stored")), key, "left")
+    inserted = counted.where("n_stored IS NULL").select("last", "created", "first")
+    places = overwritten.selectExpr("last AS write_order", *creation).union(inserted)
     written = places.join(contested.drop("create_time").hint("merge"), "write_order")
-    parts = far, lone.withColumn("first_order", last), met.where(~is_last), written
+    parts = far, lone.withColumn("first_order", last), kept, written
     return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
 

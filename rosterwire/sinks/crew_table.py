@@ -14,7 +14,7 @@ from rosterwire.operators.messages import with_rejected_text
 from rosterwire.operators.upsert import arrival_order, as_writes, last_writes, upsert_in_any_order, written_rows
 from rosterwire.sinks.batches import COMPACT_EVERY, GRACE_SECONDS, Batch, LiveTable
 from rosterwire.sinks.parquet import publish, read_folders
-from rosterwire.workspace import cached
+from rosterwire.workspace import cached, temporary_steps
 
 _WRITES = f"{schema.CREW_TABLE}, write_order ARRAY<BIGINT>"
 _SNAPSHOT = f"{_WRITES}, first_order ARRAY<BIGINT>"
@@ -57,17 +57,24 @@ class CrewTable(LiveTable):
     def _seed(self) -> str | None:
         return files.read_text(self.spark, self._seed_file) if files.exists(self.spark, self._seed_file) else None
 
-    def _merge(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
+    def _merge(self, snapshot: str | None, changes: DataFrame | None, eager: bool = False) -> DataFrame:
         base = snapshot or self._seed()
         if base is None and changes is not None:
             return last_writes(changes, first_order=F.min("write_order"))
         stored = read_folders(self.spark, _SNAPSHOT, base)
-        return stored if changes is None else upsert_in_any_order(stored, changes, self._are_many(changes))
+        return stored if changes is None else upsert_in_any_order(stored, changes, self._are_many(changes), eager)
+
+    def _next_snapshot(self, snapshot: str | None, changes: DataFrame | None) -> DataFrame:
+        return self._merge(snapshot, changes, eager=True)
 
     def _are_many(self, changes: DataFrame) -> bool:
         folders = {unquote(uri.rpartition("/")[0]) for uri in changes.inputFiles()}
         return sum(files.size(self.spark, folder) for folder in folders) > _FEW_WRITES_BYTES
 
+    def compact(self) -> None:
+        with temporary_steps():
+            super().compact()
+
     def read(self) -> DataFrame:
         return super().read().drop("write_order", "first_order")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterwire import schema
 from rosterwire.functions import xml
+from rosterwire.operators import upsert
 from rosterwire.plans import DEFAULT_CLOCK
 from rosterwire.sinks import crew_table
 from rosterwire.sinks.batches import Batch
@@ -49,6 +50,13 @@ def test_a_large_compaction_applies_late_repeated_and_keyless_writes_in_their_or
     assert_same_rows(table.read(), [{**rows[-1], "create_time": rows[0]["create_time"]} for rows in per_key])
 
 
+def test_many_saved_keys_are_shared_among_files(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "_KEYS_PER_FILE", 10)
+    writes = frame_of(spark, WRITES, [write(number, traffic.wide_row(number)) for number in range(50)])
+    table = writes.withColumn("first_order", F.col("write_order")).coalesce(1)
+    assert len(upsert.upsert_in_any_order(table, writes, eager=True).inputFiles()) == 5
+
+
 def test_plain_members_are_cut_out_with_their_exact_values(spark):
     members = (
         "<PolitInfo>\n<Fxw_Id>1</Fxw_Id><Post> &amp;lt;$1\\&lt;&gt;&quot;&apos; </Post>\n<Id_No>🛫</Id_No></PolitInfo>"

@@ -1,8 +1,9 @@
-"""How many bytes a session's tasks move, and made-up rows whose wide values show in those figures."""
+"""How many bytes and rows a session's tasks move, and made-up rows whose wide values show in those figures."""
 
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 VALUE_BYTES = 4000
 
@@ -14,12 +15,23 @@ def _totals(spark) -> dict[str, int]:
     return {"shuffled": totals.totalShuffleWrite(), "read": totals.totalInputBytes()}
 
 
+def _stages_from_newest(spark) -> Iterator:
+    context = spark.sparkContext
+    no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while stages.hasNext():
+        yield stages.next()
+
+
 @contextmanager
 def measured(spark) -> Iterator[dict[str, int]]:
-    """Gives a dict that holds, once the block has ended, the bytes ``shuffled`` and ``read`` within it."""
+    """Gives a dict that holds, once the block has ended, its bytes ``shuffled`` and ``read``, and its ``rows_read``."""
     before, moved = _totals(spark), {}
+    last_stage = next((stage.stageId() for stage in _stages_from_newest(spark)), -1)
     yield moved
     moved.update({name: total - before[name] for name, total in _totals(spark).items()})
+    stages = takewhile(lambda stage: stage.stageId() > last_stage, _stages_from_newest(spark))
+    moved["rows_read"] = sum(stage.inputRecords() for stage in stages)
 
 
 def wide_value(seed: int) -> str:
