@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from rosterwire import schema
+from rosterwire.plans import DEFAULT_CLOCK
+from rosterwire.plans.feed.ingest import crew_feed_ingest
 from rosterwire.sinks import crew_table
 from rosterwire.sinks.batches import Batch
 from rosterwire.sinks.crew_table import CrewTable
@@ -56,6 +58,19 @@ def test_a_compaction_scans_the_table_once_for_its_keys_and_twice_for_its_values
     assert_same_rows(table.read(), merged(stored, writes))
 
 
+def test_the_ingest_job_finds_the_stored_keys_and_the_last_writes_only_once(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(crew_table, "_FEW_WRITES_BYTES", 0)
+    stored, crew = [row(number) for number in range(3000)], [{"id_no": name} for name in "ABCDEFGHIJ"]
+    landed = [samples.message(seq, str(seq), crew) for seq in range(2995, 3015)]
+    data_dir = samples.write_tables(tmp_path, crew_table=stored, queue_text=landed)
+    writes = model.feed_writes(model.feed(data_dir), DEFAULT_CLOCK)
+    with traffic.measured(spark) as moved:
+        assert_same_rows(crew_feed_ingest(spark, data_dir), model.merge(stored, writes))
+    table_scans, other_rows = divmod(moved["rows_read"], len(stored))
+    assert (table_scans, other_rows // len(writes)) == (3, 5)
+
+
 def test_odd_rows_are_merged_as_if_one_by_one(spark, table_of):
     earlier = samples.START - timedelta(days=1)
     stored = [
@@ -72,5 +87,6 @@ def test_odd_rows_are_merged_as_if_one_by_one(spark, table_of):
         table.commit(frame_of(spark, WRITES, batch), Batch("feed", number))
         writes += batch
         assert_same_rows(table.read(), merged(stored, writes))
+        assert_same_rows(table.read(eager=True), merged(stored, writes))
         table.compact()
         assert_same_rows(table.read(), merged(stored, writes))
